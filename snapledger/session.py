@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +38,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing or writing thousands of small partitions, where files cost and not bytes.
+
+    Left alone, Spark lists each folder in a task of its own, and writes them all in one.
+    """
+    return settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+                spark.sparkContext.defaultParallelism
+            ),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        },
+    )

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from snapledger.days import parse_day
 from snapledger.errors import MissingDataError, UnfinishedWriteError, UnsafeOutputError
+from snapledger.session import many_folders
 from snapledger.sources.files import Location, Note
 from snapledger.sources.workspace import Workspace
 
@@ -55,7 +56,8 @@ class ChangeLog:
         if not schema:
             raise MissingDataError(f"there is no change log at {self.folder}")
         paths = [self.partition(day) for day in self.days() if first <= day <= last]
-        return self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*paths)
+        with many_folders(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*paths)
 
     def require_new(self) -> None:
         """Refuse a folder that holds history, where a job means to start a log."""
@@ -115,7 +117,8 @@ class ChangeLog:
             self._write_partition(changes.where(F.lit(False)), day)
         # Rebalancing gives an ordinary day one file, and spreads a first load over many tasks.
         writer = changes.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.uri, mode="overwrite", partitionBy="day")
+        with many_folders(changes.sparkSession):
+            writer.parquet(self.folder.uri, mode="overwrite", partitionBy="day")
         for day in set(days).difference(self._stored_days()):
             Location(self.spark, self.partition(day)).make_folder()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.errors import UnsafeOutputError
+from snapledger.session import many_folders
 from snapledger.sources.files import Location
 
 # What Spark itself leaves in an output folder, whether the write ended or stopped.
@@ -45,4 +46,5 @@ def write_dataset(rows: DataFrame, path: str, partition: str | None = None) -> D
 
 def write_partitioned(rows: DataFrame, path: str, partition: str) -> DataFrame:
     """Like ``write_dataset``, in few files per partition. Spark splits a large one over tasks."""
-    return write_dataset(rows.hint("rebalance", partition), path, partition)
+    with many_folders(rows.sparkSession):
+        return write_dataset(rows.hint("rebalance", partition), path, partition)

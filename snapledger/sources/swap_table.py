@@ -65,10 +65,7 @@ class SwapTable:
         self._note.update(copies=[asdict(keep)] if keep else [])
         slot = "b" if keep and keep.slot == "a" else "a"
         target, buckets = self.folder / slot, natural_buckets(self.spark)
-        if self._bucket_keys:
-            write_bucketed(rows, target.uri, self._bucket_keys, buckets)
-        else:
-            rows.write.mode("overwrite").parquet(target.uri)
+        self._write(rows, target, buckets)
         return Copy(version, slot, target.size(), rows.schema.jsonValue(), self._bucket_keys, buckets)
 
     def publish(self, copy: Copy) -> None:
@@ -82,3 +79,9 @@ class SwapTable:
     def replace(self, rows: DataFrame, version: str) -> None:
         """Stage and publish ``rows``, which may be derived from the current copy."""
         self.publish(self.stage(rows, version, keep=self.find()))
+
+    def _write(self, rows: DataFrame, target: Location, buckets: int) -> None:
+        if self._bucket_keys:
+            write_bucketed(rows, target.uri, self._bucket_keys, buckets)
+        else:
+            rows.write.mode("overwrite").parquet(target.uri)
