@@ -18,7 +18,7 @@ def sequence_findings(changes: DataFrame) -> DataFrame:
     was_live = is_live("previous.operation").eqNullSafe(True)
     same_hash = F.col("current.hash_value") == F.col("previous.hash_value")
     findings = {
-        "repeated": F.col("copies") > 1,
+        "repeated": F.col("repeated"),
         "same_day": F.col("previous.day") == F.col("day"),
         "insert_on_live": (operation == INSERT) & was_live,
         "update_on_absent": (operation == UPDATE) & ~was_live,

@@ -15,8 +15,13 @@ from snapledger.schema import ADDRESS_FIELDS, KEY, KEYS, POSITION_FIELDS
 _VALUE_FIELDS = sorted(set(ADDRESS_FIELDS) - {KEY})
 
 
+def _with_copies(files: DataFrame) -> DataFrame:
+    """Add the number of rows that the key has in the same file. Not for hot keys."""
+    return files.withColumn("copies", F.count("*").over(Window.partitionBy(KEY, "day")))
+
+
 def repeated_keys(files: DataFrame) -> DataFrame:
-    """For each key that comes twice in a file: are its rows copies, other positions or in conflict?"""
+    """For each key that comes twice in a file: are its rows copies, other positions or at odds?"""
 
     def profile(part: DataFrame) -> DataFrame:
         # A field varies if its extremes differ, or if it is null in only some of the rows.
@@ -31,6 +36,9 @@ def repeated_keys(files: DataFrame) -> DataFrame:
             labels_where(varies).alias("varying"),
         )
 
+    def profile_repeated(part: DataFrame) -> DataFrame:
+        return profile(_with_copies(part).where(F.col("copies") > 1).drop("copies"))
+
     beyond_position = F.array_except("varying", F.lit(list(POSITION_FIELDS)))
     kind = (
         F.when(F.col("variants") == 1, "identical")
@@ -38,7 +46,7 @@ def repeated_keys(files: DataFrame) -> DataFrame:
         .otherwise("conflict")
     )
     return (
-        by_key(files.select("day", *ADDRESS_FIELDS), KEYS, profile)
+        by_key(files.select("day", *ADDRESS_FIELDS), KEYS, profile_repeated, hot_steps=profile)
         .where(F.col("copies") > 1)
         .withColumns({"varying_fields": F.array_join("varying", ","), "kind": kind})
         .drop("varying")
@@ -73,10 +81,15 @@ def false_updates(files: DataFrame) -> DataFrame:
             .withColumn("old", F.lag("new").over(same_key))
         )
 
+    def compare_repeated(part: DataFrame) -> DataFrame:
+        most_copies = F.max("copies").over(Window.partitionBy(KEY))
+        repeated = _with_copies(part).withColumn("copies", most_copies).where(F.col("copies") > 1)
+        return compare_days(repeated)
+
     rows = files.select(KEY, "day", "line_id", image(_VALUE_FIELDS).alias("content"))
     staying = F.col("old.staying")
     return (
-        by_key(rows, KEYS, compare_days)
+        by_key(rows, KEYS, compare_repeated, hot_steps=compare_days)
         .where(F.col("old.kept_next_line") != F.col("new.kept_line"))
         .select(
             "day",

@@ -9,7 +9,7 @@ from snapledger.functions.rows import is_live, operation_counts
 from snapledger.operators.asof import join_as_of
 from snapledger.operators.diff import is_update
 from snapledger.operators.replay import state_transitions
-from snapledger.operators.sequence import with_previous
+from snapledger.operators.sequence import change_pairs, key_history, with_previous
 from snapledger.operators.skew import by_key
 from snapledger.operators.totals import last_day
 from snapledger.schema import ADDRESS_FIELDS, KEY, KEYS
@@ -19,7 +19,7 @@ LOOKUP_FIELDS = ("commune_insee", "voie_nom", "numero", "suffixe", "long", "lat"
 
 def answer_lookups(lookups: DataFrame, changes: DataFrame) -> DataFrame:
     """Answer each request, once, with its address as it stood on the date asked about."""
-    requests = lookups.select("lookup_id", KEY, "as_of").distinct()
+    requests = lookups.select("lookup_id", KEY, "as_of")
     fields = ["change_id", "day", "operation", *LOOKUP_FIELDS]
     live = is_live("match.operation")
     status = (
@@ -39,27 +39,21 @@ def answer_lookups(lookups: DataFrame, changes: DataFrame) -> DataFrame:
 
 def lifecycles(changes: DataFrame) -> DataFrame:
     """Per key: first and last change, changes per operation, and days alive up to the log's end."""
-    history = Window.partitionBy(KEY).orderBy("day")
-
-    def summarise(part: DataFrame) -> DataFrame:
-        lasted = F.coalesce(F.datediff(F.lead("day").over(history), "day"), F.lit(0))
-        return (
-            part.distinct()
-            .groupBy(KEY, "day")
-            .agg(*operation_counts(), F.max_by(is_live(), "change_id").alias("live"))
-            .withColumn("days_live", F.when(F.col("live"), lasted).otherwise(0))
-            .groupBy(KEY)
-            .agg(
-                F.min("day").alias("first_day"),
-                F.max("day").alias("last_day"),
-                *(F.sum(name).alias(name) for name in ("insertions", "updates", "deletions")),
-                F.max_by("live", "day").alias("live"),
-                F.sum("days_live").alias("days_live"),
-            )
+    was_live = is_live("previous.operation").eqNullSafe(True)
+    days_lived = F.when(was_live, F.datediff("day", "previous.day")).otherwise(0)
+    closed = (
+        change_pairs(changes, KEYS, [])
+        .groupBy(KEY)
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            *operation_counts(),
+            # Every change but the last is also counted as the previous one of another.
+            (F.count_if(is_live()) > F.count_if(was_live)).alias("live"),
+            F.sum(days_lived).alias("days_live"),
         )
-
+    )
     since_last_change = F.when(F.col("live"), F.datediff(last_day(changes), "last_day") + 1)
-    closed = by_key(changes.select(KEY, "day", "change_id", "operation"), KEYS, summarise)
     return closed.withColumn("days_live", F.col("days_live") + since_last_change.otherwise(0))
 
 
@@ -83,22 +77,27 @@ def absences(changes: DataFrame) -> DataFrame:
 
 def flapping(changes: DataFrame, min_reversals: int = 3) -> DataFrame:
     """Addresses that keep going back to their previous content, and so bloat the log."""
-    content = F.col("hash_value")
+    content, history = F.col("hash_value"), key_history(KEYS)
+    is_switch = ~content.eqNullSafe(F.col("replaced"))
 
-    def count_reversals(part: DataFrame) -> DataFrame:
-        entries = with_previous(part.distinct(), KEYS, content, "replaced")
-        switches = entries.where(~content.eqNullSafe(F.col("replaced")))
-        reversal_day = F.when(content == F.col("replaced_earlier"), F.col("day"))
-        return (
-            with_previous(switches, KEYS, F.col("replaced"), "replaced_earlier")
-            .groupBy(KEY)
-            .agg(
-                F.count(reversal_day).alias("reversals"),
-                F.count_distinct(content).alias("contents"),
-                F.min(reversal_day).alias("first_reversal"),
-                F.max(reversal_day).alias("last_reversal"),
-            )
-        )
+    def switches(part: DataFrame) -> DataFrame:
+        kept = part.withColumn("replaced", F.lag(content).over(history)).where(is_switch)
+        return kept.withColumn("replaced_earlier", F.lag("replaced").over(history))
+
+    def switches_in_runs(part: DataFrame) -> DataFrame:
+        kept = with_previous(part.distinct(), KEYS, content, "replaced").where(is_switch)
+        return with_previous(kept, KEYS, F.col("replaced"), "replaced_earlier")
 
     contents = changes.where(is_live()).select(KEY, "day", "change_id", content)
-    return by_key(contents, KEYS, count_reversals).where(F.col("reversals") >= min_reversals)
+    reversal_day = F.when(content == F.col("replaced_earlier"), F.col("day"))
+    return (
+        by_key(contents, KEYS, switches, hot_steps=switches_in_runs)
+        .groupBy(KEY)
+        .agg(
+            F.count(reversal_day).alias("reversals"),
+            F.count_distinct(content).alias("contents"),
+            F.min(reversal_day).alias("first_reversal"),
+            F.max(reversal_day).alias("last_reversal"),
+        )
+        .where(F.col("reversals") >= min_reversals)
+    )

@@ -9,6 +9,7 @@ from snapledger.functions.address import departement
 from snapledger.functions.rows import operation_counts
 from snapledger.operators.dedup import distinct_changes, top_per_group
 from snapledger.operators.replay import state_transitions
+from snapledger.operators.skew import by_key
 from snapledger.operators.totals import first_day, last_day, standing_totals
 from snapledger.schema import ADDRESS_FIELDS, INSERT, KEY, KEYS
 
@@ -53,25 +54,44 @@ def monthly_report(changes: DataFrame) -> DataFrame:
 
 
 def monthly_rollup(changes: DataFrame) -> DataFrame:
-    """Changes and distinct addresses per month: by commune, by department and in all."""
-    per_address = (
-        distinct_changes(changes, _month(), departement(), "commune_insee", KEY, "operation")
-        .groupBy("month", "departement", "commune_insee", KEY)
-        .agg(*operation_counts())
-    )
+    """Changes and distinct addresses per month: by commune, by department and in all.
+
+    An address that changed in several communes is marked in the first of them, per department and
+    in all. Distinct addresses are then plain sums, and only commune totals are rolled up.
+    """
     finest = ["month", "departement", "commune_insee"]
-    level = (
-        F.when(F.grouping("departement") == 1, "all")
-        .when(F.grouping("commune_insee") == 1, "departement")
-        .otherwise("commune")
-    )
     counts = ("insertions", "updates", "deletions")
+    communes_of_month = Window.partitionBy(KEY, "month").orderBy("departement", "commune_insee")
+    earlier = F.lag(F.struct("departement")).over(communes_of_month)
+    marks = {
+        "first_in_all": earlier.isNull(),
+        "first_in_department": ~earlier.eqNullSafe(F.struct("departement")),
+    }
+
+    def per_address(part: DataFrame) -> DataFrame:
+        return part.distinct().groupBy(KEY, *finest).agg(*operation_counts()).withColumns(marks)
+
+    def by_level(overall: Column | str, department: Column | str, commune: Column | str) -> Column:
+        return (
+            F.when(F.grouping("departement") == 1, overall)
+            .when(F.grouping("commune_insee") == 1, department)
+            .otherwise(commune)
+        )
+
+    narrow = changes.select(KEY, "change_id", _month(), departement(), "commune_insee", "operation")
     return (
-        per_address.groupingSets([finest, finest[:2], finest[:1]], *finest)
+        by_key(narrow, KEYS, per_address)
+        .groupBy(*finest)
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.count(F.when(F.col(mark), F.col(KEY))).alias(mark) for mark in marks),
+            F.count(KEY).alias("in_commune"),
+        )
+        .groupingSets([finest, finest[:2], finest[:1]], *finest)
         .agg(
-            level.alias("level"),
+            by_level("all", "departement", "commune").alias("level"),
             *(F.sum(name).alias(name) for name in counts),
-            F.count_distinct(KEY).alias("addresses"),
+            by_level(*map(F.sum, [*marks, "in_commune"])).alias("addresses"),
         )
         .select("month", "level", "departement", "commune_insee", *counts, "addresses")
     )

@@ -15,9 +15,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _paths(fields: Iterable[str], within: str | None) -> list[str]:
+def _listed(fields: Iterable[str], within: str | None) -> str:
+    """The fields as SQL text, which reaches the JVM in one call instead of several per field."""
     prefix = f"{quoted(within)}." if within else ""
-    return [prefix + quoted(field) for field in fields]
+    return ", ".join(prefix + quoted(field) for field in fields)
 
 
 def image(fields: Iterable[str], within: str | None = None) -> Column:
@@ -25,16 +26,16 @@ def image(fields: Iterable[str], within: str | None = None) -> Column:
 
     Two images are equal when all their fields are, with null equal only to null.
     """
-    return F.struct(*_paths(fields, within))
+    return F.expr(f"struct({_listed(fields, within)})")
 
 
 def fingerprint(fields: Iterable[str], within: str | None = None) -> Column:
-    """The stored change-detection hash: SHA-256 of the non-null fields, by name, joined by ``||``.
+    """The change-detection hash: SHA-256 of the non-null fields, by name, joined by ``||``.
 
-    Neither the order of the columns nor a column of nulls alters it. For the same reason it does
-    not notice a value that moves into a neighbouring null field; compare images where that matters.
+    Neither the order of the columns nor a column of nulls alters it. For the same reason it misses
+    a value that moves into a neighbouring null field; compare images where that matters.
     """
-    return F.sha2(F.concat_ws("||", *_paths(sorted(fields), within)), 256)
+    return F.expr(f"sha2(concat_ws('||', {_listed(sorted(fields), within)}), 256)")
 
 
 def with_fingerprint(rows: DataFrame, if_missing: bool = False) -> DataFrame:

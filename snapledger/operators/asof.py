@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapledger.functions.rows import image
@@ -15,31 +16,50 @@ from snapledger.operators.skew import by_key, salt
 def join_as_of(
     requests: DataFrame, changes: DataFrame, keys: Sequence[str], as_of: str, fields: Sequence[str]
 ) -> DataFrame:
-    """Add to each request the struct ``match``: ``fields`` of its key's last change up to its date.
+    """Each distinct request with its ``match``: ``fields`` of its key's last change up to its date.
 
     ``match`` is null if there is none, and for a null key or date.
 
-    Requests never meet a key's whole history. Both sides are reduced to one row per key and day,
-    each question is answered once along that timeline, and the answer is sent to just those salts
-    under which it was asked. So the work stays linear when the same key is hot on both sides.
+    Requests are never joined to a key's whole history. Both are laid along one timeline per key,
+    down which the last change is carried, so the work is linear in the two inputs.
     """
-    salted = requests.withColumn("_salt", salt(*requests.columns))
-    questions = salted.select(*keys, F.col(as_of).alias("day"), "_salt")
-    facts = changes.select(
-        *keys, "day", image(change_order(changes)).alias("_order"), image(fields).alias("match")
+    facts = changes.dropna(subset=list(keys)).select(
+        *keys, "day", image(change_order(changes)).alias("order"), image(fields).alias("match")
+    )
+    questions = requests.select(
+        *keys, F.col(as_of).alias("day"), image(requests.columns).alias("request")
+    )
+    events = facts.unionByName(questions, allowMissingColumns=True)
+    answered = by_key(
+        events, keys, partial(_answer, keys=keys), hot_steps=partial(_answer_by_day, keys=keys)
+    )
+    return answered.select("request.*", "match")
+
+
+def _carried_match(timeline: WindowSpec) -> Column:
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last("match", ignorenulls=True).over(so_far).alias("match")
+
+
+def _answer(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Nulls sort first: undated requests before all changes, and a day's changes before its requests.
+    timeline = Window.partitionBy(*keys).orderBy("day", "request", "order")
+    is_copy = F.lag("request").over(timeline).eqNullSafe(F.col("request"))
+    return (
+        events.select("request", _carried_match(timeline), is_copy.alias("is_copy"))
+        .where(F.col("request").isNotNull() & ~F.col("is_copy"))
+        .drop("is_copy")
     )
-    events = facts.unionByName(questions, allowMissingColumns=True).dropna(subset=[*keys, "day"])
-    so_far = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
 
-    def answer(part: DataFrame) -> DataFrame:
-        timeline = part.groupBy(*keys, "day").agg(
-            F.max_by("match", "_order").alias("match"), F.collect_set("_salt").alias("_salts")
-        )
-        return timeline.withColumn("match", F.last("match", ignorenulls=True).over(so_far))
 
+def _answer_by_day(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Answer once per key and day, and send the answer to just the salts under which it was asked."""
+    salted = events.withColumn("salt", F.when(F.col("request").isNotNull(), salt("request")))
     answers = (
-        by_key(events, keys, answer)
-        .where(F.col("match").isNotNull())
-        .select(*keys, F.col("day").alias(as_of), F.explode("_salts").alias("_salt"), "match")
+        salted.groupBy(*keys, "day")
+        .agg(F.max_by("match", "order").alias("match"), F.collect_set("salt").alias("salts"))
+        .select(*keys, "day", "salts", _carried_match(Window.partitionBy(*keys).orderBy("day")))
+        .select(*keys, "day", F.explode("salts").alias("salt"), "match")
     )
-    return salted.join(answers, [*keys, as_of, "_salt"], "left").drop("_salt")
+    asked = salted.where(F.col("request").isNotNull()).select(*keys, "day", "salt", "request")
+    return asked.distinct().join(answers, [*keys, "day", "salt"], "left").select("request", "match")

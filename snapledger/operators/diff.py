@@ -8,7 +8,7 @@ turns them into the rows that the log stores.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -102,24 +102,29 @@ def count_differences(datasets: Sequence[DataFrame], keys: Sequence[str]) -> Dat
     """Sizes and numbers of changes between any two of the datasets, each of which is read once.
 
     One row per ``old`` and ``new``, their places in the list. Keys may repeat. A dataset's stored
-    ``hash_value`` is trusted, and computed where there is none. Only keys and hashes are shuffled.
+    ``hash_value`` is trusted, and computed where there is none. A single shuffle of keys and hashes
+    both deduplicates the datasets and brings them together.
     """
+    places = range(len(datasets))
 
-    def key_hashes(place: int) -> DataFrame:
+    def occurrences(place: int) -> DataFrame:
         rows = with_fingerprint(datasets[place], if_missing=True)
-        narrow = rows.select(*keys, "hash_value", *(c for c in ORDER_COLUMNS if c in rows.columns))
-        tagged = (F.lit(place).alias("_place"), F.struct("hash_value").alias("_hash"))
-        return dedup_by_key(narrow, keys).select(*keys, *tagged)
+        order = [name for name in ORDER_COLUMNS if name in rows.columns]
+        return rows.select(*keys, image([*order, "hash_value"]).alias(f"_in_{place}"))
 
-    places = range(len(datasets))
-    hashes = reduce(DataFrame.unionByName, map(key_hashes, places))
-    in_each = [F.max(F.when(F.col("_place") == place, F.col("_hash"))) for place in places]
-    per_key = hashes.groupBy(*keys).agg(F.array(*in_each).alias("_hashes"))
+    def first_hash(place: int) -> Column:
+        first = F.min(f"_in_{place}")
+        return F.when(first.isNotNull(), F.coalesce(first["hash_value"], F.lit("")))
+
+    together = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True), map(occurrences, places)
+    )
+    per_key = together.groupBy(*keys).agg(F.array(*map(first_hash, places)).alias("_hashes"))
     # A key's story numbers its contents, as in [1, 1, null, 4]. Most keys share a few stories.
     story = F.transform("_hashes", lambda value: F.array_position("_hashes", value))
     stories = per_key.groupBy(story.alias("story")).agg(F.count("*").alias("keys"))
     # A story of no keys keeps every pair in the result when all datasets are empty.
-    no_story = hashes.sparkSession.sql("SELECT CAST(NULL AS array<bigint>) AS story, 0L AS keys")
+    no_story = together.sparkSession.sql("SELECT CAST(NULL AS array<bigint>) AS story, 0L AS keys")
 
     pairs = ", ".join(f"struct({old} AS old, {new} AS new)" for old, new in combinations(places, 2))
     before, after = F.get("story", "old"), F.get("story", "new")

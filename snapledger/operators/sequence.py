@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapledger.functions.rows import image, is_live
@@ -16,6 +16,11 @@ from snapledger.schema import UPDATE
 RUN_FACTOR = 100
 
 
+def key_history(keys: Sequence[str]) -> WindowSpec:
+    """All changes of a key in order. Only for keys that are known not to be hot."""
+    return Window.partitionBy(*keys).orderBy("day", "change_id")
+
+
 def with_previous(changes: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the ``value`` of the key's previous change as ``name``. Changes must be distinct.
 
@@ -23,8 +28,8 @@ def with_previous(changes: DataFrame, keys: Sequence[str], value: Column, name:
     day and one range of change ids. Most rows find their predecessor within their run. Only the
     first and last row of each run meet those of the key's other runs, to close the seams.
     """
-    run_length = RUN_FACTOR * hot_rows(changes.sparkSession)
-    run = Window.partitionBy(*keys, "day", F.expr(f"change_id div {run_length}")).orderBy("change_id")
+    run_number = F.expr(f"change_id div {RUN_FACTOR * hot_rows(changes.sparkSession)}")
+    run = Window.partitionBy(*keys, "day", run_number).orderBy("change_id")
     within = changes.withColumn("_value", value).withColumns(
         {
             name: F.lag("_value").over(run),
@@ -39,18 +44,28 @@ def with_previous(changes: DataFrame, keys: Sequence[str], value: Column, name:
 
 
 def change_pairs(changes: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Each change once, with the number of its stored ``copies``.
+    """Each change once, with whether it is ``repeated`` in the log.
 
-    The structs ``current`` and ``previous`` hold ``day``, ``operation`` and ``fields`` of the change
-    and of the one before it. ``previous`` is null for a key's first change.
+    The structs ``current`` and ``previous`` hold ``day``, ``operation`` and ``fields`` of the
+    change and of the one before it. ``previous`` is null for a key's first change.
     """
+    history, change_id = key_history(keys), F.col("change_id")
 
     def pair(part: DataFrame) -> DataFrame:
-        once = part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
+        neighbours = {
+            "repeated": F.lead("change_id").over(history).eqNullSafe(change_id),
+            "previous": F.lag("current").over(history),
+            "_is_copy": F.lag("change_id").over(history).eqNullSafe(change_id),
+        }
+        return part.withColumns(neighbours).where(~F.col("_is_copy")).drop("_is_copy")
+
+    def pair_in_runs(part: DataFrame) -> DataFrame:
+        once = part.groupBy(*part.columns).agg((F.count("*") > 1).alias("repeated"))
         return with_previous(once, keys, F.col("current"), "previous")
 
     current = image(["day", "operation", *fields]).alias("current")
-    return by_key(changes.select(*keys, "day", "change_id", "operation", current), keys, pair)
+    packed = changes.select(*keys, "day", "change_id", "operation", current)
+    return by_key(packed, keys, pair, hot_steps=pair_in_runs)
 
 
 def update_pairs(changes: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -60,7 +75,7 @@ def update_pairs(changes: DataFrame, keys: Sequence[str], fields: Sequence[str])
 
 
 def change_feed(changes: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Up to two rows per change: the ``before`` image that it retracts and the ``after`` it adds."""
+    """Up to two rows per change: the ``before`` image it retracts and the ``after`` it adds."""
     sides = F.stack(F.lit(2), F.lit("before"), "previous", F.lit("after"), "current")
     return (
         change_pairs(changes, keys, fields)

@@ -14,6 +14,8 @@ DEFAULT_HOT_ROWS = 10_000
 HASH_RANGES = 1024
 SALTS = 256
 
+Steps = Callable[[DataFrame], DataFrame]
+
 
 def hot_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is treated as hot."""
@@ -58,20 +60,21 @@ def measure_spread(rows: DataFrame, keys: Sequence[str]) -> KeySpread:
 
 
 def by_key(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, keys: Sequence[str], steps: Steps, hot_steps: Steps | None = None
 ) -> DataFrame:
     """Run a chain of per-key ``steps`` with one shuffle where that is safe.
 
     Ordinary keys are shuffled once, and every grouping or window in ``steps`` reuses that
-    partitioning. Hot keys skip that shuffle: for them each step reduces its input in place and
-    shuffles on its own, finer grouping. So ``steps`` must begin by cutting a key into bounded
-    groups, such as one row per day, and its result for one key may not depend on another key.
+    partitioning. Hot keys skip that shuffle and go through ``hot_steps``, which must give the same
+    result without gathering a key: they begin by cutting it into bounded groups, such as one row
+    per day. ``steps`` that begin that way themselves serve for both. The result for one key may not
+    depend on another key.
     """
     spread = measure_spread(rows, keys)
     if not spread.hot_ranges:
         return steps(rows.repartition(*keys))
-    hot = spread.is_hot()
-    return steps(rows.where(~hot).repartition(*keys)).unionByName(steps(rows.where(hot)))
+    ordinary, hot = rows.where(~spread.is_hot()), rows.where(spread.is_hot())
+    return steps(ordinary.repartition(*keys)).unionByName((hot_steps or steps)(hot))
 
 
 def salted_join(
