@@ -2,6 +2,7 @@
 
 from snapledger.errors import LedgerError
 from snapledger.jobs.compare import compare_folders, differing_rows
+from snapledger.jobs.guard import CutFileGuard
 from snapledger.jobs.integration import integrate_day, integrate_days
 from snapledger.jobs.recompute import Checkpoints, recompute
 from snapledger.jobs.report import report
@@ -13,6 +14,7 @@ from snapledger.sources.store import Store
 __all__ = [
     "ChangeLog",
     "Checkpoints",
+    "CutFileGuard",
     "LedgerError",
     "Store",
     "compare_folders",

@@ -10,14 +10,27 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from snapledger.analytics.catalog import LOG_ANALYSES
 from snapledger.days import parse_day
 from snapledger.errors import BadDayError, LedgerError
-from snapledger.jobs import compare, integration, maintenance, publish, recompute, report
+from snapledger.jobs import (
+    compare,
+    integration,
+    maintenance,
+    publish,
+    quarantine,
+    recompute,
+    report,
+    status,
+)
+from snapledger.jobs.guard import CutFileGuard
 from snapledger.schema import KEY
 from snapledger.session import session_builder
-from snapledger.sources.csv_files import read_csv
+from snapledger.sources.csv_files import parse_lines, read_csv, read_lines
 from snapledger.sources.datasets import check_apart, write_dataset
 from snapledger.sources.store import Store
 
@@ -34,9 +47,18 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.store, args.keys, args.strict, args.log)
 
 
+def _store_beside_output(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """The store, for a command that must write its output somewhere else."""
+    store = _store(spark, args)
+    check_apart(spark, args.output, store.log.folder, store.snapshots.folder)
+    return store
+
+
 def _daily_file(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "parquet":
         return spark.read.parquet(args.file)
+    if args.format == "strict-csv":
+        return parse_lines(*read_lines(spark, args.file))
     return read_csv(spark, args.file, multiline=args.format == "multiline-csv")
 
 
@@ -47,7 +69,8 @@ def _table(title: str, rows: Sequence[Row], columns: Sequence[str]) -> str:
 
 
 def _integration(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    day = integration.integrate_day(_store(spark, args), args.day, _daily_file(spark, args))
+    guard = None if args.max_missing is None else CutFileGuard(args.max_missing)
+    day = integration.integrate_day(_store(spark, args), args.day, _daily_file(spark, args), guard)
     return Outcome(str(day), day)
 
 
@@ -64,9 +87,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _recompute(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    store = _store(spark, args)
-    check_apart(spark, args.output, store.snapshots.folder)
-    checkpoints = args.checkpoints and recompute.Checkpoints(store.log, args.checkpoints, store.keys)
+    store = _store_beside_output(spark, args)
+    checkpoints = None
+    if args.checkpoints:
+        checkpoints = recompute.Checkpoints(store.log, args.checkpoints, store.keys)
     dump = recompute.recompute(store.log, args.day, args.output, store.keys, checkpoints)
     return Outcome(str(dump), dump)
 
@@ -92,7 +116,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _revert(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    undone = maintenance.revert_day(_store(spark, args).log, args.day, args.output, args.keys)
+    log = _store_beside_output(spark, args).log
+    undone = maintenance.revert_day(log, args.day, args.output, args.keys)
     return Outcome(
         f"{undone.logged.count()} changes logged on {undone.day}; "
         f"{undone.conflicts.count()} conflicts written to {args.output}",
@@ -106,35 +131,70 @@ def _rebase(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _checkpoint(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    checkpoints = recompute.Checkpoints(_store(spark, args).log, args.output, args.keys)
+    checkpoints = recompute.Checkpoints(_store_beside_output(spark, args).log, args.output, args.keys)
     checkpoints.ensure([args.day])
     return Outcome(f"The checkpoint of {args.day} is stored in {args.output}", checkpoints)
 
 
-def _log_for_output(spark: SparkSession, args: argparse.Namespace, last: date = date.max) -> DataFrame:
-    store = _store(spark, args)
-    check_apart(spark, args.output, store.log.folder, store.snapshots.folder)
-    return store.log.read(last=last)
-
-
 def _repair(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    repaired = maintenance.repair_log(_log_for_output(spark, args), args.output, args.keys)
+    changes = _store_beside_output(spark, args).log.read()
+    repaired = maintenance.repair_log(changes, args.output, args.keys)
     return Outcome(f"The repaired log is in {args.output}", repaired)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    monthly = maintenance.compact_to_months(_log_for_output(spark, args), args.output, args.keys)
+    changes = _store_beside_output(spark, args).log.read()
+    monthly = maintenance.compact_to_months(changes, args.output, args.keys)
     return Outcome(f"The monthly log is in {args.output}", monthly)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    changes = _log_for_output(spark, args, args.day)
-    rows = publish.export_csv(changes, args.day, args.output, args.keys)
+    log = _store_beside_output(spark, args).log
+    log.require_retained(args.day)
+    rows = publish.export_csv(log.read(last=args.day), args.day, args.output, args.keys)
     return Outcome(f"The file of {args.day} is in {args.output}", rows)
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    result = LOG_ANALYSES[args.analysis](_store_beside_output(spark, args).history())
+    rows = write_dataset(result, args.output)
+    return Outcome(f"{rows.count()} rows written to {args.output}", rows)
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    check_apart(spark, args.output, args.file)
+    text, header = read_lines(spark, args.file)
+    headed = text.withColumn("header_text", F.lit(header))
+    lines = quarantine.quarantine_lines(headed, f"{args.output}/lines")
+    records = parse_lines(lines.clean, header).withColumn("day", F.lit(args.day))
+    addresses = quarantine.quarantine_addresses(records, f"{args.output}/addresses")
+    return Outcome(
+        f"{lines.quarantined.count()} lines and {addresses.quarantined.count()} addresses "
+        f"set aside below {args.output}; {addresses.clean.count()} addresses are clean",
+        (lines, addresses),
+    )
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    store = _store(spark, args)
+    summary = status.daily_summary(store)
+    days = sorted(summary.collect())
+    lines = [_table("Days integrated", days, summary.columns)]
+    lines += [f"Unfinished, to be run again: {day}" for day in store.log.unfinished_days()]
+    if copy := store.snapshots.find():
+        lines.append(f"The snapshot of {copy.version} is in {store.snapshots.path(copy)}")
+    return Outcome("\n".join(lines), days)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    if keys := status.disagreements(_store(spark, args)).count():
+        raise LedgerError(f"the log and the latest snapshot disagree on {keys} keys")
+    return Outcome("Replaying the log gives the latest snapshot")
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    rows = maintenance.extract_range(_store(spark, args).log, args.day, args.last_day, args.output)
+    log = _store_beside_output(spark, args).log
+    rows = maintenance.extract_range(log, args.day, args.last_day, args.output)
     return Outcome(f"{rows.count()} changes written to {args.output}", rows)
 
 
@@ -150,13 +210,15 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "last_day": {"type": _day, "help": "the last date included"},
     "file": {"help": "the day's full file, or a folder of its parts"},
     "output": {"help": "the folder to write"},
+    "analysis": {"choices": list(LOG_ANALYSES)},
     "old": {"help": "a Parquet folder"},
     "new": {"nargs": "+", "help": "a later one; with several, every pair is compared"},
     "--store": {"default": "ledger", "help": "the store's folder (default: %(default)s)"},
     "--log": {"help": "an existing log to use in place of the store's own"},
     "--strict": {"action": "store_true", "help": "compare fields, not fingerprints"},
     "--keys": {"default": KEY, "type": lambda text: text.split(","), "help": "comma-separated"},
-    "--format": {"default": "csv", "choices": ("csv", "multiline-csv", "parquet")},
+    "--format": {"default": "csv", "choices": ("csv", "multiline-csv", "strict-csv", "parquet")},
+    "--max-missing": {"type": float, "help": "refuse a file lacking this share of a department"},
     "--top": {"default": 10, "type": int, "help": "departments to list"},
     "--prefix-length": {"default": 2, "type": int, "help": "characters of a department code"},
     "--checkpoints": {"help": "start from the last dump that 'checkpoint' stored in this folder"},
@@ -177,10 +239,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
     store, daily_file = "--store --log", "day file --format --strict"
-    add("integration", _integration, f"{daily_file} {store}", "log the changes in a daily file")
+    add("integration", _integration, f"{daily_file} --max-missing {store}", "log a day's changes")
     add("report", _report, f"--top --prefix-length {store}", "report on the latest snapshot")
     add("recompute", _recompute, f"day output --checkpoints {store}", "rebuild a past day")
     add("diff", _diff, "old new --rows", "count the changes between Parquet datasets")
+    add("status", _status, store, "list the days in the store, with their changes and sizes")
+    add("verify", _verify, f"--strict {store}", "check the log against the latest snapshot")
+    add("screen", _screen, "day file output", "sort a CSV file into clean and faulty rows")
+    add("analyse", _analyse, f"analysis output {store}", "write an analysis of the log")
     add("backfill", _backfill, f"{daily_file} {store}", "fit in a daily file that comes late")
     add("revert", _revert, f"day output {store}", "undo a faulty day and set conflicts aside")
     add("rebase", _rebase, f"day {store}", "fold the history up to a day into a first load")
@@ -205,7 +271,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder(f"snapledger {args.command}").getOrCreate()
     try:
         print(args.handler(spark, args).text)
-    except LedgerError as refusal:
+    except (LedgerError, AnalysisException) as refusal:
         print(f"snapledger {args.command}: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -1,4 +1,4 @@
-"""Reasons for which a job declines to run. The store is untouched when one is raised."""
+"""Reasons for which a job declines to run. The log is untouched when one is raised."""
 
 
 class LedgerError(Exception):
@@ -21,5 +21,9 @@ class MissingDataError(LedgerError):
     """An input, or a column that it must have, does not exist."""
 
 
+class SuspectFileError(LedgerError):
+    """A daily file lacks so many addresses that it was probably cut short."""
+
+
 class UnsafeOutputError(LedgerError):
     """Writing to a folder would destroy something other than an earlier output."""

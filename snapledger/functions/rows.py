@@ -45,6 +45,13 @@ def with_fingerprint(rows: DataFrame, if_missing: bool = False) -> DataFrame:
     return rows.withColumn("hash_value", fingerprint(content_columns(rows)))
 
 
+def derived_id(columns: Iterable[str]) -> Column:
+    """A 37-digit number that only equal values share. 64 bits would collide within a large log."""
+    text = F.to_json(image(columns))
+    high, low = F.xxhash64(text), F.xxhash64(text, text)
+    return high.cast("decimal(19, 0)") * 10**18 + F.pmod(low, F.lit(10**18))
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the order given."""
     labels = F.concat_ws("\n", *(F.when(test, label) for label, test in conditions.items()))

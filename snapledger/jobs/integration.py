@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from snapledger.days import parse_day
 from snapledger.errors import BadDayError, MissingDataError, OutOfOrderError
-from snapledger.functions.delimited import SEPARATOR
 from snapledger.functions.rows import operation_counts, quoted, with_fingerprint
 from snapledger.operators.dedup import dedup_by_key
 from snapledger.operators.diff import detect_changes
 from snapledger.operators.series import daily_changes, days_present, rows_of_day
 from snapledger.schema import INSERT, content_columns
+from snapledger.sources.bucketed import merging_sorted_buckets
 from snapledger.sources.changelog import ChangeLog
 from snapledger.sources.csv_files import parse_lines
 from snapledger.sources.store import Store
@@ -25,6 +25,8 @@ from snapledger.sources.swap_table import Copy
 
 logger = logging.getLogger(__name__)
 
+Guard = Callable[[DataFrame, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class DayReport:
@@ -65,14 +67,17 @@ def as_snapshot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_fingerprint(dedup_by_key(rows, keys).select(*map(quoted, content_columns(rows))))
 
 
-def integrate_day(store: Store, day: date | str, rows: DataFrame) -> DayReport:
+def integrate_day(
+    store: Store, day: date | str, rows: DataFrame, guard: Guard | None = None
+) -> DayReport:
     """Log how the full file of ``day`` differs from the day before, and make it the latest.
 
     The last day integrated may be given again, to finish a stopped run or to correct its file.
-    Earlier and malformed days are refused.
+    Earlier and malformed days are refused. So is a file for which ``guard``, given the previous
+    snapshot and the new one, raises an error.
 
-    The file is read once and shuffled once, to deduplicate it. Both snapshots are then read from
-    their buckets, so comparing them shuffles nothing but the changes.
+    The file is read once and shuffled once, to deduplicate it. Both snapshots are then merged from
+    their sorted buckets, so comparing them shuffles and sorts nothing but the changes.
     """
     day = parse_day(day)
     base_day = _admit(store.log, [day])
@@ -81,8 +86,12 @@ def integrate_day(store: Store, day: date | str, rows: DataFrame) -> DayReport:
     if base_day is None:
         changes = current.select(F.lit(INSERT).alias("operation"), "*")
     else:
-        changes = detect_changes(store.snapshot(base_day), current, store.keys, store.compared)
-    return _commit(store, changes.withColumn("day", F.lit(day)), [day], staged)[0]
+        previous = store.snapshot(base_day)
+        if guard:
+            guard(previous, current)
+        changes = detect_changes(previous, current, store.keys, store.compared)
+    with merging_sorted_buckets(store.spark):
+        return _commit(store, changes.withColumn("day", F.lit(day)), [day], staged)[0]
 
 
 def integrate_days(store: Store, rows: DataFrame) -> list[DayReport]:
@@ -107,18 +116,21 @@ def integrate_delivered_files(
 ) -> list[DeliveryOutcome]:
     """Integrate CSV files in their order of arrival, each by its own header, one run per file.
 
-    ``deliveries`` is the list of files, and ``lines`` holds their text. A file with a malformed or
-    outdated date is refused and the others go on. Blank and misquoted lines are skipped.
+    ``deliveries`` has one row per file, so the calendar bounds it, and ``lines`` holds their text.
+    A file with a malformed or outdated date is refused and the others go on. Blank and misquoted
+    lines are skipped.
     """
     outcomes = []
     for file in sorted(deliveries.collect(), key=lambda file: (file.received_at, file.file_id)):
         own_lines = lines.where(F.col("file_id") == file.file_id)
-        rows = parse_lines(own_lines, file.header_text.split(SEPARATOR))
         try:
-            outcomes.append(DeliveryOutcome(file.file_id, integrate_day(store, file.day_text, rows)))
+            day = parse_day(file.day_text)
+            report = integrate_day(store, day, parse_lines(own_lines, file.header_text))
         except (BadDayError, OutOfOrderError) as refusal:
             logger.warning("Refused %s: %s", file.file_name, refusal)
             outcomes.append(DeliveryOutcome(file.file_id, refusal=str(refusal)))
+        else:
+            outcomes.append(DeliveryOutcome(file.file_id, report))
     return outcomes
 
 

@@ -45,8 +45,10 @@ def import_log(changes: DataFrame, path: str) -> ChangeLog:
 
 def extract_range(log: ChangeLog, first: date | str, last: date | str, output: str) -> DataFrame:
     """Write the changes from ``first`` to ``last`` for a consumer, repeated rows once."""
+    first, last = parse_day(first), parse_day(last)
+    log.require_retained(first)
     check_apart(log.spark, output, log.folder)
-    return write_dataset(log.read(parse_day(first), parse_day(last)).distinct(), output)
+    return write_dataset(log.read(first, last).distinct(), output)
 
 
 def repair_log(changes: DataFrame, path: str, keys: Sequence[str] = KEYS) -> ChangeLog:
@@ -77,9 +79,9 @@ def rebase_log(log: ChangeLog, day: date | str, keys: Sequence[str] = KEYS) -> l
     if day > log.retained_from():
         state = latest_changes(log.read(last=day), keys).where(is_live())
         first_load = state.withColumns({"operation": F.lit(INSERT), "day": F.lit(day)})
-        log.rewrite(first_load, [day], retained_from=day)
+        log.start_at(day, first_load)
     expired = log.expired_partitions()
-    logger.info("The log starts on %s; %d partitions are expired", log.retained_from(), len(expired))
+    logger.info("The log starts on %s; %d partitions expired", log.retained_from(), len(expired))
     return expired
 
 
@@ -96,6 +98,7 @@ def revert_day(
     ``on_day`` is the day after the log's last unless a later one is given.
     """
     bad_day = parse_day(bad_day)
+    log.require_retained(bad_day - timedelta(days=1))
     check_apart(log.spark, review_output, log.folder)
     last_day = max(log.days(), default=bad_day)
     on_day = last_day + timedelta(days=1) if on_day is None else parse_day(on_day)
@@ -117,8 +120,7 @@ def backfill_day(store: Store, day: date | str, rows: DataFrame) -> list[DayRepo
     """
     day = parse_day(day)
     store.log.resume()
-    if day < store.log.retained_from():
-        raise OutOfOrderError(f"{day} precedes the retained history")
+    store.log.require_retained(day)
     next_day = min((logged for logged in store.log.days() if logged > day), default=None)
     if next_day is None:
         return [integrate_day(store, day, rows)]

@@ -21,6 +21,7 @@ from snapledger.functions.delimited import (
 from snapledger.functions.parsing import DECIMAL_PATTERN, matches, strict_date
 from snapledger.functions.rows import labels_where
 from snapledger.schema import KEY
+from snapledger.session import settings
 from snapledger.sources.datasets import write_dataset
 
 COMMUNE_PATTERN = "[0-9][0-9AB][0-9]{3}"
@@ -40,19 +41,20 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Each line comes with the ``header_text`` of its file, which is null if that file is unknown.
     """
-    header = F.split("header_text", SEPARATOR)
     splittable = F.col("header_text").isNotNull() & is_record("line_text")
     count = F.array_size("fields")
+    key = field_at("fields", (F.array_position("header", KEY) - 1).cast("int"))
     reason = (
         F.when(F.col("header_text").isNull(), "unknown_file")
         .when(is_blank("line_text"), "blank")
         .when(F.col("fields").isNull(), "misquoted")
         .when(count < F.array_size("header"), "too_few_fields")
         .when(count > F.array_size("header"), "too_many_fields")
-        .when(field_at("fields", (F.array_position("header", KEY) - 1).cast("int")).isNull(), "no_key")
+        .when(key.isNull(), "no_key")
     )
     return (
-        lines.withColumns({"header": header, "fields": F.when(splittable, split_fields("line_text"))})
+        lines.withColumn("header", F.split("header_text", SEPARATOR))
+        .withColumn("fields", F.when(splittable, split_fields("line_text")))
         .withColumns({"reason": reason, "field_count": count})
         .drop("header_text", "header", "fields")
     )
@@ -86,7 +88,9 @@ def quarantine_addresses(rows: DataFrame, output: str) -> Sorted:
 
 def _sort(rows: DataFrame, is_bad: Column, output: str) -> Sorted:
     verdict = F.when(is_bad, "quarantine").otherwise("clean")
-    stored = write_dataset(rows.withColumn("verdict", verdict), output, "verdict")
+    # With a file open for either verdict, a task does not have to sort its rows first.
+    with settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        stored = write_dataset(rows.withColumn("verdict", verdict), output, "verdict")
     return Sorted(
         clean=stored.where("verdict = 'clean'").drop("verdict"),
         quarantined=stored.where("verdict = 'quarantine'").drop("verdict"),

@@ -41,7 +41,11 @@ class Dump:
 
 
 class Checkpoints:
-    """Full dumps under ``as_of=yyyy-MM-dd``, which spare a rebuild the log that they cover."""
+    """Full dumps under ``as_of=yyyy-MM-dd``, which spare a rebuild the log that they cover.
+
+    Each is noted with the log's revision of its day. One that a late or corrected day has overtaken
+    is passed over, until ``ensure`` writes it again.
+    """
 
     def __init__(self, log: ChangeLog, path: str, keys: Sequence[str] = KEYS) -> None:
         check_apart(log.spark, path, log.folder)
@@ -51,8 +55,9 @@ class Checkpoints:
         self._note = Note(self.folder)
 
     def days(self) -> list[date]:
-        """The days whose dump is complete."""
-        return sorted(parse_day(day) for day in self._note.read().get("complete", ()))
+        """The days whose dump is complete and still agrees with the log."""
+        written = {parse_day(day): revision for day, revision in self._written().items()}
+        return sorted(day for day, now in self.log.revisions(written).items() if now == written[day])
 
     def read(self, days: Iterable[date]) -> DataFrame:
         """The dumps of these days, with their ``as_of``."""
@@ -63,26 +68,23 @@ class Checkpoints:
     def rebuild(self, day: date) -> tuple[DataFrame, DataFrame]:
         """The table on ``day``, and the changes since the last dump from which it is made."""
         base_day = max((stored for stored in self.days() if stored <= day), default=None)
-        if base_day is None:
-            changes = self.log.read(last=day)
-            return final_state(changes, self.keys), changes
+        if base_day is None or base_day < min(day, self.log.retained_from()):
+            return _replay(self.log, day, self.keys)
         changes = self.log.read(base_day + timedelta(days=1), day)
         return apply_changes(self.read([base_day]).drop("as_of"), changes, self.keys), changes
 
     def ensure(self, days: Iterable[date | str]) -> None:
-        """Write the dumps that are not complete yet, each from the one before."""
-        for day in sorted(set(map(parse_day, days)).difference(self.days())):
+        """Write the dumps that are missing or outdated, each from the one before."""
+        wanted = sorted(set(map(parse_day, days)).difference(self.days()))
+        for day, revision in self.log.revisions(wanted).items():
             table, _ = self.rebuild(day)
             write_dataset(table, self._path(day))
-            self._note_complete([*self.days(), day], schema=table.schema.jsonValue())
+            written = self._written() | {day.isoformat(): revision}
+            self._note.update(written=written, schema=table.schema.jsonValue())
             logger.info("Stored the checkpoint of %s", day)
 
-    def forget_from(self, day: date | str) -> None:
-        """Stop using the dumps from ``day`` on. Call this after rewriting that day of the log."""
-        self._note_complete([stored for stored in self.days() if stored < parse_day(day)])
-
-    def _note_complete(self, days: Iterable[date], **entries: object) -> None:
-        self._note.update(complete=[day.isoformat() for day in days], **entries)
+    def _written(self) -> dict[str, int]:
+        return self._note.read().get("written", {})
 
     def _path(self, day: date) -> str:
         return f"{self.folder}/as_of={day.isoformat()}"
@@ -102,9 +104,15 @@ def recompute(
         check_apart(log.spark, output, checkpoints.folder)
         table, changes = checkpoints.rebuild(day)
     else:
-        changes = log.read(last=day)
-        table = final_state(changes, keys)
+        table, changes = _replay(log, day, keys)
     stored = write_dataset(table, output)
-    dump = Dump(day, output, stored, dict(operation_breakdown(changes).collect()), stored.count())
+    replayed = dict(sorted(operation_breakdown(changes).collect()))
+    dump = Dump(day, output, stored, replayed, stored.count())
     logger.info("%s", dump)
     return dump
+
+
+def _replay(log: ChangeLog, day: date, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    log.require_retained(day)
+    changes = log.read(last=day)
+    return final_state(changes, keys), changes

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ _SUMMARY_DDL = "day date, insertions bigint, deletions bigint, updates bigint, a
 
 
 def daily_summary(store: Store) -> DataFrame:
-    """Per day integrated: its stored changes, and the ``addresses`` that replaying the log gives."""
+    """Per day integrated: its stored changes, and the ``addresses`` that a replay gives."""
     days = store.log.days()
     if not days:
         return store.spark.createDataFrame([], _SUMMARY_DDL)
@@ -24,7 +25,7 @@ def daily_summary(store: Store) -> DataFrame:
     arrivals_and_departures = state_transitions(changes, store.keys, store.keys)
     sizes = standing_totals(arrivals_and_departures, [], {}, F.lit(days[-1]))
     return (
-        store.spark.createDataFrame([(day,) for day in days], "day date")
+        store.spark.createDataFrame(pa.table({"day": days}))
         .join(changes.groupBy("day").agg(*operation_counts()), "day", "left")
         .join(sizes, "day", "left")
         .select("day", "insertions", "deletions", "updates", F.col("rows").alias("addresses"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.address import street
 from snapledger.functions.rows import is_live
-from snapledger.models.learning import fit_probability, peer_totals
+from snapledger.models.learning import fit_probability, with_peer_totals
 from snapledger.operators.skew import by_key
 from snapledger.schema import KEY, KEYS, UPDATE
 from snapledger.sources.workspace import checkpointed
@@ -21,6 +21,8 @@ MASS_EVENT_FACTOR = 10
 # The share of a small group is pulled towards that of all addresses, as if by this many more.
 SMOOTHING_ROWS = 10
 
+_CIRCLES = ("supplier", "commune", "street")
+
 
 def change_probabilities(changes: DataFrame, cutoff: date, horizon_end: date) -> DataFrame:
     """For each address alive at ``cutoff``, the ``probability`` of a change up to ``horizon_end``.
@@ -33,14 +35,9 @@ def change_probabilities(changes: DataFrame, cutoff: date, horizon_end: date) ->
     cutoffs = [cutoff - periods * horizon for periods in range(TRAINING_PERIODS + 1)]
     keyed = changes.where(F.col(KEY).isNotNull())
     histories = checkpointed(_histories(keyed.where(F.col("day") <= cutoff), cutoffs, horizon))
-
-    circles = {
-        "all": F.lit(""),
-        "street": street(),
-        "commune": F.col("commune_insee"),
-        "supplier": F.concat_ws("/", F.lower("source"), "certification_commune"),
-    }
-    described = checkpointed(peer_totals(histories, ["cutoff", KEY], circles, ["size", "active"]))
+    described = checkpointed(
+        with_peer_totals(histories, histories, "cutoff", ["all", *_CIRCLES], ["size", "active"])
+    )
     features = [
         F.log1p("updates_in_period"),
         F.log1p("updates_in_year"),
@@ -49,8 +46,8 @@ def change_probabilities(changes: DataFrame, cutoff: date, horizon_end: date) ->
         F.log1p("deletions_ever"),
         F.log1p(F.datediff("cutoff", "last_day")),
         F.log1p(F.datediff("cutoff", "first_day")),
-        F.col("certification_commune") == "1",
-        *(F.log(_active_share(circle)) for circle in ("street", "commune", "supplier")),
+        F.col("certified"),
+        *(F.log(_active_share(circle)) for circle in _CIRCLES),
     ]
     probability = fit_probability(
         described.where(F.col("cutoff") < cutoff), features, F.col("changes_next")
@@ -72,41 +69,49 @@ def _active_share(circle: str) -> Column:
 
 
 def _histories(changes: DataFrame, cutoffs: Sequence[date], horizon: timedelta) -> DataFrame:
-    """One row per cutoff and key alive then: its past, and whether it changed in the next period."""
+    """One row per cutoff and key alive then: its past, and whether it changed in the period after.
+
+    Circles travel as hashes, which keeps the shuffle narrow and both aggregations hash-based.
+    """
     volumes = changes.groupBy("day").count()
     usual = volumes.agg(F.median("count")).scalar()
+    # One row per day, so the calendar bounds this broadcast.
     days = volumes.select("day", (F.col("count") < MASS_EVENT_FACTOR * usual).alias("ordinary"))
-
-    age = F.datediff("cutoff", "day")
-    updated = F.col("ordinary") & (F.col("last.operation") == UPDATE)
-    fields = F.struct("operation", "commune_insee", "source", "certification_commune")
+    calendar = F.broadcast(days)
+
+    traits = {
+        "live": is_live(),
+        "updated": F.col("operation") == UPDATE,
+        "certified": F.col("certification_commune").eqNullSafe("1"),
+        "supplier": F.xxhash64(F.lower("source"), "certification_commune"),
+        "commune": F.xxhash64("commune_insee"),
+    }
+    age, ordinary = F.datediff("cutoff", "day"), F.col("ordinary")
+    past_day, updated = F.when(age >= 0, F.col("day")), ordinary & F.col("updated")
 
     def summarise(part: DataFrame) -> DataFrame:
         return (
             part.groupBy(KEY, "day")
-            .agg(F.max_by("fields", "change_id").alias("last"))
-            .join(F.broadcast(days), "day")
+            .agg(*(F.max_by(name, "change_id").alias(name) for name in traits))
+            .join(calendar, "day")
             .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
             .groupBy(KEY, "cutoff")
             .agg(
-                F.max_by("last", F.when(age >= 0, F.col("day"))).alias("last"),
+                *(F.max_by(name, past_day).alias(name) for name in traits),
                 F.min("day").alias("first_day"),
-                F.max(F.when(age >= 0, F.col("day"))).alias("last_day"),
+                F.max(past_day).alias("last_day"),
                 F.count_if(updated & age.between(0, horizon.days)).alias("updates_in_period"),
                 F.count_if(updated & age.between(0, 365)).alias("updates_in_year"),
                 F.count_if(updated & (age >= 0)).alias("updates_ever"),
-                F.count_if(F.col("ordinary") & ~is_live("last.operation") & (age >= 0)).alias(
-                    "deletions_ever"
-                ),
-                F.bool_or(F.col("ordinary") & age.between(-horizon.days, -1)).alias("changes_next"),
+                F.count_if(ordinary & ~F.col("live") & (age >= 0)).alias("deletions_ever"),
+                F.bool_or(ordinary & age.between(-horizon.days, -1)).alias("changes_next"),
             )
         )
 
-    narrow = changes.select(KEY, "day", "change_id", fields.alias("fields"))
+    narrow = changes.withColumns(traits).select(KEY, "day", "change_id", *traits)
     return (
         by_key(narrow, KEYS, summarise)
-        .where(is_live("last.operation"))
-        .select("*", "last.*")
+        .where("live")
+        .withColumns({"all": F.lit(True), "street": F.xxhash64(street())})
         .withColumns({"size": F.lit(1), "active": (F.col("updates_in_year") > 0).cast("int")})
-        .drop("last", "operation")
     )

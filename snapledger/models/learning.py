@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.operators.skew import salted_join
+from snapledger.operators.skew import measure_spread, salted_join
 
 REGULARISATION = 0.001
 MAX_ITERATIONS = 30
@@ -17,32 +17,21 @@ MAX_ITERATIONS = 30
 PROBABILITY_DIGITS = 6
 
 
-def peer_totals(
-    rows: DataFrame, ids: Sequence[str], circles: Mapping[str, Column], measures: Sequence[str]
+def with_peer_totals(
+    rows: DataFrame, peers: DataFrame, moment: str, circles: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Add ``<circle>_<measure>``: the sum of a measure over all rows with that value of the circle.
+    """Add ``<circle>_<measure>``: a measure's sum over the ``peers`` that share a row's circle.
 
-    ``ids`` identify a row, and the first of them is a date that peers must share. A null value has
-    no peers. A window per circle would put a large commune into one task; this aggregates all
-    circles in one pass and hands the totals back through a salted join.
+    Peers also share the ``moment``. A null circle has none. A window per circle would put a large
+    commune into one task; this aggregates first and hands the totals back through a salted join.
     """
-    cells = [cell for name, value in circles.items() for cell in (F.lit(name), value)]
-    memberships = rows.select(
-        *ids, *measures, F.stack(F.lit(len(circles)), *cells).alias("circle", "value")
-    ).where(F.col("value").isNotNull())
-    peers = [ids[0], "circle", "value"]
-    totals = memberships.groupBy(*peers).agg(*(F.sum(name).alias(name) for name in measures))
-    columns = {
-        f"{circle}_{name}": F.max(F.when(F.col("circle") == circle, F.col(name)))
-        for circle in circles
-        for name in measures
-    }
-    per_row = (
-        salted_join(memberships.drop(*measures), totals, peers)
-        .groupBy(*ids)
-        .agg(*(total.alias(name) for name, total in columns.items()))
-    )
-    return rows.join(per_row, list(ids), "left").fillna(0, list(columns))
+    described = rows
+    for circle in circles:
+        group, names = [moment, circle], [f"{circle}_{measure}" for measure in measures]
+        totals = peers.groupBy(*group).sum(*measures).toDF(*group, *names)
+        spread = measure_spread(rows, group)
+        described = salted_join(described, totals, group, "left", spread).fillna(0, names)
+    return described
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
@@ -58,5 +47,5 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
         array_to_vector(F.array(*values)).alias("features"), outcome.cast("double").alias("label")
     )
     model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(training)
-    margin = sum((value * float(weight) for value, weight in zip(values, model.coefficients)), model.intercept)
-    return F.round(1 / (1 + F.exp(-margin)), PROBABILITY_DIGITS)
+    terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
+    return F.round(1 / (1 + F.exp(-sum(terms, model.intercept))), PROBABILITY_DIGITS)

@@ -38,11 +38,14 @@ def match_replacements(changes: DataFrame, first: date) -> DataFrame:
     for training, and play no part in finding or scoring candidates.
     """
     addresses = checkpointed(_deleted_and_inserted(changes))
+    by_id = addresses.select("change_id", image(addresses.columns))
     candidates = checkpointed(
         _nearby(addresses)
         .unionByName(_alike(addresses))
-        .where(F.col("a")[KEY] != F.col("b")[KEY])
         .distinct()
+        .join(by_id.toDF("old_id", "a"), "old_id")
+        .join(by_id.toDF("new_id", "b"), "new_id")
+        .where(F.col("a")[KEY] != F.col("b")[KEY])
     )
     same_address = F.col("a.identifier") == F.col("b.identifier")
     labelled = candidates.where((F.col("a.day") < first) & same_address.isNotNull())
@@ -63,10 +66,13 @@ def match_replacements(changes: DataFrame, first: date) -> DataFrame:
 
 
 def _deleted_and_inserted(changes: DataFrame) -> DataFrame:
-    """One row per day, operation and key. The point (0, 0) is an unknown position."""
+    """One row per day with deletes, operation and key. The point (0, 0) is an unknown position."""
+    days_with_deletes = changes.where(F.col("operation") == DELETE).select("day").distinct()
     located = (F.col("x") != 0) | (F.col("y") != 0)
     described = (
         changes.where(F.col(KEY).isNotNull() & F.col("operation").isin(DELETE, INSERT))
+        # One row per day, so the calendar bounds this broadcast.
+        .join(F.broadcast(days_with_deletes), "day", "left_semi")
         .withColumns({axis: F.translate(axis, ",", ".") for axis in "xy"})
         .withColumns({axis: strict_double(axis) for axis in "xy"})
         .withColumns({axis: F.when(located, F.col(axis)) for axis in "xy"})
@@ -74,24 +80,24 @@ def _deleted_and_inserted(changes: DataFrame) -> DataFrame:
         .withColumn("identifier", address_identifier())
     )
     group = ["day", "operation", KEY]
-    kept = [*group, "identifier", "x", "y", "commune_deleguee_insee", *_COMPARED_FIELDS]
-    return first_per_group(described, group, [F.desc("change_id")]).select(*kept)
+    kept = ["change_id", "identifier", "x", "y", "commune_deleguee_insee", *_COMPARED_FIELDS]
+    return first_per_group(described, group, [F.desc("change_id")]).select(*group, *kept)
 
 
 def _nearby(addresses: DataFrame) -> DataFrame:
-    """Deleted and inserted addresses close to each other.
+    """The ``old_id`` and ``new_id`` of deleted and inserted addresses close to each other.
 
     A point that several of them share cannot tell them apart; those are paired by ``_alike``.
     """
     alone = (
         addresses.dropna(subset=["x", "y"])
         .groupBy("day", "operation", "x", "y")
-        .agg(F.count("*").alias("keys"), F.min(image(addresses.columns)).alias("address"))
+        .agg(F.count("*").alias("keys"), F.min("change_id").alias("id"))
         .where(F.col("keys") == 1)
-        .select("address.*")
     )
     deleted, inserted = (alone.where(F.col("operation") == side) for side in (DELETE, INSERT))
-    return join_nearby(deleted, inserted, SEARCH_METRES, alike=["day"]).drop("metres")
+    pairs = join_nearby(deleted, inserted, SEARCH_METRES, alike=["day"])
+    return pairs.select(F.col("a.id").alias("old_id"), F.col("b.id").alias("new_id"))
 
 
 def _alike(addresses: DataFrame) -> DataFrame:
@@ -109,14 +115,14 @@ def _alike(addresses: DataFrame) -> DataFrame:
     ]
 
     def only(operation: str) -> Column:
-        address = F.when(F.col("operation") == operation, image(addresses.columns))
-        return F.when(F.count(address) == 1, F.min(address))
+        change_id = F.when(F.col("operation") == operation, F.col("change_id"))
+        return F.when(F.count(change_id) == 1, F.min(change_id))
 
     return (
         addresses.withColumn("trait", F.explode(F.array(*traits)))
         .groupBy("day", "trait")
-        .agg(only(DELETE).alias("a"), only(INSERT).alias("b"))
-        .select("a", "b")
+        .agg(only(DELETE).alias("old_id"), only(INSERT).alias("new_id"))
+        .select("old_id", "new_id")
         .dropna()
     )
 

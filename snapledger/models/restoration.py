@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.address import address_identifier, street
-from snapledger.models.learning import fit_probability, peer_totals
+from snapledger.models.learning import fit_probability, with_peer_totals
 from snapledger.operators.dedup import distinct_changes
 from snapledger.operators.skew import by_key, salted_join
 from snapledger.schema import DELETE, INSERT, KEY, KEYS
@@ -25,11 +25,11 @@ def restoration_probabilities(
     Training uses deletes whose outcome was settled before ``first``. ``restored`` is the outcome.
     """
     moves = changes.where(F.col(KEY).isNotNull() & F.col("operation").isin(INSERT, DELETE))
-    circles = {name: F.col(name) for name in ("identifier", "point", "street", "commune")}
-    events = peer_totals(
-        checkpointed(_events(moves, within_days)), ["day", KEY], circles, ["inserted", "deleted"]
+    events = checkpointed(_events(moves, within_days))
+    deletes = events.where(F.col("deleted") == 1)
+    deletes = checkpointed(
+        with_peer_totals(deletes, events, "day", list(_circles()), ["inserted", "deleted"])
     )
-    deletes = checkpointed(events.where(F.col("deleted") == 1))
 
     features = [
         *(F.col(f"{circle}_inserted") > 0 for circle in ("identifier", "point")),
@@ -47,15 +47,22 @@ def restoration_probabilities(
     )
 
 
+def _circles() -> dict[str, Column]:
+    """What an address may share with others that change on the same day."""
+    return {
+        "commune": F.col("commune_insee"),
+        "street": street(),
+        "identifier": address_identifier(),
+        "point": F.concat("x", F.lit(" "), "y"),
+    }
+
+
 def _events(moves: DataFrame, within_days: int) -> DataFrame:
-    """One row per key and day on which it was inserted or deleted."""
+    """One row per key and day on which it was inserted or deleted, with its circles as hashes."""
     described = {
         "inserted": (F.col("operation") == INSERT).cast("int"),
         "deleted": (F.col("operation") == DELETE).cast("int"),
-        "identifier": address_identifier(),
-        "point": F.concat("x", F.lit(" "), "y"),
-        "street": street(),
-        "commune": F.col("commune_insee"),
+        **{name: F.when(value.isNotNull(), F.xxhash64(value)) for name, value in _circles().items()},
     }
     history = Window.partitionBy(KEY).orderBy(F.unix_date("day"))
     returns = F.max("inserted").over(history.rangeBetween(1, within_days)).eqNullSafe(1)

@@ -73,7 +73,7 @@ def state_as_known_at(
 
 def operation_breakdown(changes: DataFrame) -> DataFrame:
     """The number of stored rows per operation."""
-    return changes.groupBy("operation").count().orderBy("operation")
+    return changes.groupBy("operation").count()
 
 
 def period_ends(

@@ -9,6 +9,8 @@ from statistics import median
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.functions.rows import quoted
+
 HOT_ROWS_SETTING = "spark.snapledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
 HASH_RANGES = 1024
@@ -26,9 +28,9 @@ def _hash_range(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(HASH_RANGES))
 
 
-def salt(*columns: str) -> Column:
-    """A number below ``SALTS`` drawn from the row itself, so a retried task draws it again."""
-    return F.pmod(F.hash(*columns), F.lit(SALTS))
+def salt(*columns: str, salts: int = SALTS) -> Column:
+    """A number below ``salts`` drawn from the row itself, so a retried task draws it again."""
+    return F.pmod(F.hash(*columns), F.lit(salts))
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,16 @@ class KeySpread:
         """True for every hot key, and for the few ordinary keys that share a range with one."""
         return _hash_range(self.keys).isin(*self.hot_ranges)
 
+    def deal(self, rows: DataFrame, name: str, salts: int = SALTS) -> DataFrame:
+        """Add a salt that divides the rows of each hot key. It is 0 for all other rows."""
+        own_salt = salt(*map(quoted, rows.columns), salts=salts)
+        return rows.withColumn(name, F.when(self.is_hot(), own_salt).otherwise(0))
+
+    def repeat(self, partners: DataFrame, name: str, salts: int = SALTS) -> DataFrame:
+        """Repeat the join partners of hot keys under every salt that ``deal`` can give."""
+        last_salt = F.when(self.is_hot(), salts - 1).otherwise(0)
+        return partners.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+
 
 def measure_spread(rows: DataFrame, keys: Sequence[str]) -> KeySpread:
     """Count the rows per range of key hashes.
@@ -86,14 +98,11 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which some values of ``on`` may hold many of the ``rows``.
 
-    The rows of a hot value are dealt over ``SALTS`` tasks, and only its ``lookup`` rows are repeated.
-    Pass ``spread`` if it is known already, for these columns or some of them.
+    The rows of a hot value are dealt over ``SALTS`` tasks, and only its ``lookup`` rows are
+    repeated. Pass ``spread`` if it is known already, for these columns or some of them.
     """
     spread = spread or measure_spread(rows, on)
     if not spread.hot_ranges:
         return rows.join(lookup, list(on), how)
-    hot = spread.is_hot()
-    dealt = rows.withColumn("_salt", F.when(hot, salt(*rows.columns)).otherwise(0))
-    last_salt = F.when(hot, SALTS - 1).otherwise(0)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    dealt, repeated = spread.deal(rows, "_salt"), spread.repeat(lookup, "_salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

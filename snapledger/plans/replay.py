@@ -58,7 +58,8 @@ def export_dump_as_csv(spark: SparkSession, data_dir: str, day: date = MID_2024)
 
 def operation_breakdown(spark: SparkSession, data_dir: str, day: date = MID_2024) -> DataFrame:
     """The stored rows per operation that a rebuild of ``day`` reads."""
-    return replay.operation_breakdown(tables.changes(spark, data_dir).where(F.col("day") <= day))
+    replayed = tables.changes(spark, data_dir).where(F.col("day") <= day)
+    return replay.operation_breakdown(replayed).orderBy("operation")
 
 
 def latest_operation_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

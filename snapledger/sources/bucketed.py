@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapledger.functions.rows import quoted
+from snapledger.session import settings
 
 
 @contextmanager
@@ -37,7 +38,13 @@ def natural_buckets(spark: SparkSession) -> int:
     return next(count for count in range(min(partitions, most), 0, -1) if partitions % count == 0)
 
 
+def merging_sorted_buckets(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which a join trusts the order of one-file buckets, and does not sort again."""
+    return settings(spark, {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"})
+
+
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write ``rows`` in buckets that are sorted by key, in place of what the folder held."""
     with _passing_table(rows.sparkSession) as name:
         writer = rows.write.bucketBy(buckets, *keys).sortBy(*keys)
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
@@ -46,11 +53,13 @@ def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int
 def read_bucketed(
     spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int
 ) -> DataFrame:
+    """What ``write_bucketed`` wrote with these keys and this number of buckets."""
     location = path.replace("\\", "\\\\").replace("'", "\\'")
+    columns = ", ".join(map(quoted, keys))
     with _passing_table(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({', '.join(map(quoted, keys))}) INTO {buckets} BUCKETS "
+            f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS "
             f"LOCATION '{location}'"
         )
         return spark.table(name)

@@ -20,8 +20,9 @@ class ChangeLog:
     """A log folder with one writer at a time.
 
     A note beside the partitions records the columns of all days, so that no footers are read to
-    merge schemas; the days being written, which do not count until they are whole; and the first
-    day retained. A log from another tool has no note, and gets one with its next write.
+    merge schemas; the days being written, which do not count until they are whole; the day at which
+    each write began; and the first day retained. A log from another tool has no note, and gets one
+    with its next write.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -34,20 +35,26 @@ class ChangeLog:
 
     def days(self) -> list[date]:
         """The days that are wholly written and retained, those without changes included."""
-        unfinished, retained_from = set(self.unfinished_days()), self.retained_from()
-        return [day for day in self._stored_days() if day >= retained_from and day not in unfinished]
+        unfinished, first = set(self.unfinished_days()), self.retained_from()
+        return [day for day in self._stored_days() if day >= first and day not in unfinished]
 
     def unfinished_days(self) -> list[date]:
         """The days of a write that is under way or was stopped."""
         return [parse_day(day) for day in self._note.read().get("unfinished", ())]
 
     def retained_from(self) -> date:
+        """The first day whose table can still be rebuilt."""
         return parse_day(self._note.read().get("retained_from", date.min))
 
     def expired_partitions(self) -> list[str]:
         """The folders before the first retained day. Nothing reads them any more."""
-        retained_from = self.retained_from()
-        return [self.partition(day) for day in self._stored_days() if day < retained_from]
+        first = self.retained_from()
+        return [self.partition(day) for day in self._stored_days() if day < first]
+
+    def revisions(self, days: Iterable[date]) -> dict[date, int]:
+        """For each day, a number that rises with every write that may have altered its table."""
+        starts = [parse_day(day) for day in self._note.read().get("writes", ())]
+        return {day: sum(start <= day for start in starts) for day in days}
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The changes from ``first`` to ``last``, both included. Other days are not even listed."""
@@ -55,15 +62,21 @@ class ChangeLog:
         schema = self._schema()
         if not schema:
             raise MissingDataError(f"there is no change log at {self.folder}")
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
         paths = [self.partition(day) for day in self.days() if first <= day <= last]
         with many_folders(self.spark):
-            return self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*paths)
+            return reader.parquet(*paths)
 
     def require_new(self) -> None:
         """Refuse a folder that holds history, where a job means to start a log."""
         if self.days():
             raise UnsafeOutputError(f"there is a change log at {self.folder} already")
 
+    def require_retained(self, day: date) -> None:
+        """Refuse a day that was folded away, which would otherwise pass for an empty table."""
+        if day < (first := self.retained_from()):
+            raise MissingDataError(f"{day} precedes the retained history, which starts on {first}")
+
     def require_writable(self, days: Sequence[date]) -> None:
         """Refuse to write other days while some are unfinished, as that would bury the gap."""
         self._require_finished(set(self.unfinished_days()) - set(days))
@@ -74,40 +87,46 @@ class ChangeLog:
         Writing the same days again, after a stop or with corrected rows, replaces them.
         """
         self.require_writable(days)
+        self._begin(changes, days, writes=self._writes_including(days))
+        self._finish(changes, days)
+
+    def rewrite(self, changes: DataFrame, days: Sequence[date]) -> None:
+        """Like ``write``, for changes that are derived from the very days that they replace."""
+        self._write_staged(changes, days, writes=self._writes_including(days))
+
+    def start_at(self, day: date, first_load: DataFrame) -> None:
+        """Make ``first_load``, the whole table of ``day``, stand for all history up to that day."""
+        self._write_staged(first_load, [day], retained_from=day.isoformat())
+
+    def resume(self) -> None:
+        """Finish a stopped ``rewrite`` or ``start_at``, if there is one."""
+        if staged := self._note.read().get("staged"):
+            self._finish(self.spark.read.parquet(f"{self.folder}/{staged}"), self.unfinished_days())
+
+    def _write_staged(self, changes: DataFrame, days: Sequence[date], **entries: object) -> None:
+        """Store the changes whole beside the log first, so that a stop loses neither form."""
+        self.require_writable(())
+        staging = Workspace(self.folder, "_rewrite")
+        changes.write.parquet(staging.path("changes"))
+        self._begin(changes, days, staged=f"{staging.name}/changes", **entries)
+        self.resume()
+        staging.remove()
+
+    def _begin(self, changes: DataFrame, days: Sequence[date], **entries: object) -> None:
         schema = self._schema()
         for field in changes.schema:
             if field.name not in schema.names:
                 schema.add(field.name, field.dataType)
-        self._note.update(schema=schema.jsonValue(), unfinished=[day.isoformat() for day in days])
+        unfinished = [day.isoformat() for day in days]
+        self._note.update(schema=schema.jsonValue(), unfinished=unfinished, **entries)
+
+    def _finish(self, changes: DataFrame, days: Sequence[date]) -> None:
         if len(days) == 1:
             self._write_partition(changes, days[0])
         else:
             self._write_partitions(changes, days)
         self._note.update(unfinished=[], staged=None)
 
-    def rewrite(
-        self, changes: DataFrame, days: Sequence[date], retained_from: date | None = None
-    ) -> None:
-        """Like ``write``, for changes that are derived from the very days that they replace.
-
-        They are first stored whole beside the log, so that ``resume`` can finish after a stop.
-        """
-        self.require_writable(())
-        staging = Workspace(self.folder, "_rewrite")
-        changes.write.parquet(staging.path("changes"))
-        self._note.update(
-            staged=f"{staging.name}/changes",
-            unfinished=[day.isoformat() for day in days],
-            retained_from=(retained_from or self.retained_from()).isoformat(),
-        )
-        self.resume()
-        staging.remove()
-
-    def resume(self) -> None:
-        """Finish a stopped ``rewrite``, if there is one."""
-        if staged := self._note.read().get("staged"):
-            self.write(self.spark.read.parquet(f"{self.folder}/{staged}"), self.unfinished_days())
-
     def _write_partition(self, changes: DataFrame, day: date) -> None:
         changes.drop("day").write.mode("overwrite").parquet(self.partition(day))
 
@@ -122,6 +141,10 @@ class ChangeLog:
         for day in set(days).difference(self._stored_days()):
             Location(self.spark, self.partition(day)).make_folder()
 
+    def _writes_including(self, days: Sequence[date]) -> list[str]:
+        earlier = self._note.read().get("writes", [])
+        return [*earlier, min(days).isoformat()] if days else earlier
+
     def _stored_days(self) -> list[date]:
         names = self.folder.names()
         return [parse_day(name.removeprefix("day=")) for name in names if name.startswith("day=")]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.errors import MissingDataError
-from snapledger.functions.delimited import SEPARATOR, field_at, is_record, split_fields
+from snapledger.functions.delimited import SEPARATOR, is_record, split_fields
 from snapledger.functions.rows import quoted
 from snapledger.schema import BOOKKEEPING_COLUMNS
 from snapledger.sources.datasets import check_replaceable
@@ -24,7 +24,7 @@ _DIALECT = {
 
 
 def _content_name(name: str) -> str:
-    """Keep a delivered column apart from one of the ledger's own, without moving it in name order."""
+    """Keep a delivered column apart from the ledger's own, without moving it in name order."""
     return f"{name} (delivered)" if name.lower() in BOOKKEEPING_COLUMNS else name
 
 
@@ -45,21 +45,27 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return raw.select(_line_id(), *(F.col(quoted(c)).alias(_content_name(c)) for c in raw.columns))
 
 
-def read_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The header of a file or folder of parts, and its other lines as ``line_id``, ``line_text``."""
+def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """The ``line_id`` and ``line_text`` of the lines of a file or its parts, and their header."""
     text = spark.read.text(path)
-    first = text.first()
+    first = text.where(F.col("_metadata.file_block_start") == 0).first()
     if first is None:
         raise MissingDataError(f"{path} has no header")
     lines = text.select(_line_id(), F.col("value").alias("line_text"))
-    return first.value, lines.where(F.col("line_text") != first.value)
+    return lines.where(F.col("line_text") != first.value), first.value
 
 
-def parse_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """The records among the lines of one file, as ``line_id`` and the columns of its header."""
+def parse_lines(lines: DataFrame, header: str) -> DataFrame:
+    """The records among the lines of one file, as ``line_id`` and the columns of its ``header``.
+
+    Fields are read as by ``read_csv``, except that a misquoted line is skipped.
+    """
     records = lines.where(is_record("line_text")).withColumn("fields", split_fields("line_text"))
-    values = (field_at("fields", at).alias(_content_name(name)) for at, name in enumerate(header))
-    return records.select("line_id", *values)
+    values = (
+        f"nullif(get(fields, {index}), '') AS {quoted(_content_name(name))}"
+        for index, name in enumerate(header.split(SEPARATOR))
+    )
+    return records.selectExpr("line_id", *values)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -6,17 +6,23 @@ They go through Hadoop's file system, so a path means the same here as it does t
 from __future__ import annotations
 
 import json
+from functools import cached_property, partial
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)
+
+
 class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
         self.fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.hadoop_path = self.fs.makeQualified(given)
         self.uri: str = self.hadoop_path.toString()
@@ -35,15 +41,16 @@ class Location:
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
     def names(self) -> list[str]:
-        """The sorted names in this folder. None if it does not exist."""
+        """The sorted names in this folder. Empty if it does not exist."""
         if not self.exists():
             return []
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self.fs.listStatus(self.hadoop_path))
-        # A few calls into the JVM in all, instead of several for each of thousands of partitions.
-        entries = self.spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(paths))
-        jvm.java.lang.System.arraycopy(paths, 0, entries, 0, len(paths))
-        listing = jvm.org.apache.commons.lang3.StringUtils.join(entries, "\n")
+        java = partial(_java_class, self.spark)
+        statuses = self.fs.listStatus(self.hadoop_path)
+        paths = java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # The JVM joins the paths into one text, instead of being asked for each of thousands.
+        entries = self.spark.sparkContext._gateway.new_array(java("java.lang.Object"), len(paths))
+        java("java.lang.System").arraycopy(paths, 0, entries, 0, len(paths))
+        listing = java("org.apache.commons.lang3.StringUtils").join(entries, "\n")
         return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def size(self) -> int:
@@ -54,22 +61,26 @@ class Location:
         self.fs.mkdirs(self.hadoop_path)
 
     def read_text(self) -> str:
-        stream = self._without_checksum_files().open(self.hadoop_path)
+        stream = self._without_checksum_files.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._without_checksum_files().create(self.hadoop_path, True)
+        stream = self._without_checksum_files.create(self.hadoop_path, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
+    @cached_property
     def _without_checksum_files(self) -> Any:
         """On a local disk, a stop could leave a file and its separate checksum in disagreement."""
-        return self.fs.getRawFileSystem() if "getRawFileSystem" in dir(self.fs) else self.fs
+        checksummed = _java_class(self.spark, "org.apache.hadoop.fs.ChecksumFileSystem")
+        if is_instance_of(self.spark.sparkContext._gateway, self.fs, checksummed):
+            return self.fs.getRawFileSystem()
+        return self.fs
 
 
 class Note:

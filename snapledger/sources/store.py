@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapledger.functions.rows import with_fingerprint
-from snapledger.operators.replay import final_state
+from snapledger.functions.rows import derived_id, with_fingerprint
+from snapledger.operators.replay import change_order, final_state
 from snapledger.schema import KEYS
 from snapledger.sources.changelog import ChangeLog
 from snapledger.sources.swap_table import SwapTable
@@ -58,3 +59,22 @@ class Store:
         """The table on the last day integrated. None before the first run."""
         days = self.log.days()
         return self.snapshot(days[-1]) if days else None
+
+    def history(self, last: date = date.max) -> DataFrame:
+        """The log up to a day as the analytics take it: with ``change_id`` and ``written_at``.
+
+        Integration stores neither, so that running a day again writes the same rows. Where they are
+        missing, the id is derived from the change itself and the time is that of its file, in UTC.
+        """
+        changes = self.log.read(last=last)
+        stored_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        derived = {
+            "change_id": derived_id([*self.keys, *change_order(changes)]),
+            "written_at": F.convert_timezone(None, F.lit("UTC"), stored_at),
+        }
+        return changes.withColumns(
+            {
+                name: F.coalesce(name, value) if name in changes.columns else value
+                for name, value in derived.items()
+            }
+        )

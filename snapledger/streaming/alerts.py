@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.operators.skew import KeySpread, measure_spread, salted_join
+from snapledger.operators.skew import KeySpread, measure_spread
 from snapledger.schema import CHANGES_DDL, KEY, KEYS, LOOKUPS_DDL
 from snapledger.sources.files import Location, Note
 from snapledger.streaming.runner import landing_stream, start
@@ -19,36 +19,51 @@ ALERTS_DDL = (
     "operation string, day date, written_at timestamp_ntz"
 )
 
+# With periods four alert windows long, three lookups in four need only one of them.
+PERIOD_WINDOWS = 4
+# A key that is hot on both sides is spread over the square of this number.
+SALTS_PER_SIDE = 16
+
 
 def outdated_lookups(
-    lookups: DataFrame, changes: DataFrame, demand: KeySpread, within_days: int = 7
+    lookups: DataFrame,
+    changes: DataFrame,
+    demand: KeySpread,
+    churn: KeySpread,
+    within_days: int = 7,
 ) -> DataFrame:
     """Each lookup, once, with each change of its key that was written within the days after it.
 
-    The join is on the key and a period of that length, so a change is compared with two periods of
-    lookups and not with all that were ever made. Keys that ``demand`` marks as hot are salted too.
+    The join is on the key and a period, so a change meets the lookups of a few weeks and not all
+    that were ever made. It is salted too for keys that are hot among the lookups, by ``demand``, or
+    among the changes, by ``churn``.
     """
+    requested_at, written_at = F.col("requested_at"), F.col("written_at")
+    deadline = requested_at + timedelta(days=within_days)
 
-    def period(moment: str) -> Column:
-        return F.floor(F.unix_date(F.col(moment).cast("date")) / within_days)
+    def period(moment: Column) -> Column:
+        return F.floor(F.unix_date(moment.cast("date")) / (PERIOD_WINDOWS * within_days))
 
-    keyed = F.col(KEY).isNotNull()
+    open_periods = F.array_distinct(F.array(period(requested_at), period(deadline)))
     asked = (
-        lookups.where(keyed)
+        _keyed(lookups)
         .select("lookup_id", KEY, "requested_at")
         .dropDuplicates(["lookup_id"])
-        .withColumn("period", period("requested_at"))
+        .withColumn("period", F.explode(open_periods))
+        .transform(demand.deal, "lookup_salt", SALTS_PER_SIDE)
+        .transform(churn.repeat, "change_salt", SALTS_PER_SIDE)
     )
     written = (
-        changes.where(keyed)
+        _keyed(changes)
         .select("change_id", KEY, "operation", "day", "written_at")
         .dropDuplicates(["change_id"])
-        .withColumn("period", F.explode(F.array(period("written_at") - 1, period("written_at"))))
+        .withColumn("period", period(written_at))
+        .transform(churn.deal, "change_salt", SALTS_PER_SIDE)
+        .transform(demand.repeat, "lookup_salt", SALTS_PER_SIDE)
     )
-    requested_at, written_at = F.col("requested_at"), F.col("written_at")
     return (
-        salted_join(asked, written, [KEY, "period"], spread=demand)
-        .where((written_at > requested_at) & (written_at <= requested_at + timedelta(within_days)))
+        asked.join(written, [KEY, "period", "lookup_salt", "change_salt"])
+        .where((written_at > requested_at) & (written_at <= deadline))
         .select("lookup_id", "change_id", KEY, "requested_at", "operation", "day", "written_at")
     )
 
@@ -58,21 +73,24 @@ def start_alerts(
 ) -> StreamingQuery:
     """Join two landing folders as streams, and write each pair below ``folder`` exactly once.
 
-    Hot keys are measured among the lookups present at the first start. They are noted, because the
+    Hot keys are measured among the rows present at the first start. They are noted, because the
     stored state is only valid for as long as the same keys are salted.
     """
+    sources = ((lookups_path, LOOKUPS_DDL), (changes_path, CHANGES_DDL))
     note = Note(Location(spark, folder))
-    if "demand" not in note.read():
-        landed = spark.read.schema(LOOKUPS_DDL).parquet(lookups_path)
-        note.update(demand=asdict(measure_spread(landed, KEYS)))
-    pairs = outdated_lookups(
-        landing_stream(spark, lookups_path, LOOKUPS_DDL),
-        landing_stream(spark, changes_path, CHANGES_DDL),
-        KeySpread(**note.read()["demand"]),
-    )
-    return start(pairs.writeStream.format("parquet").option("path", f"{folder}/pairs"), folder, every)
+    if "spreads" not in note.read():
+        landed = (_keyed(spark.read.schema(schema).parquet(path)) for path, schema in sources)
+        note.update(spreads=[asdict(measure_spread(rows, KEYS)) for rows in landed])
+    lookups, changes = (landing_stream(spark, path, schema) for path, schema in sources)
+    demand, churn = (KeySpread(**noted) for noted in note.read()["spreads"])
+    writer = outdated_lookups(lookups, changes, demand, churn).writeStream.format("parquet")
+    return start(writer.option("path", f"{folder}/pairs"), folder, every)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs written so far."""
     return spark.read.schema(ALERTS_DDL).parquet(f"{folder}/pairs")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(KEY).isNotNull())
