@@ -19,6 +19,7 @@ LOG_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "absences": history.absences,
     "flapping": history.flapping,
     "field-edits": edits.monthly_field_edits,
+    "silent-updates": edits.undated_edits,
     "street-renames": edits.renamed_streets,
     "long-moves": edits.long_moves,
     "rekeyings": identity.rekeyings,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.address import metres_between, parcels, street
 from snapledger.functions.parsing import strict_double
-from snapledger.functions.rows import differing_fields, fingerprint
+from snapledger.functions.rows import differing_fields, fingerprint, image
 from snapledger.functions.spelling import bare_spelling
 from snapledger.operators.sequence import update_pairs
 from snapledger.operators.series import daily_transitions, daily_updates
@@ -66,6 +66,22 @@ def monthly_field_edits(changes: DataFrame) -> DataFrame:
     )
 
 
+def undated_edits(changes: DataFrame) -> DataFrame:
+    """Per year and source, the updates that altered an address, and how many kept its edit date.
+
+    A consumer who picks up changes by ``date_der_maj`` never sees those ``silent`` ones.
+    """
+    edited = [name for name in ADDRESS_FIELDS if name != "date_der_maj"]
+    same_date = F.col("previous.date_der_maj").eqNullSafe(F.col("current.date_der_maj"))
+    return (
+        update_pairs(changes, KEYS, ADDRESS_FIELDS)
+        .where(image(edited, "previous") != image(edited, "current"))
+        .groupBy(F.year("day").alias("year"), "current.source")
+        .agg(F.count("*").alias("updates"), F.count_if(same_date).alias("silent"))
+        .withColumn("silent_share", F.col("silent") / F.col("updates"))
+    )
+
+
 def renamed_streets(changes: DataFrame) -> DataFrame:
     """Updates grouped into renamings of a street. A ``respelling`` keeps the letters and digits."""
     old_name, new_name = F.col("previous.voie_nom"), F.col("current.voie_nom")

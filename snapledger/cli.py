@@ -30,7 +30,8 @@ from snapledger.jobs import (
 from snapledger.jobs.guard import CutFileGuard
 from snapledger.schema import KEY
 from snapledger.session import session_builder
-from snapledger.sources.csv_files import parse_lines, read_csv, read_lines
+from snapledger.sources.csv_files import parse_lines, read_lines
+from snapledger.sources.daily_files import FORMATS, read_daily_file
 from snapledger.sources.datasets import check_apart, write_dataset
 from snapledger.sources.store import Store
 
@@ -55,11 +56,7 @@ def _store_beside_output(spark: SparkSession, args: argparse.Namespace) -> Store
 
 
 def _daily_file(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.format == "parquet":
-        return spark.read.parquet(args.file)
-    if args.format == "strict-csv":
-        return parse_lines(*read_lines(spark, args.file))
-    return read_csv(spark, args.file, multiline=args.format == "multiline-csv")
+    return read_daily_file(spark, args.file, args.day, args.format)
 
 
 def _table(title: str, rows: Sequence[Row], columns: Sequence[str]) -> str:
@@ -217,7 +214,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--log": {"help": "an existing log to use in place of the store's own"},
     "--strict": {"action": "store_true", "help": "compare fields, not fingerprints"},
     "--keys": {"default": KEY, "type": lambda text: text.split(","), "help": "comma-separated"},
-    "--format": {"default": "csv", "choices": ("csv", "multiline-csv", "strict-csv", "parquet")},
+    "--format": {"default": "csv", "choices": FORMATS},
     "--max-missing": {"type": float, "help": "refuse a file lacking this share of a department"},
     "--top": {"default": 10, "type": int, "help": "departments to list"},
     "--prefix-length": {"default": 2, "type": int, "help": "characters of a department code"},

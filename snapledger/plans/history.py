@@ -30,6 +30,11 @@ def field_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.monthly_field_edits(tables.changes(spark, data_dir))
 
 
+def silent_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each source alters an address without refreshing its edit date."""
+    return edits.undated_edits(tables.changes(spark, data_dir))
+
+
 def street_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renamings of streets, told from mere respellings."""
     return edits.renamed_streets(tables.changes(spark, data_dir))

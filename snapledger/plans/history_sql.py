@@ -68,6 +68,14 @@ FROM (
 WHERE was IS DISTINCT FROM became GROUP BY ALL
 """
 
+SILENT_UPDATES = f"""
+SELECT year(day)::INT AS year, source, count(*) AS updates,
+    count(*) FILTER ({same("prior", "u", ["date_der_maj"])}) AS silent,
+    silent / updates AS silent_share
+FROM {_UPDATES} u WHERE NOT {same("prior", "u", sorted({*ADDRESS_FIELDS} - {"date_der_maj"}))}
+GROUP BY 1, 2
+"""
+
 STREET_RENAMES = f"""
 SELECT day, regexp_extract(cle_interop, '^[^_]*_[^_]*') AS street, prior.voie_nom AS old_name,
     voie_nom AS new_name, count(DISTINCT cle_interop) AS addresses,

@@ -2,38 +2,57 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger import cli
+from snapledger.errors import SuspectFileError
+from snapledger.jobs.guard import CutFileGuard
 from snapledger.jobs.integration import integrate_day, integrate_days, integrate_delivered_files
 from snapledger.jobs.maintenance import backfill_day, import_log
+from snapledger.jobs.status import daily_summary, disagreements
 from snapledger.operators.series import days_present, rows_of_day
 from snapledger.schema import ADDRESS_FIELDS
 from snapledger.sources import tables
 from snapledger.sources.changelog import ChangeLog
-from snapledger.sources.datasets import write_dataset
 from snapledger.sources.store import Store
 from snapledger.sources.workspace import scratch
 
+logger = logging.getLogger(__name__)
+
 LOGGED_COLUMNS = (*ADDRESS_FIELDS, "hash_value")
 
+_PAIR_COUNTS = ("old_addresses", "new_addresses", "insertions", "deletions", "updates")
+_PAIRS = pa.schema(
+    {"old_day": pa.date32(), "new_day": pa.date32()} | dict.fromkeys(_PAIR_COUNTS, pa.int64())
+)
+
 
 def empty_store(spark: SparkSession, strict: bool = False) -> Store:
+    """A new store in scratch space."""
     return Store(spark, scratch(spark, "store").folder.uri, strict=strict)
 
 
+def store_with(files: DataFrame, days: Sequence[date]) -> Store:
+    """A new store into which the files of these days have been integrated, one run for each."""
+    store = empty_store(files.sparkSession)
+    for day in days:
+        integrate_day(store, day, rows_of_day(files, day))
+    return store
+
+
 def logged_changes(
-    log: ChangeLog, days: list[date] | None = None, columns: tuple[str, ...] = LOGGED_COLUMNS
+    log: ChangeLog, days: Sequence[date] | None = None, columns: Sequence[str] = LOGGED_COLUMNS
 ) -> DataFrame:
     """The stored changes of consecutive ``days``, by default of all, in a fixed layout."""
     days = log.days() if days is None else days
-    layout = log.spark.range(0).select(
-        F.lit(None).cast("date").alias("day"),
-        *(F.lit(None).cast("string").alias(name) for name in ("operation", *columns)),
-    )
+    texts = (f"string(NULL) AS `{name}`" for name in ("operation", *columns))
+    layout = log.spark.range(0).selectExpr("date(NULL) AS day", *texts)
     if not days:
         return layout
     stored = layout.unionByName(log.read(days[0], days[-1]), allowMissingColumns=True)
@@ -42,19 +61,15 @@ def logged_changes(
 
 def integrate_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest file arrives at an empty store, so every address is an insert."""
-    files, store = tables.snapshots(spark, data_dir), empty_store(spark)
-    for day in days_present(files)[:1]:
-        integrate_day(store, day, rows_of_day(files, day))
-    return logged_changes(store.log)
+    files = tables.snapshots(spark, data_dir)
+    return logged_changes(store_with(files, days_present(files)[:1]).log)
 
 
 def integrate_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: the last file arrives at a store that holds the one before it."""
-    files, store = tables.snapshots(spark, data_dir), empty_store(spark)
+    files = tables.snapshots(spark, data_dir)
     days = days_present(files)
-    for day in days[-2:]:
-        integrate_day(store, day, rows_of_day(files, day))
-    return logged_changes(store.log, days[-1:])
+    return logged_changes(store_with(files, days[-2:]).log, days[-1:])
 
 
 def integrate_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +83,8 @@ def integrate_after_lost_latest(spark: SparkSession, data_dir: str) -> DataFrame
     """The earliest file arrives at a store of which only the log of the years before is left."""
     files, store = tables.snapshots(spark, data_dir), empty_store(spark)
     arriving = days_present(files)[:1]
-    for day in arriving:
+    if arriving:
+        (day,) = arriving
         import_log(tables.changes(spark, data_dir).where(F.col("day") < day), store.log.folder.uri)
         integrate_day(store, day, rows_of_day(files, day))
     return logged_changes(store.log, arriving)
@@ -83,33 +99,51 @@ def integrate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_changes(store.log, columns=(*ADDRESS_FIELDS, "voie_nom_regional", "hash_value"))
 
 
+def integrate_with_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that lost most of a department are held back. Returns the days that were stored."""
+    files, store = tables.snapshots(spark, data_dir), empty_store(spark)
+    for day in days_present(files):
+        try:
+            integrate_day(store, day, rows_of_day(files, day), CutFileGuard())
+        except SuspectFileError as refusal:
+            logger.warning("Held back %s: %s", day, refusal)
+    return daily_summary(store)
+
+
+def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that a rebuilt dump needs because fingerprints kept edits out of the log."""
+    store = empty_store(spark)
+    if integrate_days(store, tables.snapshots(spark, data_dir)):
+        corrections = disagreements(Store(spark, store.root, strict=True))
+    else:
+        corrections = logged_changes(store.log)
+    return corrections.select("operation", *ADDRESS_FIELDS)
+
+
 def backfill_late_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third file arrives after all the others. Returns the two days that are rewritten."""
     files, store = tables.snapshots(spark, data_dir), empty_store(spark, strict=True)
     rewritten = days_present(files)[2:4]
-    for late_day in rewritten[:1]:
+    if rewritten:
+        late_day = rewritten[0]
         integrate_days(store, files.where(F.col("day") != late_day))
         backfill_day(store, late_day, rows_of_day(files, late_day))
     return logged_changes(store.log, rewritten, ADDRESS_FIELDS)
 
 
 def full_cycle_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Through the command line: integrate each day, report, rebuild each day, compare the dumps."""
-    work = scratch(spark, "cycle")
+    """By the command line: integrate each day, report, rebuild each day and compare the dumps."""
+    archive, work = tables.table_path(data_dir, "address_snapshots"), scratch(spark, "cycle")
     store = ("--store", work.path("store"))
-    days = days_present(write_dataset(tables.snapshots(spark, data_dir), work.path("files"), "day"))
+    days = days_present(tables.snapshots(spark, data_dir))
     dumps = [work.path(f"dump-{day}") for day in days]
 
     for day in days:
-        daily_file = work.path(f"files/day={day}")
-        cli.run(spark, "integration", day, daily_file, "--format", "parquet", *store)
+        cli.run(spark, "integration", day, archive, "--format", "archive", *store)
     cli.run(spark, "report", *store)
     for day, dump in zip(days, dumps):
         cli.run(spark, "recompute", day, dump, *store)
     pairs = cli.run(spark, "diff", *dumps).result if len(days) > 1 else []
 
-    return spark.createDataFrame(
-        [(days[old], days[new], *counts) for old, new, *counts in pairs],
-        "old_day date, new_day date, old_addresses bigint, new_addresses bigint, "
-        "insertions bigint, deletions bigint, updates bigint",
-    )
+    dated = [dict(zip(_PAIRS.names, (days[old], days[new], *rest))) for old, new, *rest in pairs]
+    return spark.createDataFrame(pa.Table.from_pylist(dated, _PAIRS))

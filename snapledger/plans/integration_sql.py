@@ -4,6 +4,7 @@ from snapledger.plans.shared_sql import (
     BY_DAY,
     FIELDS,
     FILE_DAYS,
+    LATEST,
     SAME_FINGERPRINT,
     SNAPSHOTS,
     SPLIT_LINES,
@@ -64,6 +65,14 @@ kept AS (
 SELECT day, operation, {FIELDS}, voie_nom_regional, hash_value FROM {_DELIVERY_CHANGES}
 """
 
+REPLAY_DRIFT = f"""
+WITH last_changes AS (
+    SELECT * FROM ({INTEGRATE_ALL_DAYS})
+    QUALIFY row_number() OVER (PARTITION BY cle_interop ORDER BY day DESC) = 1)
+SELECT operation, {FIELDS}
+FROM {differences("(FROM last_changes WHERE operation <> 'DELETE')", LATEST)}
+"""
+
 BACKFILL_LATE_DAY = f"""
 SELECT day, operation, {FIELDS} FROM {differences(day_before(), SNAPSHOTS, on=BY_DAY)}
 WHERE day IN (SELECT day FROM {FILE_DAYS} WHERE nth IN (3, 4))
