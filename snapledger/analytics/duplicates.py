@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.parsing import strict_double
 from snapledger.functions.rows import image, labels_where
+from snapledger.operators.prefilter import narrowed_to
 from snapledger.operators.proximity import join_nearby
 from snapledger.operators.series import file_calendar
 from snapledger.operators.skew import by_key
@@ -15,9 +16,10 @@ from snapledger.schema import ADDRESS_FIELDS, KEY, KEYS, POSITION_FIELDS
 _VALUE_FIELDS = sorted(set(ADDRESS_FIELDS) - {KEY})
 
 
-def _with_copies(files: DataFrame) -> DataFrame:
-    """Add the number of rows that the key has in the same file. Not for hot keys."""
-    return files.withColumn("copies", F.count("*").over(Window.partitionBy(KEY, "day")))
+def _with_repeats(files: DataFrame) -> DataFrame:
+    """At least all rows of the keys that any file repeats. Only keys are shuffled to find them."""
+    repeated = files.groupBy(KEY, "day").count().where(F.col("count") > 1)
+    return narrowed_to(files, KEYS, repeated)
 
 
 def repeated_keys(files: DataFrame) -> DataFrame:
@@ -37,8 +39,10 @@ def repeated_keys(files: DataFrame) -> DataFrame:
         )
 
     def profile_repeated(part: DataFrame) -> DataFrame:
-        return profile(_with_copies(part).where(F.col("copies") > 1).drop("copies"))
+        counted = part.withColumn("copies", F.count("*").over(Window.partitionBy(KEY, "day")))
+        return profile(counted.where(F.col("copies") > 1).drop("copies"))
 
+    rows = _with_repeats(files).select("day", *ADDRESS_FIELDS)
     beyond_position = F.array_except("varying", F.lit(list(POSITION_FIELDS)))
     kind = (
         F.when(F.col("variants") == 1, "identical")
@@ -46,7 +50,7 @@ def repeated_keys(files: DataFrame) -> DataFrame:
         .otherwise("conflict")
     )
     return (
-        by_key(files.select("day", *ADDRESS_FIELDS), KEYS, profile_repeated, hot_steps=profile)
+        by_key(rows, KEYS, profile_repeated, hot_steps=profile)
         .where(F.col("copies") > 1)
         .withColumns({"varying_fields": F.array_join("varying", ","), "kind": kind})
         .drop("varying")
@@ -81,15 +85,11 @@ def false_updates(files: DataFrame) -> DataFrame:
             .withColumn("old", F.lag("new").over(same_key))
         )
 
-    def compare_repeated(part: DataFrame) -> DataFrame:
-        most_copies = F.max("copies").over(Window.partitionBy(KEY))
-        repeated = _with_copies(part).withColumn("copies", most_copies).where(F.col("copies") > 1)
-        return compare_days(repeated)
-
-    rows = files.select(KEY, "day", "line_id", image(_VALUE_FIELDS).alias("content"))
+    content = image(_VALUE_FIELDS).alias("content")
+    rows = _with_repeats(files).select(KEY, "day", "line_id", content)
     staying = F.col("old.staying")
     return (
-        by_key(rows, KEYS, compare_repeated, hot_steps=compare_days)
+        by_key(rows, KEYS, compare_days)
         .where(F.col("old.kept_next_line") != F.col("new.kept_line"))
         .select(
             "day",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 def bare_spelling(name: str) -> Column:
     """The name without case, accents, spaces and punctuation.
 
-    Spark has no Unicode decomposition, so this is the library's one Python function. Apply it
-    after aggregating. It is nested so that it ships whole and executors need not import the package.
+    Spark has no Unicode decomposition, so this runs in Python; apply it after aggregating. It is
+    nested so that it ships whole and executors need not import the package.
     """
 
     def bare(text: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.rows import image, is_live, quoted
 from snapledger.operators.dedup import first_per_group
 from snapledger.operators.diff import as_changes
+from snapledger.operators.prefilter import narrowed_to
 from snapledger.operators.skew import by_key
 from snapledger.schema import content_columns
 
@@ -127,11 +128,12 @@ def net_changes(changes: DataFrame, keys: Sequence[str], old_day: date, new_day:
 
 
 def undoing_changes(changes: DataFrame, keys: Sequence[str], bad_day: date) -> DataFrame:
-    """The changes that undo one day. ``conflict`` marks keys that have been changed again since."""
+    """The changes that undo one day. ``conflict`` marks keys that have changed again since."""
+    touched = narrowed_to(changes, keys, changes.where(F.col("day") == bad_day))
     side = F.signum(F.datediff("day", F.lit(bad_day)))
     changed_later = F.lead("period").over(Window.partitionBy(*keys).orderBy("period")).isNotNull()
     reverse = (
-        period_ends(changes, keys, content_columns(changes), side.cast("int"))
+        period_ends(touched, keys, content_columns(changes), side.cast("int"))
         .withColumn("conflict", changed_later)
         .where((F.col("period") == 0) & ~F.col("before").eqNullSafe(F.col("after")))
         .select(F.col("after").alias("before"), F.col("before").alias("after"), "conflict")

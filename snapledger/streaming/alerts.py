@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapledger.operators.skew import KeySpread, measure_spread
 from snapledger.schema import CHANGES_DDL, KEY, KEYS, LOOKUPS_DDL
 from snapledger.sources.files import Location, Note
+from snapledger.streaming.dedup import once_each
 from snapledger.streaming.runner import landing_stream, start
 
 ALERTS_DDL = (
@@ -48,7 +49,7 @@ def outdated_lookups(
     asked = (
         _keyed(lookups)
         .select("lookup_id", KEY, "requested_at")
-        .dropDuplicates(["lookup_id"])
+        .transform(once_each, "lookup_id")
         .withColumn("period", F.explode(open_periods))
         .transform(demand.deal, "lookup_salt", SALTS_PER_SIDE)
         .transform(churn.repeat, "change_salt", SALTS_PER_SIDE)
@@ -56,7 +57,7 @@ def outdated_lookups(
     written = (
         _keyed(changes)
         .select("change_id", KEY, "operation", "day", "written_at")
-        .dropDuplicates(["change_id"])
+        .transform(once_each, "change_id")
         .withColumn("period", period(written_at))
         .transform(churn.deal, "change_salt", SALTS_PER_SIDE)
         .transform(demand.repeat, "lookup_salt", SALTS_PER_SIDE)

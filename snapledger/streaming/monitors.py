@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.address import departement
 from snapledger.schema import DELETE
+from snapledger.streaming.dedup import once_each
 
 
 def weekly_counts(changes: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def weekly_counts(changes: DataFrame) -> DataFrame:
         (F.col("written_at").cast("date") > F.col("day")).alias("late"),
     )
     return (
-        described.dropDuplicates(["change_id"])
+        once_each(described, "change_id")
         .groupBy("week_start", "departement", "operation")
         .agg(F.count("*").alias("changes"), F.count_if("late").alias("late_changes"))
     )
@@ -37,7 +38,7 @@ def edit_sessions(changes: DataFrame, max_gap_days: int = 7) -> DataFrame:
     # The extra hour puts a gap of exactly that many days inside the session, not on its edge.
     session = F.session_window(F.col("day").cast("timestamp_ntz"), f"{max_gap_days} days 1 hour")
     return (
-        described.dropDuplicates(["change_id"])
+        once_each(described, "change_id")
         .groupBy("commune_insee", session)
         .agg(
             F.min("day").alias("first_day"),
