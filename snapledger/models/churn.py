@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.address import street
 from snapledger.functions.rows import is_live
-from snapledger.models.learning import fit_probability, with_peer_totals
+from snapledger.models.learning import feature_array, fit_probability, with_peer_totals
 from snapledger.operators.skew import by_key
 from snapledger.schema import KEY, KEYS, UPDATE
 from snapledger.sources.workspace import checkpointed
@@ -35,23 +35,10 @@ def change_probabilities(changes: DataFrame, cutoff: date, horizon_end: date) ->
     cutoffs = [cutoff - periods * horizon for periods in range(TRAINING_PERIODS + 1)]
     keyed = changes.where(F.col(KEY).isNotNull())
     histories = checkpointed(_histories(keyed.where(F.col("day") <= cutoff), cutoffs, horizon))
-    described = checkpointed(
-        with_peer_totals(histories, histories, "cutoff", ["all", *_CIRCLES], ["size", "active"])
-    )
-    features = [
-        F.log1p("updates_in_period"),
-        F.log1p("updates_in_year"),
-        F.log1p("updates_ever"),
-        F.col("updates_in_year") >= 4,
-        F.log1p("deletions_ever"),
-        F.log1p(F.datediff("cutoff", "last_day")),
-        F.log1p(F.datediff("cutoff", "first_day")),
-        F.col("certified"),
-        *(F.log(_active_share(circle)) for circle in _CIRCLES),
-    ]
-    probability = fit_probability(
-        described.where(F.col("cutoff") < cutoff), features, F.col("changes_next")
-    )
+    circles = ["all", *_CIRCLES]
+    with_peers = with_peer_totals(histories, histories, "cutoff", circles, ["size", "active"])
+    described = checkpointed(with_peers.select(KEY, "cutoff", "changes_next", _features()))
+    probability = fit_probability(described.where(F.col("cutoff") < cutoff), "changes_next")
 
     later = keyed.where((F.col("day") > cutoff) & (F.col("day") <= horizon_end))
     outcomes = later.select(KEY, F.lit(True).alias("changed")).distinct()
@@ -61,6 +48,22 @@ def change_probabilities(changes: DataFrame, cutoff: date, horizon_end: date) ->
     )
 
 
+def _features() -> Column:
+    return feature_array(
+        [
+            F.log1p("updates_in_period"),
+            F.log1p("updates_in_year"),
+            F.log1p("updates_ever"),
+            F.col("updates_in_year") >= 4,
+            F.log1p("deletions_ever"),
+            F.log1p(F.datediff("cutoff", "last_day")),
+            F.log1p(F.datediff("cutoff", "first_day")),
+            F.col("certified"),
+            *(F.log(_active_share(circle)) for circle in _CIRCLES),
+        ]
+    )
+
+
 def _active_share(circle: str) -> Column:
     overall = (F.col("all_active") + 1) / (F.col("all_size") + 2)
     return (F.col(f"{circle}_active") + SMOOTHING_ROWS * overall) / (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -34,18 +34,23 @@ def with_peer_totals(
     return described
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """Fit a logistic regression and return it as an expression over the same columns.
+def feature_array(values: Iterable[Column]) -> Column:
+    """Numbers and flags as the column ``features``, with null counting as 0."""
+    numbers = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)
+    return F.array(*numbers).alias("features")
 
-    Null features count as 0. Unless both outcomes occur, the result is their smoothed share.
+
+def fit_probability(examples: DataFrame, outcome: str) -> Column:
+    """Fit a logistic regression on ``features``, and return it as an expression over that column.
+
+    Unless both outcomes occur, the result is their smoothed share.
     """
-    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     total, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
     training = examples.select(
-        array_to_vector(F.array(*values)).alias("features"), outcome.cast("double").alias("label")
+        array_to_vector("features").alias("features"), F.col(outcome).cast("double").alias("label")
     )
     model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(training)
-    terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
+    terms = (F.get("features", at) * float(weight) for at, weight in enumerate(model.coefficients))
     return F.round(1 / (1 + F.exp(-sum(terms, model.intercept))), PROBABILITY_DIGITS)

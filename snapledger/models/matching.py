@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.address import address_identifier, key_part, metres_between, parcels
 from snapledger.functions.parsing import strict_double
 from snapledger.functions.rows import image
-from snapledger.models.learning import fit_probability
+from snapledger.models.learning import feature_array, fit_probability
 from snapledger.operators.dedup import first_per_group
 from snapledger.operators.proximity import join_nearby
 from snapledger.schema import DELETE, INSERT, KEY
@@ -45,15 +45,18 @@ def match_replacements(changes: DataFrame, first: date) -> DataFrame:
         .distinct()
         .join(by_id.toDF("old_id", "a"), "old_id")
         .join(by_id.toDF("new_id", "b"), "new_id")
-        .where(F.col("a")[KEY] != F.col("b")[KEY])
+        .select(
+            "a.day",
+            F.col("a")[KEY].alias("old_key"),
+            F.col("b")[KEY].alias("new_key"),
+            (F.col("a.identifier") == F.col("b.identifier")).alias("same_address"),
+            feature_array(_similarities()),
+        )
+        .where(F.col("old_key") != F.col("new_key"))
     )
-    same_address = F.col("a.identifier") == F.col("b.identifier")
-    labelled = candidates.where((F.col("a.day") < first) & same_address.isNotNull())
-    scored = candidates.where(F.col("a.day") >= first).select(
-        "a.day",
-        F.col("a")[KEY].alias("old_key"),
-        F.col("b")[KEY].alias("new_key"),
-        fit_probability(labelled, _features(), same_address).alias("probability"),
+    labelled = candidates.where((F.col("day") < first) & F.col("same_address").isNotNull())
+    scored = candidates.where(F.col("day") >= first).select(
+        "day", "old_key", "new_key", fit_probability(labelled, "same_address").alias("probability")
     )
 
     # Each old key asks for its likeliest new one, and each new key takes the likeliest who asked.
@@ -127,7 +130,7 @@ def _alike(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> list[Column]:
+def _similarities() -> list[Column]:
     old, new = F.col("a"), F.col("b")
     metres = metres_between(old["x"], old["y"], new["x"], new["y"])
     same_parts = [key_part(f"a.{KEY}", place) == key_part(f"b.{KEY}", place) for place in (1, 2, 3)]

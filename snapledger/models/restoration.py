@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.address import address_identifier, street
-from snapledger.models.learning import fit_probability, with_peer_totals
+from snapledger.models.learning import feature_array, fit_probability, with_peer_totals
 from snapledger.operators.dedup import distinct_changes
 from snapledger.operators.skew import by_key, salted_join
 from snapledger.schema import DELETE, INSERT, KEY, KEYS
@@ -27,18 +27,10 @@ def restoration_probabilities(
     moves = changes.where(F.col(KEY).isNotNull() & F.col("operation").isin(INSERT, DELETE))
     events = checkpointed(_events(moves, within_days))
     deletes = events.where(F.col("deleted") == 1)
-    deletes = checkpointed(
-        with_peer_totals(deletes, events, "day", list(_circles()), ["inserted", "deleted"])
-    )
-
-    features = [
-        *(F.col(f"{circle}_inserted") > 0 for circle in ("identifier", "point")),
-        *(F.log1p(f"{circle}_inserted") for circle in ("street", "commune")),
-        *(F.log1p(f"{circle}_deleted") for circle in ("street", "commune")),
-        F.log1p("earlier_deletes"),
-    ]
+    deletes = with_peer_totals(deletes, events, "day", list(_circles()), ["inserted", "deleted"])
+    deletes = checkpointed(deletes.select("day", KEY, "restored", _features()))
     settled = deletes.where(F.date_add("day", within_days) < first)
-    probability = fit_probability(settled, features, F.col("restored"))
+    probability = fit_probability(settled, "restored")
 
     asked = moves.where((F.col("operation") == DELETE) & F.col("day").between(first, last))
     scores = deletes.select("day", KEY, "restored", probability.alias("probability"))
@@ -47,6 +39,17 @@ def restoration_probabilities(
     )
 
 
+def _features() -> Column:
+    return feature_array(
+        [
+            *(F.col(f"{circle}_inserted") > 0 for circle in ("identifier", "point")),
+            *(F.log1p(f"{circle}_inserted") for circle in ("street", "commune")),
+            *(F.log1p(f"{circle}_deleted") for circle in ("street", "commune")),
+            F.log1p("earlier_deletes"),
+        ]
+    )
+
+
 def _circles() -> dict[str, Column]:
     """What an address may share with others that change on the same day."""
     return {

@@ -39,7 +39,8 @@ def standing_totals(
     """Per ``day`` and group, the state's number of ``rows`` and its sum of each measure.
 
     A group has a row at every ``step`` up to ``until`` at which the state holds any of its keys.
-    Groups and measures are read from the fields of the images.
+    Groups and measures are read from the fields of the images. The running sum sees one row per
+    group and day, so the calendar bounds it even where there is a single group.
     """
     amounts = {"rows": F.lit(1), **measures}
     steps = (

@@ -17,7 +17,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     session = (
         session_builder("snapledger tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "3g")

@@ -1,10 +1,12 @@
 """The commands, over three small daily files of made-up addresses."""
 
+import shutil
+
 import pytest
 
 from snapledger import cli
 from snapledger.jobs.integration import DayReport
-from tests.support import bag, jan
+from tests.support import address, bag, jan
 
 COMMUNES = "01001 01001 01002 01003 02001 02002 02003 03001 03001 03002".split()
 FIRST = {f"{commune}_rue_{n:05d}": f"{commune};{n}" for n, commune in enumerate(COMMUNES)}
@@ -77,6 +79,50 @@ def test_the_upkeep_commands_work_together(spark, folder, tmp_path):
     assert run("recompute", jan(4), tmp_path / "dump", "--checkpoints", tmp_path / "dumps").addresses == 10
 
 
+def test_a_store_can_be_listed_verified_and_analysed(spark, folder, tmp_path):
+    store = ("--store", folder / "store")
+    status = cli.run(spark, "status", *store)
+    assert [day.addresses for day in status.result] == [10, 9, 11]
+    assert spark.read.parquet(status.text.split()[-1]).count() == 11
+    assert "gives the latest snapshot" in cli.run(spark, "verify", "--strict", *store).text
+    assert cli.run(spark, "analyse", "versions", tmp_path, *store).result.count() == 16
+
+
+def test_a_store_with_a_lost_day_fails_verification(spark, folder, tmp_path, capsys):
+    shutil.copytree(folder / "store", tmp_path / "store", ignore=shutil.ignore_patterns("day=*-02"))
+    assert cli.main(["verify", "--store", str(tmp_path / "store")]) == 1
+    assert "disagree on 3 keys" in capsys.readouterr().err
+
+
+def test_screening_sorts_every_line_of_a_file(spark, tmp_path):
+    sound = address("01001_abcd_00001", commune_insee="01001", voie_nom="Rue")
+    sound |= dict.fromkeys(["numero", "x", "y", "long", "lat", "certification_commune"], "1")
+    records = [sound, sound | {"numero": "s/n"}]
+    lines = [";".join(value or "" for value in record.values()) for record in records]
+    # The broken lines are made up for the test.
+    (tmp_path / "day.csv").write_text("\n".join([";".join(sound), *lines, 'a"b', "short"]))
+    outcome = cli.run(spark, "screen", jan(1), tmp_path / "day.csv", tmp_path / "sorted")
+    lines, addresses = outcome.result
+    assert bag(lines.quarantined.select("reason")) == bag([("misquoted",), ("too_few_fields",)])
+    assert bag(addresses.quarantined.select("broken_rules")) == bag([(["number"],)])
+    assert bag(addresses.clean.select(*sound)) == bag([sound.values()])
+
+
+@pytest.mark.parametrize(("form", "insertions"), [("csv", 2), ("strict-csv", 1)])
+def test_only_the_strict_format_skips_a_misquoted_line(spark, tmp_path, form, insertions):
+    (tmp_path / "day.csv").write_text('cle_interop;voie_nom\na;Rue\nb;Rue "B"')
+    words = (jan(1), tmp_path / "day.csv", "--format", form, "--store", tmp_path / "store")
+    assert cli.run(spark, "integration", *words).result == DayReport(jan(1), insertions)
+
+
+def test_a_missing_file_or_day_ends_in_failure(spark, awkward_dir, tmp_path):
+    words = ["integration", "--store", str(tmp_path / "store"), "2025-01-03"]
+    archive = str(awkward_dir / "address_snapshots.parquet")
+    assert cli.main([*words, str(tmp_path / "absent.csv")]) == 1
+    assert cli.main([*words, archive, "--format", "archive"]) == 1
+    assert not (tmp_path / "store").exists()
+
+
 def test_an_empty_store_gives_a_notice(spark, tmp_path, capsys):
     assert cli.main(["report", "--store", str(tmp_path)]) == 0
     assert "integrate a daily file first" in capsys.readouterr().out

@@ -4,6 +4,7 @@ import shutil
 from functools import reduce
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from snapledger.jobs.integration import DayReport
 from snapledger.jobs.status import daily_summary, disagreements
 from snapledger.operators.replay import state_as_of
 from snapledger.sources.swap_table import SwapTable
+from snapledger.sources.workspace import checkpointed
 from tests.support import bag, files_below, jan, local, small_log, table
 
 FILES = {
@@ -123,6 +125,22 @@ def test_a_run_stopped_at_any_step_can_be_repeated(store, monkeypatch, part, ste
     assert disagreements(store).isEmpty()
 
 
+def test_tasks_that_are_lost_half_way_neither_lose_nor_double_changes(spark, store):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    def unreliable(rows):
+        return rows.coalesce(2).mapInArrow(lost_on_first_attempt, rows.schema)
+
+    integrate_days(store, unreliable(archive(spark, 1, 2, 3)))
+    integrate_day(store, jan(5), unreliable(table(spark, *FILES[5])))
+    assert logged(store) == EXPECTED_LOG
+    store.log.write(unreliable(checkpointed(store.log.read(jan(5)))), [jan(5)])
+    assert logged(store) == EXPECTED_LOG
+
+
 def test_a_day_whose_log_write_stopped_is_neither_read_nor_passed_over(store, monkeypatch):
     integrate(store, 1)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):

@@ -3,7 +3,7 @@
 import pytest
 
 from snapledger import ChangeLog, Checkpoints, recompute
-from snapledger.errors import BadDayError, OutOfOrderError, UnsafeOutputError
+from snapledger.errors import BadDayError, MissingDataError, OutOfOrderError, UnsafeOutputError
 from snapledger.jobs import recompute as recompute_job
 from snapledger.jobs.maintenance import backfill_day, import_log, rebase_log, revert_day
 from snapledger.jobs.replica import refresh_replica, store_replica
@@ -67,6 +67,29 @@ def test_checkpoints_resume_after_a_stop_and_spare_the_days_they_cover(log, tmp_
     assert (dump.replayed, bag(dump.rows)) == ({"UPDATE": 1}, STATE_ON_5)
 
 
+def test_a_checkpoint_that_a_late_day_overtakes_is_passed_over(spark, store, tmp_path):
+    integrate(store, 1, 5)
+    checkpoints = Checkpoints(store.log, str(tmp_path / "dumps"), ["k"])
+    checkpoints.ensure([jan(1), jan(3)])
+    backfill_day(store, jan(2), table(spark, *FILES[2]))
+    assert checkpoints.days() == [jan(1)]
+    assert bag(checkpoints.rebuild(jan(4))[0]) == bag(FILES[2])
+    checkpoints.ensure([jan(3)])
+    assert bag(checkpoints.read([jan(3)]).drop("as_of")) == bag(FILES[2])
+
+
+def test_a_folded_day_is_refused_unless_a_checkpoint_holds_it(log, tmp_path):
+    output, state_on_1 = str(tmp_path / "dump"), state(log, 1)
+    checkpoints = Checkpoints(log, str(tmp_path / "dumps"), ["k"])
+    checkpoints.ensure([jan(1)])
+    rebase_log(log, jan(3), ["k"])
+    for start in (None, checkpoints):
+        with pytest.raises(MissingDataError, match="retained"):
+            recompute(log, jan(2), output, ["k"], start)
+    assert bag(recompute(log, jan(1), output, ["k"], checkpoints).rows) == state_on_1
+    assert bag(recompute(log, jan(5), output, ["k"], checkpoints).rows) == STATE_ON_5
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_a_rebase_keeps_every_later_state(log, monkeypatch, stopped):
     later_partition = files_below(log.partition(jan(5)))

@@ -1,33 +1,49 @@
 """Every plan with an exact result, against its definition in SQL."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql
+from snapledger.operators.prefilter import BROADCAST_KEYS_SETTING
+from snapledger.plans.__main__ import all_plans, main
+from snapledger.session import settings
+from tests.support import assert_matches_sql, physical_plan
 
-TOPICS = "integration intake differences replay maintenance reports history streams".split()
+PLANS = all_plans()
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def _plans_with_sql():
-    for topic in TOPICS:
-        plans = import_module(f"snapledger.plans.{topic}")
-        for name, query in vars(import_module(f"snapledger.plans.{topic}_sql")).items():
-            plan = getattr(plans, name.lower(), None)
-            if name.isupper() and getattr(plan, "__module__", None) == plans.__name__:
-                yield pytest.param(plan, query, id=name.lower())
+def sql_of(name):
+    """The constant of that name in the SQL module beside the plan, if there is one."""
+    module = f"{PLANS[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
-every_plan = pytest.mark.parametrize(("plan", "query"), list(_plans_with_sql()))
+every_plan = pytest.mark.parametrize("name", [name for name in PLANS if sql_of(name)])
 
 
 @every_plan
-def test_on_the_sample_tables(spark, data_root, plan, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(plan(spark, data_dir), data_dir, query)
+def test_on_the_sample_tables(spark, data_root, name):
+    result = PLANS[name](spark, str(data_root / "sf0.01"))
+    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+    assert_matches_sql(result, data_root / "sf0.01", sql_of(name))
 
 
 @every_plan
 @pytest.mark.usefixtures("low_hot_key_limit")
-def test_on_awkward_rows_with_a_hot_key(spark, awkward_dir, plan, query):
-    assert_matches_sql(plan(spark, str(awkward_dir)), awkward_dir, query)
+def test_on_awkward_rows_with_a_hot_key(spark, awkward_dir, name):
+    assert_matches_sql(PLANS[name](spark, str(awkward_dir)), awkward_dir, sql_of(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["duplicate_key_profile", "false_updates_from_duplicates", "revert_bad_day"]
+)
+def test_with_more_keys_than_can_be_broadcast(spark, awkward_dir, name):
+    with settings(spark, {BROADCAST_KEYS_SETTING: "0"}):
+        assert_matches_sql(PLANS[name](spark, str(awkward_dir)), awkward_dir, sql_of(name))
+
+
+def test_a_plan_can_be_run_by_its_name(spark, awkward_dir, tmp_path):
+    main(["department_stats", str(awkward_dir), str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), awkward_dir, sql_of("department_stats"))

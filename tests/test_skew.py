@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snapledger.operators.sequence import with_previous
-from snapledger.operators.skew import by_key, measure_spread, salted_join
+from snapledger.operators.asof import join_as_of
+from snapledger.operators.prefilter import BROADCAST_KEYS_SETTING, narrowed_to
+from snapledger.operators.sequence import change_pairs, with_previous
+from snapledger.operators.skew import HOT_ROWS_SETTING, by_key, measure_spread, salted_join
 from snapledger.session import settings
 from tests.support import bag
 
@@ -71,3 +73,31 @@ def test_a_salted_join_spreads_a_hot_value(spark, how):
     salted = salted_join(rows, lookup, ["k"], how)
     assert bag(salted) == bag(rows.join(lookup, "k", how))
     assert largest_share(salted) < 0.1
+
+
+@pytest.mark.parametrize("hot_key", ["hot", None])
+@pytest.mark.parametrize("operator", ["pairs", "as of"])
+def test_the_path_for_hot_keys_gives_what_the_plain_one_gives(spark, hot_key, operator):
+    rows = skewed(spark, hot_key).withColumn("operation", F.lit("UPDATE"))
+    changes = rows.union(rows.where(F.col("change_id") % 5 == 0))
+
+    def run():
+        if operator == "pairs":
+            return change_pairs(changes, ["k"], ["change_id"])
+        requests = changes.select("k", "change_id", F.date_sub("day", 1).alias("as_of"))
+        return join_as_of(requests, changes, ["k"], "as_of", ["change_id"])
+
+    split = run()
+    with settings(spark, {HOT_ROWS_SETTING: str(10 * ROWS)}):
+        plain = run()
+    assert bag(split) == bag(plain)
+    assert largest_share(plain) > 0.33
+    assert largest_share(split) < 0.1
+
+
+def test_wanted_keys_are_broadcast_only_up_to_their_limit(spark):
+    rows, wanted = skewed(spark, None), spark.createDataFrame([(None,), ("7",), ("7",)], "k string")
+    with settings(spark, {BROADCAST_KEYS_SETTING: "2"}):
+        assert bag(narrowed_to(rows, ["k"], wanted)) == bag(rows.where("k IS NULL OR k = '7'"))
+    with settings(spark, {BROADCAST_KEYS_SETTING: "1"}):
+        assert narrowed_to(rows, ["k"], wanted) is rows
