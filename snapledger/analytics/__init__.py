@@ -1 +1 @@
-"""Questions about the address files and their history, as functions from DataFrames to DataFrames."""
+"""Questions about the address files and their history. DataFrames go in and come out."""

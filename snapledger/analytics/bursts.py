@@ -119,12 +119,14 @@ def bulk_edits(changes: DataFrame, least: int = 5, factor: int = 10) -> DataFram
     cells = checkpointed(cells)
 
     bursts = F.col("bursts")
-    wide = (bursts >= WIDE_COMMUNES) & unusual(bursts, F.sum(bursts).over(Window.partitionBy("cause")))
+    bursts_ever = F.sum(bursts).over(Window.partitionBy("cause"))
+    wide = (bursts >= WIDE_COMMUNES) & unusual(bursts, bursts_ever)
+    own_commune = F.when(~F.col("wide"), F.col("commune_insee")).alias("commune")
     reach = cells.groupBy("day", "cause", "other_days").agg(F.count_if("burst").alias("bursts"))
     edits = (
         cells.join(reach.select("day", "cause", wide.alias("wide")), ["day", "cause"])
         .where(F.col("wide") | F.col("burst"))
-        .groupBy("day", "cause", "wide", F.when(~F.col("wide"), F.col("commune_insee")).alias("commune"))
+        .groupBy("day", "cause", "wide", own_commune)
         .agg(
             F.when(F.count("*") == 1, F.max("street")).alias("street"),
             _if_single(departement()).alias("departement"),

@@ -59,7 +59,8 @@ def layout_drift(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     standard = F.lit(list(ADDRESS_FIELDS))
     header = F.split("header_text", SEPARATOR)
     name = F.col("column_name")
-    columns = deliveries.withColumn("column_name", F.explode(F.array_union(header, standard))).select(
+    named = deliveries.withColumn("column_name", F.explode(F.array_union(header, standard)))
+    columns = named.select(
         "file_id",
         name,
         F.nullif(F.array_position(header, name), F.lit(0)).cast("int").alias("place"),
@@ -79,5 +80,9 @@ def layout_drift(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return columns.join(filled, ["file_id", "place"], "left").select(
-        "file_id", name, "place", status.alias("status"), F.coalesce("count", F.lit(0)).alias("filled")
+        "file_id",
+        name,
+        "place",
+        status.alias("status"),
+        F.coalesce("count", F.lit(0)).alias("filled"),
     )

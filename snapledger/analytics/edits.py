@@ -18,7 +18,8 @@ def _edited_fields(pairs: DataFrame, old: str, new: str) -> DataFrame:
     """One row per field in which the struct columns ``old`` and ``new`` differ."""
     cells = [cell for c in ADDRESS_FIELDS for cell in (F.lit(c), f"{old}.{c}", f"{new}.{c}")]
     fields = F.stack(F.lit(len(ADDRESS_FIELDS)), *cells).alias("field", "old_value", "new_value")
-    return pairs.select("day", KEY, fields).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    edited = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    return pairs.select("day", KEY, fields).where(edited)
 
 
 def field_edits(files: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def parcel_links(files: DataFrame) -> DataFrame:
     sides = (F.lit("added"), F.array_except(new, old), F.lit("removed"), F.array_except(old, new))
     return (
         daily_transitions(files, KEYS, ["cad_parcelles"], first_load=False)
-        .withColumns({"old": parcels("before.cad_parcelles"), "new": parcels("after.cad_parcelles")})
+        .withColumn("old", parcels("before.cad_parcelles"))
+        .withColumn("new", parcels("after.cad_parcelles"))
         .select("day", KEY, F.stack(F.lit(2), *sides).alias("link", "parcels"))
         .select("day", KEY, F.explode("parcels").alias("parcel"), "link")
     )

@@ -63,7 +63,7 @@ def sites(snapshot: DataFrame) -> DataFrame:
 
 def successors(communes: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each commune with the one that it ended up in, and the addresses under both."""
-    pointers = communes.select(F.col("commune_insee").alias("node"), F.col("merged_into").alias("next"))
+    pointers = communes.select("commune_insee", "merged_into").toDF("node", "next")
     restated = (
         chain_ends(pointers)
         .toDF("commune_insee", "successor", "hops")

@@ -84,11 +84,14 @@ def checksums_by_commune(files: DataFrame) -> DataFrame:
     Two sites can compare these to find where their copies differ, without exchanging rows.
     """
     digest = F.conv(F.substring(fingerprint(ADDRESS_FIELDS), 1, CHECKSUM_DIGITS), 16, 10)
-    digests = files.select("day", KEY, "line_id", "commune_insee", digest.cast("long").alias("digest"))
+    digests = files.select(
+        "day", KEY, "line_id", "commune_insee", digest.cast("long").alias("digest")
+    )
     earlier = F.lag(F.struct("day", "addresses", "checksum")).over(
         Window.partitionBy("commune_insee").orderBy("day")
     )
-    unchanged = earlier.eqNullSafe(F.struct(F.col("previous_day").alias("day"), "addresses", "checksum"))
+    as_if_unchanged = F.struct(F.col("previous_day").alias("day"), "addresses", "checksum")
+    unchanged = earlier.eqNullSafe(as_if_unchanged)
     return (
         dedup_by_key(digests, ["day", KEY])
         .groupBy("day", "commune_insee")

@@ -111,7 +111,7 @@ def busiest_communes(changes: DataFrame, top: int = 3) -> DataFrame:
 
 
 def spikes(changes: DataFrame, days: int = 28, factor: int = 10, least: int = 5) -> DataFrame:
-    """Days on which a department had over ``factor`` times its daily mean of the ``days`` before."""
+    """Days on which a department had over ``factor`` times its mean of the ``days`` before."""
     trailing = Window.partitionBy("departement").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     today = F.col("changes")
     return (

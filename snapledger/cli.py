@@ -128,7 +128,8 @@ def _rebase(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _checkpoint(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    checkpoints = recompute.Checkpoints(_store_beside_output(spark, args).log, args.output, args.keys)
+    log = _store_beside_output(spark, args).log
+    checkpoints = recompute.Checkpoints(log, args.output, args.keys)
     checkpoints.ensure([args.day])
     return Outcome(f"The checkpoint of {args.day} is stored in {args.output}", checkpoints)
 

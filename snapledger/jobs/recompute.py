@@ -57,7 +57,8 @@ class Checkpoints:
     def days(self) -> list[date]:
         """The days whose dump is complete and still agrees with the log."""
         written = {parse_day(day): revision for day, revision in self._written().items()}
-        return sorted(day for day, now in self.log.revisions(written).items() if now == written[day])
+        current = self.log.revisions(written)
+        return sorted(day for day in written if written[day] == current[day])
 
     def read(self, days: Iterable[date]) -> DataFrame:
         """The dumps of these days, with their ``as_of``."""

@@ -24,7 +24,8 @@ def forecast_volumes(changes: DataFrame, cutoff: date, horizon_end: date) -> Dat
     """
     start = cutoff - timedelta(weeks=PATTERN_WEEKS, days=-1)
     counts = (
-        distinct_changes(changes.where(F.col("day").between(start, horizon_end)), "day", "operation")
+        changes.where(F.col("day").between(start, horizon_end))
+        .transform(distinct_changes, "day", "operation")
         .groupBy("day", "operation")
         .agg(F.count("*").alias("actual"))
     )
@@ -36,7 +37,8 @@ def forecast_volumes(changes: DataFrame, cutoff: date, horizon_end: date) -> Dat
     observed = (F.col("day") > first_day(changes)) & (F.col("day") <= cutoff)
     recent = F.col("day") > cutoff - timedelta(weeks=LEVEL_WEEKS)
     typical = F.median("seen").over(Window.partitionBy("operation", F.weekday("day")))
-    level = F.median(F.when(recent, F.try_divide("seen", "typical"))).over(Window.partitionBy("operation"))
+    ratio = F.when(recent, F.try_divide("seen", "typical"))
+    level = F.median(ratio).over(Window.partitionBy("operation"))
     return (
         calendar.join(counts, ["day", "operation"], "left")
         .fillna(0)

@@ -65,7 +65,9 @@ def _events(moves: DataFrame, within_days: int) -> DataFrame:
     described = {
         "inserted": (F.col("operation") == INSERT).cast("int"),
         "deleted": (F.col("operation") == DELETE).cast("int"),
-        **{name: F.when(value.isNotNull(), F.xxhash64(value)) for name, value in _circles().items()},
+        **{
+            name: F.when(value.isNotNull(), F.xxhash64(value)) for name, value in _circles().items()
+        },
     }
     history = Window.partitionBy(KEY).orderBy(F.unix_date("day"))
     returns = F.max("inserted").over(history.rangeBetween(1, within_days)).eqNullSafe(1)

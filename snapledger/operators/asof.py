@@ -42,7 +42,7 @@ def _carried_match(timeline: WindowSpec) -> Column:
 
 
 def _answer(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Nulls sort first: undated requests before all changes, and a day's changes before its requests.
+    # Nulls sort first: undated requests before all changes, a day's changes before its requests.
     timeline = Window.partitionBy(*keys).orderBy("day", "request", "order")
     is_copy = F.lag("request").over(timeline).eqNullSafe(F.col("request"))
     return (
@@ -53,7 +53,7 @@ def _answer(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _answer_by_day(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Answer once per key and day, and send the answer to just the salts under which it was asked."""
+    """Answer once per key and day, and send that to just the salts under which it was asked."""
     salted = events.withColumn("salt", F.when(F.col("request").isNotNull(), salt("request")))
     answers = (
         salted.groupBy(*keys, "day")

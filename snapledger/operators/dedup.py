@@ -19,7 +19,8 @@ def top_per_group(
     Spark applies the limit before the shuffle too (for sizes up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot group is never gathered whole.
     """
-    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    group = Window.partitionBy(*groups).orderBy(*order)
+    ranked = rows.withColumn(place, F.row_number().over(group))
     return ranked.where(F.col(place) <= size)
 
 

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpointed(_both_ways(edges))
     passes = []
     while (spread := measure_spread(edges, ["node"])).rows:
-        lesser = F.least(*(F.struct(F.xxhash64(end), F.col(end).alias("id")) for end in edges.columns))
+        lesser = F.least(_by_hash("node"), _by_hash("other"))
         merges = checkpointed(edges.groupBy("node").agg(F.min(lesser)["id"].alias("component")))
         passes.append((merges, spread))
         for _ in ("node", "other"):
@@ -51,7 +51,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
     """
     links = checkpointed(links.select("member", "token").distinct())
     held = links.where(F.col("token").isNotNull())
-    anchors = held.groupBy("token").agg(F.min("member").alias("node"), F.count("*").alias("holders"))
+    anchors = held.groupBy("token").agg(
+        F.min("member").alias("node"), F.count("*").alias("holders")
+    )
     stars = salted_join(held, anchors.where(F.col("holders") > 1), ["token"])
     components = connected_components(stars.select("node", F.col("member").alias("other")))
 
@@ -68,7 +70,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
         )
     )
     groups = placed.groupBy("component").agg(
-        F.min("node").alias("leader"), F.count("*").alias("members"), F.sum("tokens").alias("tokens")
+        F.min("node").alias("leader"),
+        F.count("*").alias("members"),
+        F.sum("tokens").alias("tokens"),
     )
     members = placed.select(F.col("node").alias("member"), "component")
     return salted_join(members, groups, ["component"]).drop("component")
@@ -89,7 +93,10 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
         )
     )
     under_way = None
-    while (spread := measure_spread(walks.where("NOT arrived"), ["end"])).rows not in (0, under_way):
+    while True:
+        spread = measure_spread(walks.where("NOT arrived"), ["end"])
+        if spread.rows in (0, under_way):
+            break
         under_way = spread.rows
         onward = walks.select(
             F.col("node").alias("end"), F.struct("end", "hops", "arrived").alias("onward")
@@ -101,7 +108,12 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
         )
         walks = checkpointed(walks.where("arrived").unionByName(extended))
-    return walks.select("node", *(F.when(F.col("arrived"), F.col(c)).alias(c) for c in ("end", "hops")))
+    arrivals = (F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("end", "hops"))
+    return walks.select("node", *arrivals)
+
+
+def _by_hash(end: str) -> Column:
+    return F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("id"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

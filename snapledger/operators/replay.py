@@ -109,7 +109,8 @@ def state_transitions(
     The period is returned as ``day``. Changes that cancel out within it give no row.
     """
     ends = period_ends(changes, keys, fields, F.col("day") if period is None else period)
-    return ends.where(~F.col("before").eqNullSafe(F.col("after"))).withColumnRenamed("period", "day")
+    altered = ends.where(~F.col("before").eqNullSafe(F.col("after")))
+    return altered.withColumnRenamed("period", "day")
 
 
 def minimal_log(changes: DataFrame, keys: Sequence[str], period: Column | None = None) -> DataFrame:

@@ -22,7 +22,17 @@ from snapledger.plans import (
 from snapledger.session import session_builder
 from snapledger.sources.datasets import check_apart, write_dataset
 
-TOPICS = (integration, intake, differences, replay, maintenance, reports, history, estimates, streams)
+TOPICS = (
+    integration,
+    intake,
+    differences,
+    replay,
+    maintenance,
+    reports,
+    history,
+    estimates,
+    streams,
+)
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

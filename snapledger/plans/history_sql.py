@@ -102,12 +102,14 @@ SELECT day, address_uid, deleted[1] AS old_key, inserted[1] AS new_key,
         WHEN split_part(old_key, '_', 2) <> split_part(new_key, '_', 2) THEN 'street'
         ELSE 'number' END AS kind
 FROM paired
-WHERE trim(address_uid, '0-') <> '' AND len(deleted) = 1 AND len(inserted) = 1 AND old_key <> new_key
+WHERE trim(address_uid, '0-') <> '' AND len(deleted) = 1 AND len(inserted) = 1
+    AND old_key <> new_key
 """
 
 ADDRESS_IDENTITY_GROUPS = f"""
 WITH RECURSIVE links AS (
-    SELECT DISTINCT cle_interop, CASE WHEN trim({IDENTIFIER}, '0-') <> '' THEN {IDENTIFIER} END AS token
+    SELECT DISTINCT cle_interop,
+        CASE WHEN trim({IDENTIFIER}, '0-') <> '' THEN {IDENTIFIER} END AS token
     FROM address_changes WHERE cle_interop IS NOT NULL),
 reached AS ({_REACHED})
 SELECT cle_interop, min(other) AS identity_key, count(*) AS group_size FROM reached GROUP BY 1
@@ -131,9 +133,11 @@ WITH RECURSIVE walks AS (
     FROM walks w JOIN communes c ON c.commune_insee = w.reached
     WHERE merged_into IS NOT NULL AND NOT list_contains(path, merged_into)),
 ended AS (
-    FROM walks WHERE reached NOT IN (SELECT commune_insee FROM communes WHERE merged_into IS NOT NULL)),
+    FROM walks
+    WHERE reached NOT IN (SELECT commune_insee FROM communes WHERE merged_into IS NOT NULL)),
 counted AS (SELECT commune_insee, count(*) AS n FROM {LATEST} GROUP BY 1)
-SELECT commune_insee, reached AS successor, (len(path) - 1)::INT AS hops, coalesce(n, 0) AS addresses,
+SELECT commune_insee, reached AS successor, (len(path) - 1)::INT AS hops,
+    coalesce(n, 0) AS addresses,
     CASE WHEN reached IS NOT NULL THEN sum(coalesce(n, 0)) OVER (PARTITION BY reached)::BIGINT END
         AS successor_addresses
 FROM communes LEFT JOIN ended USING (commune_insee) LEFT JOIN counted USING (commune_insee)

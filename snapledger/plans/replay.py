@@ -29,7 +29,7 @@ REPLICA_REFRESHED_ON = date(2024, 10, 15)
 def recompute_dump_at_date(
     spark: SparkSession, data_dir: str, day: date | str = MID_2024, output: str | None = None
 ) -> DataFrame:
-    """The table as it stood on ``day``, rebuilt from the day-partitioned log and written as a dump."""
+    """The table of ``day``, rebuilt from the day-partitioned log and written as a dump."""
     day, work = parse_day(day), scratch(spark, "recompute")
     log = import_log(tables.changes(spark, data_dir), work.path("log"))
     return recompute(log, day, output or work.path("dump")).rows

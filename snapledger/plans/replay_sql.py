@@ -15,7 +15,8 @@ from snapledger.plans.shared_sql import (
 )
 
 _MID_2024 = "DATE '2024-06-30'"
-_QUARTER_ENDS = "(SELECT last_day(DATE '2023-03-01' + INTERVAL (3 * n) MONTH) AS day FROM range(8) t(n))"
+_QUARTER_ENDS = """(
+    SELECT last_day(DATE '2023-03-01' + INTERVAL (3 * n) MONTH) AS day FROM range(8) t(n))"""
 
 RECOMPUTE_DUMP_AT_DATE = f"SELECT {FIELDS} FROM {state_at(_MID_2024)}"
 
@@ -83,5 +84,6 @@ MERGE_CHANGES_INTO_REPLICA = f"""
 WITH recent AS {last_changes("day > DATE '2024-10-15'")}
 SELECT {FIELDS}, hash_value, 'log' AS origin FROM recent WHERE operation <> 'DELETE'
 UNION ALL
-SELECT {FIELDS}, hash_value, 'replica' FROM {REPLICA} r ANTI JOIN recent ON {same_key("r", "recent")}
+SELECT {FIELDS}, hash_value, 'replica'
+FROM {REPLICA} r ANTI JOIN recent ON {same_key("r", "recent")}
 """

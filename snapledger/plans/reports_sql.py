@@ -19,7 +19,8 @@ _MEASURES = """count(*) FILTER (operation = 'INSERT') AS insertions,
     count(*) FILTER (operation = 'DELETE') AS deletions, count(DISTINCT cle_interop) AS addresses"""
 
 DEPARTMENT_STATS = f"""
-SELECT {DEPARTEMENT} AS departement, count(*) AS addresses, count(DISTINCT commune_insee) AS communes
+SELECT {DEPARTEMENT} AS departement, count(*) AS addresses,
+    count(DISTINCT commune_insee) AS communes
 FROM {LATEST} GROUP BY ALL
 """
 
@@ -59,16 +60,19 @@ WITH counted AS (
         count(DISTINCT commune_insee) AS communes
     FROM {states(f"(SELECT DISTINCT last_day(day) AS day FROM {LOG_DAYS})")} GROUP BY ALL)
 SELECT n.*, row_number() OVER (
-        PARTITION BY n.month_end ORDER BY n.addresses DESC, n.departement NULLS FIRST)::INT AS place,
+        PARTITION BY n.month_end
+        ORDER BY n.addresses DESC, n.departement NULLS FIRST)::INT AS place,
     n.addresses - coalesce(o.addresses, 0) AS growth
 FROM counted n LEFT JOIN counted o
     ON last_day(o.month_end + 1) = n.month_end AND o.departement IS NOT DISTINCT FROM n.departement
 """
 
 CHANGE_ROLLUP = f"""
-SELECT {_MONTH} AS month, 'commune' AS level, {DEPARTEMENT} AS departement, commune_insee, {_MEASURES}
+SELECT {_MONTH} AS month, 'commune' AS level, {DEPARTEMENT} AS departement, commune_insee,
+    {_MEASURES}
 FROM {CHANGES} GROUP BY 1, 3, 4
-UNION ALL SELECT {_MONTH}, 'departement', {DEPARTEMENT}, NULL, {_MEASURES} FROM {CHANGES} GROUP BY 1, 3
+UNION ALL SELECT {_MONTH}, 'departement', {DEPARTEMENT}, NULL, {_MEASURES}
+FROM {CHANGES} GROUP BY 1, 3
 UNION ALL SELECT {_MONTH}, 'all', NULL, NULL, {_MEASURES} FROM {CHANGES} GROUP BY 1
 """
 
@@ -80,13 +84,15 @@ FROM (
     SELECT year(day)::INT AS year, {DEPARTEMENT} AS departement, commune_insee,
         count(DISTINCT cle_interop) AS addresses
     FROM address_changes
-    WHERE operation IN ('UPDATE', 'DELETE') AND commune_insee IS NOT NULL AND cle_interop IS NOT NULL
+    WHERE operation IN ('UPDATE', 'DELETE')
+        AND commune_insee IS NOT NULL AND cle_interop IS NOT NULL
     GROUP BY ALL)
 QUALIFY place <= 3
 """
 
 CHANGE_SPIKE_DAYS = f"""
-WITH counted AS (SELECT day, {DEPARTEMENT} AS departement, count(*) AS changes FROM {CHANGES} GROUP BY ALL)
+WITH counted AS (
+    SELECT day, {DEPARTEMENT} AS departement, count(*) AS changes FROM {CHANGES} GROUP BY ALL)
 SELECT n.day, n.departement, n.changes, coalesce(sum(o.changes), 0) / 28 AS usual
 FROM counted n LEFT JOIN counted o
     ON o.departement IS NOT DISTINCT FROM n.departement AND n.day - o.day BETWEEN 1 AND 28
@@ -103,6 +109,7 @@ LEFT JOIN (
     SELECT {_MONTH} AS month, count(*) AS n, sum({_SIZE}) AS size FROM {CHANGES} GROUP BY 1) l
     USING (month)
 LEFT JOIN (
-    SELECT {_MONTH} AS month, count(*) AS n, sum({_SIZE}) AS size FROM {states(LOG_DAYS)} GROUP BY 1) f
+    SELECT {_MONTH} AS month, count(*) AS n, sum({_SIZE}) AS size
+    FROM {states(LOG_DAYS)} GROUP BY 1) f
     USING (month)
 """

@@ -24,7 +24,8 @@ REPLICA = """(
     SELECT * FROM address_replica
     QUALIFY row_number() OVER (PARTITION BY cle_interop ORDER BY row_id) = 1)"""
 FILE_DAYS = """(
-    SELECT day, lag(day) OVER (ORDER BY day) AS previous_day, row_number() OVER (ORDER BY day) AS nth
+    SELECT day, lag(day) OVER (ORDER BY day) AS previous_day,
+        row_number() OVER (ORDER BY day) AS nth
     FROM (SELECT DISTINCT day FROM address_snapshots))"""
 LOG_DAYS = """(
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
@@ -68,7 +69,8 @@ def parcel_list(text: str) -> str:
 def last_changes(condition: str = "true") -> str:
     return f"""(
         SELECT * FROM {CHANGES} WHERE {condition}
-        QUALIFY row_number() OVER (PARTITION BY cle_interop ORDER BY day DESC, change_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY cle_interop ORDER BY day DESC, change_id DESC) = 1)"""
 
 
 def state_at(day: str) -> str:
@@ -104,7 +106,8 @@ def differences(
     kept = ["day", *names] if "day" in on else names
     return f"""(
         WITH o AS {old}, n AS {new}
-        SELECT 'INSERT' AS operation, {fields_of("n", kept)} FROM n ANTI JOIN o ON {same("o", "n", on)}
+        SELECT 'INSERT' AS operation, {fields_of("n", kept)}
+        FROM n ANTI JOIN o ON {same("o", "n", on)}
         UNION ALL
         SELECT 'DELETE', {fields_of("o", kept)} FROM o ANTI JOIN n ON {same("o", "n", on)}
         UNION ALL

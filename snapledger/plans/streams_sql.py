@@ -10,7 +10,8 @@ SELECT change_id, day, {FIELDS} FROM {last_changes()} WHERE operation <> 'DELETE
 """
 
 STREAM_DEPARTMENT_REPORT = f"""
-SELECT {DEPARTEMENT} AS departement, count(*) AS addresses, count(DISTINCT commune_insee) AS communes
+SELECT {DEPARTEMENT} AS departement, count(*) AS addresses,
+    count(DISTINCT commune_insee) AS communes
 FROM ({STREAM_LATEST_STATE}) GROUP BY ALL
 """
 

@@ -41,7 +41,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for listing or writing thousands of small partitions, where files cost and not bytes.
+    """Settings for thousands of small partitions, where the cost lies in files and not bytes.
 
     Left alone, Spark lists each folder in a task of its own, and writes them all in one.
     """

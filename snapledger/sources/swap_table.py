@@ -57,7 +57,9 @@ class SwapTable:
             raise MissingDataError(f"there is no whole table at {self.folder}")
         schema = StructType.fromJson(copy.schema)
         if copy.bucket_keys:
-            return read_bucketed(self.spark, self.path(copy), schema, copy.bucket_keys, copy.buckets)
+            return read_bucketed(
+                self.spark, self.path(copy), schema, copy.bucket_keys, copy.buckets
+            )
         return self.spark.read.schema(schema).parquet(self.path(copy))
 
     def stage(self, rows: DataFrame, version: str, keep: Copy | None) -> Copy:
@@ -66,7 +68,8 @@ class SwapTable:
         slot = "b" if keep and keep.slot == "a" else "a"
         target, buckets = self.folder / slot, natural_buckets(self.spark)
         self._write(rows, target, buckets)
-        return Copy(version, slot, target.size(), rows.schema.jsonValue(), self._bucket_keys, buckets)
+        schema = rows.schema.jsonValue()
+        return Copy(version, slot, target.size(), schema, self._bucket_keys, buckets)
 
     def publish(self, copy: Copy) -> None:
         self._note.update(copies=[*self._note.read()["copies"], asdict(copy)])

@@ -33,7 +33,7 @@ def landing_stream(
 def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
     """Start or resume the stream that keeps its checkpoint below ``folder``.
 
-    It takes in what has landed and then ends, or with ``every`` (say ``"5 minutes"``) keeps running.
+    It takes in what has landed and ends, or with ``every`` (say ``"5 minutes"``) keeps running.
     """
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with settings(writer._spark, _STATE_ON_DISK):

@@ -111,7 +111,8 @@ class _Maker:
         base = {name: pick(pool) for name, pool in POOLS.items()}
         base |= {"cle_interop": key, "commune_deleguee_insee": "m", "commune_deleguee_nom": None}
         shifted = base | {"commune_deleguee_insee": None, "commune_deleguee_nom": "m"}
-        edits = (["x", "position"], ["voie_nom", "cad_parcelles"], self.random.sample(list(POOLS), 8))
+        any_fields = self.random.sample(list(POOLS), 8)
+        edits = (["x", "position"], ["voie_nom", "cad_parcelles"], any_fields)
         edited = [base | {name: pick(POOLS[name]) for name in names} for names in edits]
         return [base, base, shifted, *edited]
 
@@ -169,7 +170,8 @@ class _Maker:
             else cell
             for cell in cells
         )
-        damaged = ["", "  ", "\t", ";", '""', f'{line}"', f'"{line}', f"{line};", line[:40], '"a" ;b']
+        damaged = ["", "  ", "\t", ";", '""']
+        damaged += [f'{line}"', f'"{line}', f"{line};", line[:40], '"a" ;b']
         return self.random.choice(damaged) if self.random.random() < 0.25 else line
 
     def deliveries(self):
@@ -227,7 +229,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> Path:
             + [{"row_id": 99_999, "cle_interop": "local", "hash_value": ""}]
         ),
         address_export=[
-            make.address() | {"row_id": n, "voie_nom_regional": make.random.choice([None, "Karrio"])}
+            make.address()
+            | {"row_id": n, "voie_nom_regional": make.random.choice([None, "Karrio"])}
             for n in make.ids(120)
         ],
         address_lookups=make.lookups(),

@@ -5,6 +5,9 @@ from datetime import date, datetime, time
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from snapledger.schema import ADDRESS_FIELDS, CHANGES_DDL, SNAPSHOTS_DDL
 from tests.awkward_tables import SCHEMAS, python_fingerprint
@@ -41,17 +44,23 @@ def assert_matches_sql(result, data_dir, query: str) -> None:
     assert bag(result) == bag(rows)
 
 
+def frame(spark, rows, ddl: str):
+    """A DataFrame of tuples or dicts. Handed over as Arrow, it needs no Python workers."""
+    schema = StructType.fromDDL(ddl)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def table(spark, *rows):
     """A table with the key ``k`` and the value ``v``."""
-    return spark.createDataFrame(list(rows), "k string, v string")
+    return frame(spark, list(rows), "k string, v string")
 
 
 def small_log(spark, *rows):
     """A log of (day of January, operation, k, v), numbered in the order given."""
     numbered = [(number, jan(day), *rest) for number, (day, *rest) in enumerate(rows)]
-    return spark.createDataFrame(
-        numbered, "change_id bigint, day date, operation string, k string, v string"
-    )
+    ddl = "change_id bigint, day date, operation string, k string, v string"
+    return frame(spark, numbered, ddl)
 
 
 def address(key, **fields) -> dict:
@@ -69,13 +78,13 @@ def change_rows(*changes) -> list[dict]:
 
 
 def address_log(spark, *changes):
-    return spark.createDataFrame(change_rows(*changes), CHANGES_DDL)
+    return frame(spark, change_rows(*changes), CHANGES_DDL)
 
 
 def address_files(spark, *lines):
     """Daily files from (day, address), in file order."""
     rows = [fields | {"line_id": number, "day": day} for number, (day, fields) in enumerate(lines)]
-    return spark.createDataFrame(rows, SNAPSHOTS_DDL)
+    return frame(spark, rows, SNAPSHOTS_DDL)
 
 
 def local(uri) -> Path:

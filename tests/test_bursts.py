@@ -19,7 +19,8 @@ def houses(day, operation, *communes, moved_to=None, first_number=0, **edits):
     for commune in communes:
         for house in range(10):
             code = moved_to or commune
-            fields = {"uid_adresse": f"@a:{commune}-{house}", "commune_insee": code, "voie_nom": "Rue"}
+            uid = f"@a:{commune}-{house}"
+            fields = {"uid_adresse": uid, "commune_insee": code, "voie_nom": "Rue"}
             key = f"{code}_s{house % 2}_{first_number + house:05d}"
             yield on(day), operation, address(key, **fields | edits)
 

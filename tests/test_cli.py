@@ -29,7 +29,11 @@ def folder(spark, tmp_path_factory):
         (folder / f"{day}.csv").write_text("\n".join(lines))
         words = ("integration", jan(day), folder / f"{day}.csv", "--store", folder / "store")
         reports.append(cli.run(spark, *words).result)
-    assert reports == [DayReport(jan(1), 10), DayReport(jan(2), 1, 2, 2), DayReport(jan(3), 2, 0, 1)]
+    assert reports == [
+        DayReport(jan(1), insertions=10),
+        DayReport(jan(2), insertions=1, deletions=2, updates=2),
+        DayReport(jan(3), insertions=2, updates=1),
+    ]
     return folder
 
 
@@ -45,13 +49,16 @@ def test_the_report_shows_totals_largest_departments_and_summary(spark, folder,
 
 def test_rebuilt_dumps_retrace_the_daily_files(spark, folder, tmp_path):
     dumps = [
-        cli.run(spark, "recompute", jan(day), tmp_path / str(day), "--store", folder / "store").result
+        cli.run(
+            spark, "recompute", jan(day), tmp_path / str(day), "--store", folder / "store"
+        ).result
         for day in (1, 2, 3)
     ]
     assert [dump.addresses for dump in dumps] == [10, 9, 11]
     assert [sum(dump.replayed.values()) for dump in dumps] == [10, 15, 18]
 
-    pairs = cli.run(spark, "diff", *(dump.path for dump in dumps), "--rows", tmp_path / "rows").result
+    paths = [dump.path for dump in dumps]
+    pairs = cli.run(spark, "diff", *paths, "--rows", tmp_path / "rows").result
     assert [pair[-3:] for pair in pairs] == [(1, 2, 2), (1, 0, 3), (2, 0, 1)]
     operations = spark.read.parquet(str(tmp_path / "rows")).select("operation")
     assert bag(operations) == bag([("INSERT",), *[("UPDATE",)] * 3])
@@ -61,7 +68,8 @@ def test_an_exported_day_can_be_integrated_elsewhere(spark, folder, tmp_path):
     cli.run(spark, "export", jan(2), tmp_path / "csv", "--store", folder / "store")
     store = ("--store", tmp_path / "store")
     cli.run(spark, "integration", jan(2), tmp_path / "csv", *store)
-    assert cli.run(spark, "integration", jan(3), folder / "2.csv", *store).result == DayReport(jan(3))
+    original = cli.run(spark, "integration", jan(3), folder / "2.csv", *store)
+    assert original.result == DayReport(jan(3))
 
 
 def test_the_upkeep_commands_work_together(spark, folder, tmp_path):
@@ -72,11 +80,13 @@ def test_the_upkeep_commands_work_together(spark, folder, tmp_path):
 
     assert run("extract", jan(2), jan(3), tmp_path / "extract").count() == 8
     assert run("compact", tmp_path / "months").count() == 11
-    assert run("backfill", jan(2), folder / "1.csv") == [DayReport(jan(2)), DayReport(jan(3), 1, 0, 3)]
+    rewritten = run("backfill", jan(2), folder / "1.csv")
+    assert rewritten == [DayReport(jan(2)), DayReport(jan(3), 1, 0, 3)]
     assert run("revert", jan(3), tmp_path / "review").logged.count() == 4
     assert len(run("rebase", jan(3))) == 2
     run("checkpoint", jan(3), tmp_path / "dumps")
-    assert run("recompute", jan(4), tmp_path / "dump", "--checkpoints", tmp_path / "dumps").addresses == 10
+    dump = run("recompute", jan(4), tmp_path / "dump", "--checkpoints", tmp_path / "dumps")
+    assert dump.addresses == 10
 
 
 def test_a_store_can_be_listed_verified_and_analysed(spark, folder, tmp_path):

@@ -35,7 +35,8 @@ def test_the_first_line_of_a_key_wins_across_splits_and_parts(spark, tmp_path):
 
 
 def test_an_export_holds_the_expected_lines_and_reads_back(spark, tmp_path):
-    values = [None, "", " a ", "a;b", '"', 'a"b', "a\\", '\\"', "a\nb", "a\rb", "a\r\nb", "#a", "é"]
+    values = [None, "", " a ", "a;b", '"', 'a"b', "a\\", '\\"']
+    values += ["a\nb", "a\rb", "a\r\nb", "#a", "é"]
     rows = table(spark, *((value, "x") for value in values), *(("x", value) for value in values))
     write_csv(table(spark, ("earlier", "export")), str(tmp_path))
     write_csv(rows.repartition(2), str(tmp_path))

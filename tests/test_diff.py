@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from snapledger.functions.rows import with_fingerprint
 from snapledger.operators.dedup import dedup_by_key
 from snapledger.operators.diff import count_differences, detect_changes
-from tests.support import bag, table
+from tests.support import bag, frame, table
 
 values = st.sampled_from([None, "", "a"])
 two_key_tables = st.dictionaries(st.tuples(values, values), values)
@@ -18,7 +18,7 @@ two_key_tables = st.dictionaries(st.tuples(values, values), values)
 def test_changes_are_those_found_key_by_key(spark, old, new):
     def frame(rows):
         listed = [(*key, value) for key, value in rows.items()]
-        return spark.createDataFrame(listed, "k1 string, k2 string, v string")
+        return frame(spark, listed, "k1 string, k2 string, v string")
 
     expected = [
         *(("INSERT", *key, new[key]) for key in new.keys() - old.keys()),
@@ -40,7 +40,7 @@ def test_the_surviving_row_does_not_depend_on_partitioning(spark, partitions):
 )
 def test_only_a_comparison_of_fields_sees_past_equal_fingerprints(spark, was, became):
     old, new = (
-        with_fingerprint(spark.createDataFrame([("1", *row)], "k string, name string, note string"))
+        with_fingerprint(frame(spark, [("1", *row)], "k string, name string, note string"))
         for row in (was, became)
     )
     assert detect_changes(old, new, ["k"], compared=["hash_value"]).isEmpty()

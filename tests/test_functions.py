@@ -13,10 +13,11 @@ from snapledger.functions import address, delimited, parsing
 from snapledger.functions.rows import with_fingerprint
 from snapledger.functions.spelling import bare_spelling
 from snapledger.session import settings
+from tests.support import frame
 
 
 def evaluate(spark, expression, values, name="text"):
-    rows = spark.createDataFrame([(value,) for value in values], f"{name} string")
+    rows = frame(spark, [(value,) for value in values], f"{name} string")
     return dict(rows.select(name, expression).collect())
 
 
@@ -25,8 +26,8 @@ def sha256(text):
 
 
 def test_fingerprint_joins_non_null_fields_in_name_order(spark):
-    rows = spark.createDataFrame(
-        [("é", "1", 7), (None, "1", 8), ("", "1", 9), (None, None, 10)],
+    rows = frame(
+        spark, [("é", "1", 7), (None, "1", 8), ("", "1", 9), (None, None, 10)],
         "b string, `a.z` string, line_id int",
     )
     hashes = [row.hash_value for row in with_fingerprint(rows).orderBy("line_id").collect()]
@@ -34,12 +35,20 @@ def test_fingerprint_joins_non_null_fields_in_name_order(spark):
 
 
 def test_a_stored_fingerprint_is_kept_only_on_request(spark):
-    rows = spark.createDataFrame([("a", "stale")], "k string, hash_value string")
+    rows = frame(spark, [("a", "stale")], "k string, hash_value string")
     assert with_fingerprint(rows, if_missing=True).first().hash_value == "stale"
     assert with_fingerprint(rows).first().hash_value == sha256("a")
 
 
-BAD_DAYS = ["2025-1-1", "20250101", "foo", "2025-02-30", "2025-01-01\n", " 2025-01-01", "0000-01-01"]
+BAD_DAYS = [
+    "2025-1-1",
+    "20250101",
+    "foo",
+    "2025-02-30",
+    "2025-01-01\n",
+    " 2025-01-01",
+    "0000-01-01",
+]
 
 
 @pytest.mark.parametrize("day", [*BAD_DAYS, None, datetime(2025, 1, 1)])

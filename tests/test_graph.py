@@ -7,7 +7,7 @@ import pytest
 
 from snapledger.operators import graph
 from snapledger.operators.proximity import join_nearby
-from tests.support import bag
+from tests.support import bag, frame
 
 pytestmark = pytest.mark.usefixtures("low_hot_key_limit")
 
@@ -20,7 +20,11 @@ def groups_by_hand(links):
             groups.remove(group)
             members, tokens = members | group[0], tokens | group[1]
         groups.append((members, tokens))
-    return [(m, min(members), len(members), len(tokens)) for members, tokens in groups for m in members]
+    return [
+        (member, min(members), len(members), len(tokens))
+        for members, tokens in groups
+        for member in members
+    ]
 
 
 def test_a_long_chain_a_hub_and_random_links_are_grouped_in_few_passes(spark, monkeypatch):
@@ -33,13 +37,13 @@ def test_a_long_chain_a_hub_and_random_links_are_grouped_in_few_passes(spark, mo
     ]
     passes, measure = [], graph.measure_spread
     monkeypatch.setattr(graph, "measure_spread", lambda *args: passes.append(1) or measure(*args))
-    grouped = graph.linked_groups(spark.createDataFrame(links, "member string, token string"))
+    grouped = graph.linked_groups(frame(spark, links, "member string, token string"))
     assert bag(grouped) == bag(groups_by_hand(links))
     assert len(passes) <= 3 * math.log2(1_000)
 
 
 def test_no_links_give_no_groups(spark):
-    assert graph.linked_groups(spark.createDataFrame([], "member string, token string")).isEmpty()
+    assert graph.linked_groups(frame(spark, [], "member string, token string")).isEmpty()
 
 
 def test_chains_are_followed_to_their_end_unless_they_loop(spark):
@@ -53,7 +57,7 @@ def test_chains_are_followed_to_their_end_unless_they_loop(spark):
             node = pointers[node]
         return None, None
 
-    ends = graph.chain_ends(spark.createDataFrame(list(pointers.items()), "node int, next int"))
+    ends = graph.chain_ends(frame(spark, list(pointers.items()), "node int, next int"))
     assert bag(ends) == bag((node, *walk(node)) for node in pointers)
 
 
@@ -62,8 +66,11 @@ def test_nearby_points_are_all_found_once_also_in_a_crowded_cell(spark):
     places = [(draw.uniform(-90, 90), draw.uniform(-90, 90)) for _ in range(300)]
     places += [(40.0, -40.0)] * 200 + [(30.0, -40.0), (30.5, -40.0), (1e30, 0.0), (1e30, 1.0)]
     points = [(number, x, y, draw.choice([None, "a"])) for number, (x, y) in enumerate(places)]
-    rows = spark.createDataFrame(points, "id int, x double, y double, kind string")
+    rows = frame(spark, points, "id int, x double, y double, kind string")
     expected = [
-        (a[0], b[0]) for a in points for b in points if a[3] == b[3] and math.dist(a[1:3], b[1:3]) < 10
+        (a[0], b[0])
+        for a in points
+        for b in points
+        if a[3] == b[3] and math.dist(a[1:3], b[1:3]) < 10
     ]
     assert bag(join_nearby(rows, rows, 10, ["kind"]).select("a.id", "b.id")) == bag(expected)

@@ -9,13 +9,13 @@ from snapledger.errors import SuspectFileError
 from snapledger.jobs.integration import DayReport
 from snapledger.plans.integration import integrate_with_guard
 from snapledger.plans.shared_sql import DEPARTEMENT, SNAPSHOTS, fingerprint
-from tests.support import bag, files_below, jan, sql
+from tests.support import bag, files_below, frame, jan, sql
 
 
 def file(spark, **sizes):
     """A file with that many addresses in each department, and one without a key."""
     rows = [(f"{code}_{n}", f"{code}001") for code, size in sizes.items() for n in range(size)]
-    return spark.createDataFrame([*rows, (None, None)], "cle_interop string, commune_insee string")
+    return frame(spark, [*rows, (None, None)], "cle_interop string, commune_insee string")
 
 
 def test_a_department_is_suspect_if_it_lost_over_half_and_enough_addresses(spark):

@@ -15,7 +15,7 @@ from snapledger.jobs.status import daily_summary, disagreements
 from snapledger.operators.replay import state_as_of
 from snapledger.sources.swap_table import SwapTable
 from snapledger.sources.workspace import checkpointed
-from tests.support import bag, files_below, jan, local, small_log, table
+from tests.support import bag, files_below, frame, jan, local, small_log, table
 
 FILES = {
     1: [("a", "1"), ("b", "1"), (None, "1")],
@@ -67,7 +67,11 @@ def test_days_integrated_together_and_twice_give_the_same_store(spark, store):
     integrate(store, 1)
     for _ in range(2):
         reports = integrate_days(store, archive(spark, 2, 3, 5))
-        assert reports == [DayReport(jan(2), 1, 1, 1), DayReport(jan(3)), DayReport(jan(5), 1, 1, 1)]
+        assert reports == [
+            DayReport(jan(2), 1, 1, 1),
+            DayReport(jan(3)),
+            DayReport(jan(5), 1, 1, 1),
+        ]
         assert logged(store) == EXPECTED_LOG
     assert bag(store.latest().drop("hash_value")) == bag(FILES[5])
 
@@ -99,7 +103,7 @@ def test_a_refused_file_leaves_the_store_as_it_was(spark, store):
 
 def test_columns_may_come_and_go(spark, store):
     integrate_day(store, jan(1), table(spark, ("a", "1"), ("b", None), ("c", "1")))
-    wider = spark.createDataFrame([("x", "1", "a"), (None, None, "b")], "w string, v string, k string")
+    wider = frame(spark, [("x", "1", "a"), (None, None, "b")], "w string, v string, k string")
     integrate_day(store, jan(2), wider)
     integrate_day(store, jan(3), wider.drop("v"))
     assert bag(store.log.read(jan(2)).select("day", "operation", "k", "v", "w")) == bag(
@@ -112,7 +116,8 @@ def test_columns_may_come_and_go(spark, store):
 
 
 @pytest.mark.parametrize(
-    ("part", "step"), [(SwapTable, "_write"), (ChangeLog, "_write_partition"), (SwapTable, "publish")]
+    ("part", "step"),
+    [(SwapTable, "_write"), (ChangeLog, "_write_partition"), (SwapTable, "publish")],
 )
 def test_a_run_stopped_at_any_step_can_be_repeated(store, monkeypatch, part, step):
     integrate_days(store, archive(store.spark, 1, 2, 3))

@@ -31,7 +31,8 @@ REPLACEMENTS = f"""
         FROM address_changes WHERE cle_interop IS NOT NULL AND day >= '2024-07-01')
     SELECT d.day, d.cle_interop, count(d.identifier) > 0,
         coalesce(list(i.cle_interop) FILTER (i.cle_interop <> d.cle_interop), [])
-    FROM c d LEFT JOIN c i ON i.operation = 'INSERT' AND i.day = d.day AND i.identifier = d.identifier
+    FROM c d LEFT JOIN c i
+    ON i.operation = 'INSERT' AND i.day = d.day AND i.identifier = d.identifier
     WHERE d.operation = 'DELETE' GROUP BY ALL"""
 
 
@@ -132,13 +133,15 @@ def test_rows_after_the_cutoff_alter_no_forecast(changes):
 
 def test_matching_does_not_look_at_identifiers(changes):
     first = date(2024, 7, 1)
-    anonymous = changes.withColumn("uid_adresse", F.when(F.col("day") < first, F.col("uid_adresse")))
+    for_training_only = F.when(F.col("day") < first, F.col("uid_adresse"))
+    anonymous = changes.withColumn("uid_adresse", for_training_only)
     assert bag(match_replacements(changes, first)) == bag(match_replacements(anonymous, first))
 
 
 def test_a_weekly_pattern_is_forecast_despite_a_bulk_edit(spark):
     days = [jan(1) - timedelta(days=back) for back in range(70)]
     routine = [day for day in days for _ in range(day.isoweekday())]
-    log = address_log(spark, *((day, "UPDATE", address("a")) for day in [*routine, *days[3:4] * 500]))
+    bulk_edit = [days[3]] * 500
+    log = address_log(spark, *((day, "UPDATE", address("a")) for day in routine + bulk_edit))
     forecast = forecast_volumes(log, jan(1), jan(8)).where("forecast > 0").select("day", "forecast")
     assert bag(forecast) == bag((jan(day), jan(day).isoweekday()) for day in range(2, 9))

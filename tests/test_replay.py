@@ -6,7 +6,7 @@ import pytest
 
 from snapledger.operators import replay
 from snapledger.operators.asof import join_as_of
-from tests.support import bag, jan, small_log, table
+from tests.support import bag, frame, jan, small_log, table
 
 KEYS = [None, "", *"abcdef"]
 
@@ -15,7 +15,8 @@ KEYS = [None, "", *"abcdef"]
 def changes():
     pick = random.Random(1).choice
     operations = ["INSERT", "UPDATE", "DELETE"]
-    return [(pick(range(2, 9)), pick(operations), pick(KEYS), pick([None, "1", "2"])) for _ in range(80)]
+    values = [None, "1", "2"]
+    return [(pick(range(2, 9)), pick(operations), pick(KEYS), pick(values)) for _ in range(80)]
 
 
 def state_by_hand(changes, until):
@@ -68,6 +69,6 @@ def test_a_request_gets_the_last_change_up_to_its_date(spark):
         ("b", jan(3)): None,
         (None, jan(3)): None,
     }
-    requests = spark.createDataFrame([*expected] * 2, "k string, as_of date")
+    requests = frame(spark, [*expected] * 2, "k string, as_of date")
     answers = join_as_of(requests, log, ["k"], "as_of", ["v"])
     assert bag(answers) == bag([(*request, match) for request, match in expected.items()] * 2)

@@ -9,7 +9,7 @@ from snapledger.operators.prefilter import BROADCAST_KEYS_SETTING, narrowed_to
 from snapledger.operators.sequence import change_pairs, with_previous
 from snapledger.operators.skew import HOT_ROWS_SETTING, by_key, measure_spread, salted_join
 from snapledger.session import settings
-from tests.support import bag
+from tests.support import bag, frame
 
 ROWS = 30_000
 
@@ -32,7 +32,7 @@ def skewed(spark, hot_key):
     """A third of the rows have one key, and most of those fall on one day."""
     number = F.col("id")
     return spark.range(ROWS).select(
-        F.when(number % 3 == 0, F.lit(hot_key)).otherwise((number % 9_001).cast("string")).alias("k"),
+        F.when(number % 3 == 0, hot_key).otherwise((number % 9_001).cast("string")).alias("k"),
         F.date_from_unix_date(F.greatest(number % 50 - 45, F.lit(0)).cast("int")).alias("day"),
         (number * 7 - 50_000).alias("change_id"),
     )
@@ -59,7 +59,8 @@ def test_even_keys_have_no_hot_range(spark):
 def test_the_previous_change_is_found_without_gathering_a_key(spark, hot_key):
     rows = skewed(spark, hot_key)
     value = F.nullif(F.col("change_id") % 11, F.lit(0))
-    plain = rows.withColumn("p", F.lag(value).over(Window.partitionBy("k").orderBy("day", "change_id")))
+    history = Window.partitionBy("k").orderBy("day", "change_id")
+    plain = rows.withColumn("p", F.lag(value).over(history))
     split = by_key(rows, ["k"], lambda part: with_previous(part, ["k"], value, "p"))
     assert bag(split) == bag(plain)
     assert largest_share(plain) > 0.33
@@ -69,7 +70,7 @@ def test_the_previous_change_is_found_without_gathering_a_key(spark, hot_key):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_a_hot_value(spark, how):
     rows = skewed(spark, "hot")
-    lookup = spark.createDataFrame([("hot", 1), ("7", 2), ("absent", 3)], "k string, v int")
+    lookup = frame(spark, [("hot", 1), ("7", 2), ("absent", 3)], "k string, v int")
     salted = salted_join(rows, lookup, ["k"], how)
     assert bag(salted) == bag(rows.join(lookup, "k", how))
     assert largest_share(salted) < 0.1
@@ -96,7 +97,7 @@ def test_the_path_for_hot_keys_gives_what_the_plain_one_gives(spark, hot_key, op
 
 
 def test_wanted_keys_are_broadcast_only_up_to_their_limit(spark):
-    rows, wanted = skewed(spark, None), spark.createDataFrame([(None,), ("7",), ("7",)], "k string")
+    rows, wanted = skewed(spark, None), frame(spark, [(None,), ("7",), ("7",)], "k string")
     with settings(spark, {BROADCAST_KEYS_SETTING: "2"}):
         assert bag(narrowed_to(rows, ["k"], wanted)) == bag(rows.where("k IS NULL OR k = '7'"))
     with settings(spark, {BROADCAST_KEYS_SETTING: "1"}):

@@ -83,7 +83,8 @@ def test_only_the_days_asked_for_are_read(spark, tmp_path):
 
 
 def test_rewritten_days_lose_their_earlier_rows_even_if_they_have_none_now(spark, tmp_path):
-    log = import_log(small_log(spark, *((d, "INSERT", "old", "1") for d in (1, 2, 3))), str(tmp_path))
+    earlier = small_log(spark, *((day, "INSERT", "old", "1") for day in (1, 2, 3)))
+    log = import_log(earlier, str(tmp_path))
     log.write(small_log(spark, (3, "INSERT", "new", "1")), [jan(2), jan(3), jan(4)])
     assert log.days() == [jan(1), jan(2), jan(3), jan(4)]
     assert bag(log.read().select("day", "k")) == bag([(jan(1), "old"), (jan(3), "new")])

@@ -29,7 +29,8 @@ def test_every_change_gets_its_own_id_and_its_time_in_utc(spark, filled):
 
 @pytest.mark.parametrize("name", [name for name in LOG_ANALYSES if name != "audit-sample"])
 def test_an_analysis_does_not_depend_on_how_the_changes_are_numbered(filled, name):
-    numbered = checkpointed(filled.history().withColumn("change_id", F.monotonically_increasing_id()))
+    serial = F.monotonically_increasing_id()
+    numbered = checkpointed(filled.history().withColumn("change_id", serial))
     derived, plain = (LOG_ANALYSES[name](changes) for changes in (filled.history(), numbered))
     assert bag(derived.drop("change_id")) == bag(plain.drop("change_id"))
 

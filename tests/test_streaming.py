@@ -61,7 +61,9 @@ def crash(*_args):
     raise OSError("the storage went away")
 
 
-def test_the_live_table_survives_patches_rewrites_and_a_replay(spark, awkward_dir, tmp_path, changes):
+def test_the_live_table_survives_patches_rewrites_and_a_replay(
+    spark, awkward_dir, tmp_path, changes
+):
     table = LiveTable(spark, str(tmp_path / "out"), max_patches=2)
     start_live_table(changes([0, 1]), table).awaitTermination()
     forget_last_commit(tmp_path / "out")
@@ -70,7 +72,9 @@ def test_the_live_table_survives_patches_rewrites_and_a_replay(spark, awkward_di
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_LATEST_STATE)
 
 
-def test_the_live_report_counts_a_crashed_batch_once(spark, awkward_dir, tmp_path, changes, monkeypatch):
+def test_the_live_report_counts_a_crashed_batch_once(
+    spark, awkward_dir, tmp_path, changes, monkeypatch
+):
     report = LiveReport(spark, str(tmp_path / "out"))
     for parts in ([0, 1], [2, 3]):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -88,7 +92,9 @@ def test_the_live_report_counts_a_crashed_batch_once(spark, awkward_dir, tmp_pat
     ],
     ids=["weeks", "sessions"],
 )
-def test_monitors_count_late_rows_and_no_copies(spark, awkward_dir, tmp_path, changes, monitor, query):
+def test_monitors_count_late_rows_and_no_copies(
+    spark, awkward_dir, tmp_path, changes, monitor, query
+):
     start_report(monitor(changes([0, 1])), str(tmp_path / "out")).awaitTermination()
     forget_last_commit(tmp_path / "out")
     start_report(monitor(changes([2, 3])), str(tmp_path / "out")).awaitTermination()
@@ -115,6 +121,8 @@ def test_daily_files_are_integrated_however_they_are_grouped(spark, awkward_dir,
     for days in (FILE_DAYS[:1], FILE_DAYS[1:3], FILE_DAYS[3:]):
         for day in days:
             pq.write_table(files.filter(pc.field("day") == day), landing / f"{day}.parquet")
-        start_integration(landing_stream(spark, str(landing), SNAPSHOTS_DDL), store).awaitTermination()
+        landed = landing_stream(spark, str(landing), SNAPSHOTS_DDL)
+        start_integration(landed, store).awaitTermination()
         forget_last_commit(tmp_path / "out")
-    assert_matches_sql(logged_changes(store.log), awkward_dir, streams_sql.STREAM_INTEGRATE_SNAPSHOTS)
+    result = logged_changes(store.log)
+    assert_matches_sql(result, awkward_dir, streams_sql.STREAM_INTEGRATE_SNAPSHOTS)
