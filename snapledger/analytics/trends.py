@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.address import departement
-from snapledger.functions.rows import operation_counts
+from snapledger.functions.rows import is_live, operation_counts
 from snapledger.operators.dedup import distinct_changes, top_per_group
 from snapledger.operators.replay import state_transitions
+from snapledger.operators.sequence import change_pairs
 from snapledger.operators.skew import by_key
 from snapledger.operators.totals import first_day, last_day, standing_totals
 from snapledger.schema import ADDRESS_FIELDS, INSERT, KEY, KEYS
@@ -128,30 +129,33 @@ def spikes(changes: DataFrame, days: int = 28, factor: int = 10, least: int = 5)
 def savings(changes: DataFrame) -> DataFrame:
     """Per month, the size of the log against that of a full file for every day.
 
-    A row's size is that of its CSV line: the bytes of its fields, and one more after each.
+    A row's size is that of its CSV line: the bytes of its fields, and one more after each. The size
+    of the full file is a running sum of what each day's changes add, over one row per day.
     """
     size = F.octet_length(F.concat_ws("", *ADDRESS_FIELDS)) + len(ADDRESS_FIELDS)
-    sized = changes.withColumn("bytes", size)
-    logged = distinct_changes(sized, _month(), F.col("bytes").alias("log_bytes"))
-    full = standing_totals(
-        state_transitions(sized, KEYS, ["bytes"]), [], {"bytes": F.col("bytes")}, last_day(changes)
-    )
-    months = changes.agg(F.min(_month()).alias("first"), F.max(_month()).alias("last")).select(
-        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
-    )
+    units = {"rows": F.lit(1), "bytes": size}
+    timeline = Window.orderBy("day")
+
+    def held(side: str, unit: str) -> Column:
+        return F.when(is_live(f"{side}.operation"), F.col(side)[unit]).otherwise(0)
 
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
+    def logged_that_day(unit: str) -> Column:
+        return F.when(F.col("date") == F.col("day"), F.col(f"log_{unit}")).otherwise(0)
 
     return (
-        months.unionByName(logged, allowMissingColumns=True)
-        .unionByName(full.select(_month(), "rows", "bytes"), allowMissingColumns=True)
-        .groupBy("month")
+        change_pairs(changes.withColumns(units), KEYS, list(units))
+        .groupBy("day")
+        .agg(
+            *(F.sum(f"current.{unit}").alias(f"log_{unit}") for unit in units),
+            *(F.sum(held("current", unit) - held("previous", unit)).alias(unit) for unit in units),
+        )
+        .withColumns({unit: F.sum(unit).over(timeline) for unit in units})
+        .withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(timeline), 1), "day"))
+        .withColumn("date", F.explode(F.sequence("day", "until")))
+        .groupBy(_month("date"))
         .agg(
-            F.count("change_id").alias("log_rows"),
-            total("log_bytes").alias("log_bytes"),
-            total("rows").alias("full_rows"),
-            total("bytes").alias("full_bytes"),
+            *(F.sum(logged_that_day(unit)).alias(f"log_{unit}") for unit in units),
+            *(F.sum(unit).alias(f"full_{unit}") for unit in units),
         )
         .withColumn("saving", 1 - F.try_divide("log_bytes", "full_bytes"))
     )

@@ -28,12 +28,14 @@ from snapledger.jobs import (
     status,
 )
 from snapledger.jobs.guard import CutFileGuard
-from snapledger.schema import KEY
+from snapledger.schema import KEY, SNAPSHOTS_DDL
 from snapledger.session import session_builder
 from snapledger.sources.csv_files import parse_lines, read_lines
 from snapledger.sources.daily_files import FORMATS, read_daily_file
 from snapledger.sources.datasets import check_apart, write_dataset
 from snapledger.sources.store import Store
+from snapledger.streaming.integration import start_integration
+from snapledger.streaming.runner import landing_stream
 
 
 @dataclass(frozen=True)
@@ -147,10 +149,17 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    log = _store_beside_output(spark, args).log
-    log.require_retained(args.day)
-    rows = publish.export_csv(log.read(last=args.day), args.day, args.output, args.keys)
-    return Outcome(f"The file of {args.day} is in {args.output}", rows)
+    store = _store_beside_output(spark, args)
+    store.log.require_retained(args.day)
+    publish.export_csv(store.snapshot(args.day), args.output)
+    return Outcome(f"The file of {args.day} is in {args.output}")
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    store, files = _store(spark, args), landing_stream(spark, args.landing, SNAPSHOTS_DDL)
+    start_integration(files, store, args.every).awaitTermination()
+    days = store.log.days()
+    return Outcome(f"The store holds {len(days)} days", days)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -208,6 +217,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "last_day": {"type": _day, "help": "the last date included"},
     "file": {"help": "the day's full file, or a folder of its parts"},
     "output": {"help": "the folder to write"},
+    "landing": {"help": "a folder in which whole days arrive, as Parquet with line_id and day"},
     "analysis": {"choices": list(LOG_ANALYSES)},
     "old": {"help": "a Parquet folder"},
     "new": {"nargs": "+", "help": "a later one; with several, every pair is compared"},
@@ -217,6 +227,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--keys": {"default": KEY, "type": lambda text: text.split(","), "help": "comma-separated"},
     "--format": {"default": "csv", "choices": FORMATS},
     "--max-missing": {"type": float, "help": "refuse a file lacking this share of a department"},
+    "--every": {"help": "keep running and look for new days this often, as in '5 minutes'"},
     "--top": {"default": 10, "type": int, "help": "departments to list"},
     "--prefix-length": {"default": 2, "type": int, "help": "characters of a department code"},
     "--checkpoints": {"help": "start from the last dump that 'checkpoint' stored in this folder"},
@@ -241,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, f"--top --prefix-length {store}", "report on the latest snapshot")
     add("recompute", _recompute, f"day output --checkpoints {store}", "rebuild a past day")
     add("diff", _diff, "old new --rows", "count the changes between Parquet datasets")
+    add("watch", _watch, f"landing --every --strict {store}", "integrate the days that have landed")
     add("status", _status, store, "list the days in the store, with their changes and sizes")
     add("verify", _verify, f"--strict {store}", "check the log against the latest snapshot")
     add("screen", _screen, "day file output", "sort a CSV file into clean and faulty rows")

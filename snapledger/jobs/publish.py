@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.days import parse_day
 from snapledger.functions.address import departement, parcels, tagged_uid
 from snapledger.functions.parsing import strict_date, strict_double, strict_flag, strict_int
-from snapledger.operators.replay import state_as_of
-from snapledger.schema import KEY, KEYS
+from snapledger.functions.rows import quoted
+from snapledger.schema import ADDRESS_FIELDS, KEY, content_columns
 from snapledger.sources.csv_files import write_csv
 from snapledger.sources.datasets import write_partitioned
 
@@ -41,10 +37,8 @@ def publish_typed_table(snapshot: DataFrame, output: str) -> DataFrame:
     return stored.withColumn("departement", exact)
 
 
-def export_csv(
-    changes: DataFrame, day: date | str, output: str, keys: Sequence[str] = KEYS
-) -> DataFrame:
-    """Write the full file of a past day in the source's format, and return its rows."""
-    table = state_as_of(changes, keys, parse_day(day))
-    write_csv(table, output)
-    return table
+def export_csv(table: DataFrame, output: str) -> None:
+    """Write a table in the source's format: the address fields in their order, then any others."""
+    standard = [name for name in ADDRESS_FIELDS if name in table.columns]
+    others = [name for name in content_columns(table) if name not in ADDRESS_FIELDS]
+    write_csv(table.select(*map(quoted, standard + others)), output)

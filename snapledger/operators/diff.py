@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.rows import image, quoted, with_fingerprint
-from snapledger.operators.dedup import dedup_by_key
 from snapledger.schema import DELETE, INSERT, ORDER_COLUMNS, UPDATE, content_columns
 
 

@@ -3,7 +3,6 @@
 from snapledger.plans.shared_sql import (
     DECIMAL,
     FIELDS,
-    FILE_DAYS,
     LATEST,
     SNAPSHOTS,
     SPLIT_LINES,

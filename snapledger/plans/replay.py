@@ -19,7 +19,7 @@ from snapledger.operators.sequence import change_feed
 from snapledger.schema import ADDRESS_FIELDS, KEY, KEYS
 from snapledger.sources import tables
 from snapledger.sources.datasets import write_dataset
-from snapledger.sources.workspace import scratch
+from snapledger.sources.workspace import checkpointed, scratch
 
 END_OF_2023 = date(2023, 12, 31)
 MID_2024 = date(2024, 6, 30)
@@ -52,7 +52,8 @@ def recompute_as_known_at(spark: SparkSession, data_dir: str, day: date = MID_20
 
 def export_dump_as_csv(spark: SparkSession, data_dir: str, day: date = MID_2024) -> DataFrame:
     """The full file of ``day``, exported as gzip CSV. Returns each key with its line."""
-    rows = export_csv(tables.changes(spark, data_dir), day, scratch(spark, "export").path("csv"))
+    rows = checkpointed(replay.state_as_of(tables.changes(spark, data_dir), KEYS, day))
+    export_csv(rows, scratch(spark, "export").path("csv"))
     return rows.select(KEY, join_fields(ADDRESS_FIELDS).alias("line_text"))
 
 

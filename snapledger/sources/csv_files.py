@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapledger.errors import MissingDataError
 from snapledger.functions.delimited import SEPARATOR, is_record, split_fields
-from snapledger.functions.rows import quoted
+from snapledger.functions.rows import image, quoted
 from snapledger.schema import BOOKKEEPING_COLUMNS
 from snapledger.sources.datasets import check_replaceable
 
 _DIALECT = {
-    "header": True,
     "sep": SEPARATOR,
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -39,10 +37,31 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 
     Empty and missing fields are null, surplus ones are dropped and nothing is trimmed. Stray
     quotes are taken as text. ``multiline`` allows line ends within quotes, at the price of one task
-    per file; gzip has that price anyway, so very large deliveries should come in parts.
+    per file. A gzip file cannot be split either, so very large deliveries should come in parts.
+    """
+    raw = spark.read.csv(path, header=True, multiLine=multiline, enforceSchema=False, **_DIALECT)
+    if not raw.columns:
+        raise MissingDataError(f"{path} has no header")
+    if _is_one_gzip_file(raw) and not multiline:
+        rows = _parse_on_all_executors(spark.read.text(path), raw.schema)
+    else:
+        rows = raw.select(_line_id(), image(raw.columns).alias("fields"))
+    return rows.select("line_id", "fields.*").toDF("line_id", *map(_content_name, raw.columns))
+
+
+def _is_one_gzip_file(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    return len(files) == 1 and files[0].endswith(".gz")
+
+
+def _parse_on_all_executors(text: DataFrame, schema: StructType) -> DataFrame:
+    """Leave only the unpacking to the one task that can read the file.
+
+    As Spark's reader does, this skips lines of white space and then the header.
     """
-    raw = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
-    return raw.select(_line_id(), *(F.col(quoted(c)).alias(_content_name(c)) for c in raw.columns))
+    lines = text.where(F.col("value").rlike(r"[^\x00-\x20]")).select(_line_id(), "value")
+    records = lines.where(F.col("line_id.place") > 0).repartition("line_id.place")
+    return records.select("line_id", F.from_csv("value", schema.toDDL(), _DIALECT).alias("fields"))
 
 
 def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
@@ -52,6 +71,8 @@ def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     if first is None:
         raise MissingDataError(f"{path} has no header")
     lines = text.select(_line_id(), F.col("value").alias("line_text"))
+    if _is_one_gzip_file(text):
+        lines = lines.repartition("line_id.place")
     return lines.where(F.col("line_text") != first.value), first.value
 
 
@@ -71,4 +92,6 @@ def parse_lines(lines: DataFrame, header: str) -> DataFrame:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write gzip parts, each with the header, in place of an earlier export."""
     check_replaceable(rows.sparkSession, path)
-    rows.write.csv(path, mode="overwrite", compression="gzip", emptyValue="", **_DIALECT)
+    # The writer quotes a first field that starts with its comment mark, by default "#".
+    writer = rows.write.option("comment", SEPARATOR)
+    writer.csv(path, "overwrite", header=True, compression="gzip", emptyValue="", **_DIALECT)

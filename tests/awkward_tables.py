@@ -31,7 +31,7 @@ POOLS = {
     "commune_deleguee_insee": [None, "", "m", "m||n"],
     "commune_deleguee_nom": [None, "", "m", "n"],
     "voie_nom": [
-        *(None, "", "  ", "\t", "Rue de l'Été", "RUE DE L ETE", "Rue de l'Été"),
+        *(None, "", "  ", "\t", "Rue de l'Été", "RUE DE L ETE", "Rue de l'E\u0301te\u0301"),
         *('Rue "A"; b\\', "Rue\nB", "Rue\rB", "Rue 2", "Rue ²"),
     ],
     "lieudit_complement_nom": [None, "\U0001f332", "long " * 500],

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapledger.schema import ADDRESS_FIELDS, CHANGES_DDL, SNAPSHOTS_DDL
+from snapledger.schema import ADDRESS_FIELDS, CHANGES_DDL
 from tests.awkward_tables import SCHEMAS, python_fingerprint
 
 
@@ -81,12 +81,6 @@ def address_log(spark, *changes):
     return frame(spark, change_rows(*changes), CHANGES_DDL)
 
 
-def address_files(spark, *lines):
-    """Daily files from (day, address), in file order."""
-    rows = [fields | {"line_id": number, "day": day} for number, (day, fields) in enumerate(lines)]
-    return frame(spark, rows, SNAPSHOTS_DDL)
-
-
 def local(uri) -> Path:
     return Path(str(uri).removeprefix("file:"))
 

@@ -6,7 +6,8 @@ import pytest
 
 from snapledger import cli
 from snapledger.jobs.integration import DayReport
-from tests.support import address, bag, jan
+from tests.awkward_tables import FILE_DAYS
+from tests.support import address, bag, files_below, jan
 
 COMMUNES = "01001 01001 01002 01003 02001 02002 02003 03001 03001 03002".split()
 FIRST = {f"{commune}_rue_{n:05d}": f"{commune};{n}" for n, commune in enumerate(COMMUNES)}
@@ -133,6 +134,16 @@ def test_a_missing_file_or_day_ends_in_failure(spark, awkward_dir, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
+def test_watching_takes_each_landed_day_once(spark, awkward_dir, tmp_path):
+    (tmp_path / "landing").mkdir()
+    shutil.copy(awkward_dir / "address_snapshots.parquet", tmp_path / "landing")
+    words = ("watch", tmp_path / "landing", "--store", tmp_path / "store")
+    assert cli.run(spark, *words).result == FILE_DAYS
+    log = files_below(tmp_path / "store" / "log")
+    cli.run(spark, *words)
+    assert files_below(tmp_path / "store" / "log") == log
+
+
 def test_an_empty_store_gives_a_notice(spark, tmp_path, capsys):
     assert cli.main(["report", "--store", str(tmp_path)]) == 0
     assert "integrate a daily file first" in capsys.readouterr().out

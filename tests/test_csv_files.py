@@ -1,7 +1,11 @@
 """Reading and writing CSV files. The malformed lines are made up for the tests."""
 
 import gzip
+from itertools import product
 
+import pytest
+
+from snapledger.errors import MissingDataError
 from snapledger.functions.delimited import join_fields
 from snapledger.operators.dedup import dedup_by_key
 from snapledger.session import settings
@@ -10,7 +14,7 @@ from tests.support import bag, table
 
 
 def test_fields_stay_text_and_lines_of_the_wrong_length_are_kept(spark, tmp_path):
-    lines = ["k;v;day", "007; é ;x", '"a;b";"say ""hi""";""', "short", "long;1;2;3", 'c\;"d\\";e']
+    lines = ["k;v;day", "007; é ;x", '"a;b";"say ""hi""";""', "short", "long;1;2;3", 'c\\;"d\\";e']
     (tmp_path / "day.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
     rows = read_csv(spark, str(tmp_path / "day.csv.gz")).drop("line_id")
     assert rows.columns == ["k", "v", "day (delivered)"]
@@ -25,6 +29,26 @@ def test_fields_stay_text_and_lines_of_the_wrong_length_are_kept(spark, tmp_path
     )
 
 
+def test_a_gzip_file_gives_the_same_rows_in_the_same_order_as_the_plain_one(spark, tmp_path):
+    pieces = ["a", ";", '"', " ", "\\", "#"]
+    lines = ["".join(line) for size in range(5) for line in product(pieces, repeat=size)]
+    text = "\n".join(["\ufeffk;v.1;line_id", *lines, "\t", "k;v.1;line_id", "é;1;2;3"]).encode()
+    (tmp_path / "day.csv").write_bytes(text)
+    (tmp_path / "day.csv.gz").write_bytes(gzip.compress(text))
+    plain, packed = (
+        read_csv(spark, str(tmp_path / name)).orderBy("line_id").drop("line_id")
+        for name in ("day.csv", "day.csv.gz")
+    )
+    assert packed.columns == plain.columns == ["k", "v.1", "line_id (delivered)"]
+    assert packed.collect() == plain.collect()
+
+
+def test_a_file_without_a_header_is_refused(spark, tmp_path):
+    (tmp_path / "day.csv").touch()
+    with pytest.raises(MissingDataError):
+        read_csv(spark, str(tmp_path / "day.csv"))
+
+
 def test_the_first_line_of_a_key_wins_across_splits_and_parts(spark, tmp_path):
     for part, size in enumerate([300, 2_000]):
         lines = (f"{line % 150};part {part} line {9_999 - line}" for line in range(size))

@@ -112,5 +112,7 @@ def test_placeholder_identifiers_are_no_identifiers(spark):
 
 
 def test_bare_spelling_keeps_letters_of_any_script_and_ascii_digits(spark):
-    expected = {"L'Été  2": "lete2", "Été": "ete", "BŒUF²٣": "bœuf", "가": "가", None: None}
+    expected = {"L'Été  2": "lete2", "E\u0301te\u0301": "ete", "BŒUF²٣": "bœuf", None: None}
+    # A Hangul syllable decomposes into two letters.
+    expected["\uac00"] = "\u1100\u1161"
     assert evaluate(spark, bare_spelling("text"), expected) == expected
