@@ -28,7 +28,7 @@ def answer_lookups(lookups: DataFrame, changes: DataFrame) -> DataFrame:
         .when(live, "live")
         .otherwise("deleted")
     )
-    return join_as_of(requests, changes, KEYS, "as_of", fields).select(
+    return join_as_of(requests, changes, KEYS, "as_of", fields, distinct=True).select(
         *requests.columns,
         status.alias("status"),
         "match.change_id",

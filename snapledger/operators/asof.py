@@ -14,11 +14,17 @@ from snapledger.operators.skew import by_key, salt
 
 
 def join_as_of(
-    requests: DataFrame, changes: DataFrame, keys: Sequence[str], as_of: str, fields: Sequence[str]
+    requests: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    as_of: str,
+    fields: Sequence[str],
+    distinct: bool = False,
 ) -> DataFrame:
-    """Each distinct request with its ``match``: ``fields`` of its key's last change up to its date.
+    """Add to each request its ``match``: ``fields`` of its key's last change up to its date.
 
-    ``match`` is null if there is none, and for a null key or date.
+    ``match`` is null if there is none, and for a null key or date. With ``distinct``, repeated
+    requests come out once, which costs no further shuffle.
 
     Requests are never joined to a key's whole history. Both are laid along one timeline per key,
     down which the last change is carried, so the work is linear in the two inputs.
@@ -30,10 +36,8 @@ def join_as_of(
         *keys, F.col(as_of).alias("day"), image(requests.columns).alias("request")
     )
     events = facts.unionByName(questions, allowMissingColumns=True)
-    answered = by_key(
-        events, keys, partial(_answer, keys=keys), hot_steps=partial(_answer_by_day, keys=keys)
-    )
-    return answered.select("request.*", "match")
+    plain, hot = (partial(step, keys=keys, distinct=distinct) for step in (_answer, _answer_by_day))
+    return by_key(events, keys, plain, hot_steps=hot).select("request.*", "match")
 
 
 def _carried_match(timeline: WindowSpec) -> Column:
@@ -41,18 +45,17 @@ def _carried_match(timeline: WindowSpec) -> Column:
     return F.last("match", ignorenulls=True).over(so_far).alias("match")
 
 
-def _answer(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _answer(events: DataFrame, keys: Sequence[str], distinct: bool) -> DataFrame:
     # Nulls sort first: undated requests before all changes, a day's changes before its requests.
     timeline = Window.partitionBy(*keys).orderBy("day", "request", "order")
-    is_copy = F.lag("request").over(timeline).eqNullSafe(F.col("request"))
-    return (
-        events.select("request", _carried_match(timeline), is_copy.alias("is_copy"))
-        .where(F.col("request").isNotNull() & ~F.col("is_copy"))
-        .drop("is_copy")
-    )
+    wanted = F.col("request").isNotNull()
+    if distinct:
+        wanted &= ~F.lag("request").over(timeline).eqNullSafe(F.col("request"))
+    answered = events.select("request", _carried_match(timeline), wanted.alias("wanted"))
+    return answered.where("wanted").drop("wanted")
 
 
-def _answer_by_day(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _answer_by_day(events: DataFrame, keys: Sequence[str], distinct: bool) -> DataFrame:
     """Answer once per key and day, and send that to just the salts under which it was asked."""
     salted = events.withColumn("salt", F.when(F.col("request").isNotNull(), salt("request")))
     answers = (
@@ -62,4 +65,6 @@ def _answer_by_day(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(*keys, "day", F.explode("salts").alias("salt"), "match")
     )
     asked = salted.where(F.col("request").isNotNull()).select(*keys, "day", "salt", "request")
-    return asked.distinct().join(answers, [*keys, "day", "salt"], "left").select("request", "match")
+    if distinct:
+        asked = asked.distinct()
+    return asked.join(answers, [*keys, "day", "salt"], "left").select("request", "match")

@@ -14,20 +14,12 @@ from snapledger.sources.files import Location
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise LedgerError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="snapledger-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot reach."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise LedgerError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="snapledger-"))
+    return context.getCheckpointDir()
 
 
 class Workspace:
@@ -54,3 +46,15 @@ def scratch(spark: SparkSession, name: str) -> Workspace:
     workspace = Workspace(Location(spark, shared_folder(spark)), f"snapledger-{name}")
     workspace.folder.fs.deleteOnExit(workspace.folder.hadoop_path)
     return workspace
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot reach.
+
+    They are written as Parquet, so that later steps know their true size. ``DataFrame.checkpoint``
+    hands on the estimate instead, and a loop of joins multiplies that until planning never ends.
+    """
+    spark = rows.sparkSession
+    path = scratch(spark, "checkpoint").path("rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -16,7 +16,7 @@ two_key_tables = st.dictionaries(st.tuples(values, values), values)
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(old=two_key_tables, new=two_key_tables)
 def test_changes_are_those_found_key_by_key(spark, old, new):
-    def frame(rows):
+    def keyed(rows):
         listed = [(*key, value) for key, value in rows.items()]
         return frame(spark, listed, "k1 string, k2 string, v string")
 
@@ -25,7 +25,7 @@ def test_changes_are_those_found_key_by_key(spark, old, new):
         *(("DELETE", *key, old[key]) for key in old.keys() - new.keys()),
         *(("UPDATE", *key, new[key]) for key in old.keys() & new.keys() if old[key] != new[key]),
     ]
-    changes = detect_changes(frame(old), frame(new).select("v", "k2", "k1"), ["k1", "k2"])
+    changes = detect_changes(keyed(old), keyed(new).select("v", "k2", "k1"), ["k1", "k2"])
     assert bag(changes) == bag(expected)
 
 

@@ -72,3 +72,5 @@ def test_a_request_gets_the_last_change_up_to_its_date(spark):
     requests = frame(spark, [*expected] * 2, "k string, as_of date")
     answers = join_as_of(requests, log, ["k"], "as_of", ["v"])
     assert bag(answers) == bag([(*request, match) for request, match in expected.items()] * 2)
+    once = join_as_of(requests, log, ["k"], "as_of", ["v"], distinct=True)
+    assert bag(once) == bag((*request, match) for request, match in expected.items())

@@ -11,7 +11,7 @@ from snapledger.session import settings
 from snapledger.sources.datasets import write_dataset, write_partitioned
 from snapledger.sources.files import Location, Note
 from snapledger.sources.swap_table import SwapTable
-from snapledger.sources.workspace import Workspace, scratch, shared_folder
+from snapledger.sources.workspace import Workspace, checkpointed, scratch, shared_folder
 from tests.support import bag, jan, small_log, table
 
 
@@ -29,6 +29,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Location(spark, shared_folder(spark)).holds(scratch(spark, "test").folder)
 
 
+def test_size_estimates_do_not_grow_along_a_loop_of_checkpointed_joins(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = checkpointed(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
