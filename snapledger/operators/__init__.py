@@ -1,4 +1,4 @@
-"""DataFrame operators for any keyed table. They know nothing about addresses or folders.
+"""DataFrame operators for any keyed table.
 
 Keys are lists of column names and compare exactly, with null as a value like any other.
 """

@@ -1,6 +1,6 @@
 """Groups and chains of linked values, in a number of passes that grows with the log of their size.
 
-Every pass is checkpointed to the shared folder, which keeps plans short and survives the loss of
+Every pass is written to the shared folder, which keeps plans short and survives the loss of
 executors.
 """
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.analytics import trends
-from snapledger.jobs.integration import integrate_day
 from snapledger.jobs.publish import publish_typed_table
 from snapledger.jobs.report import department_counts, report
-from snapledger.operators.series import days_present, latest_snapshot, rows_of_day
-from snapledger.plans.integration import empty_store
+from snapledger.operators.series import days_present, latest_snapshot
+from snapledger.plans.integration import store_with
 from snapledger.schema import KEYS
 from snapledger.sources import tables
 from snapledger.sources.workspace import scratch
@@ -17,10 +16,8 @@ from snapledger.sources.workspace import scratch
 
 def report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on a store into which the last daily file has been integrated."""
-    files, store = tables.snapshots(spark, data_dir), empty_store(spark)
-    for day in days_present(files)[-1:]:
-        integrate_day(store, day, rows_of_day(files, day))
-    return report(store)
+    files = tables.snapshots(spark, data_dir)
+    return report(store_with(files, days_present(files)[-1:]))
 
 
 def department_stats(spark: SparkSession, data_dir: str) -> DataFrame:

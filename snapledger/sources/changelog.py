@@ -31,6 +31,7 @@ class ChangeLog:
         self._note = Note(self.folder)
 
     def partition(self, day: date) -> str:
+        """The folder of one day."""
         return f"{self.folder}/day={day.isoformat()}"
 
     def days(self) -> list[date]:

@@ -48,6 +48,7 @@ class SwapTable:
         return None
 
     def path(self, copy: Copy) -> str:
+        """The folder of a copy, which any Parquet reader can open."""
         return f"{self.folder}/{copy.slot}"
 
     def read(self, copy: Copy | None = None) -> DataFrame:
@@ -72,6 +73,7 @@ class SwapTable:
         return Copy(version, slot, target.size(), schema, self._bucket_keys, buckets)
 
     def publish(self, copy: Copy) -> None:
+        """Make a staged copy the current one."""
         self._note.update(copies=[*self._note.read()["copies"], asdict(copy)])
 
     def withdraw(self, version: str) -> None:

@@ -47,6 +47,7 @@ class LiveTable:
         return _newest(base.unionByName(patches).join(touched, "_key", "left_semi")).drop("_key")
 
     def upsert(self, changes: DataFrame) -> None:
+        """Take in a batch of changes, which may be late or repeated."""
         rows, count = changes.select("*", self._key), self._patches()
         if count is None:
             self._replace_base(_newest(rows))
