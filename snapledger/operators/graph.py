@@ -6,11 +6,15 @@ executors.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.operators.skew import measure_spread, salted_join
-from snapledger.sources.workspace import checkpointed
+from snapledger.operators.skew import hot_rows, measure_spread, salted_join
+from snapledger.sources.workspace import checkpointed, scratch
+
+# An edge is two values, so a task can hold this many times more of them than of whole rows.
+EDGES_PER_ROW = 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,20 +24,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges are restated between the merged nodes. Hashes make the order random, so that a chain
     shrinks by a constant share each time (compare Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). Finished components drop out, and no neighbourhood is ever gathered.
+    Once the edges left are counted to fit a task, union-find saves the last passes.
     """
-    edges = checkpointed(_both_ways(edges))
+    spark = edges.sparkSession
+    current = scratch(spark, "edges")
+    edges = current.keep(_both_ways(edges))
     passes = []
-    while (spread := measure_spread(edges, ["node"])).rows:
+    while edges.count() > EDGES_PER_ROW * hot_rows(spark):
+        spread = measure_spread(edges, ["node"])
         lesser = F.least(_by_hash("node"), _by_hash("other"))
         merges = checkpointed(edges.groupBy("node").agg(F.min(lesser)["id"].alias("component")))
         passes.append((merges, spread))
         for _ in ("node", "other"):
             joined = salted_join(edges, merges, ["node"], spread=spread)
             edges = joined.select(F.col("other").alias("node"), F.col("component").alias("other"))
-        edges = checkpointed(edges.where(F.col("node") != F.col("other")).distinct())
+        spent, current = current, scratch(spark, "edges")
+        edges = current.keep(edges.where(F.col("node") != F.col("other")).distinct())
+        spent.remove()
+    components = checkpointed(_merge_in_one_task(edges))
+    current.remove()
 
     # Going back from the last pass joins each table of merges only with a smaller one.
-    components = edges.withColumnRenamed("other", "component")
     for merges, spread in reversed(passes):
         merged = merges.select(F.col("node").alias("member"), F.col("component").alias("node"))
         components = salted_join(merged, components, ["node"], "left", spread).select(
@@ -42,6 +53,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _merge_in_one_task(edges: DataFrame) -> DataFrame:
+    def merge(pairs: pd.DataFrame) -> pd.DataFrame:
+        parents = {node: node for node in pairs["node"]}
+
+        def root(node):
+            while (parent := parents[node]) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for node, other in zip(pairs["node"], pairs["other"]):
+            lesser, greater = sorted((root(node), root(other)))
+            parents[greater] = lesser
+        return pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+
+    return edges.groupBy().applyInPandas(merge, edges.toDF("node", "component").schema)
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Group the values of ``member`` that share a ``token``, through any number of steps.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.sources.workspace import checkpointed
@@ -14,14 +14,23 @@ BROADCAST_KEYS_SETTING = "spark.snapledger.maxBroadcastKeys"
 DEFAULT_BROADCAST_KEYS = 4_000_000
 
 
+def broadcast_keys(spark: SparkSession) -> int:
+    """The most rows of a few fixed-width columns that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a stored table of a few fixed-width columns, and broadcast it if it is short enough."""
+    return F.broadcast(rows) if rows.count() <= broadcast_keys(rows.sparkSession) else rows
+
+
 def narrowed_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
     """At least those ``rows`` whose key is in ``wanted``. Callers must tolerate the others.
 
     The wanted keys are counted. If they are few enough to broadcast, other keys are dropped where
     they are read. Otherwise all rows are returned, as a join would cost the shuffle it should save.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
     hashes = checkpointed(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
-    if hashes.count() > limit:
+    if hashes.count() > broadcast_keys(rows.sparkSession):
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

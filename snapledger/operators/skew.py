@@ -4,71 +4,103 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.rows import quoted
+from snapledger.operators.prefilter import broadcast_keys
+from snapledger.sources.workspace import checkpointed
 
 HOT_ROWS_SETTING = "spark.snapledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
-HASH_RANGES = 1024
+# Splitting a key into smaller parts than this costs more than it saves.
+SMALLEST_PART = 500
 SALTS = 256
 
 Steps = Callable[[DataFrame], DataFrame]
 
 
 def hot_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is treated as hot."""
+    """The number of rows above which a key is always treated as hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def _hash_range(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(HASH_RANGES))
-
-
-def salt(*columns: str, salts: int = SALTS) -> Column:
+def salt(*columns: str, salts: int | Column = SALTS) -> Column:
     """A number below ``salts`` drawn from the row itself, so a retried task draws it again."""
     return F.pmod(F.hash(*columns), F.lit(salts))
 
 
 @dataclass(frozen=True)
 class KeySpread:
-    """How many rows there are, and which ranges of key hashes hold far more than their share."""
+    """How many rows there are, and which keys hold too many of them for one task.
+
+    ``hot`` lists the hashes of those keys, each with the number of parts that it needs. It stays a
+    table however long it is. It steers how work is divided, and never what the work returns.
+    """
 
     keys: Sequence[str]
     rows: int
-    hot_ranges: Sequence[int]
+    hot_keys: int = 0
+    hot: DataFrame | None = None
 
-    def is_hot(self) -> Column:
-        """True for every hot key, and for the few ordinary keys that share a range with one."""
-        return _hash_range(self.keys).isin(*self.hot_ranges)
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str = "count") -> KeySpread:
+        """The spread of rows that were counted already. ``counts`` has one row per key."""
+        hashed = counts.select(F.xxhash64(*keys).alias("_key"), F.col(count).alias("count"))
+        return _spread_of(hashed, keys)
 
-    def deal(self, rows: DataFrame, name: str, salts: int = SALTS) -> DataFrame:
-        """Add a salt that divides the rows of each hot key. It is 0 for all other rows."""
-        own_salt = salt(*map(quoted, rows.columns), salts=salts)
-        return rows.withColumn(name, F.when(self.is_hot(), own_salt).otherwise(0))
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether a row's key is hot."""
+        return self._with_parts(rows).withColumn(name, F.col("_parts") > 1).drop("_parts")
 
-    def repeat(self, partners: DataFrame, name: str, salts: int = SALTS) -> DataFrame:
-        """Repeat the join partners of hot keys under every salt that ``deal`` can give."""
-        last_salt = F.when(self.is_hot(), salts - 1).otherwise(0)
-        return partners.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+    def deal(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a salt that divides the rows of each hot key. It is 0 for all other rows."""
+        own_salt = salt(*map(quoted, rows.columns), salts=F.col("_parts"))
+        dealt = F.when(F.col("_parts") > 1, own_salt).otherwise(0)
+        return self._with_parts(rows).withColumn(name, dealt).drop("_parts")
+
+    def repeat(self, partners: DataFrame, name: str) -> DataFrame:
+        """Repeat the join partners of each hot key under every salt that ``deal`` can give it."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+        return self._with_parts(partners).withColumn(name, salts).drop("_parts")
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return rows.withColumn("_parts", F.lit(1))
+        hashed = rows.withColumn("_key", F.xxhash64(*self.keys))
+        if self.hot_keys <= broadcast_keys(rows.sparkSession):
+            joined = hashed.join(F.broadcast(self.hot), "_key", "left")
+        else:
+            # This join is on the hot keys itself, so it salts all rows alike.
+            lanes = self.hot.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            laned = hashed.withColumn("_lane", salt(*map(quoted, rows.columns)))
+            joined = laned.join(lanes, ["_key", "_lane"], "left")
+        return joined.select(*map(quoted, rows.columns), F.nvl("_parts", F.lit(1)).alias("_parts"))
 
 
 def measure_spread(rows: DataFrame, keys: Sequence[str]) -> KeySpread:
-    """Count the rows per range of key hashes.
+    """Count the rows of every key. This runs a job, which reads only the keys and sums map-side.
 
-    This runs a job, but one that reads only the keys and sends at most ``HASH_RANGES`` counters
-    out of each task. The outcome steers how work is divided and never what it returns.
+    A key is hot above ``hot_rows``. Unless that was set, so is one that would fill a partition alone.
     """
-    counts = dict(rows.groupBy(_hash_range(keys)).count().collect())
-    sizes = [counts.get(number, 0) for number in range(HASH_RANGES)]
-    usual = median(sizes)
-    noise = median(abs(size - usual) for size in sizes)
-    limit = usual + max(hot_rows(rows.sparkSession), 10 * noise)
-    hot_ranges = [number for number, size in enumerate(sizes) if size > limit]
-    return KeySpread(list(keys), sum(sizes), hot_ranges)
+    return _spread_of(rows.groupBy(F.xxhash64(*keys).alias("_key")).count(), keys)
+
+
+def _spread_of(counts: DataFrame, keys: Sequence[str]) -> KeySpread:
+    spark = counts.sparkSession
+    total, most = counts.agg(F.sum("count"), F.max("count")).first()
+    if total is None:
+        return KeySpread(list(keys), 0)
+    limit = hot_rows(spark)
+    if spark.conf.get(HOT_ROWS_SETTING, None) is None:
+        fair_share = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
+        limit = min(limit, max(fair_share, SMALLEST_PART))
+    if most <= limit:
+        return KeySpread(list(keys), total)
+    parts = F.ceil(F.col("count") / limit).cast("int").alias("_parts")
+    hot = checkpointed(counts.where(F.col("count") > limit).select("_key", parts))
+    return KeySpread(list(keys), total, hot.count(), hot)
 
 
 def by_key(
@@ -83,9 +115,10 @@ def by_key(
     depend on another key.
     """
     spread = measure_spread(rows, keys)
-    if not spread.hot_ranges:
+    if not spread.hot_keys:
         return steps(rows.repartition(*keys))
-    ordinary, hot = rows.where(~spread.is_hot()), rows.where(spread.is_hot())
+    marked = spread.mark(rows, "_hot")
+    ordinary, hot = (marked.where(test).drop("_hot") for test in ("NOT _hot", "_hot"))
     return steps(ordinary.repartition(*keys)).unionByName((hot_steps or steps)(hot))
 
 
@@ -98,11 +131,12 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which some values of ``on`` may hold many of the ``rows``.
 
-    The rows of a hot value are dealt over ``SALTS`` tasks, and only its ``lookup`` rows are
-    repeated. Pass ``spread`` if it is known already, for these columns or some of them.
+    The rows of a hot value are dealt over as many tasks as their number calls for, and only its
+    ``lookup`` rows are repeated. Pass ``spread`` if it is known already, for these columns or some
+    of them.
     """
     spread = spread or measure_spread(rows, on)
-    if not spread.hot_ranges:
+    if not spread.hot_keys:
         return rows.join(lookup, list(on), how)
     dealt, repeated = spread.deal(rows, "_salt"), spread.repeat(lookup, "_salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -33,6 +33,22 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into this workspace, where the loss of an executor cannot reach.
+
+        They are written as Parquet, so that later steps know their true size. A plain checkpoint
+        hands on the estimate instead, and a loop of joins multiplies that until planning never ends.
+        """
+        path = self.path(uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self, path: str | None = None) -> None:
         """Delete something that was written into this workspace, by default all of it."""
         target = self.folder if path is None else Location(self.folder.spark, path)
@@ -49,12 +65,5 @@ def scratch(spark: SparkSession, name: str) -> Workspace:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot reach.
-
-    They are written as Parquet, so that later steps know their true size. ``DataFrame.checkpoint``
-    hands on the estimate instead, and a loop of joins multiplies that until planning never ends.
-    """
-    spark = rows.sparkSession
-    path = scratch(spark, "checkpoint").path("rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into the shared folder, and keep them until the application ends."""
+    return scratch(rows.sparkSession, "checkpoint").keep(rows)

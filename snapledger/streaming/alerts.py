@@ -1,17 +1,21 @@
-"""Telling consumers that an address changed soon after they asked for it."""
+"""Telling consumers that an address changed soon after they asked for it.
+
+Lookups and changes are filed by period as they arrive. Each batch is joined with the files of the
+periods that it touches, and hot keys are measured anew for every batch.
+"""
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.operators.skew import KeySpread, measure_spread
-from snapledger.schema import CHANGES_DDL, KEY, KEYS, LOOKUPS_DDL
-from snapledger.sources.files import Location, Note
+from snapledger.operators.skew import measure_spread
+from snapledger.schema import CHANGES_DDL, KEY, LOOKUPS_DDL
+from snapledger.sources.files import Location
+from snapledger.sources.workspace import scratch
 from snapledger.streaming.dedup import once_each
 from snapledger.streaming.runner import landing_stream, start
 
@@ -19,79 +23,80 @@ ALERTS_DDL = (
     "lookup_id bigint, change_id bigint, cle_interop string, requested_at timestamp_ntz, "
     "operation string, day date, written_at timestamp_ntz"
 )
+LOOKUP_FIELDS = ("lookup_id", KEY, "requested_at")
+CHANGE_FIELDS = ("change_id", KEY, "operation", "day", "written_at")
 
-# With periods four alert windows long, three lookups in four need only one of them.
-PERIOD_WINDOWS = 4
-# A key that is hot on both sides is spread over the square of this number.
-SALTS_PER_SIDE = 16
+WINDOW = timedelta(days=7)
+# With periods four windows long, three lookups in four need only one of them.
+PERIOD_DAYS = 4 * WINDOW.days
 
 
-def outdated_lookups(
-    lookups: DataFrame,
-    changes: DataFrame,
-    demand: KeySpread,
-    churn: KeySpread,
-    within_days: int = 7,
-) -> DataFrame:
-    """Each lookup, once, with each change of its key that was written within the days after it.
+def start_alerts(
+    spark: SparkSession, lookups_path: str, changes_path: str, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Pair each lookup with the changes of its key that were written within the window after it.
 
-    The join is on the key and a period, so a change meets the lookups of a few weeks and not all
-    that were ever made. It is salted too for keys that are hot among the lookups, by ``demand``, or
-    among the changes, by ``churn``.
+    Both landing folders are read as streams. Each pair is written below ``folder`` exactly once, by
+    the batch that brings the later of its two rows; a replayed batch replaces its own output.
     """
-    requested_at, written_at = F.col("requested_at"), F.col("written_at")
-    deadline = requested_at + timedelta(days=within_days)
-
-    def period(moment: Column) -> Column:
-        return F.floor(F.unix_date(moment.cast("date")) / (PERIOD_WINDOWS * within_days))
-
-    open_periods = F.array_distinct(F.array(period(requested_at), period(deadline)))
-    asked = (
-        _keyed(lookups)
-        .select("lookup_id", KEY, "requested_at")
-        .transform(once_each, "lookup_id")
-        .withColumn("period", F.explode(open_periods))
-        .transform(demand.deal, "lookup_salt", SALTS_PER_SIDE)
-        .transform(churn.repeat, "change_salt", SALTS_PER_SIDE)
-    )
-    written = (
-        _keyed(changes)
-        .select("change_id", KEY, "operation", "day", "written_at")
-        .transform(once_each, "change_id")
-        .withColumn("period", period(written_at))
-        .transform(churn.deal, "change_salt", SALTS_PER_SIDE)
-        .transform(demand.repeat, "lookup_salt", SALTS_PER_SIDE)
+    requested_at = F.col("requested_at")
+    open_periods = F.array_distinct(F.array(_period(requested_at), _period(requested_at + WINDOW)))
+    lookups = _arrivals(landing_stream(spark, lookups_path, LOOKUPS_DDL), LOOKUP_FIELDS)
+    changes = _arrivals(landing_stream(spark, changes_path, CHANGES_DDL), CHANGE_FIELDS)
+    events = lookups.withColumn("period", F.explode(open_periods)).unionByName(
+        changes.withColumn("period", _period(F.col("written_at"))), allowMissingColumns=True
     )
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        known = _file_and_recall(batch.withColumn("batch", F.lit(batch_id)), f"{folder}/seen")
+        pairs = new_pairs(known, F.col("batch") == batch_id)
+        pairs.write.mode("overwrite").parquet(f"{folder}/pairs/batch={batch_id}")
+
+    Location(spark, f"{folder}/pairs").make_folder()
+    return start(events.writeStream.foreachBatch(pair), folder, every)
+
+
+def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs written so far."""
+    return spark.read.schema(ALERTS_DDL).parquet(f"{folder}/pairs").drop("batch")
+
+
+def new_pairs(events: DataFrame, is_new: Column) -> DataFrame:
+    """The pairs among lookups and changes of which at least one ``is_new``.
+
+    A key that is hot among the lookups of a period, among its changes or among both is split.
+    """
+    on = [KEY, "period"]
+    lookups = events.where("lookup_id IS NOT NULL").select(*LOOKUP_FIELDS, "period", is_new.alias("new_lookup"))
+    changes = events.where("change_id IS NOT NULL").select(*CHANGE_FIELDS, "period", is_new.alias("new_change"))
+    demand, churn = measure_spread(lookups, on), measure_spread(changes, on)
+    # A new change meets the old and the new lookups, and an old change only the new ones.
+    wanted = F.explode(F.when(F.col("new_change"), F.lit([False, True])).otherwise(F.lit([True])))
+    asked = churn.repeat(demand.deal(lookups, "lookup_salt"), "change_salt")
+    written = demand.repeat(churn.deal(changes, "change_salt"), "lookup_salt").withColumn("new_lookup", wanted)
+    requested_at, written_at = F.col("requested_at"), F.col("written_at")
     return (
-        asked.join(written, [KEY, "period", "lookup_salt", "change_salt"])
-        .where((written_at > requested_at) & (written_at <= deadline))
+        asked.join(written, [*on, "new_lookup", "lookup_salt", "change_salt"])
+        .where((written_at > requested_at) & (written_at <= requested_at + WINDOW))
         .select("lookup_id", "change_id", KEY, "requested_at", "operation", "day", "written_at")
     )
 
 
-def start_alerts(
-    spark: SparkSession, lookups_path: str, changes_path: str, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Join two landing folders as streams, and write each pair below ``folder`` exactly once.
-
-    Hot keys are measured among the rows present at the first start. They are noted, because the
-    stored state is only valid for as long as the same keys are salted.
-    """
-    sources = ((lookups_path, LOOKUPS_DDL), (changes_path, CHANGES_DDL))
-    note = Note(Location(spark, folder))
-    if "spreads" not in note.read():
-        landed = (_keyed(spark.read.schema(schema).parquet(path)) for path, schema in sources)
-        note.update(spreads=[asdict(measure_spread(rows, KEYS)) for rows in landed])
-    lookups, changes = (landing_stream(spark, path, schema) for path, schema in sources)
-    demand, churn = (KeySpread(**noted) for noted in note.read()["spreads"])
-    writer = outdated_lookups(lookups, changes, demand, churn).writeStream.format("parquet")
-    return start(writer.option("path", f"{folder}/pairs"), folder, every)
+def _arrivals(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The rows that have a key, once for each value of the first field."""
+    return once_each(rows.where(F.col(KEY).isNotNull()).select(*fields), fields[0])
 
 
-def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs written so far."""
-    return spark.read.schema(ALERTS_DDL).parquet(f"{folder}/pairs")
+def _period(moment: Column) -> Column:
+    return F.floor(F.unix_date(moment.cast("date")) / PERIOD_DAYS)
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(KEY).isNotNull())
+def _file_and_recall(batch: DataFrame, folder: str) -> DataFrame:
+    """Store a batch by period, and return all that is stored for those periods and no others."""
+    spark = batch.sparkSession
+    with scratch(spark, "batch") as work:
+        batch = work.keep(batch)
+        periods = [f"{folder}/period={row.period}" for row in batch.select("period").distinct().collect()]
+        writer = batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("period", "batch").parquet(folder)
+    return spark.read.schema(batch.schema).option("basePath", folder).parquet(*periods)

@@ -7,6 +7,7 @@ import pytest
 
 from snapledger.operators import graph
 from snapledger.operators.proximity import join_nearby
+from snapledger.sources import workspace
 from tests.support import bag, frame
 
 pytestmark = pytest.mark.usefixtures("low_hot_key_limit")
@@ -39,7 +40,15 @@ def test_a_long_chain_a_hub_and_random_links_are_grouped_in_few_passes(spark, mo
     monkeypatch.setattr(graph, "measure_spread", lambda *args: passes.append(1) or measure(*args))
     grouped = graph.linked_groups(frame(spark, links, "member string, token string"))
     assert bag(grouped) == bag(groups_by_hand(links))
-    assert len(passes) <= 3 * math.log2(1_000)
+    assert 0 < len(passes) <= 3 * math.log2(1_000)
+
+
+def test_the_edges_of_finished_passes_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    chain = spark.range(2_000).selectExpr("id AS node", "id + 1 AS other")
+    components = graph.connected_components(chain)
+    assert not list(tmp_path.glob("snapledger-edges-*"))
+    assert bag(components.groupBy("component").count().select("count")) == bag([(2_001,)])
 
 
 def test_no_links_give_no_groups(spark):

@@ -9,7 +9,7 @@ from snapledger.operators.prefilter import BROADCAST_KEYS_SETTING, narrowed_to
 from snapledger.operators.sequence import change_pairs, with_previous
 from snapledger.operators.skew import HOT_ROWS_SETTING, by_key, measure_spread, salted_join
 from snapledger.session import settings
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 ROWS = 30_000
 
@@ -44,15 +44,27 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
-def test_only_the_range_of_the_hot_key_is_marked(spark, hot_key):
+def test_exactly_the_hot_key_is_marked(spark, hot_key):
     rows = skewed(spark, hot_key)
     spread = measure_spread(rows, ["k"])
-    assert (spread.rows, len(spread.hot_ranges)) == (ROWS, 1)
-    assert rows.where(F.col("k").eqNullSafe(hot_key) & ~spread.is_hot()).isEmpty()
+    assert (spread.rows, spread.hot_keys) == (ROWS, 1)
+    assert spread.mark(rows, "hot").where(F.col("k").eqNullSafe(hot_key) != F.col("hot")).isEmpty()
 
 
-def test_even_keys_have_no_hot_range(spark):
-    assert not measure_spread(spark.range(500_000), ["id"]).hot_ranges
+def test_even_keys_are_not_hot(spark):
+    assert not measure_spread(spark.range(500_000), ["id"]).hot_keys
+
+
+def test_only_the_partners_of_hot_keys_are_repeated_and_only_as_often_as_needed(spark):
+    rows = spark.range(100 * 12_000).select((F.col("id") % 100).alias("k"))
+    with settings(spark, {HOT_ROWS_SETTING: "10000"}):
+        spread = measure_spread(rows, ["k"])
+    assert spread.repeat(spark.range(500_000).toDF("k"), "salt").count() == 500_100
+
+
+def test_thousands_of_hot_keys_are_all_found(spark):
+    rows = spark.range(2_000 * 41).select((F.col("id") % 2_000).alias("k"))
+    assert measure_spread(rows, ["k"]).hot_keys == 2_000
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
@@ -68,10 +80,13 @@ def test_the_previous_change_is_found_without_gathering_a_key(spark, hot_key):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_spreads_a_hot_value(spark, how):
+@pytest.mark.parametrize("most_broadcast", ["0", "1"])
+def test_a_salted_join_spreads_a_hot_value(spark, how, most_broadcast):
     rows = skewed(spark, "hot")
     lookup = frame(spark, [("hot", 1), ("7", 2), ("absent", 3)], "k string, v int")
-    salted = salted_join(rows, lookup, ["k"], how)
+    with settings(spark, {BROADCAST_KEYS_SETTING: most_broadcast}):
+        salted = salted_join(rows, lookup, ["k"], how)
+    assert ("BroadcastHashJoin" in physical_plan(salted)) == (most_broadcast == "1")
     assert bag(salted) == bag(rows.join(lookup, "k", how))
     assert largest_share(salted) < 0.1
 
