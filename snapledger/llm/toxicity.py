@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from snapledger.llm.block_max import BlockMaxIndex, SparseVector
 from snapledger.llm.corpus import DOCUMENT, labelled_sample, plain_words, texts, without
 from snapledger.llm.fitting import Calibration
+from snapledger.operators.dedup import first_per_group
 from snapledger.sources.workspace import checkpointed, scratch
 
 # Keeps the vote of an identical example finite.
 LEAST_DISTANCE = 0.05
+SHINGLE_WORDS = 5
 
 EVIDENCE_DDL = "array<struct<doc_id: long, label: int, similarity: double>>"
 _EVIDENCE = pa.list_(
@@ -39,15 +41,17 @@ _EVIDENCE = pa.list_(
 class ToxicitySettings:
     """``max_examples`` and ``max_cues`` bound the index that every task is sent.
 
-    A cue needs a G statistic of ``least_evidence``, which chance gives one word in 100,000. In a
-    vector, ``words_per_cue`` other words weigh as much as one typical cue.
+    A cue occurs in ``least_lift`` times as large a share of toxic examples as of clean ones, with a G
+    statistic of ``least_evidence``, which chance gives one word in 10,000. In a vector,
+    ``words_per_cue`` other words weigh as much as one typical cue.
     """
 
     threshold: float = 0.7
     neighbours: int = 5
     max_examples: int = 20_000
     max_cues: int = 1_000
-    least_evidence: float = 19.5
+    least_lift: float = 5.0
+    least_evidence: float = 15.1
     words_per_cue: int = 200
 
 
@@ -67,7 +71,8 @@ def score_toxicity(
     other. Null labels are ignored, and with no examples every score is 0. No documents give no rows.
     """
     with scratch(docs.sparkSession, "toxicity") as work:
-        sample = work.keep(labelled_sample(texts(examples), labels, settings.max_examples))
+        drawn = labelled_sample(texts(examples), labels, settings.max_examples)
+        sample = work.keep(_without_near_copies(drawn))
         cues = cue_words(sample, settings)
         known = _with_cues(sample, cues).where("n_words > 0").toArrow()
     described = checkpointed(_with_cues(texts(docs), cues))
@@ -83,7 +88,8 @@ def score_toxicity(
             )
 
     schema = f"doc_id long, text_key long, cues array<string>, score double, evidence {EVIDENCE_DDL}"
-    scored = described.mapInArrow(judge, schema)
+    # The rows are small beside the work that they cause, so their files make too few tasks.
+    scored = described.repartition(*DOCUMENT).mapInArrow(judge, schema)
     return scored.withColumn("toxic", F.col("score") >= settings.threshold)
 
 
@@ -114,11 +120,21 @@ def cue_words(sample: DataFrame, settings: ToxicitySettings) -> list[str]:
         + _log_likelihood(n_toxic - in_toxic, n_clean - in_clean)
         - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
-    telling = counts.where(in_toxic / n_toxic > in_clean / n_clean)
+    telling = counts.where(in_toxic / n_toxic > settings.least_lift * in_clean / n_clean)
     best = telling.where(evidence >= settings.least_evidence).orderBy(evidence.desc(), "word")
     return [row.word for row in best.limit(settings.max_cues).collect()]
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One example per label and least shingle hash. The rare words of a much copied text are no cues."""
+    hashes = F.transform(
+        "words", lambda _, start: F.xxhash64(*(F.get("words", start + n) for n in range(SHINGLE_WORDS)))
+    )
+    worded = sample.withColumn("words", plain_words(F.col("text")))
+    signed = worded.withColumn("least", F.array_min(hashes)).drop("words")
+    return first_per_group(signed, ["least", "label"], ["text_key"]).drop("least")
+
+
 def _log_likelihood(*counts: Column) -> Column:
     """Of a split into classes of these sizes, under the shares that it shows."""
     return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
@@ -180,7 +196,7 @@ class Jury:
         known = known.sort_by("text_key")
         vectors = list(map(weights.vector, *_term_counts(known)))
         # Examples with the same terms lie in the same blocks, which tightens their bounds.
-        order = sorted(range(len(vectors)), key=lambda row: sorted(vectors[row][0]))
+        order = sorted(range(len(vectors)), key=lambda row: sorted(vectors[row][0].tolist()))
         labels = (known["label"].to_numpy() == 1).astype(int)
         jury = cls(weights, settings.neighbours, known["doc_id"].to_numpy()[order], labels[order])
         if vectors:
