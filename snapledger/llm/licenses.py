@@ -67,7 +67,7 @@ def _inverse_frequencies(worded: DataFrame, templates: Sequence[Template]) -> di
     present = F.array_intersect("words", F.lit(vocabulary))
     counts = worded.select(F.explode(present).alias("word")).groupBy("word").count()
     frequencies, total = Counter(dict(counts.collect())), worded.count()
-    return {word: math.log((total + 2) / (frequencies[word] + 1)) for word in vocabulary}
+    return {word: 1 + math.log((1 + total) / (1 + frequencies[word])) for word in vocabulary}
 
 
 def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> Iterator[dict]:
