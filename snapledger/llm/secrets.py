@@ -34,6 +34,8 @@ KINDS = (*FORMS, NOVEL)
 
 # What marks a context as sensitive: words for credentials, and the user part of a URL.
 SENSITIVE = r"(?ai)pass|pwd|secret|token|key|auth|bearer|credential|private|signature|://[^/\s:]+:"
+# Words in one case and without digits, which is not how keys are generated.
+PLAIN_WORDS = r"[A-Z]?[a-z/_-]+|[A-Z/_-]+"
 # Names made of several words, in snake, kebab or camel case.
 IDENTIFIER = r"\b[A-Za-z][a-z]{1,15}+(?:[_-][a-z]{2,16}+|[A-Z][a-z]{1,15}+){1,5}+\b"
 
@@ -117,11 +119,11 @@ class SecretFinder:
         return round((len(extended) - len(alone)) / len(string), 4)
 
     def _suspects(self, text: str) -> Iterator[tuple[int, int]]:
-        """Long strings in a sensitive context. A single word of ordinary spelling is none."""
+        """Long strings in a sensitive context, other than plain words."""
         for match in self._candidates.finditer(text):
-            string, (start, end) = match[0], match.span()
-            is_word = string.isalpha() and (string[1:].islower() or string.isupper())
-            if not is_word and self._sensitive.search(text, start - self._settings.cue_reach, start):
+            start, end = match.span()
+            cued = self._sensitive.search(text, start - self._settings.cue_reach, start)
+            if cued and not re.fullmatch(PLAIN_WORDS, match[0]):
                 yield start, end
 
 
