@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from snapledger.operators.skew import hot_rows, measure_spread, salted_join
 from snapledger.sources.workspace import checkpointed, scratch
 
-# An edge is two values, so a task can hold this many times more of them than of whole rows.
-EDGES_PER_ROW = 20
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge (``node``, ``other``) links to another, a ``component``.
@@ -24,13 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges are restated between the merged nodes. Hashes make the order random, so that a chain
     shrinks by a constant share each time (compare Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). Finished components drop out, and no neighbourhood is ever gathered.
-    Once the edges left are counted to fit a task, union-find saves the last passes.
+    Once no more edges are left than one key may have rows, union-find saves the last passes.
     """
     spark = edges.sparkSession
     current = scratch(spark, "edges")
     edges = current.keep(_both_ways(edges))
     passes = []
-    while edges.count() > EDGES_PER_ROW * hot_rows(spark):
+    while edges.count() > 2 * hot_rows(spark):
         spread = measure_spread(edges, ["node"])
         lesser = F.least(_by_hash("node"), _by_hash("other"))
         merges = checkpointed(edges.groupBy("node").agg(F.min(lesser)["id"].alias("component")))
@@ -41,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         spent, current = current, scratch(spark, "edges")
         edges = current.keep(edges.where(F.col("node") != F.col("other")).distinct())
         spent.remove()
-    components = checkpointed(_merge_in_one_task(edges))
+    components = checkpointed(_merge_in_one_task(edges.where("node < other")))
     current.remove()
 
     # Going back from the last pass joins each table of merges only with a smaller one.
@@ -55,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_in_one_task(edges: DataFrame) -> DataFrame:
     def merge(pairs: pd.DataFrame) -> pd.DataFrame:
-        parents = {node: node for node in pairs["node"]}
+        parents = {node: node for node in (*pairs["node"], *pairs["other"])}
 
         def root(node):
             while (parent := parents[node]) != node:
