@@ -30,10 +30,10 @@ LinkTest = Callable[[int, np.ndarray], np.ndarray]
 Comparer = Callable[[pa.Table], LinkTest]
 
 
-def spanning_links(
+def linked_components(
     members: DataFrame, contents: DataFrame, compare: Comparer, block_weight: int, work: Workspace
 ) -> DataFrame:
-    """Links (``node``, ``other``) that connect all that the links within groups connect.
+    """The ``component`` of each ``node`` that is linked to another member of one of its groups.
 
     ``members`` has a ``group``, a ``node`` and its ``weight``; a block weighs about ``block_weight``.
     ``contents`` has one row per ``node``, with the columns that ``compare`` reads.
@@ -47,22 +47,21 @@ def spanning_links(
     own_block = F.array(_block_among("blocks"))
     is_anchor = F.pmod(F.hash("node"), F.col("blocks") * ANCHOR_SHARE) == 0
     tile = F.explode(F.when(is_anchor, _numbers_below("blocks")).otherwise(own_block))
-    links = work.keep(_search(placed.select("group", "node", tile.alias("tile")), contents, compare))
+    links = _search(placed.select("group", "node", tile.alias("tile")), contents, compare)
+    components = connected_components(links)
     if groups.where("blocks > 1").isEmpty():
-        return links
-    tiles = _tiles_of_strays(placed.where("blocks > 1"), links, spread, block_weight, work)
-    return links.union(work.keep(_search(tiles, contents, compare)))
+        return components
+    tiles = _tiles_of_strays(placed.where("blocks > 1"), components, spread, block_weight, work)
+    known = components.select("node", F.col("component").alias("other"))
+    return connected_components(known.union(_search(tiles, contents, compare)))
 
 
 def _tiles_of_strays(
-    crowds: DataFrame, links: DataFrame, spread: KeySpread, block_weight: int, work: Workspace
+    crowds: DataFrame, components: DataFrame, spread: KeySpread, block_weight: int, work: Workspace
 ) -> DataFrame:
     """Tiles in which each member outside of its group's main component meets every other member."""
-    labelled = work.keep(
-        crowds.join(connected_components(links), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
+    component = F.coalesce("component", "node")
+    labelled = work.keep(crowds.join(components, "node", "left").withColumn("component", component))
     weights = labelled.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     mains = weights.groupBy("group").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
@@ -88,14 +87,20 @@ def _numbers_below(blocks: str) -> Column:
 
 
 def _search(tiles: DataFrame, contents: DataFrame, compare: Comparer) -> DataFrame:
+    """The distinct links of a spanning forest of each tile.
+
+    Trees grow from the node of least hash, which is also what components merge into. Tiles with common
+    members thus tend to give the same links, and one pass contracts most of them.
+    """
+
     def forest(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
+        tile = tile.sort_by("rank")
         ends = np.array(list(spanning_forest(len(tile), compare(tile))), np.int64).reshape(-1, 2)
         nodes = tile["node"].to_numpy()
         return pa.table({"node": nodes[ends[:, 0]], "other": nodes[ends[:, 1]]})
 
-    filled = tiles.join(contents, "node")
-    return filled.groupBy("group", "tile").applyInArrow(forest, "node long, other long")
+    filled = tiles.join(contents, "node").withColumn("rank", F.xxhash64("node"))
+    return filled.groupBy("group", "tile").applyInArrow(forest, "node long, other long").distinct()
 
 
 def spanning_forest(size: int, linked: LinkTest) -> Iterator[tuple[int, int]]:

@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.corpus import DOCUMENT, join_documents, survivors, texts
-from snapledger.llm.linking import LinkTest, spanning_links
-from snapledger.operators.graph import connected_components
+from snapledger.llm.linking import LinkTest, linked_components
 from snapledger.operators.prefilter import broadcast_if_few
 from snapledger.operators.skew import KeySpread, salted_join
 from snapledger.sources.workspace import Workspace, checkpointed, scratch
@@ -90,9 +89,8 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
         sketched = work.keep(_sketches(docs, resemblance))
         nodes = work.keep(_distinct_sets(sketched))
         clusters = _candidate_clusters(nodes, resemblance, work)
-        links = _confirmed_links(docs, nodes.join(clusters, "node"), resemblance, work)
-        linked = nodes.join(connected_components(links), "node", "left")
-        return checkpointed(_verdicts(sketched, linked, work))
+        components = _confirmed_components(docs, nodes.join(clusters, "node"), resemblance, work)
+        return checkpointed(_verdicts(sketched, nodes.join(components, "node", "left"), work))
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -145,8 +143,7 @@ def _candidate_clusters(nodes: DataFrame, resemblance: Resemblance, work: Worksp
 
     lists = _inverted_lists(nodes, resemblance, work).withColumn("weight", F.lit(1))
     sketches = nodes.select("node", "n_shingles", "sketch")
-    links = spanning_links(lists, sketches, compare, resemblance.block_size, work)
-    return connected_components(links)
+    return linked_components(lists, sketches, compare, resemblance.block_size, work)
 
 
 def _inverted_lists(nodes: DataFrame, resemblance: Resemblance, work: Workspace) -> DataFrame:
@@ -184,10 +181,10 @@ def _inverted_lists(nodes: DataFrame, resemblance: Resemblance, work: Workspace)
     return salted_join(lists, distinct.select("group"), ["group"], spread=spread)
 
 
-def _confirmed_links(
+def _confirmed_components(
     docs: DataFrame, clustered: DataFrame, resemblance: Resemblance, work: Workspace
 ) -> DataFrame:
-    """Links by the full sets. Only the texts of clustered nodes are fetched."""
+    """Components by the full sets. Only the texts of clustered nodes are fetched."""
 
     def compare(tile: pa.Table) -> LinkTest:
         sets = [resemblance.shingles(text.as_py()) for text in tile["text"]]
@@ -199,7 +196,7 @@ def _confirmed_links(
     )
     wanted = broadcast_if_few(members.select(*DOCUMENT, "node"))
     contents = join_documents(_encoded(docs), wanted).select("node", "text")
-    return spanning_links(
+    return linked_components(
         members.select("group", "node", "weight"),
         work.keep(contents.dropDuplicates(["node"])),
         compare,
