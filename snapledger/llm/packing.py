@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -29,7 +29,7 @@ from snapledger.llm.tokens import ChunkEncoder, read_vocabulary
 
 PIECES_DDL = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "ids array<int>"
+    "ids binary"
 )
 
 SHARD_DOCUMENTS = 256
@@ -68,34 +68,38 @@ def pack_documents(
     """Cut the documents into pieces, and lay those into sequences in the order of ``doc_id``.
 
     One row per piece: its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``,
-    its ``sequence_id`` and ``offset`` there, and its token ``ids``. Sequence ids rise with the
-    documents, but with gaps.
+    its ``sequence_id`` and ``offset`` there, and its token ``ids`` as little-endian unsigned
+    32-bit numbers. Sequence ids rise with the documents, but with gaps.
 
     A null or empty text is the separator alone, and a long one spans many sequences. Every row is
     packed, also a repeated one. Null ids come first, and equal ids go by their text. Of equally cheap
     packings one is chosen by a fixed rule. No documents give no rows.
     """
-    vocabulary = read_vocabulary(tokenizer_file)
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": read_vocabulary(tokenizer_file)})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(_values(each) for each in batch.columns)))
-        encoder = None
+        # A worker holds on to a broadcast value, so its later tasks find the chunks learned so far.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = ChunkEncoder(shared.value["vocabulary"])
+        encoder = shared.value["encoder"]
+        rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
         for shard, members in groupby(rows, itemgetter(0)):
-            encoder, next_sequence = encoder or ChunkEncoder(vocabulary), shard << SEQUENCE_BITS
+            next_sequence = shard << SEQUENCE_BITS
             for doc_ids, run in _runs(members):
                 pieces = _pack_run(doc_ids, *encoder.encode(run), window, next_sequence)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
     sharded = _with_shards(texts(docs), shard_documents)
-    rows = sharded.select("shard", "doc_id", F.col("text").cast("binary"))
+    rows = sharded.select("shard", "doc_id", F.make_valid_utf8("text").cast("binary").alias("text"))
     return rows.repartition("shard").sortWithinPartitions(*rows.columns).mapInArrow(pack, PIECES_DDL)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with all its ``ids``, not yet padded."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return pieces.groupBy("sequence_id").agg(F.flatten(in_order["ids"]).alias("ids"))
+    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return pieces.groupBy("sequence_id").agg(ids.alias("ids"))
 
 
 def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, window: Window) -> np.ndarray:
@@ -113,21 +117,22 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, window: Window) ->
             unpadded_starts.setdefault(end, []).append(start)
 
     positions, size = places.tolist(), window.size
-    costs, previous, queue = [0], [0], deque([(positions[0], 0)])
-    for end, (position, penalty) in enumerate(zip(positions[1:], penalties[1:].tolist()), 1):
-        while position - positions[queue[0][1]] > size:
+    costs, previous = [0] * len(positions), [0] * len(positions)
+    keys, queue = positions.copy(), deque([0])
+    in_reach = np.searchsorted(places, places - size).tolist()
+    for end, penalty in enumerate(penalties[1:].tolist(), 1):
+        while (start := queue[0]) < in_reach[end]:
             queue.popleft()
-        least, start = queue[0]
-        cost = least + size - position
-        for other in unpadded_starts.get(end, ()):
-            if costs[other] < cost:
-                cost, start = costs[other], other
-        costs.append(cost + penalty)
-        previous.append(start)
-        key = cost + penalty + position
-        while queue and queue[-1][0] >= key:
+        cost = keys[start] + size - positions[end]
+        if end in unpadded_starts:
+            for other in unpadded_starts[end]:
+                if costs[other] < cost:
+                    cost, start = costs[other], other
+        costs[end], previous[end] = cost + penalty, start
+        key = keys[end] = cost + penalty + positions[end]
+        while queue and keys[queue[-1]] >= key:
             queue.pop()
-        queue.append((key, end))
+        queue.append(end)
 
     chosen = [len(positions) - 1]
     while chosen[-1]:
@@ -188,7 +193,7 @@ def _pack_run(
             "doc_tokens": np.diff(borders)[documents],
             "sequence_id": first_sequence + sequences,
             "offset": starts - cuts[sequences],
-            "ids": pa.ListArray.from_arrays(edges.astype(np.int32), stream),
+            "ids": [stream[start:end].tobytes() for start, end in pairwise(edges.tolist())],
         }
     )
 

@@ -7,10 +7,6 @@ of their training and mark it ``held_out``, so that their reports also measure t
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,7 +98,9 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the sequences, with a checksum of its ids."""
-    return piece_checksums(pack_documents(read_table(spark, data_dir, "documents")))
+    pieces = pack_documents(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,20 +152,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "similarity")
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Replace the ``ids`` of packed pieces with their CRC-32, as little-endian 32-bit numbers."""
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, edges = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
-            sums = [zlib.crc32(ids[start:end]) for start, end in zip(edges, edges[1:])]
-            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
-
-    summed = pieces.mapInArrow(checksums, pieces.drop("ids").schema.add("ids_crc32", "long"))
-    return summed.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
-
-
 def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")

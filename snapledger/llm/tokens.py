@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from snapledger.llm.arrays import spans
 
+TOKEN_ID = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MAX_CACHED_CHUNKS = 500_000
+MAX_KNOWN_CHUNKS = 400_000
+CHUNKS_PER_CALL = 64
 
 
 def _byte_set(members: Sequence[int]) -> np.ndarray:
@@ -29,7 +31,6 @@ def _byte_set(members: Sequence[int]) -> np.ndarray:
 
 
 _SPACE = _byte_set(b" \n")
-_PAUSE = _byte_set(b".,")
 _FULL_STOP = _byte_set(b".!?")
 _LETTER = _byte_set([*range(0x41, 0x5B), *range(0x61, 0x7B)])
 _VISIBLE_ASCII = _byte_set(range(0x21, 0x7F))
@@ -50,11 +51,19 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class ChunkEncoder:
-    """A tokenizer that remembers the ids of up to about ``MAX_CACHED_CHUNKS`` chunks."""
+    """A tokenizer that remembers the ids of its first ``MAX_KNOWN_CHUNKS`` distinct chunks."""
 
     def __init__(self, vocabulary: str) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._cache: dict[bytes, bytes] = {}
+        # The vocabulary spells each byte as one character, except in the tokens added to it.
+        lengths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+        self._token_bytes = np.bincount(list(lengths), list(lengths.values())).astype(int)
+        self._known = pa.array([], pa.large_binary())
+        self._ids, self._starts = np.zeros(0, TOKEN_ID), np.zeros(1, int)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts in a row, then how many precede each text's end and sentence's end."""
@@ -62,27 +71,46 @@ class ChunkEncoder:
         text_ends = np.cumsum([len(text) for text in texts])
         cuts = _chunk_cuts(data, text_ends)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._encode_chunks(chunks.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        kinds = chunks.indices.to_numpy()
-        places = spans((np.cumsum(sizes) - sizes)[kinds], sizes[kinds])
-        ids = np.frombuffer(b"".join(encoded), np.int32)[places]
-        ids_before = np.cumulative_sum(sizes[kinds], include_initial=True)
+        numbers = self._learn(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
+        sizes = np.diff(self._starts)[numbers]
+        ids = self._ids[spans(self._starts[numbers], sizes)]
+        ids_before = np.cumulative_sum(sizes, include_initial=True)
         inner = cuts[1:-1]
         following, preceding = data[inner], data[inner - 1]
         ends_sentence = (following == ord("\n")) | _SPACE[following] & _FULL_STOP[preceding]
         return ids, ids_before[np.searchsorted(cuts, text_ends)], ids_before[1:-1][ends_sentence]
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._cache) > MAX_CACHED_CHUNKS:
-            self._cache.clear()
-        new = [chunk for chunk in chunks if chunk not in self._cache]
-        for some in batched(new, 10_000):
-            words = [chunk.decode(errors="replace") for chunk in some]
-            encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self._cache.update(zip(some, (array("i", each.ids).tobytes() for each in encodings)))
-        return list(map(self._cache.get, chunks))
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """The number of each chunk among the known ones, to which the new are added."""
+        known, distinct = self._known[:MAX_KNOWN_CHUNKS], chunks.dictionary_encode()
+        places = pc.index_in(known, distinct.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(new))
+        starts, (ids, ends) = self._starts[: len(known) + 1], self._encode_chunks(new.to_pylist())
+        self._known = pa.concat_arrays([known, new])
+        self._ids = np.concatenate([self._ids[: starts[-1]], ids])
+        self._starts = np.concatenate([starts, starts[-1] + ends])
+        return numbers[distinct.indices.to_numpy()]
+
+    def _encode_chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of chunks in a row, and how many precede the end of each.
+
+        A call costs more than a word, so a chunk that is sure to be split off joins the one before.
+        """
+        joined = b"".join(chunks)
+        edges = np.cumulative_sum(np.fromiter(map(len, chunks), int), include_initial=True)
+        data = np.frombuffer(joined + bytes(2), np.uint8)
+        follows = (data[edges] == ord(" ")) & _STARTS_VISIBLE[data[edges + 1]]
+        follows[::CHUNKS_PER_CALL] = False
+        strings = (joined[start:end].decode() for start, end in pairwise(edges[~follows].tolist()))
+        encodings = chain.from_iterable(
+            self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            for some in batched(strings, CHUNKS_PER_CALL)
+        )
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), TOKEN_ID)
+        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), edges[1:], "right")
 
 
 def _chunk_cuts(data: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
@@ -91,10 +119,11 @@ def _chunk_cuts(data: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
     It does so before a space or line end that follows or leads a visible character, and between a
     letter and a full stop or comma.
     """
-    before, here, after = data[:-2], data[1:-1], data[2:]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = _SPACE[here] & (_VISIBLE_ASCII[before] | _STARTS_VISIBLE[after])
-    is_cut[1:-2] |= _PAUSE[here] & _LETTER[before]
+    inner, is_cut = data[1:-1], np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 1
+    is_cut[spaces] = _VISIBLE_ASCII[data[spaces - 1]] | _STARTS_VISIBLE[data[spaces + 1]]
+    pauses = np.flatnonzero((inner == ord(".")) | (inner == ord(","))) + 1
+    is_cut[pauses] = _LETTER[data[pauses - 1]]
     # What follows the last byte of a text belongs to the next one, and so proves nothing.
     is_cut[text_ends - 1] = False
     is_cut[text_ends] = is_cut[0] = True
