@@ -1,8 +1,8 @@
 """Preparing a text corpus for training: scoring, scanning, deduplicating and packing documents.
 
 A table of documents has an integer ``doc_id`` and a ``text``. Operators read only the columns that
-they name, so further columns, whatever they are called, never alter a result. ``plans`` applies each
-operator to the tables of a data folder.
+they name, so further columns, whatever they are called, never alter a result. ``plans`` applies
+each operator to the tables of a data folder.
 """
 
 import sys

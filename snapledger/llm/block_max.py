@@ -1,4 +1,4 @@
-"""Exact nearest neighbours by cosine, from an inverted index with block maxima (Ding and Suel, 2011)."""
+"""Exact cosine neighbours from an inverted index with block maxima (Ding and Suel, 2011)."""
 
 from __future__ import annotations
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.rows import quoted
 from snapledger.operators.prefilter import broadcast_if_few
 from snapledger.sources.workspace import checkpointed
 
@@ -24,15 +23,15 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def join_documents(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` with the further columns that ``facts`` has for the same document, null ids included."""
+    """``rows`` with the other columns that ``facts`` has for their document. Null ids match."""
     described = facts.select(F.struct(*DOCUMENT).alias("_document"), "*").drop(*DOCUMENT)
     return rows.join(described, F.struct(*DOCUMENT) == F.col("_document"), how).drop("_document")
 
 
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case, and every other character as it is."""
-    only_ascii = F.octet_length(text) == F.length(text)
-    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
+    letter_by_letter = F.translate(text, CAPITALS, CAPITALS.lower())
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -48,8 +47,9 @@ def plain_words(text: Column) -> Column:
 def labelled_sample(rows: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """At most ``size`` of the documents in ``rows``, with the ``label`` that their id has.
 
-    The choice goes by a hash of the id, so it is the same in every run. A text is taken once however
-    many copies it has. Null ids and labels are left out, and of an id's labels the greatest counts.
+    The choice goes by a hash of the id, so it is the same in every run. A text is taken once
+    however many copies it has. Null ids and labels are left out, and of an id's labels the greatest
+    counts.
     """
     usable = labels.select(F.col("doc_id").cast("long"), "label").dropna()
     chosen = checkpointed(
@@ -88,5 +88,5 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id"))
     same_text = F.xxhash64(F.coalesce("docs.text", F.lit(""))) == F.col("listed.text_key")
-    joined = docs.alias("docs").join(broadcast_if_few(listed).alias("listed"), same_id & same_text, how)
-    return joined.select(*map(quoted, docs.columns))
+    listed = broadcast_if_few(listed).alias("listed")
+    return docs.alias("docs").join(listed, same_id & same_text, how)

@@ -2,8 +2,8 @@
 
 Texts are cut into blocks of a fixed size, and sorting gives each distinct block an integer name.
 Adjacent pairs of names are then named in the same way, which halves every document, until one name
-is left of it. Names come from comparing the blocks themselves, so unlike hashes they cannot collide.
-Hashes only decide which task sorts a block. All of it is DataFrame operations.
+is left of it. Names come from comparing the blocks themselves, so unlike hashes they cannot
+collide. Hashes only decide which task sorts a block. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
     that identify its text, the ``group_size`` in rows, the largest id of the group as ``keep_id``,
     and whether it is the one that is ``kept``.
 
-    A null text is the empty text, and a text may be of any length. Rows that repeat an id and a text
-    are one document. A null id ranks below all others, and ``text_key`` decides between equal ids,
-    so exactly one document of each group is kept. No documents give no rows.
+    A null text is the empty text, and a text may be of any length. Rows that repeat an id and a
+    text are one document. A null id ranks below all others, and ``text_key`` decides between equal
+    ids, so exactly one document of each group is kept. No documents give no rows.
     """
     named = text_identities(docs, block_chars)
     groups = checkpointed(

@@ -15,7 +15,7 @@ def sigmoid(values):
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights of least logistic loss plus ``ridge / 2`` times their squares, by Newton's method."""
+    """The weights of least logistic loss under a ``ridge`` penalty, by Newton's method."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights

@@ -78,7 +78,7 @@ class Contest:
         return cls(classes.tolist(), pairs, machines)
 
     def winner(self, profile: np.ndarray) -> tuple[str, float]:
-        """The class of most wins, then of the best worst margin, and the confidence of that margin."""
+        """The class of most wins, then of the best worst margin, and the confidence in it."""
         margins = np.full((len(self.classes),) * 2, np.inf)
         first, second = self.pairs.T
         margins[first, second] = self.machines @ profile
@@ -107,7 +107,7 @@ class LanguageModel:
 def fit_languages(
     examples: DataFrame, max_examples: int = MAX_EXAMPLES, family_of: Mapping[str, str] = FAMILY_OF
 ) -> LanguageModel:
-    """Learn from at most ``max_examples`` distinct texts with a ``lang``, shared evenly by language.
+    """Learn from at most ``max_examples`` distinct texts, shared evenly by their ``lang``.
 
     They are chosen by the hash of their text. Rows without a language or a letter are ignored.
     """
@@ -142,8 +142,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``family`` and ``language``, and a confidence ``score`` from 0 to 1.
 
     A text is read whole. If it is null or has no letter, or the model had no examples, both are
-    ``und`` with score 0. Classes that tie go by name. Repeated rows and rows without an id are treated
-    like any other, and no documents give no rows.
+    ``und`` with score 0. Classes that tie go by name. Repeated rows and rows without an id are
+    treated like any other, and no documents give no rows.
     """
 
     @F.pandas_udf("family string, language string, score double")

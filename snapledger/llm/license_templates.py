@@ -28,8 +28,16 @@ NAMES = (
 
 # Short forms that give a version or variant, then the openings of the licences' standard notices.
 NOTICES = (
-    Template("gpl-2.0", "under the GNU General Public License, version 2", ("GNU General Public License version 2",)),
-    Template("gpl-3.0", "under the GNU General Public License, version 3", ("GNU General Public License version 3",)),
+    Template(
+        "gpl-2.0",
+        "under the GNU General Public License, version 2",
+        ("GNU General Public License version 2",),
+    ),
+    Template(
+        "gpl-3.0",
+        "under the GNU General Public License, version 3",
+        ("GNU General Public License version 3",),
+    ),
     Template("cc-by-nc", "licensed under CC BY-NC 4.0", ("CC BY-NC",)),
     Template("cc-by-nd", "licensed under CC BY-ND 4.0", ("CC BY-ND",)),
     Template("cc-by-sa", "licensed under CC BY-SA 4.0", ("CC BY-SA",)),
@@ -47,14 +55,14 @@ NOTICES = (
     ),
     Template(
         "lgpl",
-        "under the terms of the GNU Lesser General Public License as published by the Free Software "
-        "Foundation",
+        "under the terms of the GNU Lesser General Public License as published by the Free "
+        "Software Foundation",
         ("Lesser General Public License",),
     ),
     Template(
         "agpl",
-        "under the terms of the GNU Affero General Public License as published by the Free Software "
-        "Foundation",
+        "under the terms of the GNU Affero General Public License as published by the Free "
+        "Software Foundation",
         ("Affero General Public License",),
     ),
     Template(

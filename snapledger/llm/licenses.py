@@ -1,9 +1,9 @@
 """Licence scanning with a positional index of rare words.
 
-Each template is indexed under its anchors: those of its words that have the highest IDF in the corpus.
-An anchor in a text votes for the place at which the template would begin. Where enough of a template's
-anchors agree on one place, its key phrases are verified there. All of it is DataFrame operations, and
-only the votes are shuffled.
+Each template is indexed under its anchors: those of its words that have the highest IDF in the
+corpus. An anchor in a text votes for the place at which the template would begin. Where enough of a
+template's anchors agree on one place, its key phrases are verified there. All of it is DataFrame
+operations, and only the votes are shuffled.
 """
 
 from __future__ import annotations
@@ -36,19 +36,22 @@ def scan_licenses(
 ) -> DataFrame:
     """Each document's ``doc_id``, ``text_key``, ``n_words``, and all ``findings`` of a template.
 
-    A finding has the ``start`` word, counted from 0, the ``label``, whether the template ``is_name``,
-    and a ``score``: the share of its anchors, by IDF, that agree on the start. That must be at least
-    ``least_agreement``. Findings are sorted by these fields, and may overlap.
+    A finding has the ``start`` word, counted from 0, the ``label``, whether the template
+    ``is_name``, and a ``score``: the share of its anchors, by IDF, that agree on the start. That
+    must be at least ``least_agreement``. Findings are sorted by these fields, and may overlap.
 
-    A null or empty text has no words and no findings; a long one is read whole. Rows that repeat an id
-    and a text are one document, a null id is an id like any other, and no documents give no rows.
+    A null or empty text has no words and no findings; a long one is read whole. Rows that repeat an
+    id and a text are one document, a null id is an id like any other, and no documents give no
+    rows.
     """
     worded = texts(docs).select(*DOCUMENT, matches(lower_ascii(F.col("text")), WORD).alias("words"))
     postings = list(_postings(templates, _inverse_frequencies(worded, templates)))
     reach = max(posting["length"] for posting in postings) + SLACK_WORDS
     sites = _sites(F.col("words"), {posting["word"] for posting in postings}, reach)
     scanned = checkpointed(
-        worded.select(*DOCUMENT, F.size("words").cast("long").alias("n_words"), sites.alias("sites"))
+        worded.select(
+            *DOCUMENT, F.size("words").cast("long").alias("n_words"), sites.alias("sites")
+        )
     )
     index = docs.sparkSession.createDataFrame(pa.Table.from_pylist(postings))
     votes = scanned.select(*DOCUMENT, F.inline("sites")).join(F.broadcast(index), "word")
@@ -75,7 +78,9 @@ def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> Iterat
     for number, template in enumerate(templates):
         words = _words(template.text)
         rarest = sorted(enumerate(words), key=lambda placed: -idf[placed[1]])[:MAX_ANCHORS]
-        anchors = [(at, word) for at, word in rarest if idf[word] >= ANCHOR_RARITY * idf[rarest[0][1]]]
+        anchors = [
+            (at, word) for at, word in rarest if idf[word] >= ANCHOR_RARITY * idf[rarest[0][1]]
+        ]
         for offset, word in anchors:
             yield {
                 "word": word,
@@ -85,12 +90,14 @@ def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> Iterat
                 "label": template.label,
                 "length": len(words),
                 "is_name": not template.key_phrases,
-                "phrases": [" ".join(_words(each)) for each in template.key_phrases or [template.text]],
+                "phrases": [
+                    " ".join(_words(each)) for each in template.key_phrases or [template.text]
+                ],
             }
 
 
 def _sites(words: Column, anchors: set[str], reach: int) -> Column:
-    """Each anchor in a text, with its ``place`` and ``reach`` words of ``context`` on either side."""
+    """Each anchor in a text, with its ``place`` and ``reach`` words of ``context`` either way."""
     places = F.transform(words, lambda word, place: F.when(word.isin(*sorted(anchors)), place))
 
     def site(place: Column) -> Column:
@@ -101,7 +108,7 @@ def _sites(words: Column, anchors: set[str], reach: int) -> Column:
 
 
 def _findings(votes: DataFrame, reach: int, least_agreement: float) -> DataFrame:
-    """Intersect the postings by the start that they imply, and keep what the key phrases confirm."""
+    """Intersect the postings by the start that they imply, where the key phrases confirm it."""
     slack = F.when(F.col("is_name"), 0).otherwise(SLACK_WORDS)
     first, length = reach + 1 - F.col("offset") - slack, F.col("length") + 2 * slack
     passage = _spaced(F.array_join(F.slice("context", first.cast("int"), length.cast("int")), " "))

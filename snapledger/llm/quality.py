@@ -50,7 +50,9 @@ SIGNALS = (
     "repeated_lines",
     "finished_lines",
 )
-_KIND_OF_BYTE = np.array([[chr(n) in kind for n in range(256)] for kind in CHARACTER_KINDS.values()])
+_KIND_OF_BYTE = np.array(
+    [[chr(n) in kind for n in range(256)] for kind in CHARACTER_KINDS.values()]
+)
 
 
 def text_signals(text: bytes) -> list[float] | None:
@@ -115,14 +117,14 @@ def score_quality(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``strength``, ``score`` between 0 and 1, and whether it ``passed``.
 
-    ``labels`` has a ``doc_id`` and a ``label``, 1 for good and 0 for poor; the ranker learns from at
-    most ``max_examples`` of them. The score rises with the strength and crosses ``pass_mark`` at the
-    given ``quantile`` of all texts. By default that is the share of them expected to be poor.
+    ``labels`` has a ``doc_id`` and a ``label``, 1 for good and 0 for poor; the ranker learns from
+    at most ``max_examples`` of them. The score rises with the strength and crosses ``pass_mark`` at
+    the given ``quantile`` of all texts. By default that is the share of them expected to be poor.
 
-    A null or blank text has no strength and scores 0; a long one is read whole. Equal strengths pass
-    or fail together. Repeated rows and rows without an id are scored like any other. Null labels are
-    ignored, and unless both labels occur nothing can be ranked and every text with words passes. No
-    documents give no rows.
+    A null or blank text has no strength and scores 0; a long one is read whole. Equal strengths
+    pass or fail together. Repeated rows and rows without an id are scored like any other. Null
+    labels are ignored, and unless both labels occur nothing can be ranked and every text with words
+    passes. No documents give no rows.
     """
     signals_of = F.pandas_udf(_signals_of, "array<double>")
     described = checkpointed(

@@ -58,7 +58,12 @@ MAX_IDENTIFIERS = 2_000
 SPANS_DDL = "array<struct<kind: string, start: long, end: long, novelty: double>>"
 _SPANS = pa.list_(
     pa.struct(
-        [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("novelty", pa.float64())]
+        [
+            ("kind", pa.string()),
+            ("start", pa.int64()),
+            ("end", pa.int64()),
+            ("novelty", pa.float64()),
+        ]
     )
 )
 
@@ -91,7 +96,7 @@ class SecretFinder:
         self._sensitive = re.compile(SENSITIVE)
 
     def spans(self, text: str) -> list[tuple[str, int, int, float]]:
-        """The (kind, start, end, novelty) of all secrets, by start and then in the order of ``KINDS``."""
+        """The (kind, start, end, novelty) of all secrets, by start and then as in ``KINDS``."""
         found = [
             (kind, *match.span(), self.novelty(text, *match.span(group)))
             for kind, (pattern, group, least_length) in FORMS.items()
@@ -115,7 +120,9 @@ class SecretFinder:
         string, reach = text[start:end], self._settings.context
         before, after = text[max(start - reach, 0) : start], text[end : end + reach]
         context = (after + before).replace(string, "")
-        alone, extended = (self._compressor.compress(each.encode()) for each in (context, context + string))
+        alone, extended = (
+            self._compressor.compress(each.encode()) for each in (context, context + string)
+        )
         return round((len(extended) - len(alone)) / len(string), 4)
 
     def _suspects(self, text: str) -> Iterator[tuple[int, int]]:
@@ -139,13 +146,14 @@ def scan_secrets(
 ) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans`` of secrets. The secrets themselves are not returned.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the ``novelty`` of
-    its secret. One of a known form covers the whole match and is always reported; those of different
-    forms may overlap. One of kind ``novel`` lies within no other. Spans that start together are in the
-    order of ``KINDS``. ``identifiers``, as from ``common_identifiers``, extend the dictionary.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the ``novelty``
+    of its secret. One of a known form covers the whole match and is always reported; those of
+    different forms may overlap. One of kind ``novel`` lies within no other. Spans that start
+    together are in the order of ``KINDS``. ``identifiers``, as from ``common_identifiers``, extend
+    the dictionary.
 
-    A null or empty text has no spans; a long one is read whole. Repeated rows and rows without an id
-    are scanned like any other, and no documents give no rows.
+    A null or empty text has no spans; a long one is read whole. Repeated rows and rows without an
+    id are scanned like any other, and no documents give no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,12 @@
 """Toxicity by the votes of the nearest labelled examples.
 
-Abuse is a few words in a hundred, so over all words a text's neighbours would share its topic and not
-its tone. The terms are therefore the cue words, whose presence depends on the label, and two that
-pool words: any cue, and any other word. With those, texts as dense in abuse are near each other, and
-a stray cue in a long text is not.
+Abuse is a few words in a hundred, so over all words a text's neighbours would share its topic and
+not its tone. The terms are therefore the cue words, whose presence depends on the label, and two
+that pool words: any cue, and any other word. With those, texts as dense in abuse are near each
+other, and a stray cue in a long text is not.
 
-Neighbours are exact by TF-IDF cosine. Their votes are weighted by inverse distance, and calibrated on
-the votes that each example gets from the others.
+Neighbours are exact by TF-IDF cosine. Their votes are weighted by inverse distance, and calibrated
+on the votes that each example gets from the others.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ _EVIDENCE = pa.list_(
 class ToxicitySettings:
     """``max_examples`` and ``max_cues`` bound the index that every task is sent.
 
-    A cue occurs in ``least_lift`` times as large a share of toxic examples as of clean ones, with a G
-    statistic of ``least_evidence``, which chance gives one word in 10,000. In a vector,
+    A cue occurs in ``least_lift`` times as large a share of toxic examples as of clean ones, with a
+    G statistic of ``least_evidence``, which chance gives one word in 10,000. In a vector,
     ``words_per_cue`` other words weigh as much as one typical cue.
     """
 
@@ -63,12 +63,13 @@ def score_toxicity(
 ) -> DataFrame:
     """Score ``docs`` against the documents in ``examples`` that ``labels`` marks 1 (toxic) or 0.
 
-    Returns each row's ``doc_id``, ``text_key``, its ``score`` as a probability, whether that makes it
-    ``toxic``, its ``cues``, and as ``evidence`` the examples that voted, nearest first.
+    Returns each row's ``doc_id``, ``text_key``, its ``score`` as a probability, whether that makes
+    it ``toxic``, its ``cues``, and as ``evidence`` the examples that voted, nearest first.
 
     A text is read whole; without words, null included, it scores 0 with no evidence. Equally near
     examples are taken in a fixed order. Repeated rows and rows without an id are scored like any
-    other. Null labels are ignored, and with no examples every score is 0. No documents give no rows.
+    other. Null labels are ignored, and with no examples every score is 0. No documents give no
+    rows.
     """
     with scratch(docs.sparkSession, "toxicity") as work:
         drawn = labelled_sample(texts(examples), labels, settings.max_examples)
@@ -87,7 +88,9 @@ def score_toxicity(
                 .append_column("evidence", pa.array([voters for _, voters in verdicts], _EVIDENCE))
             )
 
-    schema = f"doc_id long, text_key long, cues array<string>, score double, evidence {EVIDENCE_DDL}"
+    schema = (
+        f"doc_id long, text_key long, cues array<string>, score double, evidence {EVIDENCE_DDL}"
+    )
     # The rows are small beside the work that they cause, so their files make too few tasks.
     scored = described.repartition(*DOCUMENT).mapInArrow(judge, schema)
     return scored.withColumn("toxic", F.col("score") >= settings.threshold)
@@ -110,7 +113,9 @@ def cue_words(sample: DataFrame, settings: ToxicitySettings) -> list[str]:
     if not n_toxic or not n_clean:
         return []
     counts = (
-        sample.select("label", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word"))
+        sample.select(
+            "label", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word")
+        )
         .groupBy("word")
         .agg(F.count_if(toxic).alias("in_toxic"), F.count_if(~toxic).alias("in_clean"))
     )
@@ -126,9 +131,10 @@ def cue_words(sample: DataFrame, settings: ToxicitySettings) -> list[str]:
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One example per label and least shingle hash. The rare words of a much copied text are no cues."""
+    """One example per label and least shingle hash, lest a copied text's words pass for cues."""
     hashes = F.transform(
-        "words", lambda _, start: F.xxhash64(*(F.get("words", start + n) for n in range(SHINGLE_WORDS)))
+        "words",
+        lambda _, start: F.xxhash64(*(F.get("words", start + n) for n in range(SHINGLE_WORDS))),
     )
     worded = sample.withColumn("words", plain_words(F.col("text")))
     signed = worded.withColumn("least", F.array_min(hashes)).drop("words")
@@ -144,7 +150,9 @@ def _with_cues(rows: DataFrame, cues: Sequence[str]) -> DataFrame:
     """Replace ``text`` with its ``n_words``, its distinct ``cues`` and their ``counts``."""
     found = F.filter("words", lambda word: word.isin(*cues))
     present = F.array_distinct("found")
-    counts = F.transform(present, lambda cue: F.size("found") - F.size(F.array_remove("found", cue)))
+    counts = F.transform(
+        present, lambda cue: F.size("found") - F.size(F.array_remove("found", cue))
+    )
     return (
         rows.withColumn("words", plain_words(F.col("text")))
         .withColumns({"n_words": F.size("words"), "found": found})
@@ -155,7 +163,9 @@ def _with_cues(rows: DataFrame, cues: Sequence[str]) -> DataFrame:
 
 def _inverse_frequencies(described: DataFrame, cues: Sequence[str]) -> dict[str, float]:
     """The IDF of each cue over all documents."""
-    frequencies = Counter(dict(described.select(F.explode("cues")).groupBy("col").count().collect()))
+    frequencies = Counter(
+        dict(described.select(F.explode("cues")).groupBy("col").count().collect())
+    )
     total = described.count()
     return {cue: 1 + np.log((1 + total) / (1 + frequencies[cue])) for cue in cues}
 
@@ -165,7 +175,7 @@ def _term_counts(described: pa.Table | pa.RecordBatch) -> list[list]:
 
 
 class TermWeights:
-    """TF-IDF with the square root of a count as TF. The pooled terms are numbered after the cues."""
+    """TF-IDF with the square root of a count as TF. The pooled terms come after the cues."""
 
     def __init__(self, idf: Mapping[str, float], words_per_cue: int) -> None:
         self.n_terms = len(idf) + 2
@@ -191,7 +201,9 @@ class Jury:
     calibration: Calibration | None = None
 
     @classmethod
-    def assemble(cls, known: pa.Table, idf: Mapping[str, float], settings: ToxicitySettings) -> Jury:
+    def assemble(
+        cls, known: pa.Table, idf: Mapping[str, float], settings: ToxicitySettings
+    ) -> Jury:
         weights = TermWeights(idf, settings.words_per_cue)
         known = known.sort_by("text_key")
         vectors = list(map(weights.vector, *_term_counts(known)))
@@ -206,7 +218,9 @@ class Jury:
             jury.calibration = Calibration.fit(np.array(votes), jury.labels)
         return jury
 
-    def verdict(self, cues: Sequence[str], counts: Sequence[int], n_words: int) -> tuple[float, list]:
+    def verdict(
+        self, cues: Sequence[str], counts: Sequence[int], n_words: int
+    ) -> tuple[float, list]:
         """The probability that a text is toxic, and its (``doc_id``, label, similarity) voters."""
         if not n_words or self.index is None:
             return 0.0, []

@@ -1,9 +1,9 @@
 """Filtering URLs by rules and, where no rule fits, by the words in their host and path.
 
-Names such as ``bestonlinecasino`` are split into words by the Viterbi algorithm under a unigram model.
-A multinomial naive Bayes classifier then scores the words. It needs no labelled URLs: it learns from
-all addresses, taking those with a seed word as the unwanted class (McCallum and Nigam, 1999), and so
-also picks up the words that keep the seeds company.
+Names such as ``bestonlinecasino`` are split into words by the Viterbi algorithm under a unigram
+model. A multinomial naive Bayes classifier then scores the words. It needs no labelled URLs: it
+learns from all addresses, taking those with a seed word as the unwanted class (McCallum and Nigam,
+1999), and so also picks up the words that keep the seeds company.
 """
 
 from __future__ import annotations
@@ -64,14 +64,14 @@ def judge_urls(
 ) -> DataFrame:
     """Allow or block the ``url`` of each ``page_id``. ``word_counts`` is as from ``count_words``.
 
-    Returns ``page_id``, ``host``, ``path``, their segmented ``tokens``, the probability ``score`` that
-    the address is unwanted, the longest ``rule`` that fits, and the ``verdict``. That is the rule's, or
-    else to block from a score of ``threshold``.
+    Returns ``page_id``, ``host``, ``path``, their segmented ``tokens``, the probability ``score``
+    that the address is unwanted, the longest ``rule`` that fits, and the ``verdict``. That is the
+    rule's, or else to block from a score of ``threshold``.
 
-    A null URL, or one without ``://``, has an empty host and path. Without letters an address has no
-    tokens and scores 0. A long one is read whole. Of equally long rules the first listed wins. Rows
-    that repeat an id and an address give one result, a null id is an id like any other, and no pages
-    give no rows.
+    A null URL, or one without ``://``, has an empty host and path. Without letters an address has
+    no tokens and scores 0. A long one is read whole. Of equally long rules the first listed wins.
+    Rows that repeat an id and an address give one result, a null id is an id like any other, and no
+    pages give no rows.
     """
     url, after_scheme = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
     host, path = (F.regexp_extract(url, after_scheme, group) for group in (1, 2))
@@ -124,7 +124,8 @@ def segment(run: str, counts: Mapping[str, float], total: float) -> list[str]:
 def segment_runs(runs: DataFrame, word_counts: DataFrame, seed_words: Sequence[str]) -> DataFrame:
     """Each distinct ``run`` with its ``words``.
 
-    The unigram model stays a table of any size: a run is sent just the counts of its own substrings.
+    The unigram model stays a table of any size: a run is sent just the counts of its own
+    substrings.
     """
     counted = checkpointed(word_counts.select("word", F.col("count").cast("double")))
     total = max(counted.agg(F.sum("count")).first()[0] or 0, 1 / SEED_FREQUENCY)
@@ -154,8 +155,8 @@ def segment_runs(runs: DataFrame, word_counts: DataFrame, seed_words: Sequence[s
 def naive_bayes_scores(addresses: DataFrame, unwanted: Column) -> DataFrame:
     """Fit on the ``tokens`` of all addresses, and add the ``score`` of the ``unwanted`` class.
 
-    One added count per token is shared between the classes by their size, so that a rare token is no
-    evidence for the smaller class.
+    One added count per token is shared between the classes by their size, so that a rare token is
+    no evidence for the smaller class.
     """
     tokens = addresses.select(
         *ADDRESS, unwanted.alias("unwanted"), F.posexplode("tokens").alias("place", "token")
