@@ -70,7 +70,14 @@ def license_names(doc_id, text):
         if name.startswith(word) and words[at : at + len(name.split())] == name.split()
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    return (
+        doc_id,
+        len(words),
+        len(places),
+        min(starts, default=None),
+        max(starts, default=None),
+        labels,
+    )
 
 
 def url_rule(page_id, url):
