@@ -1,8 +1,9 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate and pack.
 
-A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels
-and the benchmark. Each works on all that the stage before it kept. All but the last return rows of
-``docs`` unchanged, with any further columns; and all of them turn no documents into no rows.
+A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
+labels and the benchmark. Each works on all that the stage before it kept. All but the last return
+rows of ``docs`` unchanged, with any further columns; and all of them turn no documents into no
+rows.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
-    Each result is written as Parquet to the shared folder and read back, so a lost executor costs only
-    tasks of the current stage. The copy that it replaces is then removed.
+    Each result is written as Parquet to the shared folder and read back, so a lost executor costs
+    only tasks of the current stage. The copy that it replaces is then removed.
     """
     docs, spent = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
