@@ -17,6 +17,7 @@ from snapledger.sources.workspace import checkpointed
 
 TRAINING_PERIODS = 2
 # A day with this many times the median volume is a load or an accident, and says nothing of habits.
+# It is left out of the features, but not of the outcome.
 MASS_EVENT_FACTOR = 10
 # The share of a small group is pulled towards that of all addresses, as if by this many more.
 SMOOTHING_ROWS = 10
@@ -24,15 +25,17 @@ SMOOTHING_ROWS = 10
 _CIRCLES = ("supplier", "commune", "street")
 
 
-def change_probabilities(changes: DataFrame, cutoff: date, horizon_end: date) -> DataFrame:
+def change_probabilities(
+    changes: DataFrame, cutoff: date, horizon_end: date, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """For each address alive at ``cutoff``, the ``probability`` of a change up to ``horizon_end``.
 
-    The model is trained on the periods of equal length that end at the cutoff, from how often an
-    address and its street, commune and supplier changed before. Later rows only give ``changed``,
-    the outcome against which it can be judged.
+    The model learns whether an address had any change at all in each of the ``training_periods`` of
+    equal length that end at the cutoff, from how often it and its street, commune and supplier
+    changed before. Later rows only give ``changed``, the outcome against which it can be judged.
     """
     horizon = horizon_end - cutoff
-    cutoffs = [cutoff - periods * horizon for periods in range(TRAINING_PERIODS + 1)]
+    cutoffs = [cutoff - periods * horizon for periods in range(training_periods + 1)]
     keyed = changes.where(F.col(KEY).isNotNull())
     histories = checkpointed(_histories(keyed.where(F.col("day") <= cutoff), cutoffs, horizon))
     circles = ["all", *_CIRCLES]
@@ -107,7 +110,7 @@ def _histories(changes: DataFrame, cutoffs: Sequence[date], horizon: timedelta)
                 F.count_if(updated & age.between(0, 365)).alias("updates_in_year"),
                 F.count_if(updated & (age >= 0)).alias("updates_ever"),
                 F.count_if(ordinary & ~F.col("live") & (age >= 0)).alias("deletions_ever"),
-                F.bool_or(ordinary & age.between(-horizon.days, -1)).alias("changes_next"),
+                F.bool_or(age.between(-horizon.days, -1)).alias("changes_next"),
             )
         )
 

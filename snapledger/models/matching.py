@@ -13,10 +13,13 @@ from snapledger.functions.rows import image
 from snapledger.models.learning import feature_array, fit_probability
 from snapledger.operators.dedup import first_per_group
 from snapledger.operators.proximity import join_nearby
+from snapledger.operators.skew import doubly_salted_join, salted_join
 from snapledger.schema import DELETE, INSERT, KEY
 from snapledger.sources.workspace import checkpointed
 
 SEARCH_METRES = 75.0
+# A block is scored whole if one of its sides is no larger than this, so pairs grow like rows.
+SMALL_SIDE = 4
 LEAST_PROBABILITY = 0.2
 
 _COMPARED_FIELDS = (
@@ -29,28 +32,38 @@ _COMPARED_FIELDS = (
     "source",
     "parcels",
 )
+# What an address keeps when it is renumbered, when its street is recoded, and when it is moved.
+_SPLITS = (
+    ("x", "y", "suffixe"),
+    ("parcels", "suffixe"),
+    ("x", "y", "numero", "suffixe"),
+    ("voie_nom", "numero", "suffixe"),
+    ("commune_insee", "voie_nom", "numero", "suffixe"),
+)
 
 
-def match_replacements(changes: DataFrame, first: date) -> DataFrame:
+def match_replacements(
+    changes: DataFrame, first: date, search_metres: float = SEARCH_METRES
+) -> DataFrame:
     """For each key deleted from ``first`` on, the key inserted that day that is the same address.
 
-    ``new_key`` is null where there seems to be none. Identifiers label the pairs of earlier days
+    ``new_key`` is null where there seems to be none. Candidates lie within ``search_metres`` of
+    each other, or share a trait such as their parcels. Identifiers label the pairs of earlier days
     for training, and play no part in finding or scoring candidates.
     """
     addresses = checkpointed(_deleted_and_inserted(changes))
     by_id = addresses.select("change_id", image(addresses.columns))
+    blocked = _by_trait(addresses).unionByName(_by_place(addresses, search_metres))
     candidates = checkpointed(
-        _nearby(addresses)
-        .unionByName(_alike(addresses))
-        .distinct()
-        .join(by_id.toDF("old_id", "a"), "old_id")
-        .join(by_id.toDF("new_id", "b"), "new_id")
+        _pairs_within_blocks(blocked)
+        .transform(salted_join, by_id.toDF("old_id", "a"), ["old_id"])
+        .transform(salted_join, by_id.toDF("new_id", "b"), ["new_id"])
         .select(
             "a.day",
             F.col("a")[KEY].alias("old_key"),
             F.col("b")[KEY].alias("new_key"),
             (F.col("a.identifier") == F.col("b.identifier")).alias("same_address"),
-            feature_array(_similarities()),
+            feature_array(_similarities(search_metres)),
         )
         .where(F.col("old_key") != F.col("new_key"))
     )
@@ -87,24 +100,21 @@ def _deleted_and_inserted(changes: DataFrame) -> DataFrame:
     return first_per_group(described, group, [F.desc("change_id")]).select(*group, *kept)
 
 
-def _nearby(addresses: DataFrame) -> DataFrame:
-    """The ``old_id`` and ``new_id`` of deleted and inserted addresses close to each other.
-
-    A point that several of them share cannot tell them apart; those are paired by ``_alike``.
-    """
-    alone = (
-        addresses.dropna(subset=["x", "y"])
-        .groupBy("day", "operation", "x", "y")
-        .agg(F.count("*").alias("keys"), F.min("change_id").alias("id"))
-        .where(F.col("keys") == 1)
+def _by_place(addresses: DataFrame, search_metres: float) -> DataFrame:
+    """A ``block`` for each point with inserts: those, and the deletes at the points around it."""
+    located, place = addresses.dropna(subset=["x", "y"]), ["day", "x", "y"]
+    deleted, inserted = (located.where(F.col("operation") == side) for side in (DELETE, INSERT))
+    points = (side.select(*place).distinct() for side in (deleted, inserted))
+    around = join_nearby(*points, search_metres, alike=["day"]).select(
+        "a.*", F.xxhash64("b.day", "b.x", "b.y").alias("block")
+    )
+    return salted_join(deleted, around, place).unionByName(
+        inserted.withColumn("block", F.xxhash64(*place))
     )
-    deleted, inserted = (alone.where(F.col("operation") == side) for side in (DELETE, INSERT))
-    pairs = join_nearby(deleted, inserted, SEARCH_METRES, alike=["day"])
-    return pairs.select(F.col("a.id").alias("old_id"), F.col("b.id").alias("new_id"))
 
 
-def _alike(addresses: DataFrame) -> DataFrame:
-    """Pairs that some trait singles out among the day's deletes and inserts, wherever they lie."""
+def _by_trait(addresses: DataFrame) -> DataFrame:
+    """A ``block`` for each day and trait that addresses can share, wherever they lie."""
     number = F.concat_ws(" ", "numero", F.lower("suffixe"))
     point = F.concat_ws(" ", "x", "y")
     traits = [
@@ -116,21 +126,42 @@ def _alike(addresses: DataFrame) -> DataFrame:
         F.xxhash64(F.lit("point and number"), point, number),
         F.xxhash64(F.lit("point and parcels"), point, "parcels", "position"),
     ]
+    traited = addresses.withColumn("trait", F.explode(F.array(*traits)))
+    return traited.withColumn("block", F.xxhash64("day", "trait")).drop("trait")
+
 
-    def only(operation: str) -> Column:
-        change_id = F.when(F.col("operation") == operation, F.col("change_id"))
-        return F.when(F.count(change_id) == 1, F.min(change_id))
+def _pairs_within_blocks(blocked: DataFrame) -> DataFrame:
+    """The distinct ``old_id`` and ``new_id`` of deletes and inserts that meet in a block.
 
-    return (
-        addresses.withColumn("trait", F.explode(F.array(*traits)))
-        .groupBy("day", "trait")
-        .agg(only(DELETE).alias("old_id"), only(INSERT).alias("new_id"))
-        .select("old_id", "new_id")
-        .dropna()
+    A crowded block is split by further fields, in several ways since any one of them may be what
+    changed. What is crowded even then is dealt into slices, so every member is scored.
+    """
+    details = F.array(*(F.xxhash64(F.lit(str(fields)), *fields) for fields in _SPLITS))
+    members = _sized(blocked.select("block", "operation", "change_id", details.alias("details")))
+    crowded, block = F.col("small_side") > SMALL_SIDE, F.col("block")
+    detailed = members.where(crowded).withColumn("detail", F.explode("details"))
+    split = _sized(
+        detailed.select(F.xxhash64(block, "detail").alias("block"), "operation", "change_id")
+    )
+    part = F.pmod(F.xxhash64(block, "change_id"), F.ceil(F.col("small_side") / SMALL_SIDE))
+    sliced = split.withColumn("block", F.xxhash64(block, part))
+    final = members.where(~crowded).drop("details").unionByName(sliced)
+    old, new = (
+        final.where(F.col("operation") == side).select("block", F.col("change_id").alias(name))
+        for side, name in ((DELETE, "old_id"), (INSERT, "new_id"))
     )
+    return checkpointed(doubly_salted_join(old, new, ["block"]).drop("block").distinct())
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """The members of blocks with both deletes and inserts, and the size of the ``small_side``."""
+    members = checkpointed(members)
+    sides = (F.count_if(F.col("operation") == side) for side in (DELETE, INSERT))
+    sizes = members.groupBy("block").agg(F.least(*sides).alias("small_side"))
+    return checkpointed(salted_join(members, sizes.where("small_side > 0"), ["block"]))
 
 
-def _similarities() -> list[Column]:
+def _similarities(search_metres: float) -> list[Column]:
     old, new = F.col("a"), F.col("b")
     metres = metres_between(old["x"], old["y"], new["x"], new["y"])
     same_parts = [key_part(f"a.{KEY}", place) == key_part(f"b.{KEY}", place) for place in (1, 2, 3)]
@@ -142,5 +173,5 @@ def _similarities() -> list[Column]:
         old["commune_insee"] == new["commune_deleguee_insee"],
         metres == 0,
         metres.isNull(),
-        F.log1p(F.least(metres, F.lit(10 * SEARCH_METRES))),
+        F.log1p(F.least(metres, F.lit(10 * search_metres))),
     ]

@@ -82,7 +82,8 @@ class KeySpread:
 def measure_spread(rows: DataFrame, keys: Sequence[str]) -> KeySpread:
     """Count the rows of every key. This runs a job, which reads only the keys and sums map-side.
 
-    A key is hot above ``hot_rows``. Unless that was set, so is one that would fill a partition alone.
+    A key is hot above ``hot_rows``. Unless that was set, so is one that would fill a partition
+    alone.
     """
     return _spread_of(rows.groupBy(F.xxhash64(*keys).alias("_key")).count(), keys)
 
@@ -140,3 +141,11 @@ def salted_join(
         return rows.join(lookup, list(on), how)
     dealt, repeated = spread.deal(rows, "_salt"), spread.repeat(lookup, "_salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def doubly_salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a value of ``on`` may hold many rows of either side, or of both."""
+    across, along = measure_spread(left, on), measure_spread(right, on)
+    left = along.repeat(across.deal(left, "_across"), "_along")
+    right = across.repeat(along.deal(right, "_along"), "_across")
+    return left.join(right, [*on, "_across", "_along"]).drop("_across", "_along")

@@ -89,6 +89,29 @@ def test_replacements_are_found_from_content(spark, data_dir):
         assert right / sum(new_key is not None for new_key, _ in judged) >= 0.95
 
 
+@pytest.mark.parametrize("per_point", [2, 20])
+def test_renumbered_addresses_on_one_point_are_told_apart_by_their_suffix(
+    spark, data_root, per_point
+):
+    def renumbered(n, number):
+        point, suffix = n // per_point, ["bis", "ter", *"abcdefghijklmnopqr"][n % per_point]
+        fields = {
+            "x": f"{500 * point}.5",
+            "y": "9.5",
+            "cad_parcelles": f"P{point}",
+            "suffixe": suffix,
+        }
+        fields |= {"numero": str(number + point), "commune_insee": "99001", "voie_nom": "Rue Neuve"}
+        return address(f"99001_neuv_{number + point:05d}_{suffix}", **fields)
+
+    day, pairs = date(2024, 8, 20), [(renumbered(n, 1), renumbered(n, 1_001)) for n in range(200)]
+    events = [(day, *event) for pair in pairs for event in zip(("DELETE", "INSERT"), pair)]
+    added = address_log(spark, *events).withColumn("change_id", F.col("change_id") + 10**9)
+    changes = tables.changes(spark, data_root / "sf0.1").unionByName(added)
+    found = match_replacements(changes, date(2024, 7, 1)).where("old_key LIKE '99001_neuv%'")
+    assert bag(found) == bag((day, old["cle_interop"], new["cle_interop"]) for old, new in pairs)
+
+
 def test_the_forecast_beats_the_mean_of_the_year(spark, data_dir):
     predicted = plans.forecast_daily_changes(spark, data_dir).collect()
     _, rows = sql(data_dir, f"SELECT day, operation, count(*) FROM {CHANGES} GROUP BY ALL")
