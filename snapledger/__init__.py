@@ -5,7 +5,7 @@ from snapledger.jobs.compare import compare_folders, differing_rows
 from snapledger.jobs.guard import CutFileGuard
 from snapledger.jobs.integration import integrate_day, integrate_days
 from snapledger.jobs.recompute import Checkpoints, recompute
-from snapledger.jobs.report import report
+from snapledger.jobs.report import report, report_folder
 from snapledger.session import session_builder
 from snapledger.sources.changelog import ChangeLog
 from snapledger.sources.csv_files import read_csv
@@ -24,5 +24,6 @@ __all__ = [
     "read_csv",
     "recompute",
     "report",
+    "report_folder",
     "session_builder",
 ]

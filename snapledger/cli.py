@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapledger.analytics.catalog import LOG_ANALYSES
 from snapledger.days import parse_day
-from snapledger.errors import BadDayError, LedgerError
+from snapledger.errors import BadDayError, LedgerError, MissingDataError
 from snapledger.jobs import (
     compare,
     integration,
@@ -28,7 +28,8 @@ from snapledger.jobs import (
     status,
 )
 from snapledger.jobs.guard import CutFileGuard
-from snapledger.schema import KEY, SNAPSHOTS_DDL
+from snapledger.jobs.restatement import MonthEndDumps
+from snapledger.schema import KEY, SNAPSHOTS_DDL, stored_keys
 from snapledger.session import session_builder
 from snapledger.sources.csv_files import parse_lines, read_lines
 from snapledger.sources.daily_files import FORMATS, read_daily_file
@@ -47,7 +48,7 @@ class Outcome:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    return Store(spark, args.store, args.keys, args.strict, args.log)
+    return Store(spark, args.store, args.keys, args.strict, args.log, args.latest)
 
 
 def _store_beside_output(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -68,15 +69,22 @@ def _table(title: str, rows: Sequence[Row], columns: Sequence[str]) -> str:
 
 
 def _integration(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    guard = None if args.max_missing is None else CutFileGuard(args.max_missing)
+    guard = None
+    if args.max_missing is not None:
+        guard = CutFileGuard(args.max_missing, accepted=frozenset(args.accept_loss))
     day = integration.integrate_day(_store(spark, args), args.day, _daily_file(spark, args), guard)
     return Outcome(str(day), day)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    rows = report.report(_store(spark, args), args.top, args.prefix_length).collect()
+    if args.dataset:
+        rows = report.report_folder(spark, args.dataset, args.top, args.prefix_length).collect()
+        notice = report.NOTHING_IN_FOLDER % args.dataset
+    else:
+        rows = report.report(_store(spark, args), args.top, args.prefix_length).collect()
+        notice = report.NOTHING_TO_REPORT
     if not rows:
-        return Outcome(report.NOTHING_TO_REPORT, rows)
+        return Outcome(notice, rows)
     tables = (
         _table("Totals", rows[:1], report.TOTAL_COLUMNS),
         _table("Largest departments", rows, report.TOP_COLUMNS),
@@ -90,7 +98,9 @@ def _recompute(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     checkpoints = None
     if args.checkpoints:
         checkpoints = recompute.Checkpoints(store.log, args.checkpoints, store.keys)
-    dump = recompute.recompute(store.log, args.day, args.output, store.keys, checkpoints)
+    dump = recompute.recompute(
+        store.log, args.day, args.output, store.keys, checkpoints, args.from_dump
+    )
     return Outcome(str(dump), dump)
 
 
@@ -98,9 +108,9 @@ def _diff(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     paths = [args.old, *args.new]
     if args.rows:
         check_apart(spark, args.rows, *paths)
-        old, new = spark.read.parquet(paths[0]), spark.read.parquet(paths[-1])
+        old, new = (compare.read_dataset(spark, paths[end], args.ignore) for end in (0, -1))
         write_dataset(compare.differing_rows(old, new, args.keys), args.rows)
-    pairs = sorted(compare.compare_folders(spark, paths, args.keys).collect())
+    pairs = sorted(compare.compare_folders(spark, paths, args.keys, args.ignore).collect())
     lines = (
         f"{paths[pair.old]} -> {paths[pair.new]}: {pair.insertions} insertions, "
         f"{pair.deletions} deletions, {pair.updates} updates"
@@ -115,8 +125,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _revert(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    log = _store_beside_output(spark, args).log
-    undone = maintenance.revert_day(log, args.day, args.output, args.keys)
+    undone = maintenance.revert_day(_store_beside_output(spark, args), args.day, args.output)
     return Outcome(
         f"{undone.logged.count()} changes logged on {undone.day}; "
         f"{undone.conflicts.count()} conflicts written to {args.output}",
@@ -170,10 +179,9 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     check_apart(spark, args.output, args.file)
-    text, header = read_lines(spark, args.file)
-    headed = text.withColumn("header_text", F.lit(header))
-    lines = quarantine.quarantine_lines(headed, f"{args.output}/lines")
-    records = parse_lines(lines.clean, header).withColumn("day", F.lit(args.day))
+    text, headers = read_lines(spark, args.file)
+    lines = quarantine.quarantine_lines(text, f"{args.output}/lines")
+    records = parse_lines(lines.clean, headers).withColumn("day", F.lit(args.day))
     addresses = quarantine.quarantine_addresses(records, f"{args.output}/addresses")
     return Outcome(
         f"{lines.quarantined.count()} lines and {addresses.quarantined.count()} addresses "
@@ -193,6 +201,24 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return Outcome("\n".join(lines), days)
 
 
+def _latest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    store = _store(spark, args)
+    days = store.log.days()
+    copy = store.snapshots.find(days[-1].isoformat()) if days else None
+    if copy is None:
+        raise MissingDataError("the store has no whole snapshot of its last day")
+    return Outcome(store.snapshots.path(copy), copy)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    store = _store_beside_output(spark, args)
+    check_apart(spark, args.dumps, store.log.folder, store.snapshots.folder)
+    dumps = MonthEndDumps(spark, args.dumps, store.keys)
+    dumps.publish(store.log.read(), as_known_then=False)
+    corrections = dumps.restate(store.log.read(), args.output)
+    return Outcome(f"{corrections.count()} corrections issued so far in {args.output}", corrections)
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     if keys := status.disagreements(_store(spark, args)).count():
         raise LedgerError(f"the log and the latest snapshot disagree on {keys} keys")
@@ -212,6 +238,14 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
+def _keys(text: str) -> tuple[str, ...]:
+    return stored_keys(_names(text))
+
+
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "day": {"type": _day, "help": "a date, as yyyy-MM-dd"},
     "last_day": {"type": _day, "help": "the last date included"},
@@ -219,18 +253,24 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "output": {"help": "the folder to write"},
     "landing": {"help": "a folder in which whole days arrive, as Parquet with line_id and day"},
     "analysis": {"choices": list(LOG_ANALYSES)},
+    "dataset": {"nargs": "?", "help": "any Parquet folder of addresses, in place of the store"},
+    "dumps": {"help": "the folder of month-end dumps"},
     "old": {"help": "a Parquet folder"},
     "new": {"nargs": "+", "help": "a later one; with several, every pair is compared"},
     "--store": {"default": "ledger", "help": "the store's folder (default: %(default)s)"},
     "--log": {"help": "an existing log to use in place of the store's own"},
+    "--latest": {"help": "a fixed folder that holds the latest snapshot, for outside readers"},
     "--strict": {"action": "store_true", "help": "compare fields, not fingerprints"},
-    "--keys": {"default": KEY, "type": lambda text: text.split(","), "help": "comma-separated"},
+    "--keys": {"default": KEY, "type": _keys, "help": "comma-separated"},
+    "--ignore": {"default": (), "type": _names, "help": "comma-separated columns not to compare"},
     "--format": {"default": "csv", "choices": FORMATS},
     "--max-missing": {"type": float, "help": "refuse a file lacking this share of a department"},
+    "--accept-loss": {"default": (), "type": _names, "help": "departments that are really gone"},
     "--every": {"help": "keep running and look for new days this often, as in '5 minutes'"},
     "--top": {"default": 10, "type": int, "help": "departments to list"},
     "--prefix-length": {"default": 2, "type": int, "help": "characters of a department code"},
     "--checkpoints": {"help": "start from the last dump that 'checkpoint' stored in this folder"},
+    "--from-dump": {"nargs": 2, "metavar": ("DAY", "FOLDER"), "help": "start from an earlier dump"},
     "--rows": {"help": "also write here the rows that differ from the first to the last dataset"},
 }
 
@@ -247,11 +287,13 @@ def _parser() -> argparse.ArgumentParser:
         for argument in [*arguments.split(), "--keys"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    store, daily_file = "--store --log", "day file --format --strict"
-    add("integration", _integration, f"{daily_file} --max-missing {store}", "log a day's changes")
-    add("report", _report, f"--top --prefix-length {store}", "report on the latest snapshot")
-    add("recompute", _recompute, f"day output --checkpoints {store}", "rebuild a past day")
-    add("diff", _diff, "old new --rows", "count the changes between Parquet datasets")
+    store, daily_file = "--store --log --latest", "day file --format --strict"
+    guard, start = "--max-missing --accept-loss", "--checkpoints --from-dump"
+    add("integration", _integration, f"{daily_file} {guard} {store}", "log a day's changes")
+    add("report", _report, f"dataset --top --prefix-length {store}", "report on a snapshot")
+    add("recompute", _recompute, f"day output {start} {store}", "rebuild a past day")
+    add("diff", _diff, "old new --rows --ignore", "count the changes between Parquet datasets")
+    add("latest", _latest, store, "print the folder of the store's own latest snapshot")
     add("watch", _watch, f"landing --every --strict {store}", "integrate the days that have landed")
     add("status", _status, store, "list the days in the store, with their changes and sizes")
     add("verify", _verify, f"--strict {store}", "check the log against the latest snapshot")
@@ -261,6 +303,7 @@ def _parser() -> argparse.ArgumentParser:
     add("revert", _revert, f"day output {store}", "undo a faulty day and set conflicts aside")
     add("rebase", _rebase, f"day {store}", "fold the history up to a day into a first load")
     add("checkpoint", _checkpoint, f"day output {store}", "keep a dump that speeds up rebuilds")
+    add("restate", _restate, f"dumps output {store}", "keep month-end dumps and issue corrections")
     add("repair", _repair, f"output {store}", "write a clean copy of a damaged log")
     add("compact", _compact, f"output {store}", "write one net change per key and month")
     add("export", _export, f"day output {store}", "write a past day as gzip CSV")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from snapledger.errors import BadDayError
 
@@ -33,3 +33,9 @@ def quarter_ends(first_year: int, last_year: int) -> list[date]:
         for year in range(first_year, last_year + 1)
         for month, day in ((3, 31), (6, 30), (9, 30), (12, 31))
     ]
+
+
+def month_ends(first: date, last: date) -> list[date]:
+    """The last day of every month from that of ``first`` to that of ``last``."""
+    numbers = range(12 * first.year + first.month, 12 * last.year + last.month + 1)
+    return [date(number // 12, number % 12 + 1, 1) - timedelta(days=1) for number in numbers]

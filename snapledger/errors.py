@@ -24,6 +24,10 @@ class MissingDataError(LedgerError):
 class SuspectFileError(LedgerError):
     """A daily file lacks so many addresses that it was probably cut short."""
 
+    def __init__(self, reason: str, departments: frozenset[str | None] = frozenset()) -> None:
+        super().__init__(reason)
+        self.departments = departments
+
 
 class UnsafeOutputError(LedgerError):
     """Writing to a folder would destroy something other than an earlier output."""

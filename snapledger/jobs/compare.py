@@ -10,32 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.functions.rows import quoted
 from snapledger.operators.dedup import dedup_by_key
 from snapledger.operators.diff import as_changes, count_differences, differs, table_transitions
-from snapledger.schema import KEYS, content_columns
+from snapledger.schema import KEYS, as_content, content_columns, stored_keys
 
 logger = logging.getLogger(__name__)
 
 
 def compare_folders(
-    spark: SparkSession, paths: Sequence[str], keys: Sequence[str] = KEYS
+    spark: SparkSession,
+    paths: Sequence[str],
+    keys: Sequence[str] = KEYS,
+    ignored: Sequence[str] = (),
 ) -> DataFrame:
     """Count insertions, deletions and updates between Parquet datasets, listed oldest first.
 
-    One row per pair. Hashes are compared, the stored ones where a dataset has them.
+    One row per pair. Hashes of all columns but the ``ignored`` are compared, the stored ones where
+    a dataset has them.
     """
     if len(paths) < 2:
         raise ValueError("a comparison needs at least two datasets")
-    return count_differences([spark.read.parquet(path) for path in paths], keys)
+    keys = stored_keys(keys)
+    datasets = [as_content(read_dataset(spark, path, ignored), keys) for path in paths]
+    return count_differences(datasets, keys)
+
+
+def read_dataset(spark: SparkSession, path: str, ignored: Sequence[str] = ()) -> DataFrame:
+    """A Parquet folder without the ``ignored`` columns, nor a stored hash that covers them."""
+    rows = spark.read.parquet(path)
+    return rows.drop(*ignored, "hash_value") if ignored else rows
 
 
 def differing_rows(old: DataFrame, new: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The changes from ``old`` to ``new``, found from the fields themselves and no hash."""
-    return as_changes(_transitions(old, new, keys))
+    keys = stored_keys(keys)
+    return as_changes(_transitions(as_content(old, keys), as_content(new, keys), keys))
 
 
 def differing_rows_by_layout(
     old: DataFrame, new: DataFrame, keys: Sequence[str] = KEYS
 ) -> DataFrame:
     """Like ``differing_rows``. ``layout_only`` marks updates due to added or lost columns alone."""
+    keys = stored_keys(keys)
+    old, new = as_content(old, keys), as_content(new, keys)
     old_columns, new_columns = set(content_columns(old)), set(content_columns(new))
     logger.info(
         "Columns added: %s; lost: %s",

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections import Counter
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.errors import SuspectFileError
 from snapledger.functions.address import departement
+from snapledger.jobs.integration import integrate_day
+from snapledger.operators.series import days_present, rows_of_day
 from snapledger.schema import KEY
+from snapledger.sources.store import Store
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CutFileGuard:
     """A ``guard`` for ``integrate_day`` against files that lost over ``share`` of a department.
 
-    Fewer than ``least`` missing addresses prove nothing, however small their department is.
+    Fewer than ``least`` missing addresses prove nothing, however small their department is. The
+    losses of the departments in ``accepted`` are known to be real.
     """
 
     share: float = 0.5
     least: int = 10
+    accepted: frozenset[str | None] = frozenset()
 
     def suspects(self, previous: DataFrame, current: DataFrame) -> DataFrame:
         """The departments that lost too much, with their ``addresses`` and those ``missing``."""
@@ -34,9 +44,32 @@ class CutFileGuard:
         )
 
     def __call__(self, previous: DataFrame, current: DataFrame) -> None:
-        worst = self.suspects(previous, current).orderBy(F.desc("missing"), "departement").first()
-        if worst:
+        ranked = self.suspects(previous, current).orderBy(F.desc("missing"), "departement")
+        if losses := [row for row in ranked.collect() if row.departement not in self.accepted]:
             raise SuspectFileError(
-                f"the file lacks {worst.missing} of the {worst.addresses} addresses "
-                f"of department {worst.departement}"
+                f"the file lacks {losses[0].missing} of the {losses[0].addresses} addresses "
+                f"of department {losses[0].departement}",
+                frozenset(row.departement for row in losses),
             )
+
+
+def integrate_guarded(
+    store: Store, files: DataFrame, guard: CutFileGuard = CutFileGuard(), patience: int = 2
+) -> list[date]:
+    """Integrate daily files one by one, and return the days that were held back.
+
+    A department whose loss held back ``patience`` files in a row counts as really removed, so that
+    it does not block every later day.
+    """
+    held_back, strikes = [], Counter()
+    for day in days_present(files):
+        confirmed = {department for department, times in strikes.items() if times >= patience}
+        lenient = replace(guard, accepted=guard.accepted | confirmed)
+        try:
+            integrate_day(store, day, rows_of_day(files, day), lenient)
+            strikes.clear()
+        except SuspectFileError as refusal:
+            logger.warning("Held back %s: %s", day, refusal)
+            held_back.append(day)
+            strikes = Counter({each: strikes[each] + 1 for each in refusal.departments | confirmed})
+    return held_back

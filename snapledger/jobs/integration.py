@@ -16,7 +16,7 @@ from snapledger.functions.rows import operation_counts, quoted, with_fingerprint
 from snapledger.operators.dedup import dedup_by_key
 from snapledger.operators.diff import detect_changes
 from snapledger.operators.series import daily_changes, days_present, rows_of_day
-from snapledger.schema import INSERT, content_columns
+from snapledger.schema import INSERT, as_content, content_columns
 from snapledger.sources.bucketed import merging_sorted_buckets
 from snapledger.sources.changelog import ChangeLog
 from snapledger.sources.csv_files import parse_lines
@@ -62,6 +62,7 @@ def day_reports(log: ChangeLog, days: Sequence[date]) -> list[DayReport]:
 
 def as_snapshot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full file as the store keeps it: the first row of each key, with ``hash_value``."""
+    rows = as_content(rows, keys)
     if missing := [key for key in keys if key not in rows.columns]:
         raise MissingDataError(f"the file has no column {', '.join(missing)}")
     return with_fingerprint(dedup_by_key(rows, keys).select(*map(quoted, content_columns(rows))))
@@ -74,7 +75,8 @@ def integrate_day(
 
     The last day integrated may be given again, to finish a stopped run or to correct its file.
     Earlier and malformed days are refused. So is a file for which ``guard``, given the previous
-    snapshot and the new one, raises an error.
+    snapshot and the new one, raises an error. A refusal leaves the log and the latest snapshot
+    alone.
 
     The file is read once and shuffled once, to deduplicate it. Both snapshots are then merged from
     their sorted buckets, so comparing them shuffles and sorts nothing but the changes.
@@ -82,11 +84,11 @@ def integrate_day(
     day = parse_day(day)
     base_day = _admit(store.log, [day])
     staged = _stage_snapshot(store, rows, day, base_day)
-    current = store.snapshots.read(staged)
+    current = store.snapshots.read(staged, bucketed=True)
     if base_day is None:
         changes = current.select(F.lit(INSERT).alias("operation"), "*")
     else:
-        previous = store.snapshot(base_day)
+        previous = store.snapshot(base_day, bucketed=True)
         if guard:
             guard(previous, current)
         changes = detect_changes(previous, current, store.keys, store.compared)
@@ -104,10 +106,11 @@ def integrate_days(store: Store, rows: DataFrame) -> list[DayReport]:
         return [integrate_day(store, day, rows_of_day(rows, day)) for day in days]
     base_day = _admit(store.log, days)
     staged = _stage_snapshot(store, rows_of_day(rows, days[-1]), days[-1], base_day)
+    rows, calendar = as_content(rows, store.keys, own=["day"]), days
     if base_day is not None:
         base = store.snapshot(base_day).drop("hash_value").withColumn("day", F.lit(base_day))
-        rows = base.unionByName(rows, allowMissingColumns=True)
-    changes = daily_changes(rows, store.keys, store.strict).where(F.col("day") >= days[0])
+        rows, calendar = base.unionByName(rows, allowMissingColumns=True), [base_day, *days]
+    changes = daily_changes(rows, store.keys, store.strict, calendar).where(F.col("day") >= days[0])
     return _commit(store, with_fingerprint(changes), days, staged)
 
 
@@ -125,7 +128,7 @@ def integrate_delivered_files(
         own_lines = lines.where(F.col("file_id") == file.file_id)
         try:
             day = parse_day(file.day_text)
-            report = integrate_day(store, day, parse_lines(own_lines, file.header_text))
+            report = integrate_day(store, day, parse_lines(own_lines, [file.header_text]))
         except (BadDayError, OutOfOrderError) as refusal:
             logger.warning("Refused %s: %s", file.file_name, refusal)
             outcomes.append(DeliveryOutcome(file.file_id, refusal=str(refusal)))
@@ -144,16 +147,19 @@ def _admit(log: ChangeLog, days: Sequence[date]) -> date | None:
 
 
 def _stage_snapshot(store: Store, rows: DataFrame, day: date, base_day: date | None) -> Copy:
+    snapshot = as_snapshot(rows, store.keys)
+    store.adopt()
     base = store.snapshots.find(base_day.isoformat()) if base_day else None
-    return store.snapshots.stage(as_snapshot(rows, store.keys), day.isoformat(), keep=base)
+    return store.snapshots.stage(snapshot, day.isoformat(), keep=base)
 
 
 def _commit(
     store: Store, changes: DataFrame, days: Sequence[date], snapshot: Copy
 ) -> list[DayReport]:
-    """The log goes first, so a published snapshot is never ahead of it."""
+    """The log is written while no snapshot of its days is published, so the two never disagree."""
+    store.snapshots.withdraw(*(day.isoformat() for day in days))
     store.log.write(changes, days)
-    store.snapshots.publish(snapshot)
+    store.publish(snapshot)
     reports = day_reports(store.log, days)
     for report in reports:
         logger.info("Integrated %s", report)

@@ -15,7 +15,7 @@ from snapledger.errors import OutOfOrderError
 from snapledger.functions.rows import is_live, with_fingerprint
 from snapledger.jobs.integration import DayReport, as_snapshot, day_reports, integrate_day
 from snapledger.operators.diff import detect_changes
-from snapledger.operators.replay import latest_changes, minimal_log, undoing_changes
+from snapledger.operators.replay import apply_changes, latest_changes, minimal_log, undoing_changes
 from snapledger.operators.series import days_present
 from snapledger.schema import INSERT, KEYS
 from snapledger.sources.changelog import ChangeLog
@@ -25,6 +25,8 @@ from snapledger.sources.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
+ONE_DAY = timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class Reversal:
@@ -86,30 +88,51 @@ def rebase_log(log: ChangeLog, day: date | str, keys: Sequence[str] = KEYS) -> l
 
 
 def revert_day(
-    log: ChangeLog,
-    bad_day: date | str,
-    review_output: str,
-    keys: Sequence[str] = KEYS,
-    on_day: date | str | None = None,
+    store: Store, bad_day: date | str, review_output: str, on_day: date | str | None = None
 ) -> Reversal:
-    """Undo a faulty day by adding changes at the end of the log. History stays as it is.
+    """Undo a faulty day by adding changes at the end of the log, and publish the new snapshot.
 
-    Keys that have been changed again since are not touched, but written to ``review_output``.
-    ``on_day`` is the day after the log's last unless a later one is given.
+    History stays as it is. Keys that have been changed again since are not touched, but written to
+    ``review_output``. ``on_day`` is the day after the log's last unless a later one is given. A day
+    is undone once: asking again finishes a stopped run, and otherwise changes nothing.
     """
-    bad_day = parse_day(bad_day)
-    log.require_retained(bad_day - timedelta(days=1))
+    log, bad_day = store.log, parse_day(bad_day)
+    log.require_retained(bad_day - ONE_DAY)
     check_apart(log.spark, review_output, log.folder)
-    last_day = max(log.days(), default=bad_day)
-    on_day = last_day + timedelta(days=1) if on_day is None else parse_day(on_day)
-    if on_day <= last_day:
-        raise OutOfOrderError(f"the log already reaches {last_day}, so {on_day} cannot be added")
-
-    undoing = checkpointed(undoing_changes(log.read(last=last_day), keys, bad_day))
-    conflicts = write_dataset(undoing.where("conflict").drop("conflict"), review_output)
-    safe = with_fingerprint(undoing.where("NOT conflict").drop("conflict"))
-    log.write(safe.withColumn("day", F.lit(on_day)), [on_day])
-    return Reversal(on_day, log.read(on_day, on_day), conflicts)
+    days = log.days()
+    on_day = log.reverted_on(bad_day) or _day_after(max(days, default=bad_day), on_day)
+    eve = max((day for day in days if day < on_day), default=bad_day)
+    history = log.read(last=eve)
+    undoing = checkpointed(undoing_changes(history, store.keys, bad_day))
+    conflicts = undoing.where("conflict").drop("conflict")
+    if on_day not in days:
+        conflicts = write_dataset(conflicts, review_output)
+        safe = with_fingerprint(undoing.where("NOT conflict").drop("conflict"))
+        store.adopt()
+        log.write(_stamped(safe, history).withColumn("day", F.lit(on_day)), [on_day], bad_day)
+    logged = log.read(on_day, on_day)
+    if on_day >= max(days, default=on_day) and not store.snapshots.find(on_day.isoformat()):
+        table = apply_changes(store.snapshot(eve), logged, store.keys)
+        store.publish(store.snapshots.stage(table, on_day.isoformat()))
+    return Reversal(on_day, logged, conflicts)
+
+
+def _day_after(last_day: date, wanted: date | str | None) -> date:
+    day = last_day + ONE_DAY if wanted is None else parse_day(wanted)
+    if day <= last_day:
+        raise OutOfOrderError(f"the log already reaches {last_day}, so {day} cannot be added")
+    return day
+
+
+def _stamped(changes: DataFrame, history: DataFrame) -> DataFrame:
+    """Give new changes the time and ids above all others, in a log that keeps such columns."""
+    if "change_id" in history.columns:
+        greatest = history.agg(F.max("change_id")).first()[0] or 0
+        changes = changes.withColumn("change_id", F.monotonically_increasing_id() + greatest + 1)
+    if "written_at" in history.columns:
+        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        changes = changes.withColumn("written_at", now)
+    return changes
 
 
 def backfill_day(store: Store, day: date | str, rows: DataFrame) -> list[DayReport]:
@@ -130,8 +153,9 @@ def backfill_day(store: Store, day: date | str, rows: DataFrame) -> list[DayRepo
         return changes.withColumn("day", F.lit(to_day))
 
     late = as_snapshot(rows, store.keys)
-    into_late = step(store.snapshot(day - timedelta(days=1)), late, day)
-    into_next = step(late, store.snapshot(next_day), next_day)
+    store.adopt()
+    into_late = step(store.snapshot(day - ONE_DAY), late, day)
+    into_next = step(late, store.snapshot(next_day, bucketed=True), next_day)
     store.snapshots.withdraw(day.isoformat())
     store.log.rewrite(into_late.unionByName(into_next, allowMissingColumns=True), [day, next_day])
     return day_reports(store.log, [day, next_day])

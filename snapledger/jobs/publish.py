@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.address import departement, parcels, tagged_uid
 from snapledger.functions.parsing import strict_date, strict_double, strict_flag, strict_int
 from snapledger.functions.rows import quoted
-from snapledger.schema import ADDRESS_FIELDS, KEY, content_columns
+from snapledger.schema import ADDRESS_FIELDS, KEY, content_columns, delivered_name
 from snapledger.sources.csv_files import write_csv
 from snapledger.sources.datasets import write_partitioned
 
@@ -41,4 +41,5 @@ def export_csv(table: DataFrame, output: str) -> None:
     """Write a table in the source's format: the address fields in their order, then any others."""
     standard = [name for name in ADDRESS_FIELDS if name in table.columns]
     others = [name for name in content_columns(table) if name not in ADDRESS_FIELDS]
-    write_csv(table.select(*map(quoted, standard + others)), output)
+    named = (F.col(quoted(name)).alias(delivered_name(name)) for name in standard + others)
+    write_csv(table.select(*named), output)

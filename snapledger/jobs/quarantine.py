@@ -56,7 +56,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("header", F.split("header_text", SEPARATOR))
         .withColumn("fields", F.when(splittable, split_fields("line_text")))
         .withColumns({"reason": reason, "field_count": count})
-        .drop("header_text", "header", "fields")
+        .drop("header", "fields")
     )
 
 

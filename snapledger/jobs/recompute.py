@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructType
 
 from snapledger.days import parse_day
+from snapledger.errors import OutOfOrderError
 from snapledger.operators.replay import apply_changes, final_state, operation_breakdown
-from snapledger.schema import KEYS
+from snapledger.schema import KEYS, as_content, as_delivered, stored_keys
 from snapledger.sources.changelog import ChangeLog
 from snapledger.sources.datasets import check_apart, write_dataset
 from snapledger.sources.files import Location, Note
@@ -50,7 +51,7 @@ class Checkpoints:
     def __init__(self, log: ChangeLog, path: str, keys: Sequence[str] = KEYS) -> None:
         check_apart(log.spark, path, log.folder)
         self.log = log
-        self.keys = keys
+        self.keys = stored_keys(keys)
         self.folder = Location(log.spark, path)
         self._note = Note(self.folder)
 
@@ -71,8 +72,8 @@ class Checkpoints:
         base_day = max((stored for stored in self.days() if stored <= day), default=None)
         if base_day is None or base_day < min(day, self.log.retained_from()):
             return _replay(self.log, day, self.keys)
-        changes = self.log.read(base_day + timedelta(days=1), day)
-        return apply_changes(self.read([base_day]).drop("as_of"), changes, self.keys), changes
+        base = self.read([base_day]).drop("as_of")
+        return _roll_forward(self.log, base, base_day, day, self.keys)
 
     def ensure(self, days: Iterable[date | str]) -> None:
         """Write the dumps that are missing or outdated, each from the one before."""
@@ -97,16 +98,25 @@ def recompute(
     output: str,
     keys: Sequence[str] = KEYS,
     checkpoints: Checkpoints | None = None,
+    earlier: tuple[date | str, str] | None = None,
 ) -> Dump:
-    """Write the table as it stood on ``day`` to ``output``, in place of an earlier dump."""
-    day = parse_day(day)
+    """Write the table as it stood on ``day`` to ``output``, in place of an earlier dump.
+
+    Only the later days are replayed if there are ``checkpoints``, or the day and folder of an
+    ``earlier`` dump. That one is taken on trust.
+    """
+    day, keys = parse_day(day), stored_keys(keys)
     check_apart(log.spark, output, log.folder)
-    if checkpoints:
+    if earlier:
+        check_apart(log.spark, output, earlier[1])
+        base = as_content(log.spark.read.parquet(earlier[1]))
+        table, changes = _roll_forward(log, base, parse_day(earlier[0]), day, keys)
+    elif checkpoints:
         check_apart(log.spark, output, checkpoints.folder)
         table, changes = checkpoints.rebuild(day)
     else:
         table, changes = _replay(log, day, keys)
-    stored = write_dataset(table, output)
+    stored = write_dataset(as_delivered(table), output)
     replayed = dict(sorted(operation_breakdown(changes).collect()))
     dump = Dump(day, output, stored, replayed, stored.count())
     logger.info("%s", dump)
@@ -117,3 +127,14 @@ def _replay(log: ChangeLog, day: date, keys: Sequence[str]) -> tuple[DataFrame,
     log.require_retained(day)
     changes = log.read(last=day)
     return final_state(changes, keys), changes
+
+
+def _roll_forward(
+    log: ChangeLog, base: DataFrame, base_day: date, day: date, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    if base_day > day:
+        raise OutOfOrderError(f"a dump of {base_day} cannot be brought back to {day}")
+    if base_day < day:
+        log.require_retained(base_day)
+    changes = log.read(base_day + timedelta(days=1), day)
+    return apply_changes(base, changes, keys), changes

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from snapledger.days import parse_day
 from snapledger.errors import MissingDataError
+from snapledger.functions.rows import image
 from snapledger.operators.dedup import dedup_by_key
-from snapledger.operators.replay import apply_changes
+from snapledger.operators.prefilter import narrowed_to
+from snapledger.operators.replay import apply_changes, change_order, latest_changes
 from snapledger.schema import KEYS
 from snapledger.sources.swap_table import SwapTable
 
+ID_MARK = "change_id="
+
 
 def store_replica(
     rows: DataFrame, path: str, refreshed_on: date | str, keys: Sequence[str] = KEYS
@@ -27,18 +31,46 @@ def store_replica(
 
 
 def refresh_replica(replica: SwapTable, changes: DataFrame, keys: Sequence[str] = KEYS) -> date:
-    """Merge in the changes dated after the last refresh, and return the day now reached.
+    """Merge in what the log has gained since the last refresh, and return the day now reached.
 
-    That day is published together with the rows, so after a stop the copy is the old one or the
-    new one, and a second run finds nothing to do. ``origin`` tells where each row came from.
+    The first refresh knows only a day, and takes the changes dated after it. It notes how far the
+    log had been written, so later ones also take in late and corrected changes, whatever their day.
+    That mark is published together with the rows: after a stop the copy is the old one or the new
+    one, and a second run finds nothing to do. ``origin`` tells where each row came from.
     """
     copy = replica.find()
     if copy is None:
         raise MissingDataError(f"there is no replica at {replica.folder}")
-    refreshed_on = parse_day(copy.version)
-    recent = changes.where(F.col("day") > refreshed_on).withColumn("origin", F.lit("log"))
-    reached = recent.agg(F.max("day")).first()[0]
-    if reached is None:
+    day, _, old_mark = copy.version.partition(" ")
+    table, refreshed_on = replica.read(copy), parse_day(day)
+    last_day, mark = _progress(changes, keys)
+    if last_day is None or mark == old_mark:
         return refreshed_on
-    replica.replace(apply_changes(replica.read(copy), recent, keys), reached.isoformat())
+    if not old_mark:
+        due = changes.where(F.col("day") > refreshed_on)
+    elif mark.startswith(ID_MARK) and old_mark.startswith(ID_MARK):
+        unseen = changes.where(F.col("change_id") > int(old_mark.removeprefix(ID_MARK)))
+        touched = unseen.select(image(keys).alias("_touched")).distinct()
+        newest = latest_changes(narrowed_to(changes, keys, unseen), keys)
+        due = newest.join(touched, image(keys) == F.col("_touched"), "left_semi")
+    else:
+        # A log without ids is corrected by rewriting days, which can also take changes back.
+        table, due = table.where("origin = 'replica'"), changes
+    reached = max(refreshed_on, last_day)
+    merged = apply_changes(table, due.withColumn("origin", F.lit("log")), keys)
+    replica.replace(merged, f"{reached} {mark}")
     return reached
+
+
+def _progress(changes: DataFrame, keys: Sequence[str]) -> tuple[date | None, str]:
+    """The log's last day, and a mark of its state: its greatest id, or else a digest."""
+    if dict(changes.dtypes).get("change_id") == "bigint":
+        facts = changes.agg(F.max("day"), F.max("change_id"), F.count_if(F.isnull("change_id")))
+        last_day, greatest, unnumbered = facts.first()
+        if not unnumbered:
+            return last_day, f"{ID_MARK}{greatest}"
+    described = [*keys, *change_order(changes.drop("change_id"))]
+    last_day, digest = changes.agg(
+        F.max("day"), F.sum(F.xxhash64(*described).cast("decimal(38)"))
+    ).first()
+    return last_day, f"digest={digest}"

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.errors import MissingDataError
 from snapledger.functions.address import departement
+from snapledger.sources.datasets import has_data
 from snapledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 NOTHING_TO_REPORT = "The store holds no addresses; integrate a daily file first"
+NOTHING_IN_FOLDER = "There are no addresses in %s"
 TOTAL_COLUMNS = ("total_addresses", "total_communes")
 TOP_COLUMNS = ("place", "departement", "addresses", "communes")
 SUMMARY_COLUMNS = ("departments", "avg_addresses", "min_addresses", "max_addresses")
@@ -66,5 +69,26 @@ def report(store: Store, top: int = 10, prefix_length: int = 2) -> DataFrame:
     latest = store.latest()
     if latest is None:
         logger.warning(NOTHING_TO_REPORT)
-        latest = store.spark.createDataFrame([], "commune_insee string")
+        latest = _no_addresses(store.spark)
     return snapshot_report(latest, top, prefix_length)
+
+
+def report_folder(
+    spark: SparkSession, path: str, top: int = 10, prefix_length: int = 2
+) -> DataFrame:
+    """The report on all rows of any Parquet dataset that has ``commune_insee``, such as a dump.
+
+    Nothing else is read, and nothing is written. A missing or empty folder gives a notice and no
+    rows.
+    """
+    if not has_data(spark, path):
+        logger.warning(NOTHING_IN_FOLDER, path)
+        return snapshot_report(_no_addresses(spark))
+    rows = spark.read.parquet(path)
+    if "commune_insee" not in rows.columns:
+        raise MissingDataError(f"{path} has no column commune_insee")
+    return snapshot_report(rows, top, prefix_length)
+
+
+def _no_addresses(spark: SparkSession) -> DataFrame:
+    return spark.range(0).selectExpr("string(NULL) AS commune_insee")

@@ -43,4 +43,5 @@ def disagreements(store: Store) -> DataFrame:
     if copy is None:
         raise MissingDataError("the store has no latest snapshot to check its log against")
     replayed = with_fingerprint(final_state(store.log.read(last=days[-1]), store.keys))
-    return detect_changes(replayed, store.snapshots.read(copy), store.keys, store.compared)
+    stored = store.snapshots.read(copy, bucketed=True)
+    return detect_changes(replayed, stored, store.keys, store.compared)

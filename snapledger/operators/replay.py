@@ -72,6 +72,30 @@ def state_as_known_at(
     )
 
 
+def month_end_states(
+    changes: DataFrame, keys: Sequence[str], known_on: Column, last: date
+) -> DataFrame:
+    """The table at every month's end up to ``last``, which is given as ``day``, in one pass.
+
+    A change counts from its own day on, or from the date ``known_on`` if that is later.
+    """
+    order, fields = image(change_order(changes)), map(quoted, content_columns(changes))
+    timeline, month = Window.partitionBy(*keys).orderBy("_month"), F.col("_month")
+
+    def stretches(part: DataFrame) -> DataFrame:
+        return (
+            first_per_group(part, [*keys, "_month"], _newest_first(changes))
+            .withColumn("_newest", F.max(order).over(timeline))
+            .where(order == F.col("_newest"))
+            .withColumn("_until", F.coalesce(F.lead(month).over(timeline) - 1, F.lit(last)))
+        )
+
+    dated = changes.withColumn("_month", F.trunc(F.greatest("day", known_on), "month"))
+    months = F.explode(F.sequence(month, "_until", F.expr("interval 1 month")))
+    standing = by_key(dated.where(month <= last), keys, stretches).where(is_live())
+    return standing.withColumn("_month", months).select(F.last_day(month).alias("day"), *fields)
+
+
 def operation_breakdown(changes: DataFrame) -> DataFrame:
     """The number of stored rows per operation."""
     return changes.groupBy("operation").count()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +40,16 @@ def latest_snapshot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return dedup_by_key(latest_file(rows), keys)
 
 
-def file_calendar(rows: DataFrame) -> DataFrame:
+def file_calendar(rows: DataFrame, known_days: Sequence[date] = ()) -> DataFrame:
     """Each day present, with the ``previous_day`` and ``next_day`` present.
 
-    It is marked for broadcast: at one row per day, a century is 36,525 rows.
+    The rows are not read if their days are known. It is marked for broadcast: at one row per day, a
+    century is 36,525 rows.
     """
-    days = rows.select("day").distinct().agg(F.sort_array(F.collect_list("day")).alias("days"))
+    if known_days:
+        days = rows.sparkSession.createDataFrame(pa.table({"days": [list(known_days)]}))
+    else:
+        days = rows.select("day").distinct().agg(F.sort_array(F.collect_list("day")).alias("days"))
     listed = days.select("days", F.posexplode("days").alias("place", "day"))
     return F.broadcast(
         listed.select(
@@ -55,13 +60,15 @@ def file_calendar(rows: DataFrame) -> DataFrame:
     )
 
 
-def linked_snapshots(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def linked_snapshots(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], known_days: Sequence[date] = ()
+) -> DataFrame:
     """The first row of each key and day, linked to the files on either side.
 
     ``after`` holds its ``fields``, and ``before`` those in the previous file, if the key was there.
     ``vanishes`` tells that there is a next file and that it lacks the key.
     """
-    calendar = file_calendar(rows)
+    calendar = file_calendar(rows, known_days)
     history = Window.partitionBy(*keys).orderBy("day")
 
     def link(part: DataFrame) -> DataFrame:
@@ -81,7 +88,11 @@ def linked_snapshots(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]
 
 
 def daily_transitions(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], first_load: bool = True
+    rows: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    first_load: bool = True,
+    known_days: Sequence[date] = (),
 ) -> DataFrame:
     """The transitions of ``fields`` from each file to the next, with their ``day``.
 
@@ -90,7 +101,7 @@ def daily_transitions(
     changed = ~F.col("after").eqNullSafe(F.col("before"))
     if not first_load:
         changed &= F.col("previous_day").isNotNull()
-    moving = linked_snapshots(rows, keys, fields).where(changed | F.col("vanishes"))
+    moving = linked_snapshots(rows, keys, fields, known_days).where(changed | F.col("vanishes"))
     arrival = (changed, "day", "before", "after")
     departure = ("vanishes", "next_day", "after", F.lit(None))
     both = F.stack(F.lit(2), *arrival, *departure).alias("happens", "day", "before", "after")
@@ -103,14 +114,16 @@ def daily_updates(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -
     return linked.where(F.col("before") != F.col("after")).select(*keys, "day", "before", "after")
 
 
-def daily_changes(rows: DataFrame, keys: Sequence[str], strict: bool = False) -> DataFrame:
+def daily_changes(
+    rows: DataFrame, keys: Sequence[str], strict: bool = False, known_days: Sequence[date] = ()
+) -> DataFrame:
     """The log that integrating the files one by one would write, without its hashes.
 
     An update is a different fingerprint or, with ``strict``, any different field. Equal rows have
     equal fingerprints, so only the few rows that differ are hashed.
     """
     fields = content_columns(rows)
-    transitions = daily_transitions(rows, keys, fields)
+    transitions = daily_transitions(rows, keys, fields, known_days=known_days)
     if not strict:
         noticed = fingerprint(fields, "before") != fingerprint(fields, "after")
         transitions = transitions.where(~is_update() | noticed)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger import cli
-from snapledger.errors import SuspectFileError
-from snapledger.jobs.guard import CutFileGuard
+from snapledger.jobs.guard import integrate_guarded
 from snapledger.jobs.integration import integrate_day, integrate_days, integrate_delivered_files
 from snapledger.jobs.maintenance import backfill_day, import_log
 from snapledger.jobs.status import daily_summary, disagreements
@@ -23,8 +21,6 @@ from snapledger.sources.changelog import ChangeLog
 from snapledger.sources.store import Store
 from snapledger.sources.workspace import scratch
 
-logger = logging.getLogger(__name__)
-
 LOGGED_COLUMNS = (*ADDRESS_FIELDS, "hash_value")
 
 _PAIR_COUNTS = ("old_addresses", "new_addresses", "insertions", "deletions", "updates")
@@ -101,15 +97,22 @@ def integrate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrate_with_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that lost most of a department are held back. Returns the days that were stored."""
-    files, store = tables.snapshots(spark, data_dir), empty_store(spark)
-    for day in days_present(files):
-        try:
-            integrate_day(store, day, rows_of_day(files, day), CutFileGuard())
-        except SuspectFileError as refusal:
-            logger.warning("Held back %s: %s", day, refusal)
+    store = empty_store(spark)
+    integrate_guarded(store, tables.snapshots(spark, data_dir))
     return daily_summary(store)
 
 
+def publish_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader finds in the fixed folder where every daily run leaves its snapshot."""
+    files, work = tables.snapshots(spark, data_dir), scratch(spark, "store")
+    store = Store(spark, work.path("store"), latest_path=work.path("current"))
+    for day in (days := days_present(files)):
+        integrate_day(store, day, rows_of_day(files, day))
+    if not days:
+        return logged_changes(store.log).select(*LOGGED_COLUMNS)
+    return spark.read.parquet(store.latest_path)
+
+
 def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that a rebuilt dump needs because fingerprints kept edits out of the log."""
     store = empty_store(spark)
@@ -141,8 +144,10 @@ def full_cycle_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in days:
         cli.run(spark, "integration", day, archive, "--format", "archive", *store)
     cli.run(spark, "report", *store)
+    start = ()
     for day, dump in zip(days, dumps):
-        cli.run(spark, "recompute", day, dump, *store)
+        cli.run(spark, "recompute", day, dump, *start, *store)
+        start = ("--from-dump", day, dump)
     pairs = cli.run(spark, "diff", *dumps).result if len(days) > 1 else []
 
     dated = [dict(zip(_PAIRS.names, (days[old], days[new], *rest))) for old, new, *rest in pairs]

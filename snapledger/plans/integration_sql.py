@@ -65,6 +65,8 @@ kept AS (
 SELECT day, operation, {FIELDS}, voie_nom_regional, hash_value FROM {_DELIVERY_CHANGES}
 """
 
+PUBLISH_LATEST_SNAPSHOT = f"SELECT {FIELDS}, {fingerprint('s')} AS hash_value FROM {LATEST} s"
+
 REPLAY_DRIFT = f"""
 WITH last_changes AS (
     SELECT * FROM ({INTEGRATE_ALL_DAYS})

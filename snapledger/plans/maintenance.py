@@ -11,6 +11,7 @@ from snapledger.analytics import audits
 from snapledger.jobs import maintenance
 from snapledger.schema import ADDRESS_FIELDS
 from snapledger.sources import tables
+from snapledger.sources.store import Store
 from snapledger.sources.workspace import scratch
 
 _CHANGE_COLUMNS = ("day", "operation", *ADDRESS_FIELDS, "hash_value")
@@ -52,8 +53,9 @@ def log_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def revert_bad_day(spark: SparkSession, data_dir: str, day: date | str = "2024-09-17") -> DataFrame:
     """The changes that undo a faulty release: those logged, and those in ``conflict``."""
     work = scratch(spark, "revert")
-    log = maintenance.import_log(tables.changes(spark, data_dir), work.path("log"))
-    reversal = maintenance.revert_day(log, day, work.path("review"))
+    store = Store(spark, work.path("store"))
+    maintenance.import_log(tables.changes(spark, data_dir), store.log.folder.uri)
+    reversal = maintenance.revert_day(store, day, work.path("review"))
     logged, conflicts = (
         rows.select("operation", *ADDRESS_FIELDS, F.lit(conflict).alias("conflict"))
         for rows, conflict in ((reversal.logged, False), (reversal.conflicts, True))

@@ -14,6 +14,7 @@ from snapledger.jobs.maintenance import import_log
 from snapledger.jobs.publish import export_csv
 from snapledger.jobs.recompute import Checkpoints, recompute
 from snapledger.jobs.replica import refresh_replica, store_replica
+from snapledger.jobs.restatement import MonthEndDumps
 from snapledger.operators import replay
 from snapledger.operators.sequence import change_feed
 from snapledger.schema import ADDRESS_FIELDS, KEY, KEYS
@@ -100,3 +101,11 @@ def merge_changes_into_replica(
     replica = store_replica(tables.replica(spark, data_dir), path, refreshed_on)
     refresh_replica(replica, tables.changes(spark, data_dir))
     return replica.read()
+
+
+def restate_published_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that late changes make to the dumps published at each month's end."""
+    work, changes = scratch(spark, "restate"), tables.changes(spark, data_dir)
+    dumps = MonthEndDumps(spark, work.path("dumps"))
+    dumps.publish(changes, as_known_then=True)
+    return dumps.restate(changes, work.path("corrections")).drop("issue")

@@ -1,6 +1,7 @@
 """What the rebuilds of past states return, in DuckDB's SQL."""
 
 from snapledger.plans.shared_sql import (
+    BY_DAY,
     CHANGES,
     FIELDS,
     LOG_DAYS,
@@ -87,3 +88,15 @@ UNION ALL
 SELECT {FIELDS}, hash_value, 'replica'
 FROM {REPLICA} r ANTI JOIN recent ON {same_key("r", "recent")}
 """
+
+_MONTH_ENDS = f"(SELECT DISTINCT last_day(day) AS day FROM {LOG_DAYS})"
+_PUBLISHED = f"""(
+    SELECT m.day, {fields_of("c")}
+    FROM {_MONTH_ENDS} m JOIN {CHANGES} c ON c.day <= m.day AND c.written_at::DATE <= m.day
+    QUALIFY operation <> 'DELETE' AND row_number() OVER (
+        PARTITION BY m.day, cle_interop ORDER BY c.day DESC, change_id DESC) = 1)"""
+
+RESTATE_PUBLISHED_DUMPS = f"""
+SELECT day AS as_of, operation, {FIELDS}
+FROM {differences(_PUBLISHED, states(_MONTH_ENDS), on=BY_DAY)}
+"""

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.analytics import trends
 from snapledger.jobs.publish import publish_typed_table
-from snapledger.jobs.report import department_counts, report
+from snapledger.jobs.report import department_counts, report, report_folder
+from snapledger.operators.replay import state_as_of
 from snapledger.operators.series import days_present, latest_snapshot
 from snapledger.plans.integration import store_with
+from snapledger.plans.replay import MID_2024
 from snapledger.schema import KEYS
 from snapledger.sources import tables
+from snapledger.sources.datasets import write_dataset
 from snapledger.sources.workspace import scratch
 
 
@@ -20,6 +26,20 @@ def report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(store_with(files, days_present(files)[-1:]))
 
 
+def report_snapshot_folder(spark: SparkSession, data_dir: str, day: date = MID_2024) -> DataFrame:
+    """The report on two plain folders: the dump of ``day``, and another publisher's export."""
+    dump = scratch(spark, "report").path("dump")
+    write_dataset(state_as_of(tables.changes(spark, data_dir), KEYS, day), dump)
+    on_dump, on_export = (
+        report_folder(spark, path).select(F.lit(name).alias("dataset"), "*")
+        for name, path in (
+            ("dump", dump),
+            ("export", tables.table_path(data_dir, "address_export")),
+        )
+    )
+    return on_dump.union(on_export)
+
+
 def department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses and communes of every department in the latest snapshot."""
     latest = latest_snapshot(tables.snapshots(spark, data_dir), KEYS)

@@ -9,6 +9,7 @@ from snapledger.plans.shared_sql import (
     number,
     parcel_list,
     real_date,
+    state_at,
     states,
 )
 
@@ -18,22 +19,37 @@ _MEASURES = """count(*) FILTER (operation = 'INSERT') AS insertions,
     count(*) FILTER (operation = 'UPDATE') AS updates,
     count(*) FILTER (operation = 'DELETE') AS deletions, count(DISTINCT cle_interop) AS addresses"""
 
-DEPARTMENT_STATS = f"""
+
+def _departments(rows: str) -> str:
+    return f"""
 SELECT {DEPARTEMENT} AS departement, count(*) AS addresses,
     count(DISTINCT commune_insee) AS communes
-FROM {LATEST} GROUP BY ALL
+FROM {rows} GROUP BY ALL
 """
 
-REPORT_LATEST = f"""
+
+def _report(rows: str) -> str:
+    return f"""
 SELECT row_number() OVER (ORDER BY d.addresses DESC, departement NULLS FIRST)::INT AS place,
     departement, format('{{:,}}', d.addresses) AS addresses, communes,
-    (SELECT count(*) FROM {LATEST}) AS total_addresses,
-    (SELECT count(*) FROM (SELECT DISTINCT commune_insee FROM {LATEST})) AS total_communes,
+    (SELECT count(*) FROM {rows}) AS total_addresses,
+    (SELECT count(*) FROM (SELECT DISTINCT commune_insee FROM {rows})) AS total_communes,
     count(*) OVER () AS departments,
     format('{{:,}}', round_even(avg(d.addresses) OVER (), 0)::BIGINT) AS avg_addresses,
     format('{{:,}}', min(d.addresses) OVER ()) AS min_addresses,
     format('{{:,}}', max(d.addresses) OVER ()) AS max_addresses
-FROM ({DEPARTMENT_STATS}) d QUALIFY place <= 10
+FROM ({_departments(rows)}) d QUALIFY place <= 10
+"""
+
+
+DEPARTMENT_STATS = _departments(LATEST)
+
+REPORT_LATEST = _report(LATEST)
+
+REPORT_SNAPSHOT_FOLDER = f"""
+SELECT 'dump' AS dataset, * FROM ({_report(state_at("DATE '2024-06-30'"))})
+UNION ALL
+SELECT 'export', * FROM ({_report("address_export")})
 """
 
 TYPED_ADDRESS_TABLE = f"""

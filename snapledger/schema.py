@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 # The fields of the national address file, in the order in which it is published.
@@ -35,8 +37,14 @@ INSERT, UPDATE, DELETE = OPERATIONS = ("INSERT", "UPDATE", "DELETE")
 # Columns that say where a row stood in its file or table. The lowest value comes first.
 ORDER_COLUMNS = ("line_id", "row_id")
 
+# Columns that describe a change.
+CHANGE_COLUMNS = ("change_id", "day", "operation", "written_at")
+
 # Columns that describe a row without being part of its content.
-BOOKKEEPING_COLUMNS = (*ORDER_COLUMNS, "change_id", "day", "operation", "hash_value", "written_at")
+BOOKKEEPING_COLUMNS = (*ORDER_COLUMNS, *CHANGE_COLUMNS, "hash_value")
+
+# Added to a delivered column that is named like one of those. It does not alter the name order.
+_DELIVERED = " (delivered)"
 
 _ADDRESS_DDL = ", ".join(f"`{field}` string" for field in ADDRESS_FIELDS)
 SNAPSHOTS_DDL = f"line_id bigint, day date, {_ADDRESS_DDL}"
@@ -57,3 +65,41 @@ DELIVERY_LINES_DDL = "line_id bigint, file_id bigint, line_text string"
 def content_columns(rows: DataFrame) -> list[str]:
     """The columns of ``rows`` that are fingerprinted and compared, keys included."""
     return [name for name in rows.columns if name not in BOOKKEEPING_COLUMNS]
+
+
+def stored_name(name: str) -> str:
+    """The name under which a delivered column is kept apart from the ledger's own."""
+    return name + _DELIVERED if name.lower() in BOOKKEEPING_COLUMNS else name
+
+
+def delivered_name(name: str) -> str:
+    """The name that ``stored_name`` was given."""
+    bare = name.removesuffix(_DELIVERED)
+    return bare if bare.lower() in BOOKKEEPING_COLUMNS else name
+
+
+def stored_keys(keys: Sequence[str]) -> tuple[str, ...]:
+    return tuple(map(stored_name, keys))
+
+
+def as_content(table: DataFrame, keys: Sequence[str] = (), own: Sequence[str] = ()) -> DataFrame:
+    """A table from outside, in which a column such as ``operation`` or ``day`` is content.
+
+    Only its order column and its ``hash_value`` keep their meaning, unless they are among the
+    stored ``keys``, and so do the columns in ``own``.
+    """
+    meant = {name for name in (*ORDER_COLUMNS, "hash_value") if stored_name(name) not in keys}
+    return _renamed(table, lambda name: name if name in {*meant, *own} else stored_name(name))
+
+
+def as_delivered(table: DataFrame) -> DataFrame:
+    """A table for outside readers, with the names back that ``as_content`` will protect again."""
+    names = {name: delivered_name(name) for name in table.columns}
+    return _renamed(
+        table, lambda name: names[name] if names[name].lower() in CHANGE_COLUMNS else name
+    )
+
+
+def _renamed(table: DataFrame, rename: Callable[[str], str]) -> DataFrame:
+    names = list(map(rename, table.columns))
+    return table if names == table.columns else table.toDF(*names)

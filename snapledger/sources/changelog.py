@@ -21,8 +21,8 @@ class ChangeLog:
 
     A note beside the partitions records the columns of all days, so that no footers are read to
     merge schemas; the days being written, which do not count until they are whole; the day at which
-    each write began; and the first day retained. A log from another tool has no note, and gets one
-    with its next write.
+    each write began; the days that undo others; and the first day retained. A log from another tool
+    has no note, and gets one with its next write.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -47,6 +47,15 @@ class ChangeLog:
         """The first day whose table can still be rebuilt."""
         return parse_day(self._note.read().get("retained_from", date.min))
 
+    def is_foreign(self) -> bool:
+        """Whether all that the log holds was written by another tool."""
+        return "schema" not in self._note.read()
+
+    def reverted_on(self, bad_day: date) -> date | None:
+        """The day whose changes undo ``bad_day``, if one was begun."""
+        on_day = self._note.read().get("reverts", {}).get(bad_day.isoformat())
+        return parse_day(on_day) if on_day else None
+
     def expired_partitions(self) -> list[str]:
         """The folders before the first retained day. Nothing reads them any more."""
         first = self.retained_from()
@@ -82,13 +91,18 @@ class ChangeLog:
         """Refuse to write other days while some are unfinished, as that would bury the gap."""
         self._require_finished(set(self.unfinished_days()) - set(days))
 
-    def write(self, changes: DataFrame, days: Sequence[date]) -> None:
+    def write(self, changes: DataFrame, days: Sequence[date], undoing: date | None = None) -> None:
         """Make ``changes`` the whole content of ``days``, and leave all other days alone.
 
-        Writing the same days again, after a stop or with corrected rows, replaces them.
+        Writing the same days again, after a stop or with corrected rows, replaces them. ``undoing``
+        names the day that they revert.
         """
         self.require_writable(days)
-        self._begin(changes, days, writes=self._writes_including(days))
+        noted = self._note.read().get("reverts", {})
+        reverts = {bad: on_day for bad, on_day in noted.items() if parse_day(on_day) not in days}
+        if undoing:
+            reverts[undoing.isoformat()] = days[0].isoformat()
+        self._begin(changes, days, writes=self._writes_including(days), reverts=reverts)
         self._finish(changes, days)
 
     def rewrite(self, changes: DataFrame, days: Sequence[date]) -> None:

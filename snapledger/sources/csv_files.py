@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapledger.errors import MissingDataError
 from snapledger.functions.delimited import SEPARATOR, is_record, split_fields
 from snapledger.functions.rows import image, quoted
-from snapledger.schema import BOOKKEEPING_COLUMNS
+from snapledger.schema import stored_name
 from snapledger.sources.datasets import check_replaceable
+from snapledger.sources.files import Location
 
 _DIALECT = {
     "sep": SEPARATOR,
@@ -19,11 +26,27 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-
-
-def _content_name(name: str) -> str:
-    """Keep a delivered column apart from the ledger's own, without moving it in name order."""
-    return f"{name} (delivered)" if name.lower() in BOOKKEEPING_COLUMNS else name
+_BYTE_ORDER_MARK = "\ufeff"
+# Spark's reader skips the lines that hold nothing but these.
+_BLANK = "".join(map(chr, range(0x21))) + _BYTE_ORDER_MARK
+_HEADERS_AT_ONCE = 16
+
+_by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
+
+
+def _layouts(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The paths to read for each header. Only the first line of each file is fetched."""
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda file: Location(spark, file).first_line(_BLANK), files))
+    layouts: dict[str, list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:
+            literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+            layouts.setdefault(header.removeprefix(_BYTE_ORDER_MARK), []).append(literal)
+    if not layouts:
+        raise MissingDataError(f"{path} has no header")
+    return dict.fromkeys(layouts, [path]) if len(set(headers)) == 1 else layouts
 
 
 def _line_id() -> Column:
@@ -33,20 +56,27 @@ def _line_id() -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """A file, plain or compressed, or a folder of parts with one header, with a ``line_id``.
+    """A file, plain or compressed, or a folder of such files, with a ``line_id``.
 
-    Empty and missing fields are null, surplus ones are dropped and nothing is trimmed. Stray
-    quotes are taken as text. ``multiline`` allows line ends within quotes, at the price of one task
-    per file. A gzip file cannot be split either, so very large deliveries should come in parts.
+    Each file is read by its own header, and columns are matched by name. Empty and missing fields
+    are null, surplus ones are dropped and nothing is trimmed. Stray quotes are taken as text.
+    ``multiline`` allows line ends within quotes, at the price of one task per file. A gzip file
+    cannot be split either, so very large deliveries should come in parts.
     """
-    raw = spark.read.csv(path, header=True, multiLine=multiline, enforceSchema=False, **_DIALECT)
-    if not raw.columns:
-        raise MissingDataError(f"{path} has no header")
+    layouts = _layouts(spark, path).values()
+    return reduce(_by_name, (_read_layout(spark, paths, multiline) for paths in layouts))
+
+
+def _read_layout(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    reader = spark.read.options(header=True, enforceSchema=False, **_DIALECT)
+    raw = reader.csv(paths)
+    if multiline:
+        raw = reader.csv(paths, raw.schema, multiLine=True)
     if _is_one_gzip_file(raw) and not multiline:
-        rows = _parse_on_all_executors(spark.read.text(path), raw.schema)
+        rows = _parse_on_all_executors(spark.read.text(paths), raw.schema)
     else:
         rows = raw.select(_line_id(), image(raw.columns).alias("fields"))
-    return rows.select("line_id", "fields.*").toDF("line_id", *map(_content_name, raw.columns))
+    return rows.select("line_id", "fields.*").toDF("line_id", *map(stored_name, raw.columns))
 
 
 def _is_one_gzip_file(rows: DataFrame) -> bool:
@@ -64,29 +94,44 @@ def _parse_on_all_executors(text: DataFrame, schema: StructType) -> DataFrame:
     return records.select("line_id", F.from_csv("value", schema.toDDL(), _DIALECT).alias("fields"))
 
 
-def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
-    """The ``line_id`` and ``line_text`` of the lines of a file or its parts, and their header."""
-    text = spark.read.text(path)
-    first = text.where(F.col("_metadata.file_block_start") == 0).first()
-    if first is None:
-        raise MissingDataError(f"{path} has no header")
-    lines = text.select(_line_id(), F.col("value").alias("line_text"))
-    if _is_one_gzip_file(text):
-        lines = lines.repartition("line_id.place")
-    return lines.where(F.col("line_text") != first.value), first.value
+def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The lines of a file or a folder, and the distinct headers of its files.
+
+    A line has a ``line_id``, its ``line_text`` and the ``header_text`` of its own file. A header is
+    dropped by its position, so a later line with the same text stays.
+    """
+
+    def below(header: str, paths: list[str]) -> DataFrame:
+        text = spark.read.text(paths)
+        lines = text.select(_line_id(), F.col("value").alias("line_text"))
+        others = lines.where(F.col("line_text") != header)
+        if _is_one_gzip_file(text):
+            others = others.repartition("line_id.place")
+        nth = F.row_number().over(Window.partitionBy("line_id.file_path").orderBy("line_id"))
+        repeats = lines.where(F.col("line_text") == header).withColumn("nth", nth).where("nth > 1")
+        return others.union(repeats.drop("nth")).withColumn("header_text", F.lit(header))
 
+    layouts = _layouts(spark, path)
+    return reduce(DataFrame.union, map(below, layouts, layouts.values())), list(layouts)
 
-def parse_lines(lines: DataFrame, header: str) -> DataFrame:
-    """The records among the lines of one file, as ``line_id`` and the columns of its ``header``.
 
-    Fields are read as by ``read_csv``, except that a misquoted line is skipped.
+def parse_lines(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """The records among some lines, as ``line_id`` and the columns of all ``headers``.
+
+    If there are several of those, each line names its own as ``header_text``. Fields are read as by
+    ``read_csv``, except that a misquoted line is skipped.
     """
-    records = lines.where(is_record("line_text")).withColumn("fields", split_fields("line_text"))
-    values = (
-        f"nullif(get(fields, {index}), '') AS {quoted(_content_name(name))}"
-        for index, name in enumerate(header.split(SEPARATOR))
-    )
-    return records.selectExpr("line_id", *values)
+    layouts = [header.split(SEPARATOR) for header in headers]
+    own = F.array_position(F.lit(list(headers)), F.col("header_text")) if layouts[1:] else F.lit(1)
+
+    def value(name: str) -> str:
+        indexes = ", ".join(str(names.index(name) if name in names else -1) for names in layouts)
+        field = f"get(fields, element_at(array({indexes}), int(layout)))"
+        return f"nullif({field}, '') AS {quoted(stored_name(name))}"
+
+    records = lines.where(is_record("line_text"))
+    split = records.withColumns({"fields": split_fields("line_text"), "layout": own})
+    return split.selectExpr("line_id", *map(value, dict.fromkeys(sum(layouts, []))))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

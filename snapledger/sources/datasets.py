@@ -12,6 +12,11 @@ from snapledger.sources.files import Location
 _WRITER_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging")
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds anything but the hidden files that Spark skips."""
+    return any(not name.startswith(("_", ".")) for name in Location(spark, path).names())
+
+
 def check_replaceable(spark: SparkSession, path: str, partition: str | None = None) -> None:
     """Refuse an output folder that holds anything but an earlier output of the same shape.
 

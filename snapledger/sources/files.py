@@ -67,6 +67,21 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self, skipped: str = "") -> str | None:
+        """The first line with other than ``skipped`` characters. The file may be compressed."""
+        java = partial(_java_class, self.spark)
+        codecs = java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self.fs.getConf())
+        stream = self.fs.open(self.hadoop_path)
+        try:
+            if codec := codecs.getCodec(self.hadoop_path):
+                stream = codec.createInputStream(stream)
+            reader = java("java.io.BufferedReader")(
+                java("java.io.InputStreamReader")(stream, "UTF-8")
+            )
+            return next((line for line in iter(reader.readLine, None) if line.strip(skipped)), None)
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         stream = self._without_checksum_files.create(self.hadoop_path, True)
         try:

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.rows import derived_id, with_fingerprint
+from snapledger.operators.dedup import dedup_by_key
 from snapledger.operators.replay import change_order, final_state
-from snapledger.schema import KEYS
+from snapledger.schema import KEYS, as_content, as_delivered, stored_keys
 from snapledger.sources.changelog import ChangeLog
-from snapledger.sources.swap_table import SwapTable
+from snapledger.sources.datasets import check_apart, check_replaceable, has_data, write_dataset
+from snapledger.sources.files import Location
+from snapledger.sources.swap_table import Copy, SwapTable
 
 logger = logging.getLogger(__name__)
 
@@ -24,8 +27,10 @@ class Store:
     The log alone says what has been integrated. A stored snapshot only saves replaying it, so one
     that is lost or half written is rebuilt and never mistaken for a first run.
 
-    With ``strict``, updates are found by comparing fields instead of fingerprints. ``log_path``
-    adopts an existing day-partitioned log where it lies.
+    With ``strict``, updates are found by comparing fields instead of fingerprints. ``latest_path``
+    names a folder in which every run also leaves the latest snapshot, for readers that know nothing
+    of the store. ``log_path`` adopts an existing day-partitioned log where it lies; a snapshot that
+    its writer left in ``latest_path`` is then trusted, and the log is not replayed.
     """
 
     def __init__(
@@ -35,23 +40,30 @@ class Store:
         keys: Sequence[str] = KEYS,
         strict: bool = False,
         log_path: str | None = None,
+        latest_path: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
-        self.keys = tuple(keys)
+        self.keys = stored_keys(keys)
         self.strict = strict
         self.log = ChangeLog(spark, log_path or f"{root}/log")
-        self.snapshots = SwapTable(spark, f"{root}/latest", bucket_keys=keys)
+        self.snapshots = SwapTable(spark, f"{root}/latest", bucket_keys=self.keys)
+        self.latest_path = latest_path
+        if latest_path:
+            check_apart(spark, latest_path, self.log.folder, self.snapshots.folder)
+            check_replaceable(spark, latest_path)
 
     @property
     def compared(self) -> list[str] | None:
         """The columns whose difference makes an update. None stands for all of the content."""
         return None if self.strict else ["hash_value"]
 
-    def snapshot(self, day: date) -> DataFrame:
-        """The table on ``day``, with ``hash_value``."""
+    def snapshot(self, day: date, bucketed: bool = False) -> DataFrame:
+        """The table on ``day``, with ``hash_value``. Ask for it ``bucketed`` to join it by key."""
         if copy := self.snapshots.find(day.isoformat()):
-            return self.snapshots.read(copy)
+            return self.snapshots.read(copy, bucketed)
+        if day == self._adoptable_day():
+            return self._foreign_snapshot()
         logger.info("No whole snapshot of %s is stored; rebuilding it from the log", day)
         return with_fingerprint(final_state(self.log.read(last=day), self.keys))
 
@@ -60,6 +72,31 @@ class Store:
         days = self.log.days()
         return self.snapshot(days[-1]) if days else None
 
+    def publish(self, copy: Copy) -> None:
+        """Make a staged snapshot the latest, for outside readers too.
+
+        Plain Parquet cannot be swapped at once. Their folder is whole when it has its ``_SUCCESS``.
+        """
+        self.snapshots.publish(copy)
+        if self.latest_path:
+            write_dataset(as_delivered(self.snapshots.read(copy)), self.latest_path)
+
+    def adopt(self) -> None:
+        """Copy another writer's snapshot into the store, before a run replaces it."""
+        if (day := self._adoptable_day()) and not self.snapshots.find(day.isoformat()):
+            logger.info("Adopting %s as the snapshot of %s", self.latest_path, day)
+            self.snapshots.replace(self._foreign_snapshot(), day.isoformat())
+
+    def _adoptable_day(self) -> date | None:
+        if self.latest_path and self.log.is_foreign() and has_data(self.spark, self.latest_path):
+            half_written = (Location(self.spark, self.latest_path) / "_temporary").exists()
+            return None if half_written else max(self.log.days(), default=None)
+        return None
+
+    def _foreign_snapshot(self) -> DataFrame:
+        rows = as_content(self.spark.read.parquet(self.latest_path), self.keys)
+        return with_fingerprint(dedup_by_key(rows, self.keys), if_missing=True)
+
     def history(self, last: date = date.max) -> DataFrame:
         """The log up to a day as the analytics take it: with ``change_id`` and ``written_at``.
 

@@ -27,10 +27,11 @@ class Copy:
 
 
 class SwapTable:
-    """Two Parquet folders, ``a`` and ``b``, that are written in turn.
+    """Parquet folders, ``a`` and ``b``, that are written in turn.
 
-    A copy counts once the note lists it, and only while its files have the size noted there. A
-    stop therefore leaves the old copy or the new one, and storage never exceeds two copies.
+    A copy counts once the note lists it, and only while its files have the size noted there. The
+    current copy is never written over, so a stop leaves the old one or the new one. A third folder,
+    ``c``, comes into use when an older copy has to be kept as well.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_keys: Sequence[str] = ()) -> None:
@@ -51,22 +52,26 @@ class SwapTable:
         """The folder of a copy, which any Parquet reader can open."""
         return f"{self.folder}/{copy.slot}"
 
-    def read(self, copy: Copy | None = None) -> DataFrame:
-        """The rows of a copy, by default of the one published last."""
+    def read(self, copy: Copy | None = None, bucketed: bool = False) -> DataFrame:
+        """The rows of a copy, by default of the one published last.
+
+        Ask for them ``bucketed`` where a join on the keys follows. That needs the catalog.
+        """
         copy = copy or self.find()
         if copy is None:
             raise MissingDataError(f"there is no whole table at {self.folder}")
         schema = StructType.fromJson(copy.schema)
-        if copy.bucket_keys:
+        if bucketed and copy.bucket_keys:
             return read_bucketed(
                 self.spark, self.path(copy), schema, copy.bucket_keys, copy.buckets
             )
         return self.spark.read.schema(schema).parquet(self.path(copy))
 
-    def stage(self, rows: DataFrame, version: str, keep: Copy | None) -> Copy:
-        """Write a copy beside ``keep``, giving up any other. It counts only once published."""
-        self._note.update(copies=[asdict(keep)] if keep else [])
-        slot = "b" if keep and keep.slot == "a" else "a"
+    def stage(self, rows: DataFrame, version: str, keep: Copy | None = None) -> Copy:
+        """Write a copy beside the current one and ``keep``. It counts only once published."""
+        kept = {copy.slot: asdict(copy) for copy in (keep, self.find()) if copy}
+        self._note.update(copies=list(kept.values()))
+        slot = next(slot for slot in "abc" if slot not in kept)
         target, buckets = self.folder / slot, natural_buckets(self.spark)
         self._write(rows, target, buckets)
         schema = rows.schema.jsonValue()
@@ -76,14 +81,15 @@ class SwapTable:
         """Make a staged copy the current one."""
         self._note.update(copies=[*self._note.read()["copies"], asdict(copy)])
 
-    def withdraw(self, version: str) -> None:
-        """Stop using the copy of a version that no longer holds."""
-        listed = self._note.read().get("copies", ())
-        self._note.update(copies=[entry for entry in listed if entry["version"] != version])
+    def withdraw(self, *versions: str) -> None:
+        """Stop using the copies of versions that no longer hold."""
+        listed = self._note.read().get("copies", [])
+        if (valid := [entry for entry in listed if entry["version"] not in versions]) != listed:
+            self._note.update(copies=valid)
 
     def replace(self, rows: DataFrame, version: str) -> None:
         """Stage and publish ``rows``, which may be derived from the current copy."""
-        self.publish(self.stage(rows, version, keep=self.find()))
+        self.publish(self.stage(rows, version))
 
     def _write(self, rows: DataFrame, target: Location, buckets: int) -> None:
         if self._bucket_keys:

@@ -37,7 +37,8 @@ class Workspace:
         """Compute ``rows`` once into this workspace, where the loss of an executor cannot reach.
 
         They are written as Parquet, so that later steps know their true size. A plain checkpoint
-        hands on the estimate instead, and a loop of joins multiplies that until planning never ends.
+        hands on the estimate instead, and a loop of joins multiplies that until planning never
+        ends.
         """
         path = self.path(uuid.uuid4().hex)
         rows.write.parquet(path)

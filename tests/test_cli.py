@@ -7,7 +7,7 @@ import pytest
 from snapledger import cli
 from snapledger.jobs.integration import DayReport
 from tests.awkward_tables import FILE_DAYS
-from tests.support import address, bag, files_below, jan
+from tests.support import address, bag, files_below, frame, jan
 
 COMMUNES = "01001 01001 01002 01003 02001 02002 02003 03001 03001 03002".split()
 FIRST = {f"{commune}_rue_{n:05d}": f"{commune};{n}" for n, commune in enumerate(COMMUNES)}
@@ -65,6 +65,39 @@ def test_rebuilt_dumps_retrace_the_daily_files(spark, folder, tmp_path):
     assert bag(operations) == bag([("INSERT",), *[("UPDATE",)] * 3])
 
 
+def test_any_folder_can_be_reported_on_without_a_store(spark, folder, tmp_path, monkeypatch):
+    expected = cli.run(spark, "report", "--store", folder / "store").text
+    cli.run(spark, "recompute", jan(3), tmp_path / "dump", "--store", folder / "store")
+    monkeypatch.setattr("snapledger.ChangeLog.read", None)
+    latest = cli.run(spark, "latest", "--store", folder / "store").text
+    for path in (tmp_path / "dump", latest):
+        assert cli.run(spark, "report", path).text == expected
+    (tmp_path / "empty").mkdir()
+    for path in (tmp_path / "empty", tmp_path / "absent"):
+        assert cli.run(spark, "report", path).text == f"There are no addresses in {path}"
+
+
+@pytest.mark.parametrize(("keys", "counts"), [("k", (0, 0, 2)), ("k,day", (1, 1, 1))])
+def test_columns_named_like_those_of_the_log_are_content(spark, tmp_path, keys, counts):
+    ddl = "k string, operation string, day date, change_id int, Written_At string"
+    old = [("a", "buy", jan(9), 1, "x"), ("b", "buy", jan(9), 2, "y")]
+    new = [("a", "sell", jan(9), 1, "x"), ("b", "buy", jan(8), 2, "y")]
+    options = ("--keys", keys, "--store", tmp_path / "store")
+    for day, rows in ((1, old), (2, new)):
+        frame(spark, rows, ddl).write.parquet(str(tmp_path / str(day)))
+        done = cli.run(
+            spark, "integration", jan(day), tmp_path / str(day), "--format", "parquet", *options
+        )
+    assert done.result == DayReport(jan(2), *counts)
+    dump = cli.run(spark, "recompute", jan(2), tmp_path / "dump", *options).result.rows
+    assert (dump.columns, bag(dump)) == (frame(spark, [], ddl).columns, bag(new))
+
+    compared = ("diff", tmp_path / "1", tmp_path / "dump", "--rows", tmp_path / "rows")
+    assert cli.run(spark, *compared, "--keys", keys).result[0][-3:] == counts
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == sum(counts)
+    assert cli.run(spark, *compared, "--keys", "k", "--ignore", "day").result[0][-3:] == (0, 0, 1)
+
+
 def test_an_exported_day_can_be_integrated_elsewhere(spark, folder, tmp_path):
     cli.run(spark, "export", jan(2), tmp_path / "csv", "--store", folder / "store")
     store = ("--store", tmp_path / "store")

@@ -10,7 +10,8 @@ from snapledger.functions.delimited import join_fields
 from snapledger.operators.dedup import dedup_by_key
 from snapledger.session import settings
 from snapledger.sources.csv_files import read_csv, write_csv
-from tests.support import bag, table
+from snapledger.sources.daily_files import read_daily_file
+from tests.support import bag, jan, table
 
 
 def test_fields_stay_text_and_lines_of_the_wrong_length_are_kept(spark, tmp_path):
@@ -71,3 +72,23 @@ def test_an_export_holds_the_expected_lines_and_reads_back(spark, tmp_path):
     assert [line for line in lines if f"\n{line}\n" not in "".join(parts)] == []
     read_back = read_csv(spark, str(tmp_path), multiline=True).drop("line_id")
     assert bag(read_back) == bag((key or None, value or None) for key, value in rows.collect())
+
+
+@pytest.mark.parametrize("form", ["csv", "multiline-csv", "strict-csv"])
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, form):
+    files = {
+        "1.csv": b"k;v\na;1\nk;v",
+        "2 [moved] 100%.csv": "\ufeffv;k\n2;b".encode(),
+        "3.csv.gz": gzip.compress(b"w;k;v\r\nx;c;3"),
+        "4.csv": b"\nk\nd",
+        "5.csv": b"",
+        "6.csv": b"k;v\ne;5",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_daily_file(spark, str(tmp_path), jan(1), form).orderBy("line_id").drop("line_id")
+    assert rows.columns == ["k", "v", "w"]
+    assert rows.collect() == [
+        *[("a", "1", None), ("k", "v", None), ("b", "2", None)],
+        *[("c", "3", "x"), ("d", None, None), ("e", "5", None)],
+    ]

@@ -1,12 +1,18 @@
 """Files that were cut short are held back, and the next whole one is compared with the last."""
 
 from collections import Counter
+from functools import reduce
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapledger import CutFileGuard, Store, integrate_day
 from snapledger.errors import SuspectFileError
+from snapledger.jobs.guard import integrate_guarded
 from snapledger.jobs.integration import DayReport
+from snapledger.jobs.status import disagreements
 from snapledger.plans.integration import integrate_with_guard
 from snapledger.plans.shared_sql import DEPARTEMENT, SNAPSHOTS, fingerprint
 from tests.support import bag, files_below, frame, jan, sql
@@ -33,18 +39,42 @@ def test_a_cut_file_leaves_the_log_and_the_latest_snapshot_alone(spark, tmp_path
     assert integrate_day(store, jan(3), file(spark, aa=21, bb=20), guard) == DayReport(jan(3), 1)
 
 
+def test_a_refused_second_delivery_leaves_the_published_snapshot_whole(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), latest_path=str(tmp_path / "public"))
+    for day in (1, 2):
+        integrate_day(store, jan(day), file(spark, aa=20 + day, bb=20))
+    published = store.snapshots.find()
+    folders = (store.snapshots.path(published), store.latest_path, store.log.folder)
+    before = list(map(files_below, folders))
+    with pytest.raises(SuspectFileError):
+        integrate_day(store, jan(2), file(spark, aa=22), CutFileGuard())
+    assert (store.snapshots.find(), list(map(files_below, folders))) == (published, before)
+    assert disagreements(store).isEmpty()
+
+
+def test_a_loss_is_accepted_when_it_is_named_or_has_lasted(spark, tmp_path):
+    sizes = [{"aa": 20, "bb": 20, "cc": 20}, {"aa": 20, "bb": 20}, *[{"aa": 20}] * 4]
+    days = (file(spark, **size).withColumn("day", F.lit(jan(n))) for n, size in enumerate(sizes, 1))
+    store, guard = Store(spark, str(tmp_path)), CutFileGuard(accepted=frozenset({"cc"}))
+    assert integrate_guarded(store, reduce(DataFrame.union, days), guard) == [jan(3), jan(4)]
+    assert store.log.days() == [jan(1), jan(2), jan(5), jan(6)]
+
+
 def guarded_by_hand(data_dir):
     query = f"SELECT day, cle_interop, {DEPARTEMENT}, {fingerprint('s')} FROM {SNAPSHOTS} s"
-    files, old = {}, {}
+    files, old, refused = {}, {}, []
     for day, key, *content in sql(data_dir, query)[1]:
         files.setdefault(day, {})[key] = content
     for day, new in sorted(files.items()):
         sizes = Counter(old[key][0] for key in old.keys() - {None})
         missing = Counter(old[key][0] for key in old.keys() - new.keys() - {None})
-        if not any(lost >= 10 and 2 * lost > sizes[code] for code, lost in missing.items()):
+        cut = {code for code, lost in missing.items() if lost >= 10 and 2 * lost > sizes[code]}
+        if cut.difference(*(first & second for first, second in pairwise(refused))):
+            refused.append(cut)
+        else:
             updates = sum(old[key][1] != new[key][1] for key in old.keys() & new.keys())
             yield day, len(new.keys() - old.keys()), len(old.keys() - new.keys()), updates, len(new)
-            old = new
+            old, refused = new, []
 
 
 def test_only_the_cut_file_of_the_sample_is_held_back(spark, data_root):

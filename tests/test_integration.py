@@ -3,6 +3,7 @@
 import shutil
 from functools import reduce
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snapledger import ChangeLog, Store, integrate_day, integrate_days
 from snapledger.errors import BadDayError, MissingDataError, OutOfOrderError, UnfinishedWriteError
+from snapledger.functions.rows import with_fingerprint
 from snapledger.jobs.integration import DayReport
 from snapledger.jobs.status import daily_summary, disagreements
 from snapledger.operators.replay import state_as_of
@@ -192,3 +194,31 @@ def test_a_log_written_by_another_tool_is_adopted(spark, tmp_path):
     integrate(store, 2, 3, 5)
     assert logged(store) == EXPECTED_LOG
     assert spark.read.parquet(str(tmp_path / "theirs")).count() == EXPECTED_LOG.total()
+
+
+def test_outside_readers_find_each_day_in_one_folder(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), ["k"], latest_path=str(tmp_path / "public"))
+    for day, rows in FILES.items():
+        integrate(store, day)
+        public = pq.read_table(tmp_path / "public")
+        assert public.column_names == ["k", "v", "hash_value"]
+        assert bag((row["k"], row["v"]) for row in public.to_pylist()) == bag(rows)
+
+
+def test_an_adopted_snapshot_is_trusted_through_a_stop_and_no_history_is_replayed(
+    spark, tmp_path, monkeypatch
+):
+    log, latest = str(tmp_path / "their-log"), str(tmp_path / "their-latest")
+    history = with_fingerprint(small_log(spark, (1, "INSERT", "only in the log", "1")))
+    history.drop("change_id").write.parquet(log, partitionBy="day")
+    with_fingerprint(table(spark, *FILES[1])).select("hash_value", "v", "k").write.parquet(latest)
+    store = Store(spark, str(tmp_path / "ours"), ["k"], log_path=log, latest_path=latest)
+    first_day = files_below(store.log.partition(jan(1)))
+    monkeypatch.setattr("snapledger.sources.store.final_state", None)
+    assert store.latest().count() == 3
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Store, "publish", stop)
+        integrate(store, 2)
+    assert integrate(store, 2, 2) == [DayReport(jan(2), 1, 1, 1)] * 2
+    assert bag(spark.read.parquet(latest).select("k", "v")) == bag(FILES[2])
+    assert files_below(store.log.partition(jan(1))) == first_day

@@ -1,15 +1,20 @@
 """Jobs that alter or read a stored log, and what a stop leaves of them."""
 
+from datetime import date, datetime, time
+
 import pytest
+from pyspark.sql import functions as F
 
-from snapledger import ChangeLog, Checkpoints, recompute
+from snapledger import ChangeLog, Checkpoints, Store, integrate_day, recompute
 from snapledger.errors import BadDayError, MissingDataError, OutOfOrderError, UnsafeOutputError
 from snapledger.jobs import recompute as recompute_job
 from snapledger.jobs.maintenance import backfill_day, import_log, rebase_log, revert_day
 from snapledger.jobs.replica import refresh_replica, store_replica
+from snapledger.jobs.restatement import MonthEndDumps
+from snapledger.jobs.status import disagreements
 from snapledger.operators.replay import state_as_of
 from snapledger.sources.swap_table import SwapTable
-from tests.support import bag, files_below, jan, local, small_log, table
+from tests.support import bag, files_below, frame, jan, local, small_log, table
 from tests.test_integration import EXPECTED_LOG, FILES, integrate, logged, stop
 
 CHANGES = [
@@ -108,15 +113,40 @@ def test_a_rebase_keeps_every_later_state(log, monkeypatch, stopped):
     assert files_below(log.folder) == everything
 
 
-def test_a_revert_undoes_only_what_was_not_changed_again(log, tmp_path):
+def test_a_revert_undoes_only_what_was_not_changed_again(spark, log, tmp_path):
+    store, review = Store(spark, str(tmp_path), ["k"]), str(tmp_path / "review")
     history = [files_below(log.partition(day)) for day in log.days()]
-    reversal = revert_day(log, jan(2), str(tmp_path / "review"), ["k"])
+    reversal = revert_day(store, jan(2), review)
     assert reversal.day == jan(6)
     assert bag(reversal.conflicts) == bag([("UPDATE", "a", "1")])
     assert state(log, 6) == bag([("a", "3"), ("b", "1"), (None, "1"), ("d", "1")])
     assert [files_below(log.partition(day)) for day in log.days()[:-1]] == history
     with pytest.raises(OutOfOrderError):
-        revert_day(log, jan(2), str(tmp_path / "review"), ["k"], on_day=jan(6))
+        revert_day(store, jan(3), review, on_day=jan(6))
+
+
+@pytest.mark.parametrize(
+    ("part", "step"), [(ChangeLog, "_write_partition"), (SwapTable, "publish")]
+)
+def test_a_stopped_revert_ends_with_new_ids_and_a_snapshot_and_is_done_once(
+    spark, store, tmp_path, monkeypatch, part, step
+):
+    changes = small_log(spark, *CHANGES).withColumn(
+        "written_at", F.col("day").cast("timestamp_ntz")
+    )
+    import_log(changes, store.log.folder.uri)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(part, step, stop)
+        revert_day(store, jan(2), str(tmp_path / "review"))
+    added = revert_day(store, jan(2), str(tmp_path / "review")).logged.collect()
+    assert len({row.change_id for row in added}) == 2
+    assert all(row.change_id >= len(CHANGES) and row.written_at.date() > jan(5) for row in added)
+    assert disagreements(store).isEmpty()
+
+    everything = files_below(tmp_path)
+    again = revert_day(store, jan(2), str(tmp_path / "review"))
+    assert (again.day, bag(again.conflicts)) == (jan(6), bag([("UPDATE", "a", "1")]))
+    assert files_below(tmp_path) == everything
 
 
 @pytest.mark.parametrize("order", [(2, 3, 5, 1), (1, 3, 5, 2), (1, 2, 3, 5)])
@@ -153,3 +183,71 @@ def test_a_replica_is_the_old_or_the_new_copy_and_merges_once(spark, tmp_path, m
     merged = files_below(tmp_path)
     assert refresh_replica(replica, changes, ["k"]) == jan(5)
     assert files_below(tmp_path) == merged
+
+
+def test_a_second_refresh_takes_in_late_and_corrected_changes(spark, tmp_path):
+    replica = store_replica(table(spark), str(tmp_path), "2024-12-31", ["k"])
+    refresh_replica(replica, small_log(spark, *CHANGES), ["k"])
+    late = [
+        (4, "DELETE", "d", "1"),
+        (5, "UPDATE", "a", "corrected"),
+        (1, "UPDATE", None, "outdated"),
+    ]
+    assert refresh_replica(replica, small_log(spark, *CHANGES, *late), ["k"]) == jan(5)
+    assert bag(replica.read().drop("origin")) == bag([("a", "corrected"), (None, "2")])
+
+
+def test_a_second_refresh_follows_a_rewritten_day_of_a_log_without_ids(spark, store, tmp_path):
+    replica = store_replica(table(spark), str(tmp_path / "replica"), "2024-12-31", ["k"])
+    integrate(store, 1)
+    integrate_day(store, jan(2), table(spark, ("wrong", "file")))
+    refresh_replica(replica, store.log.read(), ["k"])
+    integrate(store, 2)
+    refresh_replica(replica, store.log.read(), ["k"])
+    assert bag(replica.read().select("k", "v")) == bag(FILES[2])
+
+
+def test_only_wrong_dumps_are_restated_and_no_correction_is_lost(spark, tmp_path, monkeypatch):
+    def log_of(*late):
+        rows = [(jan(5), "INSERT", "a", "1"), (jan(5), "INSERT", None, "1")]
+        rows += [(date(2025, 3, 1), "UPDATE", "a", "3")]
+        timed = [(*row, datetime.combine(row[0], time.max)) for row in rows] + list(late)
+        ddl = (
+            "change_id long, day date, operation string, k string, v string, "
+            "written_at timestamp_ntz"
+        )
+        return frame(spark, [(number, *row) for number, row in enumerate(timed)], ddl)
+
+    dumps, output = MonthEndDumps(spark, str(tmp_path / "dumps"), ["k"]), str(tmp_path / "issued")
+    february, march = date(2025, 2, 28), date(2025, 3, 31)
+    just_late = (jan(31), "UPDATE", "a", "2", datetime(2025, 2, 1))
+    dumps.publish(log_of(just_late), as_known_then=True)
+    sound = [files_below(dumps.stored.partition(day)) for day in (february, march)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ChangeLog, "_write_partition", stop)
+        dumps.restate(log_of(just_late), output)
+    first_issue = [(jan(31), "UPDATE", "a", "2", 1)]
+    assert bag(dumps.restate(log_of(just_late), output)) == bag(first_issue)
+    assert [files_below(dumps.stored.partition(day)) for day in (february, march)] == sound
+
+    everything = files_below(tmp_path)
+    dumps.publish(log_of(just_late), as_known_then=True)
+    assert bag(dumps.restate(log_of(just_late), output)) == bag(first_issue)
+    assert files_below(tmp_path) == everything
+
+    later_still = (february, "DELETE", None, "1", datetime(2025, 6, 1))
+    second_issue = [(day, "DELETE", None, "1", 2) for day in (february, march)]
+    assert bag(dumps.restate(log_of(just_late, later_still), output)) == bag(
+        first_issue + second_issue
+    )
+    assert bag(dumps.stored.read().select("day", "k", "v")) == bag(
+        [(jan(31), "a", "2"), (jan(31), None, "1"), (february, "a", "2"), (march, "a", "3")]
+    )
+
+
+def test_a_dump_can_start_from_an_earlier_one(log, tmp_path):
+    earlier = (jan(2), recompute(log, jan(2), str(tmp_path / "2"), ["k"]).path)
+    dump = recompute(log, jan(5), str(tmp_path / "5"), ["k"], earlier=earlier)
+    assert (sum(dump.replayed.values()), bag(dump.rows)) == (3, STATE_ON_5)
+    with pytest.raises(OutOfOrderError):
+        recompute(log, jan(1), str(tmp_path / "1"), ["k"], earlier=earlier)
