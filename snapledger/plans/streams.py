@@ -17,11 +17,10 @@ from snapledger.plans.integration import logged_changes
 from snapledger.schema import ADDRESS_FIELDS, CHANGES_DDL, SNAPSHOTS_DDL
 from snapledger.sources import tables
 from snapledger.sources.store import Store
-from snapledger.sources.swap_table import SwapTable
 from snapledger.sources.workspace import scratch
 from snapledger.streaming import alerts, live_table, monitors
 from snapledger.streaming.integration import start_integration
-from snapledger.streaming.runner import landing_stream, start_report
+from snapledger.streaming.runner import landing_stream
 
 SECOND_WAVE_YEAR = 2024
 
@@ -50,14 +49,6 @@ def _stream_changes(
     )
 
 
-def _monitored(
-    spark: SparkSession, data_dir: str, monitor: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    folder = scratch(spark, "monitor").path("report")
-    _stream_changes(spark, data_dir, lambda changes: start_report(monitor(changes), folder))
-    return SwapTable(spark, folder).read()
-
-
 def stream_integrate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after the daily files have landed: first the backlog, then the last day."""
     work, files = scratch(spark, "stream"), tables.snapshots(spark, data_dir)
@@ -85,12 +76,16 @@ def stream_department_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed changes per week, department and operation, and how many came late."""
-    return _monitored(spark, data_dir, monitors.weekly_counts)
+    counts = monitors.WeeklyCounts(spark, scratch(spark, "stream").path("report"))
+    _stream_changes(spark, data_dir, counts.start)
+    return counts.read()
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commune's streamed changes, grouped into bursts of editing work."""
-    return _monitored(spark, data_dir, monitors.edit_sessions)
+    sessions = monitors.EditSessions(spark, scratch(spark, "stream").path("report"))
+    _stream_changes(spark, data_dir, sessions.start)
+    return sessions.read()
 
 
 def stream_outdated_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

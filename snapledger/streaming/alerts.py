@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.operators.skew import measure_spread
+from snapledger.operators.skew import doubly_salted_join
 from snapledger.schema import CHANGES_DDL, KEY, LOOKUPS_DDL
 from snapledger.sources.files import Location
 from snapledger.sources.workspace import scratch
@@ -66,17 +66,15 @@ def new_pairs(events: DataFrame, is_new: Column) -> DataFrame:
 
     A key that is hot among the lookups of a period, among its changes or among both is split.
     """
-    on = [KEY, "period"]
-    lookups = events.where("lookup_id IS NOT NULL").select(*LOOKUP_FIELDS, "period", is_new.alias("new_lookup"))
-    changes = events.where("change_id IS NOT NULL").select(*CHANGE_FIELDS, "period", is_new.alias("new_change"))
-    demand, churn = measure_spread(lookups, on), measure_spread(changes, on)
+    lookups = events.where("lookup_id IS NOT NULL").select(
+        *LOOKUP_FIELDS, "period", is_new.alias("new")
+    )
     # A new change meets the old and the new lookups, and an old change only the new ones.
-    wanted = F.explode(F.when(F.col("new_change"), F.lit([False, True])).otherwise(F.lit([True])))
-    asked = churn.repeat(demand.deal(lookups, "lookup_salt"), "change_salt")
-    written = demand.repeat(churn.deal(changes, "change_salt"), "lookup_salt").withColumn("new_lookup", wanted)
+    meets = F.explode(F.when(is_new, F.lit([False, True])).otherwise(F.lit([True]))).alias("new")
+    changes = events.where("change_id IS NOT NULL").select(*CHANGE_FIELDS, "period", meets)
     requested_at, written_at = F.col("requested_at"), F.col("written_at")
     return (
-        asked.join(written, [*on, "new_lookup", "lookup_salt", "change_salt"])
+        doubly_salted_join(lookups, changes, [KEY, "period", "new"])
         .where((written_at > requested_at) & (written_at <= requested_at + WINDOW))
         .select("lookup_id", "change_id", KEY, "requested_at", "operation", "day", "written_at")
     )
@@ -96,7 +94,9 @@ def _file_and_recall(batch: DataFrame, folder: str) -> DataFrame:
     spark = batch.sparkSession
     with scratch(spark, "batch") as work:
         batch = work.keep(batch)
-        periods = [f"{folder}/period={row.period}" for row in batch.select("period").distinct().collect()]
+        periods = [
+            f"{folder}/period={row.period}" for row in batch.select("period").distinct().collect()
+        ]
         writer = batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("period", "batch").parquet(folder)
     return spark.read.schema(batch.schema).option("basePath", folder).parquet(*periods)

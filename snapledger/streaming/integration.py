@@ -2,22 +2,75 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.jobs.integration import integrate_days
+from snapledger.days import parse_day
+from snapledger.jobs.integration import as_snapshot, integrate_days
+from snapledger.jobs.maintenance import backfill_day
+from snapledger.operators.series import days_present, rows_of_day
+from snapledger.sources.files import Location, Note
 from snapledger.sources.store import Store
 from snapledger.streaming.runner import start
 
+logger = logging.getLogger(__name__)
+
 
 def start_integration(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the store current from a stream of whole days in date order.
+    """Keep the store current from a stream of daily files.
 
-    A day must land at once, as one file or a folder that is moved in. Days that arrive together
-    are integrated in one pass. A batch that is replayed after a stop replaces its own days.
+    New days that arrive together are integrated in one pass. Rows of a day that is integrated
+    already are a further part of its file: they follow the earlier parts, and the day is logged
+    anew. A day that comes late is fitted in. One from before the retained history is written to
+    ``set-aside`` in the store. To replace a wrong file, use ``integrate_day`` or ``backfill_day``.
     """
 
-    def integrate(batch: DataFrame, _batch_id: int) -> None:
-        integrate_days(store, batch)
+    def integrate(batch: DataFrame, batch_id: int) -> None:
+        past_days = _integrate_past_days(store, batch, batch_id)
+        integrate_days(store, batch.where(~F.col("day").isin(past_days)))
 
     return start(files.writeStream.foreachBatch(integrate), store.root, every)
+
+
+def _integrate_past_days(store: Store, batch: DataFrame, batch_id: int) -> list[date]:
+    """Fit in, and return, the days that the log had reached before this batch first came.
+
+    Their whole files are stored and noted with the batch id before the log is touched. A replay
+    thus neither takes its own days for earlier ones, nor depends on a day that it left half
+    written.
+    """
+    folder = Location(store.spark, f"{store.root}/_stream")
+    note = Note(folder)
+    if note.read().get("batch") != batch_id:
+        logged = store.log.days()
+        days = days_present(batch.where(F.col("day") <= logged[-1])) if logged else []
+        for number, day in enumerate(days):
+            rows = rows_of_day(batch, day)
+            whole = _after_earlier_parts(store, day, rows) if day in logged else rows
+            whole.write.mode("overwrite").parquet(f"{folder}/file-{number}")
+        note.update(batch=batch_id, days=[day.isoformat() for day in days], done=0)
+
+    days = list(map(parse_day, note.read()["days"]))
+    for number in range(note.read()["done"], len(days)):
+        day, rows = days[number], store.spark.read.parquet(f"{folder}/file-{number}")
+        if day < store.log.retained_from():
+            logger.warning("Set aside rows of %s, which precedes the retained history", day)
+            rows.write.mode("overwrite").parquet(
+                f"{store.root}/set-aside/day={day}/batch={batch_id}"
+            )
+        else:
+            backfill_day(store, day, rows)
+        note.update(done=number + 1)
+    return days
+
+
+def _after_earlier_parts(store: Store, day: date, rows: DataFrame) -> DataFrame:
+    earlier, later = (
+        part.drop("hash_value").withColumn("line_id", F.lit(place))
+        for place, part in enumerate([store.snapshot(day), as_snapshot(rows, store.keys)])
+    )
+    return earlier.unionByName(later, allowMissingColumns=True)

@@ -8,71 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.functions.rows import image, is_live
+from snapledger.functions.rows import is_live
 from snapledger.jobs.report import by_department
-from snapledger.operators.replay import change_order, latest_changes
+from snapledger.operators.replay import latest_changes
 from snapledger.schema import KEY, KEYS
-from snapledger.sources.files import Location, Note
 from snapledger.sources.swap_table import SwapTable
 from snapledger.streaming.runner import start
+from snapledger.streaming.upserts import UpsertTable
 
 
-class LiveTable:
-    """The newest change of every key. Deletions are kept, so a late change cannot revive a key.
-
-    A batch is stored as a patch of its own size. Only after ``max_patches`` of them is the whole
-    table rewritten. The newest change wins wherever it lies, so upserting twice does no harm.
-    """
+class LiveTable(UpsertTable):
+    """The newest change of every key. Deletions are kept, so a late change cannot revive a key."""
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str] = KEYS, max_patches: int = 16
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self._key = image(keys).alias("_key")
-        self._max_patches = max_patches
-        self._base = SwapTable(spark, f"{path}/base", bucket_keys=["_key"])
-        self._note = Note(Location(spark, path))
+        super().__init__(spark, path, keys, ["day", "change_id"], max_patches)
 
     def read(self) -> DataFrame:
         """The change that stands for each live key."""
-        return _merged(*self._layers()).where(is_live()).drop("_key")
-
-    def stored_for(self, changes: DataFrame) -> DataFrame:
-        """The newest stored change of the keys in ``changes``. The base is not shuffled for it."""
-        if self._patches() is None:
-            return changes.where(F.lit(False))
-        base, patches = self._layers()
-        touched = changes.select(self._key).distinct()
-        return _newest(base.unionByName(patches).join(touched, "_key", "left_semi")).drop("_key")
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Take in a batch of changes, which may be late or repeated."""
-        rows, count = changes.select("*", self._key), self._patches()
-        if count is None:
-            self._replace_base(_newest(rows))
-        elif count < self._max_patches:
-            _newest(rows).write.mode("overwrite").parquet(self._patch(count))
-            self._note.update(patches=count + 1)
-        else:
-            base, patches = self._layers()
-            self._replace_base(_merged(base, patches.unionByName(rows)))
-
-    def _replace_base(self, rows: DataFrame) -> None:
-        self._base.replace(rows, "base")
-        self._note.update(patches=0)
-
-    def _patches(self) -> int | None:
-        """The number of patches on top of the base. None before the first batch."""
-        return self._note.read().get("patches")
-
-    def _patch(self, number: int) -> str:
-        return f"{self.path}/patch-{number}"
-
-    def _layers(self) -> tuple[DataFrame, DataFrame]:
-        base = self._base.read()
-        patches = map(self._patch, range(self._patches() or 0))
-        return base, self.spark.read.schema(base.schema).parquet(*patches)
+        return super().read().where(is_live())
 
 
 class LiveReport:
@@ -120,21 +75,5 @@ def start_live_report(
     return start(narrow.writeStream.foreachBatch(report.update), report.path, every)
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return latest_changes(rows, ["_key"])
-
-
-def _merged(base: DataFrame, patches: DataFrame) -> DataFrame:
-    """The newest row of each key. Only the patches are shuffled, to the buckets of the base."""
-    row, order = image(base.columns), change_order(base)
-    newer = F.when(image(order, "old") > image(order, "new"), F.col("old")).otherwise(F.col("new"))
-    return (
-        base.select("_key", row.alias("old"))
-        .join(_newest(patches).select("_key", row.alias("new")), "_key", "full")
-        .select(newer.alias("row"))
-        .select("row.*")
-    )
-
-
 def _weighted(changes: DataFrame, weight: int) -> DataFrame:
     return changes.where(is_live()).select("commune_insee", F.lit(weight).alias("addresses"))

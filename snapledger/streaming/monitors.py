@@ -1,50 +1,117 @@
-"""Aggregates that watch the change stream. Publish one with ``runner.start_report``.
+"""Reports that watch the change stream.
 
-Their state is one id per change plus the result itself, which the calendar and the number of
-communes bound. They give the same rows when applied to a static table.
+Spark keeps the running counts, and hands over only those that a batch has altered. They are
+upserted into the stored report. Counts only grow, so the greatest is the newest, and a replay
+changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.functions.address import departement
 from snapledger.schema import DELETE
+from snapledger.sources.workspace import scratch
 from snapledger.streaming.dedup import once_each
+from snapledger.streaming.runner import start
+from snapledger.streaming.upserts import UpsertTable
 
 
-def weekly_counts(changes: DataFrame) -> DataFrame:
+class WeeklyCounts:
     """Changes per week, department and operation, and how many were written after their day."""
-    described = changes.select(
-        "change_id",
-        F.date_sub("day", F.weekday("day")).alias("week_start"),
-        departement(),
-        "operation",
-        (F.col("written_at").cast("date") > F.col("day")).alias("late"),
-    )
-    return (
-        once_each(described, "change_id")
-        .groupBy("week_start", "departement", "operation")
-        .agg(F.count("*").alias("changes"), F.count_if("late").alias("late_changes"))
-    )
-
-
-def edit_sessions(changes: DataFrame, max_gap_days: int = 7) -> DataFrame:
-    """Each commune's bursts of work: runs of changes no more than ``max_gap_days`` apart."""
-    described = changes.where(F.col("commune_insee").isNotNull()).select(
-        "change_id", "commune_insee", "day", (F.col("operation") == DELETE).alias("deleted")
-    )
-    # The extra hour puts a gap of exactly that many days inside the session, not on its edge.
-    session = F.session_window(F.col("day").cast("timestamp_ntz"), f"{max_gap_days} days 1 hour")
-    return (
-        once_each(described, "change_id")
-        .groupBy("commune_insee", session)
-        .agg(
+
+    GROUP = ("week_start", "departement", "operation")
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = UpsertTable(spark, path, self.GROUP, order=["changes"])
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume counting a stream of changes, however late or often they arrive."""
+        described = changes.select(
+            "change_id",
+            F.date_sub("day", F.weekday("day")).alias("week_start"),
+            departement(),
+            "operation",
+            (F.col("written_at").cast("date") > F.col("day")).alias("late"),
+        )
+        counts = (
+            once_each(described, "change_id")
+            .groupBy(*self.GROUP)
+            .agg(F.count("*").alias("changes"), F.count_if("late").alias("late_changes"))
+        )
+        return _start_updates(counts, self._table.upsert, self._table.path, every)
+
+
+class EditSessions:
+    """Each commune's bursts of work: runs of changes no more than ``max_gap_days`` apart.
+
+    A commune is stored as one row with its daily counts and its sessions, both bounded by the
+    calendar. A batch derives anew the sessions of the communes that it touches, so a late day can
+    join two.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_gap_days: int = 7) -> None:
+        self._table = UpsertTable(spark, path, ["commune_insee"], order=["total"])
+        self._max_gap_days = max_gap_days
+
+    def read(self) -> DataFrame:
+        return self._table.read().select("commune_insee", F.inline("sessions"))
+
+    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume following a stream of changes, however late or often they arrive."""
+        described = changes.where(F.col("commune_insee").isNotNull()).select(
+            "change_id", "commune_insee", "day", (F.col("operation") == DELETE).alias("deleted")
+        )
+        counts = F.struct(
+            "day", F.count("*").alias("changes"), F.count_if("deleted").alias("deletions")
+        )
+        daily = once_each(described, "change_id").groupBy("commune_insee", "day")
+        altered = daily.agg(F.array(counts).alias("days")).drop("day")
+        return _start_updates(altered, self._update, self._table.path, every)
+
+    def _update(self, altered: DataFrame) -> None:
+        known = self._table.stored_for(altered).select(*altered.columns).union(altered)
+        timeline = Window.partitionBy("commune_insee").orderBy("day")
+        opens = F.datediff("day", F.lag("day").over(timeline)) > self._max_gap_days
+        session = F.struct(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            F.count("*").alias("changes"),
-            F.count_if("deleted").alias("deletions"),
+            F.sum("changes").alias("changes"),
+            F.sum("deletions").alias("deletions"),
+        )
+        self._table.upsert(
+            known.repartition("commune_insee")
+            .select("commune_insee", F.inline("days"))
+            .groupBy("commune_insee", "day")
+            .agg(F.max("changes").alias("changes"), F.max("deletions").alias("deletions"))
+            .withColumn("opens", opens)
+            .withColumn("number", F.count_if("opens").over(timeline))
+            .groupBy("commune_insee", "number")
+            .agg(
+                session.alias("session"),
+                F.collect_list(F.struct("day", "changes", "deletions")).alias("days"),
+            )
+            .groupBy("commune_insee")
+            .agg(
+                F.flatten(F.collect_list("days")).alias("days"),
+                F.collect_list("session").alias("sessions"),
+                F.sum("session.changes").alias("total"),
+            )
         )
-        .drop("session_window")
-    )
+
+
+def _start_updates(
+    counts: DataFrame, update: Callable[[DataFrame], None], folder: str, every: str | None
+) -> StreamingQuery:
+    def take(altered: DataFrame, _batch_id: int) -> None:
+        with scratch(altered.sparkSession, "batch") as work:
+            update(work.keep(altered))
+
+    return start(counts.writeStream.outputMode("update").foreachBatch(take), folder, every)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from snapledger.session import settings
-from snapledger.sources.swap_table import SwapTable
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,8 +14,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -38,12 +35,3 @@ def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> St
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with settings(writer._spark, _STATE_ON_DISK):
         return timed.option("checkpointLocation", f"{folder}/_checkpoint").start()
-
-
-def start_report(report: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep a streaming aggregate published as the ``SwapTable`` at ``folder``."""
-
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        SwapTable(rows.sparkSession, folder).replace(rows, str(batch_id))
-
-    return start(report.writeStream.outputMode("complete").foreachBatch(publish), folder, every)

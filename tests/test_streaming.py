@@ -1,17 +1,20 @@
 """Streams reach the same result in any order and batches, with a crash along the way."""
 
 import random
+from datetime import datetime, timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from snapledger import Store
+from snapledger import ChangeLog, Store
+from snapledger.jobs.maintenance import rebase_log
+from snapledger.operators import skew
 from snapledger.plans import streams_sql
 from snapledger.plans.integration import logged_changes
-from snapledger.schema import ADDRESS_FIELDS, CHANGES_DDL, SNAPSHOTS_DDL
-from snapledger.sources.swap_table import SwapTable
+from snapledger.schema import ADDRESS_FIELDS, CHANGES_DDL, LOOKUPS_DDL, SNAPSHOTS_DDL
 from snapledger.streaming import alerts, monitors
 from snapledger.streaming.integration import start_integration
 from snapledger.streaming.live_table import (
@@ -20,9 +23,20 @@ from snapledger.streaming.live_table import (
     start_live_report,
     start_live_table,
 )
-from snapledger.streaming.runner import landing_stream, start_report
+from snapledger.streaming.runner import landing_stream
+from snapledger.streaming.upserts import UpsertTable
 from tests.awkward_tables import FILE_DAYS
-from tests.support import assert_matches_sql
+from tests.support import (
+    address,
+    address_log,
+    assert_matches_sql,
+    bag,
+    files_below,
+    frame,
+    jan,
+    physical_plan,
+)
+from tests.test_integration import EXPECTED_LOG, FILES, logged
 
 PARTS = 4
 
@@ -57,6 +71,10 @@ def forget_last_commit(folder):
         (commits / name).unlink(missing_ok=True)
 
 
+def arrive(rows, folder):
+    rows.coalesce(1).write.mode("append").parquet(str(folder))
+
+
 def crash(*_args):
     raise OSError("the storage went away")
 
@@ -87,18 +105,38 @@ def test_the_live_report_counts_a_crashed_batch_once(
 @pytest.mark.parametrize(
     ("monitor", "query"),
     [
-        (monitors.weekly_counts, streams_sql.STREAM_WEEKLY_CHANGE_COUNTS),
-        (monitors.edit_sessions, streams_sql.STREAM_EDIT_SESSIONS),
+        (monitors.WeeklyCounts, streams_sql.STREAM_WEEKLY_CHANGE_COUNTS),
+        (monitors.EditSessions, streams_sql.STREAM_EDIT_SESSIONS),
     ],
     ids=["weeks", "sessions"],
 )
 def test_monitors_count_late_rows_and_no_copies(
     spark, awkward_dir, tmp_path, changes, monitor, query
 ):
-    start_report(monitor(changes([0, 1])), str(tmp_path / "out")).awaitTermination()
+    report = monitor(spark, str(tmp_path / "out"))
+    report.start(changes([0, 1])).awaitTermination()
     forget_last_commit(tmp_path / "out")
-    start_report(monitor(changes([2, 3])), str(tmp_path / "out")).awaitTermination()
-    assert_matches_sql(SwapTable(spark, str(tmp_path / "out")).read(), awkward_dir, query)
+    report.start(changes([2, 3])).awaitTermination()
+    assert_matches_sql(report.read(), awkward_dir, query)
+
+    base = files_below(tmp_path / "out" / "base")
+    one_more = address_log(spark, (jan(1), "INSERT", address("a", commune_insee="99999")))
+    arrive(one_more.withColumn("change_id", F.lit(10**12)), tmp_path / "address_changes")
+    report.start(changes([])).awaitTermination()
+    assert files_below(tmp_path / "out" / "base") == base
+    assert spark.read.parquet(str(max((tmp_path / "out").glob("patch-*")))).count() == 1
+
+
+def test_small_batches_neither_scan_nor_rewrite_the_whole_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["k"], ["version"], max_patches=2)
+    table.upsert(spark.range(20_000).selectExpr("md5(string(id)) AS k", "0 AS version"))
+    base = files_below(tmp_path / "base")
+    for version in range(1, 5):
+        table.upsert(batch := frame(spark, [(None, version)], "k string, version int"))
+    assert files_below(tmp_path / "base") == base
+    assert bag(table.stored_for(batch)) == bag([(None, 4)])
+    assert "SelectedBucketsCount: 1 out of 8" in physical_plan(table.stored_for(batch))
+    assert table.read().count() == 20_001
 
 
 def test_each_alert_is_written_once_whichever_side_comes_first(spark, awkward_dir, tmp_path, land):
@@ -114,6 +152,63 @@ def test_each_alert_is_written_once_whichever_side_comes_first(spark, awkward_di
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_OUTDATED_LOOKUPS)
 
 
+def test_a_key_that_turns_hot_after_the_first_start_is_split(spark, tmp_path, monkeypatch):
+    lookups, changes, out = (tmp_path / name for name in ("lookups", "changes", "out"))
+    lookups.mkdir()
+    arrive(address_log(spark, (jan(8), "UPDATE", address("a"))), changes)
+    alerts.start_alerts(spark, str(lookups), str(changes), str(out)).awaitTermination()
+
+    spreads, measure = [], skew.measure_spread
+    monkeypatch.setattr(
+        skew, "measure_spread", lambda *args: spreads.append(measure(*args)) or spreads[-1]
+    )
+    moments = [datetime(2025, 1, 8) - timedelta(hours=back) for back in range(200)]
+    arrive(frame(spark, [(n, "a", None, at) for n, at in enumerate(moments)], LOOKUPS_DDL), lookups)
+    alerts.start_alerts(spark, str(lookups), str(changes), str(out)).awaitTermination()
+    assert any(spread.hot_keys for spread in spreads)
+    alerted = alerts.read_alerts(spark, str(out)).select("lookup_id")
+    assert bag(alerted) == bag((hours,) for hours in range(1, 169))
+
+
+@pytest.fixture
+def deliver(spark, store, tmp_path):
+    """Lands (day, k, v) rows, and runs the integration stream over them."""
+
+    def land_and_run(*rows):
+        ddl = "day date, k string, v string"
+        if rows:
+            arrive(
+                frame(spark, [(jan(day), *rest) for day, *rest in rows], ddl), tmp_path / "landing"
+            )
+        files = landing_stream(spark, str(tmp_path / "landing"), ddl)
+        start_integration(files, store).awaitTermination()
+
+    return land_and_run
+
+
+def file_of(day):
+    return [(day, *row) for row in FILES[day]]
+
+
+def test_a_day_in_two_parts_logs_no_false_delete_even_after_a_crash(store, deliver, monkeypatch):
+    deliver(*file_of(1), *file_of(2)[:2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ChangeLog, "_write_partition", crash)
+        deliver(*file_of(2)[2:], (2, "a", "a later repeat"), *file_of(3), *file_of(5))
+    deliver()
+    assert logged(store) == EXPECTED_LOG
+
+
+def test_a_late_day_is_fitted_in_or_set_aside_and_blocks_no_other(spark, store, deliver, tmp_path):
+    deliver(*file_of(1), *file_of(3))
+    deliver(*file_of(2), *file_of(5))
+    assert logged(store) == EXPECTED_LOG
+    rebase_log(store.log, jan(5), store.keys)
+    deliver((4, "too", "old"), (6, "z", "1"))
+    assert store.log.days() == [jan(5), jan(6)]
+    assert spark.read.parquet(f"{store.root}/set-aside").first()[:3] == ("too", "old", jan(4))
+
+
 def test_daily_files_are_integrated_however_they_are_grouped(spark, awkward_dir, tmp_path):
     files = pq.read_table(awkward_dir / "address_snapshots.parquet")
     store, landing = Store(spark, str(tmp_path / "out")), tmp_path / "landing"
