@@ -1,6 +1,7 @@
 """Checks of delivered CSV files, held as a list of files and a table of their lines.
 
-The list has one row per delivery, so it grows with the calendar and not with the data.
+The list has one row per delivery, so it grows with the calendar and not with the data. That bounds
+its broadcast, which keeps the lines of a file from being shuffled to one task.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ from snapledger.functions.parsing import strict_date
 from snapledger.schema import ADDRESS_FIELDS
 
 
+def with_headers(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line with the ``header_text`` of its file, which is null if that file is unknown."""
+    return lines.join(F.broadcast(deliveries.select("file_id", "header_text")), "file_id", "left")
+
+
 def scan_deliveries(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """The address fields of every record, matched by name across files of different layouts."""
     header = F.split("header_text", SEPARATOR)
     indexes = [(F.array_position(header, name) - 1).cast("int") for name in ADDRESS_FIELDS]
     layouts = deliveries.select("file_id", F.array(*indexes).alias("indexes"))
-    records = lines.where(is_record("line_text")).join(layouts, "file_id")
+    records = lines.where(is_record("line_text")).join(F.broadcast(layouts), "file_id")
     return records.withColumn("fields", split_fields("line_text")).select(
         "line_id",
         "file_id",

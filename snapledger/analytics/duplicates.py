@@ -12,6 +12,7 @@ from snapledger.operators.proximity import join_nearby
 from snapledger.operators.series import file_calendar
 from snapledger.operators.skew import by_key
 from snapledger.schema import ADDRESS_FIELDS, KEY, KEYS, POSITION_FIELDS
+from snapledger.sources.workspace import checkpointed
 
 _VALUE_FIELDS = sorted(set(ADDRESS_FIELDS) - {KEY})
 
@@ -108,7 +109,7 @@ def near_duplicates(snapshot: DataFrame, metres: float = 10.0) -> DataFrame:
 
     The point (0, 0) stands for an unknown position and matches nothing.
     """
-    points = (
+    points = checkpointed(
         snapshot.withColumns({axis: strict_double(axis) for axis in ("x", "y")})
         .select(KEY, "voie_nom", "numero", "suffixe", "x", "y")
         .dropna(subset=[KEY, "numero", "x", "y"])

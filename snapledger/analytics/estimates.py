@@ -18,6 +18,9 @@ HLL_PRECISION = 14
 THETA_PRECISION = 15
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
+# Two blocks are 8 MB of sketches and 256 comparisons.
+BLOCK_DAYS = 16
+TILES_PER_TASK = 8
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -86,19 +89,29 @@ def content_summaries(files: DataFrame) -> DataFrame:
     return sketches.withColumn("sketch", F.theta_union("sketch", "sketch", THETA_PRECISION))
 
 
-def overlaps(summaries: DataFrame) -> DataFrame:
-    """For any two days, the share of their distinct rows that both files have."""
-    days = summaries.agg(F.sort_array(F.collect_list("day")).alias("days"))
-    day_pairs = days.select("days", F.posexplode("days").alias("earlier", "new_day")).select(
-        F.explode(F.slice("days", 1, F.col("earlier"))).alias("old_day"), "new_day"
-    )
+def overlaps(summaries: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """For any two days, the share of their distinct rows that both files have.
+
+    Days are cut into blocks, and the pairs of blocks are dealt over the tasks. A sketch thus
+    travels once for each block, and not once for each other day.
+    """
+    block = F.floor(F.unix_date("day") / block_days)
+    numbers = [number for (number,) in summaries.select(block).distinct().collect()]
+    others = F.explode(F.lit(numbers).cast("array<long>"))
+    n_tiles = len(numbers) * (len(numbers) + 1) // 2
+
+    def tiled(side: str, other_side: str) -> DataFrame:
+        own = summaries.select("day", "sketch", block).toDF(f"{side}_day", side, f"{side}_block")
+        met = own.withColumn(f"{other_side}_block", others).where("old_block <= new_block")
+        return met.repartition(n_tiles // TILES_PER_TASK + 1, "old_block", "new_block")
+
     either = F.theta_union("old", "new", THETA_PRECISION)
     # Counting both within the union's sample makes their ratio a true share.
     both = F.theta_intersection(either, F.theta_intersection("old", "new"))
     overlap = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
-    sketches = summaries.select("day", "sketch")
     return (
-        day_pairs.join(sketches.toDF("old_day", "old"), "old_day")
-        .join(sketches.toDF("new_day", "new"), "new_day")
+        tiled("old", "new")
+        .join(tiled("new", "old").hint("merge"), ["old_block", "new_block"])
+        .where("old_day < new_day")
         .select("old_day", "new_day", overlap.alias("overlap"))
     )

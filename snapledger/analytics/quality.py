@@ -55,13 +55,13 @@ def check_against_register(snapshot: DataFrame, communes: DataFrame) -> DataFram
     register = communes.select(
         "commune_insee", F.col("commune_nom").alias("listed_name"), "merged_into"
     )
+    misnamed = F.when(F.equal_null("commune_nom", "listed_name"), 0).otherwise(F.col("count"))
     used = (
-        snapshot.join(register, "commune_insee", "left")
+        snapshot.groupBy("commune_insee", "commune_nom")
+        .count()
+        .join(register, "commune_insee", "left")
         .groupBy("commune_insee")
-        .agg(
-            F.count("*").alias("addresses"),
-            F.count_if(~F.col("commune_nom").eqNullSafe(F.col("listed_name"))).alias("other_names"),
-        )
+        .agg(F.sum("count").alias("addresses"), F.sum(misnamed).alias("other_names"))
     )
     listed = F.col("listed_name").isNotNull()
     status = (

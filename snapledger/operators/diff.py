@@ -8,13 +8,14 @@ turns them into the rows that the log stores.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.rows import image, quoted, with_fingerprint
+from snapledger.operators.dedup import dedup_by_key
 from snapledger.schema import DELETE, INSERT, ORDER_COLUMNS, UPDATE, content_columns
 
 
@@ -101,24 +102,24 @@ def count_differences(datasets: Sequence[DataFrame], keys: Sequence[str]) -> Dat
     """Sizes and numbers of changes between any two of the datasets, each of which is read once.
 
     One row per ``old`` and ``new``, their places in the list. Keys may repeat. A dataset's stored
-    ``hash_value`` is trusted, and computed where there is none. A single shuffle of keys and hashes
-    both deduplicates the datasets and brings them together.
+    ``hash_value`` is trusted, and computed where there is none. Each is shuffled once, as keys and
+    hashes, which both deduplicates it and brings it together with the others.
     """
     places = range(len(datasets))
 
-    def occurrences(place: int) -> DataFrame:
+    def first_hashes(place: int) -> DataFrame:
         rows = with_fingerprint(datasets[place], if_missing=True)
-        order = [name for name in ORDER_COLUMNS if name in rows.columns]
-        return rows.select(*keys, image([*order, "hash_value"]).alias(f"_in_{place}"))
-
-    def first_hash(place: int) -> Column:
-        first = F.min(f"_in_{place}")
-        return F.when(first.isNotNull(), F.coalesce(first["hash_value"], F.lit("")))
+        narrow = rows.select(
+            *keys, *(name for name in ORDER_COLUMNS if name in rows.columns), "hash_value"
+        )
+        entry = F.struct(
+            F.lit(place).alias("place"), F.coalesce("hash_value", F.lit("")).alias("hash")
+        )
+        return dedup_by_key(narrow, keys).select(*keys, entry.alias("_entry"))
 
-    together = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True), map(occurrences, places)
-    )
-    per_key = together.groupBy(*keys).agg(F.array(*map(first_hash, places)).alias("_hashes"))
+    together = reduce(DataFrame.union, map(first_hashes, places))
+    by_place = F.map_from_entries(F.collect_list("_entry"))
+    per_key = together.groupBy(*keys).agg(F.array(*(by_place[n] for n in places)).alias("_hashes"))
     # A key's story numbers its contents, as in [1, 1, null, 4]. Most keys share a few stories.
     story = F.transform("_hashes", lambda value: F.array_position("_hashes", value))
     stories = per_key.groupBy(story.alias("story")).agg(F.count("*").alias("keys"))

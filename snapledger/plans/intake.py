@@ -26,9 +26,8 @@ def csv_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that are no clean records, set aside with the reason."""
-    files, lines = _delivered(spark, data_dir)
-    with_headers = lines.join(files.select("file_id", "header_text"), "file_id", "left")
-    bad = quarantine_lines(with_headers, scratch(spark, "quarantine").path("lines")).quarantined
+    lines = deliveries.with_headers(*_delivered(spark, data_dir))
+    bad = quarantine_lines(lines, scratch(spark, "quarantine").path("lines")).quarantined
     return bad.select("line_id", "file_id", "reason", "field_count", "line_text")
 
 

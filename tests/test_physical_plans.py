@@ -3,19 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapledger import integrate_day, report
+from snapledger.analytics.duplicates import near_duplicates
+from snapledger.analytics.estimates import content_summaries, overlaps
 from snapledger.operators.dedup import dedup_by_key
 from snapledger.operators.diff import count_differences, detect_changes
 from snapledger.operators.replay import state_as_of, versions
 from snapledger.operators.sequence import change_pairs
-from snapledger.operators.series import daily_changes
+from snapledger.operators.series import daily_changes, latest_snapshot, rows_of_day
 from snapledger.schema import KEY, KEYS
 from snapledger.sources import tables
 from snapledger.sources.bucketed import merging_sorted_buckets
 from snapledger.sources.store import Store
+from snapledger.sources.workspace import checkpointed
 from snapledger.streaming.live_table import LiveTable
-from tests.support import jan, physical_plan
+from tests.support import bag, jan, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +36,7 @@ def changes(spark, data_root):
 def two_days(spark, files, tmp_path_factory):
     store = Store(spark, str(tmp_path_factory.mktemp("store")))
     for day in (jan(1), jan(2)):
-        integrate_day(store, day, files.where(files.day == day))
+        integrate_day(store, day, rows_of_day(files, day))
     return store
 
 
@@ -42,7 +46,7 @@ def shuffles_by(column, rows):
 
 def test_stored_snapshots_are_compared_without_shuffling_or_sorting_them(spark, two_days):
     with merging_sorted_buckets(spark):
-        old, new = two_days.snapshot(jan(1)), two_days.snapshot(jan(2))
+        old, new = (two_days.snapshot(jan(day), bucketed=True) for day in (1, 2))
         _, join_inputs = physical_plan(detect_changes(old, new, KEYS)).split("SortMergeJoin")
     assert join_inputs.count("Bucketed: true") == 2
     assert "Exchange" not in join_inputs and "Sort " not in join_inputs
@@ -68,7 +72,6 @@ def test_work_along_the_history_of_keys_takes_one_shuffle(files, changes):
         daily_changes(files, KEYS),
         versions(changes, KEYS),
         change_pairs(changes, KEYS, ["x"]),
-        count_differences([files, changes, files], KEYS),
     ):
         assert shuffles_by(KEY, result) == 1
 
@@ -79,3 +82,26 @@ def test_reading_a_live_table_shuffles_its_patches_only(spark, changes, tmp_path
         table.upsert(changes)
     assert shuffles_by("_key", table.read()) == 1
     assert "Bucketed: true" in physical_plan(table.read())
+
+
+def test_each_compared_dataset_is_shuffled_once_and_no_aggregate_sorts(files, changes):
+    counts = count_differences([files, changes, files.drop("x")], KEYS)
+    assert shuffles_by(KEY, counts) == 3
+    assert "SortAggregate" not in physical_plan(counts)
+
+
+def test_the_report_needs_no_catalog(two_days):
+    assert "spark_catalog" not in physical_plan(report(two_days))
+
+
+def test_the_search_for_nearby_addresses_reads_only_their_stored_points(files):
+    read = near_duplicates(latest_snapshot(files, KEYS)).inputFiles()
+    assert read and not set(read) & set(files.inputFiles())
+
+
+def test_sketches_are_compared_in_blocks_over_several_tasks(files):
+    summaries = checkpointed(content_summaries(files))
+    in_blocks = overlaps(summaries, block_days=1)
+    assert "Broadcast" not in physical_plan(in_blocks)
+    assert in_blocks.select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(in_blocks) == bag(overlaps(summaries))
