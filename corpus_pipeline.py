@@ -8,16 +8,20 @@ rows.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.llm.decontamination import drop_contaminated
 from snapledger.llm.exact_dedup import drop_exact_duplicates
-from snapledger.llm.near_dedup import drop_near_duplicates
+from snapledger.llm.near_dedup import Resemblance, drop_near_duplicates
 from snapledger.llm.packing import pack_documents
 from snapledger.llm.plans import TOXICITY_FOLD, read_table, training_labels
 from snapledger.llm.toxicity import drop_toxic
 from snapledger.sources.workspace import scratch
 
+NEAR_COPY = Resemblance(threshold=Fraction(8, 10), shingle_words=5)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what resembles the folder's toxic documents. Null and empty texts and repeats stay."""
@@ -32,7 +36,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that of the least id. Blank texts stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_COPY)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
