@@ -22,7 +22,7 @@ from snapledger.llm.license_templates import NAMES, NOTICES, Template
 from snapledger.sources.workspace import checkpointed
 
 # Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 MAX_ANCHORS = 6
 # A word with less than this share of the IDF of its template's rarest word is no anchor.
