@@ -54,6 +54,8 @@ COMMON_WORDS = """
     user username validate value variable version your 0123456789 abcdefghijklmnopqrstuvwxyz
 """.split()
 MAX_IDENTIFIERS = 2_000
+# Higher levels of Zstandard take longer and tell identifiers from keys no better.
+LEVEL = 9
 
 SPANS_DDL = "array<struct<kind: string, start: long, end: long, novelty: double>>"
 _SPANS = pa.list_(
@@ -79,7 +81,7 @@ class Novelty:
 
     least_length: int = 16
     cue_reach: int = 48
-    least_bytes: float = 0.65
+    least_bytes: float = 0.7
     context: int = 512
 
 
@@ -91,7 +93,7 @@ class SecretFinder:
         spellings = (spell(word) for spell in (str.upper, str.title, str) for word in COMMON_WORDS)
         primer = "_".join([*identifiers, *spellings]).encode()
         dictionary = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(19, dictionary, write_content_size=False)
+        self._compressor = zstandard.ZstdCompressor(LEVEL, dictionary, write_content_size=False)
         self._candidates = re.compile(rf"[A-Za-z0-9+/_-]{{{settings.least_length},}}={{0,2}}")
         self._sensitive = re.compile(SENSITIVE)
 
