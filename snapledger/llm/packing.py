@@ -1,12 +1,12 @@
 """Packing documents, in order, into training sequences of bounded length.
 
-The tokens of consecutive documents form one stream, and dynamic programming chooses where to cut it.
-A sequence costs its padding. A cut is free between documents, and costs a truncation penalty between
-sentences and a larger one within a sentence.
+The tokens of consecutive documents form one stream, and dynamic programming chooses where to cut
+it. A sequence costs its padding. A cut is free between documents, and costs a truncation penalty
+between sentences and a larger one within a sentence.
 
-The corpus is split into shards of consecutive ids, which tasks stream through in runs of bounded size.
-Each run is packed at its least cost. Shards and runs follow from the data alone, so the result does
-not depend on how the input is partitioned.
+The corpus is split into shards of consecutive ids, which tasks stream through in runs of bounded
+size. Each run is packed at its least cost. Shards and runs follow from the data alone, so the
+result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ SEQUENCE_BITS = 32
 class Window:
     """The length of a sequence, and what cutting it costs in tokens of padding.
 
-    A sequence is padded to ``size``, unless its length is a power of two. The shortest of those that
-    is aimed for is ``shortest_unpadded``. Every document ends with the id ``separator``.
+    A sequence is padded to ``size``, unless its length is a power of two. The shortest of those
+    that is aimed for is ``shortest_unpadded``. Every document ends with the id ``separator``.
     """
 
     size: int = 1024
@@ -67,15 +67,17 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the documents into pieces, and lay those into sequences in the order of ``doc_id``.
 
-    One row per piece: its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``,
-    its ``sequence_id`` and ``offset`` there, and its token ``ids`` as little-endian unsigned
-    32-bit numbers. Sequence ids rise with the documents, but with gaps.
+    One row per piece: its ``doc_id``, its ``start`` and ``length`` among the document's
+    ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and its token ``ids`` as little-endian
+    unsigned 32-bit numbers. Sequence ids rise with the documents, but with gaps.
 
     A null or empty text is the separator alone, and a long one spans many sequences. Every row is
-    packed, also a repeated one. Null ids come first, and equal ids go by their text. Of equally cheap
-    packings one is chosen by a fixed rule. No documents give no rows.
+    packed, also a repeated one. Null ids come first, and equal ids go by their text. Of equally
+    cheap packings one is chosen by a fixed rule. No documents give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": read_vocabulary(tokenizer_file)})
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {"vocabulary": read_vocabulary(tokenizer_file)}
+    )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker holds on to a broadcast value, so its later tasks find the chunks learned so far.
@@ -92,7 +94,9 @@ def pack_documents(
 
     sharded = _with_shards(texts(docs), shard_documents)
     rows = sharded.select("shard", "doc_id", F.make_valid_utf8("text").cast("binary").alias("text"))
-    return rows.repartition("shard").sortWithinPartitions(*rows.columns).mapInArrow(pack, PIECES_DDL)
+    return (
+        rows.repartition("shard").sortWithinPartitions(*rows.columns).mapInArrow(pack, PIECES_DDL)
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -106,8 +110,8 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, window: Window) ->
     """The cheapest of the rising ``places`` at which to cut, the first and the last among them.
 
     A padded sequence from i to j costs ``size - (places[j] - places[i])``. The best start for j is
-    therefore the one in reach with the least ``cost[i] + places[i]``, which a monotone queue gives in
-    constant time. The few starts that need no padding are tried beside it.
+    therefore the one in reach with the least ``cost[i] + places[i]``, which a monotone queue gives
+    in constant time. The few starts that need no padding are tried beside it.
     """
     unpadded_starts: dict[int, list[int]] = {}
     for length in reversed(window.unpadded_lengths()):
@@ -142,9 +146,10 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, window: Window) ->
 
 def _with_shards(rows: DataFrame, shard_documents: int) -> DataFrame:
     """Number ranges of ids. The ids of least hash begin one, which suits any spread of ids."""
-    ids = rows.select("doc_id").dropna().distinct()
-    n_starts = min(ids.count() // shard_documents, MAX_SHARDS)
-    starts = {float(row.doc_id) for row in ids.orderBy(F.xxhash64("doc_id")).take(n_starts)}
+    share = min(1 / shard_documents, MAX_SHARDS / max(rows.count(), 1))
+    begins = F.xxhash64("doc_id") / 2.0**64 + 0.5 < share
+    ids = rows.select("doc_id").dropna().where(begins).distinct()
+    starts = {float(row.doc_id) for row in ids.orderBy(F.xxhash64("doc_id")).take(MAX_SHARDS)}
     if not starts:
         return rows.withColumn("shard", F.lit(0))
     splits = [-np.inf, *sorted(starts), np.inf]
@@ -184,7 +189,9 @@ def _pack_run(
     cuts = cheapest_cuts(*_possible_cuts(borders, sentence_ends, window), window)
     edges = np.union1d(cuts, borders)
     starts = edges[:-1]
-    documents, sequences = (np.searchsorted(marks, starts, "right") - 1 for marks in (borders, cuts))
+    documents, sequences = (
+        np.searchsorted(marks, starts, "right") - 1 for marks in (borders, cuts)
+    )
     return pa.record_batch(
         {
             "doc_id": pa.array(doc_ids, pa.int64()).take(documents),

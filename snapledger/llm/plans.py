@@ -1,8 +1,9 @@
 """Each operator applied to the whole tables of a data folder, with a flat report as its result.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). The classifiers leave one fold of the documents out
-of their training and mark it ``held_out``, so that their reports also measure them.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). The classifiers leave one fold of
+the documents out of their training and mark it ``held_out``, so that their reports also measure
+them.
 """
 
 from __future__ import annotations
@@ -45,7 +46,9 @@ def held_out(folds: int, fold: int) -> Column:
     return (checksum % folds).eqNullSafe(fold).alias("held_out")
 
 
-def training_labels(spark: SparkSession, data_dir: str, name: str, fold: tuple[int, int]) -> DataFrame:
+def training_labels(
+    spark: SparkSession, data_dir: str, name: str, fold: tuple[int, int]
+) -> DataFrame:
     """One column of the labels as ``label``, without the fold that is held out."""
     labels = read_table(spark, data_dir, "labels")
     return labels.where(~held_out(*fold)).select("doc_id", F.col(name).alias("label"))
@@ -63,7 +66,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with its text, and a digest of that text."""
     docs = read_table(spark, data_dir, "documents")
     digest = F.sha2(lower_ascii(F.col("text")), 256).alias("text_sha256")
-    digested = join_documents(exact_duplicates(docs), texts(docs).select(*DOCUMENT, digest).distinct())
+    digested = join_documents(
+        exact_duplicates(docs), texts(docs).select(*DOCUMENT, digest).distinct()
+    )
     return digested.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -100,7 +105,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the sequences, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +125,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed. The pages' own text supplies the words for splitting names."""
+    """Whether each page's URL is allowed. Names are split into the words of the pages' text."""
     pages = read_table(spark, data_dir, "pages")
     words = count_words(pages, F.regexp_replace("html", "<[^<>]*>", " "))
     judged = judge_urls(pages, words, URL_RULES)

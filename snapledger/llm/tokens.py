@@ -66,7 +66,7 @@ class ChunkEncoder:
         self._ids, self._starts = np.zeros(0, TOKEN_ID), np.zeros(1, int)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts in a row, then how many precede each text's end and sentence's end."""
+        """The ids of UTF-8 texts in a row, and where among them the texts and sentences end."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_ends = np.cumsum([len(text) for text in texts])
         cuts = _chunk_cuts(data, text_ends)
