@@ -214,7 +214,7 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     store = _store_beside_output(spark, args)
     check_apart(spark, args.dumps, store.log.folder, store.snapshots.folder)
     dumps = MonthEndDumps(spark, args.dumps, store.keys)
-    dumps.publish(store.log.read(), as_known_then=False)
+    dumps.publish(store.log.read(), until=max(store.log.days(), default=date.min))
     corrections = dumps.restate(store.log.read(), args.output)
     return Outcome(f"{corrections.count()} corrections issued so far in {args.output}", corrections)
 

@@ -33,14 +33,17 @@ class MonthEndDumps:
         self.keys = keys
         self.stored = ChangeLog(spark, path)
 
-    def publish(self, changes: DataFrame, as_known_then: bool = False) -> None:
-        """Store the dump of each month of the log that has none yet.
+    def publish(
+        self, changes: DataFrame, as_known_then: bool = False, until: date = date.max
+    ) -> None:
+        """Store the dump of each month of the log that has none yet, and that ends by ``until``.
 
         ``as_known_then`` leaves out of a dump the changes written after its day.
         """
         self.stored.resume()
         first, last = changes.agg(F.min("day"), F.max("day")).first()
-        days = sorted(set(month_ends(first, last)).difference(self.stored.days())) if last else []
+        due = {day for day in month_ends(first, last) if day <= until} if last else set()
+        days = sorted(due.difference(self.stored.days()))
         if days:
             known_on = F.col("written_at" if as_known_then else "day").cast("date")
             states = month_end_states(changes, self.keys, known_on, days[-1])

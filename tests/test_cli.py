@@ -123,6 +123,19 @@ def test_the_upkeep_commands_work_together(spark, folder, tmp_path):
     assert dump.addresses == 10
 
 
+def test_a_backfill_is_followed_by_corrections_to_the_ended_month(spark, folder, tmp_path):
+    def run(*words):
+        return cli.run(spark, *words, "--store", tmp_path / "store").result
+
+    run("integration", jan(1), folder / "1.csv")
+    run("integration", "2025-02-01", folder / "3.csv")
+    assert run("restate", tmp_path / "dumps", tmp_path / "issued").isEmpty()
+    run("backfill", jan(2), folder / "2.csv")
+    corrections = run("restate", tmp_path / "dumps", tmp_path / "issued")
+    assert bag(corrections.select("as_of")) == bag([(jan(31),)] * 5)
+    assert spark.read.parquet(str(tmp_path / "dumps")).count() == len(SECOND)
+
+
 def test_a_store_can_be_listed_verified_and_analysed(spark, folder, tmp_path):
     store = ("--store", folder / "store")
     status = cli.run(spark, "status", *store)
