@@ -28,6 +28,11 @@ def join_documents(rows: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
     return rows.join(described, F.struct(*DOCUMENT) == F.col("_document"), how).drop("_document")
 
 
+def hash_share(hashed: Column) -> Column:
+    """The share of all 64-bit hashes that lie below this one."""
+    return hashed / 2.0**64 + 0.5
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case, and every other character as it is."""
     letter_by_letter = F.translate(text, CAPITALS, CAPITALS.lower())

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import spans
-from snapledger.llm.corpus import texts
+from snapledger.llm.corpus import hash_share, texts
 from snapledger.llm.tokens import ChunkEncoder, read_vocabulary
 
 PIECES_DDL = (
@@ -147,7 +147,7 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, window: Window) ->
 def _with_shards(rows: DataFrame, shard_documents: int) -> DataFrame:
     """Number ranges of ids. The ids of least hash begin one, which suits any spread of ids."""
     share = min(1 / shard_documents, MAX_SHARDS / max(rows.count(), 1))
-    begins = F.xxhash64("doc_id") / 2.0**64 + 0.5 < share
+    begins = hash_share(F.xxhash64("doc_id")) < share
     ids = rows.select("doc_id").dropna().where(begins).distinct()
     starts = {float(row.doc_id) for row in ids.orderBy(F.xxhash64("doc_id")).take(MAX_SHARDS)}
     if not starts:

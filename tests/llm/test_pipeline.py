@@ -1,6 +1,7 @@
 """Each stage removes what it is for and nothing else, and the rest is packed."""
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from snapledger.llm.corpus import texts, without
@@ -69,3 +70,15 @@ def test_too_many_rejected_documents_are_joined_and_not_broadcast(spark):
         kept = without(docs, texts(documents(spark, [(1, "a"), (None, "")])))
         assert "Broadcast" not in physical_plan(kept)
     assert bag(kept) == bag([(1, "b"), (None, "c")])
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup", "packing"])
+def test_tasks_that_are_lost_half_way_alter_no_result(spark, data_dir, name):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, CLEAN + PLANTED)
+    unreliable = docs.coalesce(2).mapInArrow(lost_on_first_attempt, docs.schema)
+    assert bag(stage(spark, unreliable, data_dir)) == bag(stage(spark, docs, data_dir))
