@@ -109,7 +109,8 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     Returns ``node``, ``end`` and ``hops``; the last two are null if the walk runs into a loop. Each
     pass doubles the distance covered. One in which no walk arrives shows that only loops are left.
     """
-    walks = checkpointed(
+    current = scratch(pointers.sparkSession, "walks")
+    walks = current.keep(
         pointers.select(
             "node",
             F.coalesce("next", "node").alias("end"),
@@ -132,7 +133,9 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
         )
-        walks = checkpointed(walks.where("arrived").unionByName(extended))
+        spent, current = current, scratch(pointers.sparkSession, "walks")
+        walks = current.keep(walks.where("arrived").unionByName(extended))
+        spent.remove()
     arrivals = (F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("end", "hops"))
     return walks.select("node", *arrivals)
 

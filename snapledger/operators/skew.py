@@ -79,16 +79,16 @@ class KeySpread:
         return joined.select(*map(quoted, rows.columns), F.nvl("_parts", F.lit(1)).alias("_parts"))
 
 
-def measure_spread(rows: DataFrame, keys: Sequence[str]) -> KeySpread:
+def measure_spread(rows: DataFrame, keys: Sequence[str], keep: Steps = checkpointed) -> KeySpread:
     """Count the rows of every key. This runs a job, which reads only the keys and sums map-side.
 
     A key is hot above ``hot_rows``. Unless that was set, so is one that would fill a partition
-    alone.
+    alone. ``keep`` stores the list of hot keys.
     """
-    return _spread_of(rows.groupBy(F.xxhash64(*keys).alias("_key")).count(), keys)
+    return _spread_of(rows.groupBy(F.xxhash64(*keys).alias("_key")).count(), keys, keep)
 
 
-def _spread_of(counts: DataFrame, keys: Sequence[str]) -> KeySpread:
+def _spread_of(counts: DataFrame, keys: Sequence[str], keep: Steps = checkpointed) -> KeySpread:
     spark = counts.sparkSession
     total, most = counts.agg(F.sum("count"), F.max("count")).first()
     if total is None:
@@ -100,7 +100,7 @@ def _spread_of(counts: DataFrame, keys: Sequence[str]) -> KeySpread:
     if most <= limit:
         return KeySpread(list(keys), total)
     parts = F.ceil(F.col("count") / limit).cast("int").alias("_parts")
-    hot = checkpointed(counts.where(F.col("count") > limit).select("_key", parts))
+    hot = keep(counts.where(F.col("count") > limit).select("_key", parts))
     return KeySpread(list(keys), total, hot.count(), hot)
 
 
@@ -143,9 +143,11 @@ def salted_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def doubly_salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def doubly_salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], keep: Steps = checkpointed
+) -> DataFrame:
     """An inner join in which a value of ``on`` may hold many rows of either side, or of both."""
-    across, along = measure_spread(left, on), measure_spread(right, on)
+    across, along = measure_spread(left, on, keep), measure_spread(right, on, keep)
     left = along.repeat(across.deal(left, "_across"), "_along")
     right = across.repeat(along.deal(right, "_along"), "_across")
     return left.join(right, [*on, "_across", "_along"]).drop("_across", "_along")

@@ -56,6 +56,7 @@ class Workspace:
         if not self.folder.holds(target):
             raise UnsafeOutputError(f"{target} was not made by this run")
         target.fs.delete(target.hadoop_path, True)
+        target.fs.cancelDeleteOnExit(target.hadoop_path)
 
 
 def scratch(spark: SparkSession, name: str) -> Workspace:

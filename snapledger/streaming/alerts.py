@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapledger.operators.skew import doubly_salted_join
 from snapledger.schema import CHANGES_DDL, KEY, LOOKUPS_DDL
 from snapledger.sources.files import Location
-from snapledger.sources.workspace import scratch
+from snapledger.sources.workspace import Workspace, scratch
 from snapledger.streaming.dedup import once_each
 from snapledger.streaming.runner import landing_stream, start
 
@@ -48,9 +48,11 @@ def start_alerts(
     )
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        known = _file_and_recall(batch.withColumn("batch", F.lit(batch_id)), f"{folder}/seen")
-        pairs = new_pairs(known, F.col("batch") == batch_id)
-        pairs.write.mode("overwrite").parquet(f"{folder}/pairs/batch={batch_id}")
+        with scratch(spark, "batch") as work:
+            arrived = work.keep(batch.withColumn("batch", F.lit(batch_id)))
+            known = _file_and_recall(arrived, f"{folder}/seen")
+            pairs = _new_pairs(known, F.col("batch") == batch_id, work)
+            pairs.write.mode("overwrite").parquet(f"{folder}/pairs/batch={batch_id}")
 
     Location(spark, f"{folder}/pairs").make_folder()
     return start(events.writeStream.foreachBatch(pair), folder, every)
@@ -61,7 +63,7 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ALERTS_DDL).parquet(f"{folder}/pairs").drop("batch")
 
 
-def new_pairs(events: DataFrame, is_new: Column) -> DataFrame:
+def _new_pairs(events: DataFrame, is_new: Column, work: Workspace) -> DataFrame:
     """The pairs among lookups and changes of which at least one ``is_new``.
 
     A key that is hot among the lookups of a period, among its changes or among both is split.
@@ -74,7 +76,7 @@ def new_pairs(events: DataFrame, is_new: Column) -> DataFrame:
     changes = events.where("change_id IS NOT NULL").select(*CHANGE_FIELDS, "period", meets)
     requested_at, written_at = F.col("requested_at"), F.col("written_at")
     return (
-        doubly_salted_join(lookups, changes, [KEY, "period", "new"])
+        doubly_salted_join(lookups, changes, [KEY, "period", "new"], work.keep)
         .where((written_at > requested_at) & (written_at <= requested_at + WINDOW))
         .select("lookup_id", "change_id", KEY, "requested_at", "operation", "day", "written_at")
     )
@@ -91,12 +93,8 @@ def _period(moment: Column) -> Column:
 
 def _file_and_recall(batch: DataFrame, folder: str) -> DataFrame:
     """Store a batch by period, and return all that is stored for those periods and no others."""
-    spark = batch.sparkSession
-    with scratch(spark, "batch") as work:
-        batch = work.keep(batch)
-        periods = [
-            f"{folder}/period={row.period}" for row in batch.select("period").distinct().collect()
-        ]
-        writer = batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("period", "batch").parquet(folder)
-    return spark.read.schema(batch.schema).option("basePath", folder).parquet(*periods)
+    writer = batch.hint("rebalance", "period").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy=["period", "batch"])
+    periods = batch.select("period").distinct().collect()
+    reader = batch.sparkSession.read.schema(batch.schema).option("basePath", folder)
+    return reader.parquet(*(f"{folder}/period={period}" for (period,) in periods))
