@@ -3,8 +3,9 @@
 Only connectivity is wanted, so a task returns a spanning forest of the rows that it holds. A group
 too heavy for one task is cut into blocks, and searched in two steps:
 
-1. Every block is searched together with a few anchors of its group. In a crowd of near copies, that
-   joins nearly all members into one main component, at a cost linear in their number.
+1. The blocks form a tree. Each is searched together with a few anchors from its children, and with
+   the group's most central member. In a crowd of near copies, or of variants of one original, that
+   joins nearly all members into one main component, at linear cost.
 2. The members left outside of that component are searched against all others, block against block.
    Any link not yet implied has such a member at one end, so none is lost.
 """
@@ -33,64 +34,76 @@ Comparer = Callable[[pa.Table], LinkTest]
 def linked_components(
     members: DataFrame, contents: DataFrame, compare: Comparer, block_weight: int, work: Workspace
 ) -> DataFrame:
-    """The ``component`` of each ``node`` that is linked to another member of one of its groups.
+    """The ``component`` of each ``node`` that is linked to another member of its ``group``.
 
-    ``members`` has a ``group``, a ``node`` and its ``weight``; a block weighs about ``block_weight``.
-    ``contents`` has one row per ``node``, with the columns that ``compare`` reads.
+    ``members`` is stored, and also has each node's ``weight`` and ``centrality``. A block weighs
+    about ``block_weight``. ``contents`` has one row per ``node``, with the columns that ``compare``
+    reads.
     """
-    members = work.keep(members)
-    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
-    groups = work.keep(members.groupBy("group").agg(F.count("*").alias("count"), blocks))
+    groups = work.keep(
+        members.groupBy("group").agg(
+            F.count("*").alias("count"),
+            F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+            F.max(F.struct("centrality", "node"))["node"].alias("hub"),
+        )
+    )
     spread = KeySpread.from_counts(groups, ["group"])
+    members = members.select("group", "node", "weight")
     placed = salted_join(members, groups, ["group"], spread=spread)
-
-    own_block = F.array(_block_among("blocks"))
-    is_anchor = F.pmod(F.hash("node"), F.col("blocks") * ANCHOR_SHARE) == 0
-    tile = F.explode(F.when(is_anchor, _numbers_below("blocks")).otherwise(own_block))
-    links = _search(placed.select("group", "node", tile.alias("tile")), contents, compare)
+    blocks = placed.select("group", "node", F.explode(_blocks_visited()).alias("tile"))
+    hubs = KeySpread.from_counts(groups.withColumnRenamed("hub", "node"), ["node"], "blocks")
+    links = search_tiles(salted_join(blocks, contents, ["node"], spread=hubs), compare)
     components = connected_components(links)
     if groups.where("blocks > 1").isEmpty():
         return components
-    tiles = _tiles_of_strays(placed.where("blocks > 1"), components, spread, block_weight, work)
-    known = components.select("node", F.col("component").alias("other"))
-    return connected_components(known.union(_search(tiles, contents, compare)))
+
+    crowds = _with_main_components(placed.where("blocks > 1"), components, spread, work)
+    tile = F.explode(_grid_tiles(block_weight)).alias("tile")
+    grid = crowds.join(contents, "node").select("group", tile, *contents.columns)
+    return connected_components(search_tiles(grid, compare).union(components))
+
+
+def _blocks_visited() -> Column:
+    block, is_anchor = _block_among(F.col("blocks")), F.hash("node") % ANCHOR_SHARE == 0
+    return (
+        F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
+        .when(is_anchor & (block > 0), F.array(block, F.shiftright(block, 1)))
+        .otherwise(F.array(block))
+    )
 
 
-def _tiles_of_strays(
-    crowds: DataFrame, components: DataFrame, spread: KeySpread, block_weight: int, work: Workspace
+def _with_main_components(
+    crowds: DataFrame, components: DataFrame, spread: KeySpread, work: Workspace
 ) -> DataFrame:
-    """Tiles in which each member outside of its group's main component meets every other member."""
+    """The members of groups that have strays, outside of their heaviest component."""
     component = F.coalesce("component", "node")
     labelled = work.keep(crowds.join(components, "node", "left").withColumn("component", component))
     weights = labelled.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     mains = weights.groupBy("group").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("stray_blocks"),
-    )
-    open_groups = salted_join(labelled, mains.where("stray_blocks > 0"), ["group"], spread=spread)
-    strays = open_groups.where(F.col("component") != F.col("main")).withColumns(
-        {"row": _block_among("stray_blocks"), "column": F.explode(_numbers_below("blocks"))}
-    )
-    everyone = open_groups.withColumns(
-        {"row": F.explode(_numbers_below("stray_blocks")), "column": _block_among("blocks")}
+        (F.sum("weight") - F.max("weight")).alias("stray_weight"),
     )
-    tile = F.col("row") * F.col("blocks") + F.col("column")
-    return strays.unionByName(everyone).select("group", "node", tile.alias("tile")).distinct()
+    return salted_join(labelled, mains.where("stray_weight > 0"), ["group"], spread=spread)
 
 
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(blocks))
+def _grid_tiles(block_weight: int) -> Column:
+    """Tiles in a grid. Every member is in all of one column, and a stray also in all of one row."""
+    width, height = F.col("blocks"), F.ceil(F.col("stray_weight") / block_weight)
+    row, column = _block_among(height), _block_among(width)
+    down = F.sequence(column, height * width - 1, width)
+    across = F.sequence(row * width, (row + 1) * width - 1)
+    return F.when(F.col("component") == F.col("main"), down).otherwise(F.array_union(down, across))
 
 
-def _numbers_below(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(blocks) - 1)
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _search(tiles: DataFrame, contents: DataFrame, compare: Comparer) -> DataFrame:
-    """The distinct links of a spanning forest of each tile.
+def search_tiles(tiles: DataFrame, compare: Comparer) -> DataFrame:
+    """The distinct links (``node``, ``other``) of a spanning forest of each ``group`` and ``tile``.
 
-    Trees grow from the node of least hash, which is also what components merge into. Tiles with common
-    members thus tend to give the same links, and one pass contracts most of them.
+    Trees grow from the node of least hash, which is also what components merge into. Tiles with
+    common members thus tend to give the same links, and one pass contracts most of them.
     """
 
     def forest(tile: pa.Table) -> pa.Table:
@@ -99,8 +112,8 @@ def _search(tiles: DataFrame, contents: DataFrame, compare: Comparer) -> DataFra
         nodes = tile["node"].to_numpy()
         return pa.table({"node": nodes[ends[:, 0]], "other": nodes[ends[:, 1]]})
 
-    filled = tiles.join(contents, "node").withColumn("rank", F.xxhash64("node"))
-    return filled.groupBy("group", "tile").applyInArrow(forest, "node long, other long").distinct()
+    ranked = tiles.withColumn("rank", F.xxhash64("node"))
+    return ranked.groupBy("group", "tile").applyInArrow(forest, "node long, other long").distinct()
 
 
 def spanning_forest(size: int, linked: LinkTest) -> Iterator[tuple[int, int]]:

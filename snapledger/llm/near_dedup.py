@@ -3,74 +3,35 @@
 One hash function maps the word shingles of a text to 64-bit values, and the k least are its sketch.
 
 1. Documents with the same set of shingles become one node.
-2. Nodes that retain a common value meet in that value's inverted list. Each node is listed under its
-   rarest values only, as many as it takes for a near duplicate to share one. Boilerplate is frequent,
-   so it lists no document that has enough text of its own.
-3. Within a list, the k least values of two sketches are a sample of the union of the two sets. Nodes
-   that disagree on too many of them are told apart, and the others form candidate clusters.
+2. Nodes that retain a common value meet in that value's inverted list. Each node is listed under
+   its rarest values only, as many as it takes for a near duplicate to share one. Boilerplate is
+   frequent, so it lists no document that has enough text of its own.
+3. Within a list, the k least values of two sketches are a sample of the union of the two sets.
+   Nodes that disagree on too many of them are told apart, and the others form candidate clusters.
+   A list too long for one task is split exactly instead, by the rarest values of the full sets.
 4. Within a cluster, the Jaccard similarity of the full sets decides.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
+from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.corpus import DOCUMENT, join_documents, survivors, texts
-from snapledger.llm.linking import LinkTest, linked_components
+from snapledger.llm.linking import linked_components, search_tiles
+from snapledger.llm.minhash import Resemblance, jaccard_test, sketch_test
+from snapledger.operators.graph import connected_components
 from snapledger.operators.prefilter import broadcast_if_few
 from snapledger.operators.skew import KeySpread, salted_join
 from snapledger.sources.workspace import Workspace, checkpointed, scratch
 
 # In a block of texts, a long one takes a place for every so many shingles.
 SHINGLES_PER_PLACE = 2_000
-# Cells of the matrix of sets and values that a task holds at a time.
-MATRIX_CELLS = 4_000_000
-
-
-@dataclass(frozen=True)
-class Resemblance:
-    """When two texts are near duplicates, and how they are searched for.
-
-    A link needs a Jaccard similarity of at least ``threshold``. The sketches overlook a pair right at
-    the threshold with a probability below ``miss_rate``, closer pairs far more rarely, and never make
-    a false link. A task compares about ``block_size`` documents with as many others.
-    """
-
-    threshold: Fraction = Fraction(85, 100)
-    shingle_words: int = 5
-    sketch_size: int = 64
-    miss_rate: float = 1e-6
-    block_size: int = 512
-
-    @property
-    def most_misses(self) -> int:
-        """On how many values of their union sketch a pair at the threshold can disagree."""
-        size, hit = self.sketch_size, float(self.threshold)
-        chances = (math.comb(size, n) * (1 - hit) ** n * hit ** (size - n) for n in range(size))
-        covered = (n for n, total in enumerate(accumulate(chances)) if total >= 1 - self.miss_rate)
-        return next(covered, size - 1)
-
-    def most_differences(self, set_size):
-        """In how many shingles a set of this size can differ from a near duplicate, rounded up."""
-        return set_size * float(1 / self.threshold - 1) + 1e-6
-
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted, distinct hashes of the shingles of a UTF-8 text."""
-        words = text.lower().split()
-        runs = zip(*(words[start:] for start in range(min(self.shingle_words, len(words)))))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(b" ".join, runs)), np.uint64)
-        ordered = np.sort(hashes.view(np.int64))
-        return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
 def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -80,16 +41,16 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     shingle is one shingle. Returns, for each document, ``doc_id``, ``text_key``, its ``n_rows`` and
     ``n_shingles``, the least id of its group as ``component_id``, and whether it is ``kept``.
 
-    A null or blank text has no shingles and is linked to nothing; a long one is read whole. Rows that
-    repeat an id and a text are one document. A null id ranks after all others, and ``text_key``
-    decides between equal ids, so exactly one document of each group is kept. No documents give no
-    rows.
+    A null or blank text has no shingles and is linked to nothing; a long one is read whole. Rows
+    that repeat an id and a text are one document. A null id ranks after all others, and
+    ``text_key`` decides between equal ids, so exactly one document of each group is kept. No
+    documents give no rows.
     """
     with scratch(docs.sparkSession, "near-duplicates") as work:
         sketched = work.keep(_sketches(docs, resemblance))
         nodes = work.keep(_distinct_sets(sketched))
-        clusters = _candidate_clusters(nodes, resemblance, work)
-        components = _confirmed_components(docs, nodes.join(clusters, "node"), resemblance, work)
+        clustered = _candidate_clusters(docs, nodes, resemblance, work)
+        components = _confirmed_components(docs, clustered, resemblance, work)
         return checkpointed(_verdicts(sketched, nodes.join(components, "node", "left"), work))
 
 
@@ -135,146 +96,132 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_clusters(nodes: DataFrame, resemblance: Resemblance, work: Workspace) -> DataFrame:
-    """The ``component`` of each ``node`` whose sketch is close to another's."""
-
-    def compare(tile: pa.Table) -> LinkTest:
-        return _sketch_test(tile, resemblance)
-
-    lists = _inverted_lists(nodes, resemblance, work).withColumn("weight", F.lit(1))
+def _candidate_clusters(
+    docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, work: Workspace
+) -> DataFrame:
+    """The nodes that may have a near duplicate, with the ``component`` in which it must lie."""
+    listed = work.keep(_inverted_lists(nodes, resemblance, work))
+    is_short = F.col("count") <= resemblance.block_size
+    tiles = listed.where(is_short).select("group", "node", F.lit(0).alias("tile"))
     sketches = nodes.select("node", "n_shingles", "sketch")
-    return linked_components(lists, sketches, compare, resemblance.block_size, work)
+    links = search_tiles(tiles.join(sketches, "node"), partial(sketch_test, resemblance))
+    if listed.where(~is_short).isEmpty():
+        return nodes.join(connected_components(links), "node").withColumn("centrality", F.lit(0))
+
+    crowded = nodes.join(listed.where(~is_short), "node", "left_semi").select("node", "first.*")
+    stars = work.keep(_stars(_texts_of(docs, work.keep(crowded)), resemblance, work))
+    clusters = connected_components(links.union(stars.select("node", "other")))
+    centres = stars.where("node = other").drop("other")
+    return nodes.join(clusters, "node").join(centres, "node", "left")
 
 
 def _inverted_lists(nodes: DataFrame, resemblance: Resemblance, work: Workspace) -> DataFrame:
-    """Lists (``group``, ``node``) such that any two nodes with close sketches are together in one.
+    """Lists (``group``, ``node``, ``count``) such that two close sketches are together in one.
 
-    If a sketch may miss m values of a partner, the rarest value that the two share is among its
-    m + 1 rarest. Values that no other sketch has use up those places first.
+    Near duplicates share many lists. Of those with the very same members, one is enough.
     """
     by_size = F.floor(resemblance.most_differences(F.col("n_shingles")))
-    postings = nodes.select(
-        "node",
-        (F.size("sketch") - F.least(by_size, F.lit(resemblance.most_misses))).alias("must_share"),
-        F.explode("sketch").alias("group"),
+    must_share = F.size("values") - F.least(by_size, F.lit(resemblance.most_misses))
+    sketches = nodes.withColumnRenamed("sketch", "values")
+    postings = work.keep(_rarest_values(sketches, must_share, work).select("group", "node"))
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(half) for half in ("low", "high")]
+    lists = work.keep(
+        postings.groupBy("group")
+        .agg(F.count("*").alias("count"), *digest)
+        .where("count > 1")
+        .groupBy("count", "low", "high")
+        .agg(F.min("group").alias("group"))
+        .drop("low", "high")
     )
+    return _join_counted(postings, lists)
+
+
+def _rarest_values(sets: DataFrame, must_share: Column, work: Workspace) -> DataFrame:
+    """List each ``node`` under the ``values`` that can be the rarest it shares with a partner.
+
+    Such a value, the ``group``, is not unique, and it and the more frequent ones number at least
+    ``must_share``. That number is given as ``sharable``. Also gives the ``size`` of the set, and as
+    ``centrality`` how many sets hold one of its values on average.
+    """
+    described = ["node", "size", "must_share"]
+    sized = sets.withColumns({"size": F.size("values"), "must_share": must_share})
+    postings = sized.select(*described, F.explode("values").alias("group"))
     frequencies = work.keep(postings.groupBy("group").count().where("count > 1"))
-    spread = KeySpread.from_counts(frequencies, ["group"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "group")))["group"]
     places = (F.size("shared") - F.col("must_share") + 1).cast("int")
-    lists = work.keep(
-        salted_join(postings, frequencies, ["group"], spread=spread)
-        .groupBy("node", "must_share")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "group")))["group"].alias("shared"))
+    return (
+        _join_counted(postings, frequencies)
+        .groupBy(*described)
+        .agg(rarest_first.alias("shared"), (F.sum("count") / F.col("size")).alias("centrality"))
         .where(places > 0)
-        .select(F.explode(F.slice("shared", 1, places)).alias("group"), "node")
+        .select("*", F.posexplode(F.slice("shared", 1, places)).alias("place", "group"))
+        .withColumn("sharable", F.size("shared") - F.col("place"))
+        .select("group", "node", "size", "sharable", "centrality")
     )
-    # Near duplicates share many lists. Of those with the very same members, one is enough.
-    signature = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(seed) for seed in ("low", "high")]
-    distinct = work.keep(
-        lists.groupBy("group")
-        .agg(F.count("*").alias("count"), *signature)
-        .where("count > 1")
-        .groupBy("count", "low", "high")
-        .agg(F.min("group").alias("group"))
+
+
+def _join_counted(postings: DataFrame, counted: DataFrame) -> DataFrame:
+    """Join on ``group`` with a table that has the ``count`` of each, and so tells which are hot."""
+    return salted_join(
+        postings, counted, ["group"], spread=KeySpread.from_counts(counted, ["group"])
     )
-    spread = KeySpread.from_counts(distinct, ["group"])
-    return salted_join(lists, distinct.select("group"), ["group"], spread=spread)
+
+
+def _stars(contents: DataFrame, resemblance: Resemblance, work: Workspace) -> DataFrame:
+    """Tie each ``node`` to central ``other`` ones, so that near duplicates are connected.
+
+    This is prefix filtering (Xiao et al., 2008), which is exact and compares nothing. The smaller
+    set of a link shares 2t / (1 + t) of its values, so a list in which no member can is dropped.
+    That clears the many pages that differ only in what they fill into one template.
+    """
+
+    def with_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = (resemblance.shingles(text.as_py()) for text in batch["text"])
+            yield batch.set_column(1, "values", pa.array(values, pa.list_(pa.int64())))
+
+    sets = work.keep(contents.mapInArrow(with_values, "node long, values array<long>"))
+    over, under = resemblance.threshold.as_integer_ratio()
+    must_share = F.ceil(F.size("values").cast("long") * over / under)
+    postings = work.keep(_rarest_values(sets, must_share, work))
+    can_be_smaller = F.col("sharable") / F.col("size") >= 2 * over / (over + under)
+    centre = F.max(F.when(can_be_smaller, F.struct("centrality", "node")))
+    lists = postings.groupBy("group").agg(F.count("*").alias("count"), centre.alias("centre"))
+    tied = _join_counted(postings, work.keep(lists.where("count > 1 AND centre IS NOT NULL")))
+    return tied.select("node", F.col("centre.node").alias("other"), "centre.centrality").distinct()
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` in a stored table that names its first document."""
+    wanted = broadcast_if_few(nodes.select(*DOCUMENT, "node"))
+    return join_documents(_encoded(docs), wanted).select("node", "text").dropDuplicates(["node"])
 
 
 def _confirmed_components(
     docs: DataFrame, clustered: DataFrame, resemblance: Resemblance, work: Workspace
 ) -> DataFrame:
     """Components by the full sets. Only the texts of clustered nodes are fetched."""
-
-    def compare(tile: pa.Table) -> LinkTest:
-        sets = [resemblance.shingles(text.as_py()) for text in tile["text"]]
-        return _jaccard_test(sets, resemblance.threshold)
-
     weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE).alias("weight")
-    members = work.keep(
-        clustered.select(F.col("component").alias("group"), "node", weight, "first.*")
-    )
-    wanted = broadcast_if_few(members.select(*DOCUMENT, "node"))
-    contents = join_documents(_encoded(docs), wanted).select("node", "text")
-    return linked_components(
-        members.select("group", "node", "weight"),
-        work.keep(contents.dropDuplicates(["node"])),
-        compare,
-        resemblance.block_size,
-        work,
-    )
+    group = F.col("component").alias("group")
+    members = work.keep(clustered.select(group, "node", weight, "centrality", "first.*"))
+    contents, compare = work.keep(_texts_of(docs, members)), partial(jaccard_test, resemblance)
+    return linked_components(members, contents, compare, resemblance.block_size, work)
 
 
 def _verdicts(sketched: DataFrame, linked: DataFrame, work: Workspace) -> DataFrame:
     component = F.coalesce("component", "node").alias("component")
-    sets = work.keep(
-        linked.where("count > 1 OR component IS NOT NULL").select("digest", "count", "first", component)
-    )
+    accompanied = linked.where("count > 1 OR component IS NOT NULL")
+    sets = work.keep(accompanied.select("digest", "count", "first", component))
     keepers = sets.groupBy("component").agg(F.min("first").alias("keeper"))
     led = salted_join(sets, keepers, ["component"]).select("digest", "keeper")
-    documents = sketched.groupBy(*DOCUMENT, "digest", "n_shingles").agg(F.count("*").alias("n_rows"))
+    documents = sketched.groupBy(*DOCUMENT, "digest", "n_shingles").count()
     spread = KeySpread.from_counts(sets, ["digest"])
     alone = F.col("keeper").isNull()
     is_keeper = F.struct(*DOCUMENT) == F.struct("keeper.doc_id", "keeper.text_key")
     return salted_join(documents, led, ["digest"], "left", spread).select(
         *DOCUMENT,
-        "n_rows",
+        F.col("count").alias("n_rows"),
         "n_shingles",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("component_id"),
         (alone | is_keeper).alias("kept"),
     )
-
-
-def _sketch_test(tile: pa.Table, resemblance: Resemblance) -> LinkTest:
-    """Passes the pairs that disagree on few enough of the k least values of their union."""
-    sketches = tile["sketch"].to_numpy()
-    lengths = np.array([len(sketch) for sketch in sketches])
-    differences = resemblance.most_differences(tile["n_shingles"].to_numpy())
-    allowed = np.minimum(differences, resemblance.most_misses)
-    overlaps = _overlaps(sketches)
-    size, nothing = resemblance.sketch_size, np.iinfo(np.int64).max
-    padded = np.full((len(sketches), size), nothing)
-    padded[np.arange(size) < lengths[:, None]] = np.concatenate(sketches)
-
-    def close(row: int, others: np.ndarray) -> np.ndarray:
-        most = np.minimum(allowed[row], allowed[others])
-        passed = np.maximum(lengths[row], lengths[others]) - overlaps[row, others] <= most
-        if passed.any():
-            partners = padded[others[passed]]
-            merged = np.sort(np.hstack([partners, np.broadcast_to(padded[row], partners.shape)]))
-            repeats = (np.diff(merged, prepend=nothing) == 0) & (merged != nothing)
-            in_sample = (np.cumsum(~repeats, axis=1) <= size) & (merged != nothing)
-            misses = in_sample.sum(axis=1) - 2 * (in_sample & repeats).sum(axis=1)
-            passed[passed] = misses <= most[passed]
-        return passed
-
-    return close
-
-
-def _jaccard_test(sets: Sequence[np.ndarray], threshold: Fraction) -> LinkTest:
-    sizes, overlaps = np.array([len(values) for values in sets]), _overlaps(sets)
-
-    def similar(row: int, others: np.ndarray) -> np.ndarray:
-        common = overlaps[row, others]
-        union = sizes[row] + sizes[others] - common
-        return common * threshold.denominator >= union * threshold.numerator
-
-    return similar
-
-
-def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """How many values any two different sets of a tile share, from the tile's inverted lists."""
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets])[order]
-    continues = np.concatenate([[False], values[order[1:]] == values[order[:-1]]])
-    shared = continues | np.roll(continues, -1)
-    owners, lists = owners[shared], np.cumsum(~continues[shared]) - 1
-    overlaps = np.zeros((len(sets), len(sets)), np.int64)
-    n_lists, width = lists.max(initial=-1) + 1, max(1, MATRIX_CELLS // len(sets))
-    for first in range(0, n_lists, width):
-        part = slice(*np.searchsorted(lists, [first, first + width]))
-        matrix = np.zeros((len(sets), min(width, n_lists - first)), np.float32)
-        matrix[owners[part], lists[part] - first] = 1
-        overlaps += (matrix @ matrix.T).astype(np.int64)
-    return overlaps

@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from snapledger.llm import near_dedup, plans
+from snapledger.llm import linking, minhash, plans
 from snapledger.llm.linking import spanning_forest
-from snapledger.llm.near_dedup import Resemblance, near_duplicates
+from snapledger.llm.minhash import Resemblance
+from snapledger.llm.near_dedup import near_duplicates
 from tests.llm import brute_force
 from tests.llm.samples import (
     LONG,
@@ -57,6 +58,25 @@ def test_crowds_cut_into_small_blocks_keep_every_link(spark):
     assert bag(found) == bag(expected)
 
 
+def test_variants_of_an_original_and_pages_of_a_template_are_compared_about_once_each(
+    spark, monkeypatch
+):
+    draw, original, template = random.Random(2), prose("original", 150), prose("template", 200)
+    variants = [edited(original, *draw.sample(range(150), 2)) for _ in range(400)]
+    pages = [f"{template} page{n} {prose(n, draw.randint(20, 120))}" for n in range(400)]
+    compared, search = [], linking.search_tiles
+
+    def counted_search(tiles, compare):
+        compared.append(tiles.count())
+        return search(tiles, compare)
+
+    monkeypatch.setattr(linking, "search_tiles", counted_search)
+    docs = documents(spark, enumerate([*variants, original, *pages]))
+    found = near_duplicates(docs, Resemblance(block_size=16)).select("doc_id", "component_id")
+    assert bag(found) == bag((n, 0 if n <= 400 else n) for n in range(801))
+    assert sum(compared) < 801
+
+
 def test_odd_rows_have_their_defined_groups(spark):
     rows = [*ODD_ROWS, (906, edited(LONG, -1)), (None, prose("repeated")), (907, LONG[:200_000])]
     found = near_duplicates(with_clashing_columns(documents(spark, rows)))
@@ -79,8 +99,8 @@ def test_a_fully_linked_tile_takes_one_test_per_member():
 
 
 def test_overlaps_are_exact_when_counted_in_slices(monkeypatch):
-    monkeypatch.setattr(near_dedup, "MATRIX_CELLS", 50)
+    monkeypatch.setattr(minhash, "MATRIX_CELLS", 50)
     draw = np.random.default_rng(0)
     sets = [np.unique(draw.integers(-60, 60, 40)) for _ in range(9)]
     expected = np.array([[len(np.intersect1d(one, other)) for other in sets] for one in sets])
-    assert (near_dedup._overlaps(sets) == expected)[~np.eye(9, dtype=bool)].all()
+    assert (minhash._overlaps(sets) == expected)[~np.eye(9, dtype=bool)].all()
