@@ -2,20 +2,23 @@
 
 Windows of about the size of the items slide over every text, and are looked up by SimHash in a
 multi-index of the items' own windows. That finds all fingerprints within a Hamming radius. Each hit
-tells where the item would lie, and the exact, weighted share of its shingles in that passage decides.
+tells where the item would lie, and the exact, weighted share of its shingles in that passage
+decides.
 
-Texts are windowed every few words and items at every word, so a verbatim copy always has a window at
-distance 0. An edited copy is found if one of its windows stays within the radius. All of it is
+Texts are windowed every few words and items at every word, so a verbatim copy always has a window
+at distance 0. An edited copy is found if one of its windows stays within the radius. All of it is
 DataFrame operations, and no text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.llm import simhash
@@ -29,7 +32,10 @@ SIZE_STEP = 8
 # Words that may have been inserted into a copy, on either side of the window that found it.
 SLACK_WORDS = 4
 
-PASSAGES_DDL = "doc_id long, text_key long, item_key long, start_word int, passage array<long>"
+_HELD_SHINGLES = pa.schema(
+    dict.fromkeys([*DOCUMENT, "item_key", "start_word", "shingle"], pa.int64())
+    | {"share": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -49,14 +55,14 @@ class Leakage:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage()) -> DataFrame:
-    """Each document (``doc_id``, ``text_key``) with each ``item_id`` of the benchmark that it holds.
+    """Each document (``doc_id``, ``text_key``) with every benchmark ``item_id`` that it holds.
 
-    Also gives the best ``similarity``, and the first ``start_word`` near which it is reached. Words are
-    runs of letters and digits, so case and punctuation do not matter.
+    Also gives the best ``similarity``, and the first ``start_word`` near which it is reached. Words
+    are runs of letters and digits, so case and punctuation do not matter.
 
-    A null or empty text holds nothing; a long one is read whole. An item that is null or shorter than
-    a shingle is found nowhere. Repeated rows of either table count once, and a null id is an id like
-    any other. If either table is empty, so is the result.
+    A null or empty text holds nothing; a long one is read whole. An item that is null or shorter
+    than a shingle is found nowhere. Repeated rows of either table count once, and a null id is an
+    id like any other. If either table is empty, so is the result.
     """
     listed = checkpointed(
         benchmark.select("item_id", _word_hashes().alias("words"))
@@ -64,17 +70,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage
         .withColumn("item_key", F.xxhash64("words"))
     )
     items = listed.select("item_key", "words").distinct()
+    shares = checkpointed(_shingle_shares(items, leakage))
     worded = texts(docs).select(*DOCUMENT, _word_hashes().alias("words"))
     is_short = F.size("words") < SIZE_STEP + STRIDE - 1
+    short_items = items.where(is_short).withColumn("sizes", F.array(F.size("words")))
     searches = [
-        *_searches(worded, _with_sizes(items.where(~is_short), leakage), STRIDE, leakage),
-        *_searches(worded, items.where(is_short).withColumn("sizes", F.array(F.size("words"))), 1, leakage),
+        docs.sparkSession.createDataFrame(_HELD_SHINGLES.empty_table()),
+        *_searches(worded, _with_sizes(items.where(~is_short), leakage), shares, STRIDE, leakage),
+        *_searches(worded, short_items, shares, 1, leakage),
     ]
-    nothing = docs.sparkSession.range(0).select(F.lit(None).cast(f"struct<{PASSAGES_DDL}>").alias("row"))
-    passages = checkpointed(reduce(DataFrame.union, searches, nothing.select("row.*")).distinct())
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("earliness")))
     leaks = checkpointed(
-        _with_similarity(passages, items, leakage.shingle_words)
+        reduce(DataFrame.union, searches)
+        .distinct()
+        .groupBy(*DOCUMENT, "item_key", "start_word")
+        .agg(F.round(F.sum("share"), 6).alias("similarity"))
         .where(F.col("similarity") >= leakage.threshold)
         .groupBy(*DOCUMENT, "item_key")
         .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("start_word"))
@@ -125,59 +135,52 @@ def _with_sizes(items: DataFrame, leakage: Leakage) -> DataFrame:
     return items.withColumn("sizes", F.array_remove(F.array(longest, longest - SIZE_STEP), 0))
 
 
-def _searches(worded: DataFrame, items: DataFrame, stride: int, leakage: Leakage) -> list[DataFrame]:
-    """For each part of the items' index, the passages around the windows that are close to it."""
+def _searches(
+    worded: DataFrame, items: DataFrame, shares: DataFrame, stride: int, leakage: Leakage
+) -> Iterator[DataFrame]:
+    """The shingles held around each hit, for parts of the items small enough to broadcast."""
     sizes = [size for (size,) in items.select(F.explode("sizes")).distinct().collect()]
     if not sizes:
-        return []
-    index = checkpointed(
-        simhash.window_fingerprints(items, sizes, 1)
+        return
+    item_windows = checkpointed(
+        simhash.window_fingerprints(items.select("item_key", "words", "sizes"), sizes, 1)
         .where(F.array_contains("sizes", F.col("size")))
-        .select(
-            simhash.index_keys(leakage.radius),
-            F.col("fingerprint").alias("item_print"),
-            "item_key",
-            F.col("start").alias("offset"),
-            F.size("words").alias("item_words"),
-        )
+        .selectExpr("size", "fingerprint", "item_key", "start AS offset", "size(words) AS length")
     )
-    probes = simhash.window_fingerprints(worded, sizes, stride).select("*", simhash.probe_keys())
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
-    start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
+    windows = simhash.window_fingerprints(worded, sizes, stride)
+    index_rows = item_windows.select(simhash.index_keys(leakage.radius)).count()
+    parts = math.ceil(index_rows / leakage.max_index_rows)
+    for part in range(parts):
+        in_part = F.pmod("item_key", F.lit(parts)) == part
+        close = simhash.join_within(windows, item_windows.where(in_part), leakage.radius)
+        yield _held_shingles(close, shares.where(in_part), leakage)
+
+
+def _held_shingles(close: DataFrame, shares: DataFrame, leakage: Leakage) -> DataFrame:
+    """For each hit, the shingles of its item that the passage at the implied place holds."""
+    start = F.col("start") - F.col("offset")
     first = F.greatest(start - SLACK_WORDS, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("item_words") + 2 * SLACK_WORDS)
-    parts = math.ceil(index.count() / leakage.max_index_rows)
-    part = F.pmod(F.xxhash64("item_key", "offset"), F.lit(parts))
-    return [
-        probes.join(F.broadcast(index.where(part == number)), "key")
-        .where(distance <= leakage.radius)
-        .select(*DOCUMENT, "item_key", start.alias("start_word"), passage.alias("passage"))
-        for number in range(parts)
-    ]
-
-
-def _shingles(words: str, length: int) -> Column:
-    """The distinct hashes of all runs of ``length`` in an array of at least as many words."""
-    starts = F.sequence(F.lit(0), F.size(words) - length)
-    hashes = F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + n) for n in range(length))))
-    return F.array_distinct(hashes)
+    end = F.least(start + F.col("length") + SLACK_WORDS, F.size("words"))
+    return (
+        _with_shingles(close, first, end, leakage)
+        .withColumn("start_word", F.greatest(start, F.lit(0)))
+        .join(F.broadcast(shares), ["item_key", "shingle"])
+        .select(*_HELD_SHINGLES.names)
+    )
 
 
-def _with_similarity(passages: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """Add the share of its item's shingles, by weight, that each passage holds."""
-    shingles = items.select("item_key", F.explode(_shingles("words", length)).alias("shingle"))
-    weight = F.log1p(items.count() / F.count("*")).alias("weight")
-    weighted = (
-        salted_join(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"])
-        .groupBy("item_key")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("expected"))
-    )
+def _with_shingles(rows: DataFrame, first: Column, end: Column, leakage: Leakage) -> DataFrame:
+    """One row for each ``shingle`` of ``words`` from ``first`` to before ``end``."""
+    places = F.explode(F.sequence(first, end - leakage.shingle_words))
+    words = (F.get("words", F.col("place") + n) for n in range(leakage.shingle_words))
+    return rows.withColumn("place", places).withColumn("shingle", F.xxhash64(*words))
 
-    def total(entries: Column) -> Column:
-        return F.aggregate(entries["weight"], F.lit(0.0), lambda so_far, more: so_far + more)
 
-    held = F.filter("expected", lambda entry: F.array_contains("present", entry["shingle"]))
-    candidates = passages.withColumn("present", _shingles("passage", length)).drop("passage")
-    return salted_join(candidates, weighted, ["item_key"]).withColumn(
-        "similarity", F.round(total(held) / total(F.col("expected")), 6)
-    )
+def _shingle_shares(items: DataFrame, leakage: Leakage) -> DataFrame:
+    """The distinct shingles of each item, with their ``share`` of its weight."""
+    shingles = _with_shingles(items, F.lit(0), F.size("words"), leakage)
+    distinct = checkpointed(shingles.select("item_key", "shingle").distinct())
+    weights = distinct.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("item_key"))
+    weighed = salted_join(distinct, weights, ["shingle"])
+    return weighed.select("item_key", "shingle", share.alias("share"))

@@ -1,7 +1,7 @@
 """SimHash of sliding windows, and multi-index hashing to search it, as DataFrame operations.
 
-Bit b of a window's fingerprint is set if it is set in the hashes of most of its words (Charikar, 2002).
-Windows that differ in few words therefore differ in few bits.
+Bit b of a window's fingerprint is set if it is set in the hashes of most of its words (Charikar,
+2002). Windows that differ in few words therefore differ in few bits.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 LANES = 8
 LOWEST_BITS = 0x0101010101010101
 LONGEST_WINDOW = 126
-WORDS_PER_STEP = 4
+WORDS_PER_STEP = 8
 
 BLOCKS = 4
 BLOCK_BITS = 16
@@ -38,7 +38,9 @@ def window_fingerprints(rows: DataFrame, sizes: Iterable[int], stride: int) -> D
     carried, counted = [*rows.columns, "start"], 0
     for size in sizes:
         for first in range(counted, size, WORDS_PER_STEP):
-            windows = _count_words(windows, carried, range(first, min(first + WORDS_PER_STEP, size)))
+            windows = _count_words(
+                windows, carried, range(first, min(first + WORDS_PER_STEP, size))
+            )
         windows, counted = windows.withColumn(f"print{size}", _majorities(size)), size
         carried.append(f"print{size}")
     by_size = F.stack(F.lit(len(sizes)), *(each for n in sizes for each in (F.lit(n), f"print{n}")))
@@ -64,12 +66,37 @@ def _count_words(windows: DataFrame, carried: Sequence[str], offsets: range) ->
 
 
 def _majorities(size: int) -> Column:
-    """A bias lifts exactly the counts above half of ``size`` to 64 or more, which sets their bit 6."""
+    """A bias lifts exactly the counts above half of ``size`` to 64 or more, setting bit 6."""
     bias = (63 - size // 2) * LOWEST_BITS
-    bits = (f"shiftleft(shiftright(lane{n} + {bias}L, 6) & {LOWEST_BITS}L, {n})" for n in range(LANES))
+    bits = (
+        f"shiftleft(shiftright(lane{n} + {bias}L, 6) & {LOWEST_BITS}L, {n})" for n in range(LANES)
+    )
     return F.expr(" | ".join(bits))
 
 
+def join_within(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+    """Each window with the ``indexed`` rows of its ``size`` that are within ``radius`` bits.
+
+    The index is broadcast, so the caller must bound it. It holds bare fingerprints, as nearly all
+    probes end there. A pair that agrees closely in several blocks is taken at the first of them.
+    """
+    postings = indexed.select(index_keys(radius), "fingerprint")
+    index = postings.groupBy("key").agg(F.collect_set("fingerprint").alias("indexed"))
+    difference = F.col("fingerprint").bitwiseXOR(F.col("indexed"))
+    close_blocks = (
+        F.when(F.bit_count(_block_of(difference, block)) <= radius // BLOCKS, block)
+        for block in range(BLOCKS)
+    )
+    is_first = F.shiftright("key", BLOCK_BITS) % BLOCKS == F.coalesce(*close_blocks)
+    return (
+        windows.select("*", probe_keys())
+        .join(F.broadcast(index), "key")
+        .withColumn("indexed", F.explode("indexed"))
+        .where((F.bit_count(difference) <= radius) & is_first)
+        .join(F.broadcast(indexed.withColumnRenamed("fingerprint", "indexed")), ["size", "indexed"])
+    )
+
+
 def probe_keys() -> Column:
     """One ``key`` for each block of a window's fingerprint."""
     return F.explode(F.array(*map(_block_key, range(BLOCKS)))).alias("key")
@@ -91,5 +118,9 @@ def index_keys(radius: int) -> Column:
 
 
 def _block_key(block: int) -> Column:
-    bits = F.shiftright("fingerprint", block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
-    return F.shiftleft(F.col("size") * BLOCKS + block, BLOCK_BITS) + bits
+    table = F.shiftleft(F.col("size") * BLOCKS + block, BLOCK_BITS)
+    return table + _block_of(F.col("fingerprint"), block)
+
+
+def _block_of(bits: Column, block: int) -> Column:
+    return F.shiftright(bits, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
