@@ -13,11 +13,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.corpus import texts
+from snapledger.llm.corpus import hash_share, texts
 from snapledger.llm.fitting import fit_svm, sigmoid
+from snapledger.operators.skew import KeySpread, salted_join
 from snapledger.sources.workspace import checkpointed
 
 UNDETERMINED = "und"
@@ -38,8 +39,7 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 MAX_EXAMPLES = 8_000
-# Up to this rank, Spark finds the first rows of a window in each task before it shuffles them.
-MAX_EXAMPLES_PER_LANGUAGE = 1_000
+EXAMPLES_PER_LANGUAGE = 1_000
 LONGEST_GRAM = 4
 FEATURE_BITS = 11
 SVM_COST = 10.0
@@ -113,13 +113,14 @@ def fit_languages(
     """
     usable = _lettered(texts(examples, "lang")).dropna(subset=["lang", "text"])
     listed = checkpointed(usable.select("lang", "text_key").distinct())
-    n_languages = listed.select("lang").distinct().count()
-    if not n_languages:
+    sizes = checkpointed(listed.groupBy("lang").count())
+    sized = salted_join(listed, sizes, ["lang"], spread=KeySpread.from_counts(sizes, ["lang"]))
+    # About the place of a text among those of its language, without bringing them together.
+    rank = hash_share(F.col("text_key")) * F.col("count")
+    wanted = sized.where(rank < EXAMPLES_PER_LANGUAGE).orderBy(rank, "lang")
+    chosen = checkpointed(wanted.limit(max_examples))
+    if chosen.isEmpty():
         return LanguageModel(None, {})
-    quota = min(max(max_examples // n_languages, 1), MAX_EXAMPLES_PER_LANGUAGE)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("text_key"))
-    ranked = listed.withColumn("rank", rank).where(F.col("rank") <= quota)
-    chosen = ranked.orderBy("rank", "lang").limit(max_examples)
     sample = usable.join(F.broadcast(chosen), listed.columns).dropDuplicates(listed.columns)
 
     @F.pandas_udf("array<float>")
