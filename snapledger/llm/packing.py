@@ -33,8 +33,9 @@ PIECES_DDL = (
 )
 
 SHARD_DOCUMENTS = 256
-# The ids at which shards begin are sent to every task, so their number is bounded.
-MAX_SHARDS = 200_000
+# The borders of the shards come from a bounded sample of ids. Beyond it, shards grow longer.
+SAMPLES_PER_SHARD = 16
+MAX_SAMPLES = 1_000_000
 RUN_BYTES = 2_000_000
 # A sequence id is the number of its shard, followed by its own number there.
 SEQUENCE_BITS = 32
@@ -145,11 +146,11 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, window: Window) ->
 
 
 def _with_shards(rows: DataFrame, shard_documents: int) -> DataFrame:
-    """Number ranges of ids. The ids of least hash begin one, which suits any spread of ids."""
-    share = min(1 / shard_documents, MAX_SHARDS / max(rows.count(), 1))
-    begins = hash_share(F.xxhash64("doc_id")) < share
-    ids = rows.select("doc_id").dropna().where(begins).distinct()
-    starts = {float(row.doc_id) for row in ids.orderBy(F.xxhash64("doc_id")).take(MAX_SHARDS)}
+    """Number ranges of about equally many ids, found from a sample that goes by their hash."""
+    share = min(SAMPLES_PER_SHARD / shard_documents, MAX_SAMPLES / max(rows.count(), 1))
+    ids = rows.select("doc_id").dropna().where(hash_share(F.xxhash64("doc_id")) < share).distinct()
+    sample = sorted(doc_id for (doc_id,) in ids.orderBy(F.xxhash64("doc_id")).take(MAX_SAMPLES))
+    starts = set(map(float, sample[SAMPLES_PER_SHARD::SAMPLES_PER_SHARD]))
     if not starts:
         return rows.withColumn("shard", F.lit(0))
     splits = [-np.inf, *sorted(starts), np.inf]
