@@ -103,8 +103,8 @@ def _candidate_clusters(
     listed = work.keep(_inverted_lists(nodes, resemblance, work))
     is_short = F.col("count") <= resemblance.block_size
     tiles = listed.where(is_short).select("group", "node", F.lit(0).alias("tile"))
-    sketches = nodes.select("node", "n_shingles", "sketch")
-    links = search_tiles(tiles.join(sketches, "node"), partial(sketch_test, resemblance))
+    sketches = nodes.select("node", "n_shingles", "sketch").join(broadcast_if_few(tiles), "node")
+    links = search_tiles(sketches, partial(sketch_test, resemblance))
     if listed.where(~is_short).isEmpty():
         return nodes.join(connected_components(links), "node").withColumn("centrality", F.lit(0))
 
