@@ -28,10 +28,13 @@ from snapledger.llm.minhash import Resemblance, jaccard_test, sketch_test
 from snapledger.operators.graph import connected_components
 from snapledger.operators.prefilter import broadcast_if_few
 from snapledger.operators.skew import KeySpread, salted_join
+from snapledger.session import settings
 from snapledger.sources.workspace import Workspace, checkpointed, scratch
 
 # In a block of texts, a long one takes a place for every so many shingles.
 SHINGLES_PER_PLACE = 2_000
+# A batch is held on both sides of the Python worker, outside of the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -46,7 +49,8 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
     ``text_key`` decides between equal ids, so exactly one document of each group is kept. No
     documents give no rows.
     """
-    with scratch(docs.sparkSession, "near-duplicates") as work:
+    spark = docs.sparkSession
+    with settings(spark, _SMALL_BATCHES), scratch(spark, "near-duplicates") as work:
         sketched = work.keep(_sketches(docs, resemblance))
         nodes = work.keep(_distinct_sets(sketched))
         clustered = _candidate_clusters(docs, nodes, resemblance, work)
