@@ -42,7 +42,7 @@ class ToxicitySettings:
     """``max_examples`` and ``max_cues`` bound the index that every task is sent.
 
     A cue occurs in ``least_lift`` times as large a share of toxic examples as of clean ones, with a
-    G statistic of ``least_evidence``, which chance gives one word in 10,000. In a vector,
+    G statistic of ``least_evidence``, which chance gives one word in 100,000. In a vector,
     ``words_per_cue`` other words weigh as much as one typical cue.
     """
 
@@ -51,7 +51,7 @@ class ToxicitySettings:
     max_examples: int = 20_000
     max_cues: int = 1_000
     least_lift: float = 5.0
-    least_evidence: float = 15.1
+    least_evidence: float = 19.5
     words_per_cue: int = 200
 
 
