@@ -36,7 +36,7 @@ SHARD_DOCUMENTS = 256
 # The borders of the shards come from a bounded sample of ids. Beyond it, shards grow longer.
 SAMPLES_PER_SHARD = 16
 MAX_SAMPLES = 1_000_000
-RUN_BYTES = 2_000_000
+RUN_BYTES = 1_000_000
 # A sequence id is the number of its shard, followed by its own number there.
 SEQUENCE_BITS = 32
 
@@ -92,6 +92,7 @@ def pack_documents(
                 pieces = _pack_run(doc_ids, *encoder.encode(run), window, next_sequence)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
+                pa.default_memory_pool().release_unused()
 
     sharded = _with_shards(texts(docs), shard_documents)
     rows = sharded.select("shard", "doc_id", F.make_valid_utf8("text").cast("binary").alias("text"))
