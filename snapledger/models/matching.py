@@ -18,8 +18,6 @@ from snapledger.schema import DELETE, INSERT, KEY
 from snapledger.sources.workspace import checkpointed
 
 SEARCH_METRES = 75.0
-# A block is scored whole if one of its sides is no larger than this, so pairs grow like rows.
-SMALL_SIDE = 4
 LEAST_PROBABILITY = 0.2
 
 _COMPARED_FIELDS = (
@@ -32,14 +30,6 @@ _COMPARED_FIELDS = (
     "source",
     "parcels",
 )
-# What an address keeps when it is renumbered, when its street is recoded, and when it is moved.
-_SPLITS = (
-    ("x", "y", "suffixe"),
-    ("parcels", "suffixe"),
-    ("x", "y", "numero", "suffixe"),
-    ("voie_nom", "numero", "suffixe"),
-    ("commune_insee", "voie_nom", "numero", "suffixe"),
-)
 
 
 def match_replacements(
@@ -48,8 +38,9 @@ def match_replacements(
     """For each key deleted from ``first`` on, the key inserted that day that is the same address.
 
     ``new_key`` is null where there seems to be none. Candidates lie within ``search_metres`` of
-    each other, or share a trait such as their parcels. Identifiers label the pairs of earlier days
-    for training, and play no part in finding or scoring candidates.
+    each other, or share a trait such as their street, their parcels or having none. Every such pair
+    is scored, however many there are. Identifiers label the pairs of earlier days for training, and
+    play no part in finding or scoring candidates.
     """
     addresses = checkpointed(_deleted_and_inserted(changes))
     by_id = addresses.select("change_id", image(addresses.columns))
@@ -131,36 +122,18 @@ def _by_trait(addresses: DataFrame) -> DataFrame:
 
 
 def _pairs_within_blocks(blocked: DataFrame) -> DataFrame:
-    """The distinct ``old_id`` and ``new_id`` of deletes and inserts that meet in a block.
+    """The distinct ``old_id`` and ``new_id`` of all deletes and inserts that meet in a block.
 
-    A crowded block is split by further fields, in several ways since any one of them may be what
-    changed. What is crowded even then is dealt into slices, so every member is scored.
+    The pairs of a crowded block are spread over tasks.
     """
-    details = F.array(*(F.xxhash64(F.lit(str(fields)), *fields) for fields in _SPLITS))
-    members = _sized(blocked.select("block", "operation", "change_id", details.alias("details")))
-    crowded, block = F.col("small_side") > SMALL_SIDE, F.col("block")
-    detailed = members.where(crowded).withColumn("detail", F.explode("details"))
-    split = _sized(
-        detailed.select(F.xxhash64(block, "detail").alias("block"), "operation", "change_id")
-    )
-    part = F.pmod(F.xxhash64(block, "change_id"), F.ceil(F.col("small_side") / SMALL_SIDE))
-    sliced = split.withColumn("block", F.xxhash64(block, part))
-    final = members.where(~crowded).drop("details").unionByName(sliced)
+    members = checkpointed(blocked.select("block", "operation", "change_id"))
     old, new = (
-        final.where(F.col("operation") == side).select("block", F.col("change_id").alias(name))
+        members.where(F.col("operation") == side).select("block", F.col("change_id").alias(name))
         for side, name in ((DELETE, "old_id"), (INSERT, "new_id"))
     )
     return checkpointed(doubly_salted_join(old, new, ["block"]).drop("block").distinct())
 
 
-def _sized(members: DataFrame) -> DataFrame:
-    """The members of blocks with both deletes and inserts, and the size of the ``small_side``."""
-    members = checkpointed(members)
-    sides = (F.count_if(F.col("operation") == side) for side in (DELETE, INSERT))
-    sizes = members.groupBy("block").agg(F.least(*sides).alias("small_side"))
-    return checkpointed(salted_join(members, sizes.where("small_side > 0"), ["block"]))
-
-
 def _similarities(search_metres: float) -> list[Column]:
     old, new = F.col("a"), F.col("b")
     metres = metres_between(old["x"], old["y"], new["x"], new["y"])

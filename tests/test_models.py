@@ -112,6 +112,22 @@ def test_renumbered_addresses_on_one_point_are_told_apart_by_their_suffix(
     assert bag(found) == bag((day, old["cle_interop"], new["cle_interop"]) for old, new in pairs)
 
 
+@pytest.mark.parametrize("place", [{"x": "500.5", "y": "9.5"}, {}], ids=["one point", "nowhere"])
+def test_a_crowd_of_renumbered_addresses_is_told_apart_by_locality(spark, data_root, place):
+    # The street and its localities are made up for the test.
+    def renumbered(n, number):
+        fields = {"numero": str(number + n), "commune_insee": "99001", "voie_nom": "Rue Neuve"}
+        fields |= place | {"lieudit_complement_nom": f"Hameau {n}"}
+        return address(f"99001_neuv_{number + n:05d}", **fields)
+
+    day, pairs = date(2024, 8, 20), [(renumbered(n, 1), renumbered(n, 1_001)) for n in range(200)]
+    events = [(day, *event) for pair in pairs for event in zip(("DELETE", "INSERT"), pair)]
+    added = address_log(spark, *events).withColumn("change_id", F.col("change_id") + 10**9)
+    changes = tables.changes(spark, data_root / "sf0.1").unionByName(added)
+    found = match_replacements(changes, date(2024, 7, 1)).where("old_key LIKE '99001_neuv%'")
+    assert bag(found) == bag((day, old["cle_interop"], new["cle_interop"]) for old, new in pairs)
+
+
 def test_the_forecast_beats_the_mean_of_the_year(spark, data_dir):
     predicted = plans.forecast_daily_changes(spark, data_dir).collect()
     _, rows = sql(data_dir, f"SELECT day, operation, count(*) FROM {CHANGES} GROUP BY ALL")
