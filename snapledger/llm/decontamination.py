@@ -6,8 +6,9 @@ tells where the item would lie, and the exact, weighted share of its shingles in
 decides.
 
 Texts are windowed every few words and items at every word, so a verbatim copy always has a window
-at distance 0. An edited copy is found if one of its windows stays within the radius. All of it is
-DataFrame operations, and no text is shuffled.
+at distance 0. The items' shortest windows are also looked up exactly, so an edited copy is always
+verified if it keeps 11 words in a row, and else if one of its windows stays within the radius. All
+of it is DataFrame operations, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ from snapledger.sources.workspace import checkpointed
 STRIDE = 4
 # Window sizes are multiples of this. An item too short for one is searched for at every word.
 SIZE_STEP = 8
-# Words that may have been inserted into a copy, on either side of the window that found it.
-SLACK_WORDS = 4
 
 _HELD_SHINGLES = pa.schema(
     dict.fromkeys([*DOCUMENT, "item_key", "start_word", "shingle"], pa.int64())
@@ -43,8 +42,10 @@ class Leakage:
     """When a passage counts as a copy of an item, and how it is searched for.
 
     It holds at least ``threshold`` of the item's shingles. They are weighted by their IDF among the
-    items, so that wording common to a whole benchmark counts little. An index of more than
-    ``max_index_rows`` is broadcast in parts, with one pass over the texts for each.
+    items, so that wording common to a whole benchmark counts little. To leave room for inserted
+    words, the passage reaches ``slack`` times the item's length past either end of the item's
+    place. An index of more than ``max_index_rows`` is broadcast in parts, with one pass over the
+    texts for each.
     """
 
     threshold: float = 0.8
@@ -52,6 +53,7 @@ class Leakage:
     radius: int = 7
     longest_window: int = 64
     max_index_rows: int = 4_000_000
+    slack: int = 2
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage()) -> DataFrame:
@@ -73,7 +75,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage
     shares = checkpointed(_shingle_shares(items, leakage))
     worded = texts(docs).select(*DOCUMENT, _word_hashes().alias("words"))
     is_short = F.size("words") < SIZE_STEP + STRIDE - 1
-    short_items = items.where(is_short).withColumn("sizes", F.array(F.size("words")))
+    short_items = items.where(is_short).withColumns(
+        {"sizes": F.array(F.size("words")), "seed_size": F.lit(leakage.shingle_words)}
+    )
     searches = [
         docs.sparkSession.createDataFrame(_HELD_SHINGLES.empty_table()),
         *_searches(worded, _with_sizes(items.where(~is_short), leakage), shares, STRIDE, leakage),
@@ -128,27 +132,32 @@ def _word_hashes() -> Column:
 def _with_sizes(items: DataFrame, leakage: Leakage) -> DataFrame:
     """The longest window that fits into an item wherever the stride falls, and the next shorter.
 
-    The shorter one has room to pass by an edit.
+    The shorter one has room to pass by an edit. Windows of ``seed_size`` fit between larger edits.
     """
     fitting = F.least(F.size("words") - (STRIDE - 1), F.lit(leakage.longest_window))
     longest = fitting - fitting % SIZE_STEP
-    return items.withColumn("sizes", F.array_remove(F.array(longest, longest - SIZE_STEP), 0))
+    sizes = F.array_remove(F.array(longest, longest - SIZE_STEP), 0)
+    return items.withColumns({"sizes": sizes, "seed_size": F.lit(SIZE_STEP)})
 
 
 def _searches(
     worded: DataFrame, items: DataFrame, shares: DataFrame, stride: int, leakage: Leakage
 ) -> Iterator[DataFrame]:
     """The shingles held around each hit, for parts of the items small enough to broadcast."""
-    sizes = [size for (size,) in items.select(F.explode("sizes")).distinct().collect()]
+    all_sizes = F.array_append("sizes", F.col("seed_size"))
+    sizes = [size for (size,) in items.select(F.explode(all_sizes)).distinct().collect()]
     if not sizes:
         return
     item_windows = checkpointed(
-        simhash.window_fingerprints(items.select("item_key", "words", "sizes"), sizes, 1)
-        .where(F.array_contains("sizes", F.col("size")))
-        .selectExpr("size", "fingerprint", "item_key", "start AS offset", "size(words) AS length")
+        simhash.window_fingerprints(items, sizes, 1)
+        .where(F.array_contains(all_sizes, F.col("size")))
+        .withColumn("exact", ~F.array_contains("sizes", F.col("size")))
+        .withColumns({"offset": F.col("start"), "length": F.size("words")})
+        .select("size", "fingerprint", "exact", "item_key", "offset", "length")
     )
     windows = simhash.window_fingerprints(worded, sizes, stride)
-    index_rows = item_windows.select(simhash.index_keys(leakage.radius)).count()
+    flipped = item_windows.where("NOT exact").select(simhash.index_keys(leakage.radius))
+    index_rows = flipped.count() + item_windows.where("exact").count()
     parts = math.ceil(index_rows / leakage.max_index_rows)
     for part in range(parts):
         in_part = F.pmod("item_key", F.lit(parts)) == part
@@ -158,9 +167,9 @@ def _searches(
 
 def _held_shingles(close: DataFrame, shares: DataFrame, leakage: Leakage) -> DataFrame:
     """For each hit, the shingles of its item that the passage at the implied place holds."""
-    start = F.col("start") - F.col("offset")
-    first = F.greatest(start - SLACK_WORDS, F.lit(0))
-    end = F.least(start + F.col("length") + SLACK_WORDS, F.size("words"))
+    start, slack = F.col("start") - F.col("offset"), F.col("length") * leakage.slack
+    first = F.greatest(start - slack, F.lit(0))
+    end = F.least(start + F.col("length") + slack, F.size("words"))
     return (
         _with_shingles(close, first, end, leakage)
         .withColumn("start_word", F.greatest(start, F.lit(0)))

@@ -79,8 +79,10 @@ def join_within(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFram
 
     The index is broadcast, so the caller must bound it. It holds bare fingerprints, as nearly all
     probes end there. A pair that agrees closely in several blocks is taken at the first of them.
+    An indexed row that is marked ``exact`` meets only equal fingerprints, and needs only one key.
     """
-    postings = indexed.select(index_keys(radius), "fingerprint")
+    exact = indexed.where("exact").select(_block_key(0).alias("key"), "fingerprint")
+    postings = indexed.where("NOT exact").select(index_keys(radius), "fingerprint").union(exact)
     index = postings.groupBy("key").agg(F.collect_set("fingerprint").alias("indexed"))
     difference = F.col("fingerprint").bitwiseXOR(F.col("indexed"))
     close_blocks = (
@@ -94,6 +96,7 @@ def join_within(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFram
         .withColumn("indexed", F.explode("indexed"))
         .where((F.bit_count(difference) <= radius) & is_first)
         .join(F.broadcast(indexed.withColumnRenamed("fingerprint", "indexed")), ["size", "indexed"])
+        .where(~F.col("exact") | (difference == 0))
     )
 
 

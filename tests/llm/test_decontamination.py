@@ -1,6 +1,7 @@
 """Fingerprints and their index are exact, and copies of items are found wherever they lie."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,21 @@ def test_nine_in_ten_edited_copies_above_the_threshold_are_found_and_none_below(
     assert found <= similar and len(found) >= 0.9 * len(similar) > 300
 
 
+def test_an_item_quoted_whole_around_an_insertion_is_found(spark):
+    # The quotations and what interrupts them are made up for the test.
+    quoted = {length: prose(f"item {length}", length).split() for length in (24, 31, 45, 59, 150)}
+    rows, expected = [], []
+    for length, inserted, third, before in product(quoted, (6, 8, 12, 40), (1, 1.5, 2), range(4)):
+        words, cut = quoted[length], int(length * third / 3)
+        aside = [f"aside{n}" for n in range(inserted)]
+        text = [*["x"] * before, *words[:cut], *aside, *words[cut:]]
+        expected.append((len(rows), length, round((length - 8) / (length - 4), 6)))
+        rows.append((len(rows), " ".join(text)))
+    benchmark = items(spark, ((length, " ".join(words)) for length, words in quoted.items()))
+    found = find_leaks(documents(spark, rows), benchmark)
+    assert bag(found.select("doc_id", "item_id", "similarity")) == bag(expected)
+
+
 def test_odd_rows_of_both_tables_have_their_defined_result(spark):
     benchmark = items(spark, [(2, ITEM), (2, ITEM), (3, ITEM), (4, None), (5, ""), (6, LONG[:12])])
     rows = [*ODD_ROWS, (906, f"{LONG} {ITEM}"), *[(None, ITEM)] * 2]
