@@ -36,6 +36,10 @@ KINDS = (*FORMS, NOVEL)
 SENSITIVE = r"(?ai)pass|pwd|secret|token|key|auth|bearer|credential|private|signature|://[^/\s:]+:"
 # Words in one case and without digits, which is not how keys are generated.
 PLAIN_WORDS = r"[A-Z]?[a-z/_-]+|[A-Z/_-]+"
+# A character of a generated string.
+TOKEN = "[A-Za-z0-9+/_-]"
+# A line end with its indentation, or an escaped one, whose "n" reads as part of the next string.
+LINE_END = r"(?:[ \t]*+(?:\r\n?|\n)[ \t]*+|(?:\\r)?\\(?=n))"
 # Names made of several words, in snake, kebab or camel case.
 IDENTIFIER = r"\b[A-Za-z][a-z]{1,15}+(?:[_-][a-z]{2,16}+|[A-Z][a-z]{1,15}+){1,5}+\b"
 
@@ -77,6 +81,10 @@ class Novelty:
     It has ``least_length`` characters or more, follows a sensitive word within ``cue_reach``
     characters, and adds ``least_bytes`` for each of its own to the compressed size of the
     ``context`` characters on either side. Random hexadecimal digits cannot add less than 0.5.
+
+    The sensitive word also holds for all further parts that follow after only a dot or a line end,
+    as in a signed token or a PEM key. The last line of such a key may be of any length. One of
+    several parts also counts if it adds ``least_bytes`` without any context.
     """
 
     least_length: int = 16
@@ -94,7 +102,10 @@ class SecretFinder:
         primer = "_".join([*identifiers, *spellings]).encode()
         dictionary = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(LEVEL, dictionary, write_content_size=False)
-        self._candidates = re.compile(rf"[A-Za-z0-9+/_-]{{{settings.least_length},}}={{0,2}}")
+        long, part = rf"{TOKEN}{{{settings.least_length},}}={{0,2}}", rf"{TOKEN}++={{0,2}}"
+        self._candidates = re.compile(long)
+        self._further_parts = re.compile(rf"(?:\.{part}|{LINE_END}{long})*+")
+        self._last_line = re.compile(rf"{LINE_END}({part}){LINE_END}n?-----END")
         self._sensitive = re.compile(SENSITIVE)
 
     def spans(self, text: str) -> list[tuple[str, int, int, float]]:
@@ -108,9 +119,15 @@ class SecretFinder:
         covered = bytearray(len(text))
         for _, start, end, _ in found:
             covered[start:end] = b"\1" * (end - start)
-        for start, end in self._suspects(text):
-            if covered.find(0, start, end) >= 0:
-                if (novelty := self.novelty(text, start, end)) >= self._settings.least_bytes:
+        for parts in self._suspects(text):
+            for start, end in parts:
+                if covered.find(0, start, end) < 0:
+                    continue
+                novelty = self.novelty(text, start, end)
+                if novelty < self._settings.least_bytes and len(parts) > 1:
+                    # The parts of a secret teach the compressor their alphabet, and so hide it.
+                    novelty = self.novelty(text[start:end], 0, end - start)
+                if novelty >= self._settings.least_bytes:
                     found.append((NOVEL, start, end, novelty))
         return sorted(found, key=lambda span: span[1])
 
@@ -127,13 +144,18 @@ class SecretFinder:
         )
         return round((len(extended) - len(alone)) / len(string), 4)
 
-    def _suspects(self, text: str) -> Iterator[tuple[int, int]]:
-        """Long strings in a sensitive context, other than plain words."""
-        for match in self._candidates.finditer(text):
-            start, end = match.span()
-            cued = self._sensitive.search(text, start - self._settings.cue_reach, start)
-            if cued and not re.fullmatch(PLAIN_WORDS, match[0]):
-                yield start, end
+    def _suspects(self, text: str) -> Iterator[list[tuple[int, int]]]:
+        """The parts of each long string in a sensitive context, other than plain words."""
+        end = 0
+        while first := self._candidates.search(text, end):
+            start, end = first.span()
+            if self._sensitive.search(text, start - self._settings.cue_reach, start):
+                end = self._further_parts.match(text, end).end()
+                strings = self._candidates.finditer(text, start, end)
+                parts = [each.span() for each in strings if not re.fullmatch(PLAIN_WORDS, each[0])]
+                if last_line := self._last_line.match(text, end):
+                    parts.append(last_line.span(1))
+                yield parts
 
 
 def common_identifiers(docs: DataFrame, size: int = MAX_IDENTIFIERS) -> list[str]:

@@ -54,6 +54,25 @@ def test_random_strings_are_reported_only_in_a_sensitive_context(length):
         assert novel_in(f"{around} the build is {key} {around}") == []
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    ", "\\n"])
+@pytest.mark.parametrize("last_length", [6, 42])
+def test_every_line_of_a_private_key_is_reported(line_end, last_length):
+    # The key is made up for the test.
+    body = [*(made_up_key(seed, 64) for seed in range(25)), f"{made_up_key(25, last_length)}=="]
+    lines = ["-----BEGIN PRIVATE KEY-----", *body, "-----END PRIVATE KEY-----"]
+    escape = "n" if line_end == "\\n" else ""
+    assert novel_in(line_end.join(lines)) == [escape + line for line in body]
+
+
+def test_every_part_of_a_signed_token_is_reported_and_nothing_after_it():
+    # The token is made up for the test.
+    header, payload, signature = (made_up_key(length, length) for length in (56, 90, 43))
+    token, other = f"Bearer {header}.{payload}.{signature}", made_up_key(0)
+    for gap in (" ", ". ", ".\n", "\n\n", "\nbuild\n"):
+        assert novel_in(f"{token}{gap}{other}") == [header, payload, signature]
+    assert novel_in(f"Bearer {header}.e30.{signature}") == [header, signature]
+
+
 @pytest.mark.parametrize(
     "name",
     [
