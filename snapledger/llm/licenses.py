@@ -1,9 +1,10 @@
 """Licence scanning with a positional index of rare words.
 
 Each template is indexed under its anchors: those of its words that have the highest IDF in the
-corpus. An anchor in a text votes for the place at which the template would begin. Where enough of a
-template's anchors agree on one place, its key phrases are verified there. All of it is DataFrame
-operations, and only the votes are shuffled.
+corpus, and the rarest word of its key phrases. An anchor in a text votes for the place at which the
+template would begin. Where enough of a template's anchors, or of those in its key phrases, agree on
+one place, the key phrases are verified there. All of it is DataFrame operations, and only the votes
+are shuffled.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ def scan_licenses(
 
     A finding has the ``start`` word, counted from 0, the ``label``, whether the template
     ``is_name``, and a ``score``: the share of its anchors, by IDF, that agree on the start. That
-    must be at least ``least_agreement``. Findings are sorted by these fields, and may overlap.
+    must be at least ``least_agreement``, or else the share of the anchors within its key phrases
+    must, so that a notice cut down to those is found too. Findings are sorted by these fields, and
+    may overlap.
 
     A null or empty text has no words and no findings; a long one is read whole. Rows that repeat an
     id and a text are one document, a null id is an id like any other, and no documents give no
@@ -74,28 +77,49 @@ def _inverse_frequencies(worded: DataFrame, templates: Sequence[Template]) -> di
 
 
 def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> Iterator[dict]:
-    """The anchors of each template, with their ``offset`` in it and their ``share`` of its vote."""
+    """The anchors of each template, with their ``offset`` in it and their ``share`` of its vote.
+
+    Those within a key phrase have their ``own_phrase``, their ``own_offset`` in it, and a
+    ``key_share`` of the vote of the key phrases alone.
+    """
     for number, template in enumerate(templates):
         words = _words(template.text)
-        rarest = sorted(enumerate(words), key=lambda placed: -idf[placed[1]])[:MAX_ANCHORS]
-        anchors = [
-            (at, word) for at, word in rarest if idf[word] >= ANCHOR_RARITY * idf[rarest[0][1]]
-        ]
-        for offset, word in anchors:
+        phrases = [_words(each) for each in template.key_phrases or [template.text]]
+        ranked = sorted(range(len(words)), key=lambda at: -idf[words[at]])
+        least_idf = ANCHOR_RARITY * idf[words[ranked[0]]]
+        rarest = [at for at in ranked[:MAX_ANCHORS] if idf[words[at]] >= least_idf]
+        within = _phrases_by_place(phrases, words)
+        keyed = [at for at in ranked if at in within]
+        anchors = {at: idf[words[at]] for at in rarest + keyed[:1]}
+        key_weight = sum(anchors.get(at, 0) for at in keyed)
+        for offset, weight in anchors.items():
+            own_phrase, own_offset = within.get(offset, ([words[offset]], 0))
             yield {
-                "word": word,
+                "word": words[offset],
                 "offset": offset,
-                "share": idf[word] / sum(idf[anchor] for _, anchor in anchors),
+                "share": weight / sum(anchors.values()),
+                "key_share": weight / key_weight if offset in within else 0.0,
+                "own_phrase": own_phrase,
+                "own_offset": own_offset,
                 "template": number,
                 "label": template.label,
                 "length": len(words),
                 "is_name": not template.key_phrases,
-                "phrases": [
-                    " ".join(_words(each)) for each in template.key_phrases or [template.text]
-                ],
+                "phrases": [" ".join(phrase) for phrase in phrases],
             }
 
 
+def _phrases_by_place(phrases: Sequence[list[str]], words: list[str]) -> dict[int, tuple]:
+    """For the place of each word within one of the phrases, that phrase and its offset there."""
+    return {
+        at: (phrase, at - start)
+        for phrase in phrases
+        for start in range(len(words))
+        if words[start : start + len(phrase)] == phrase
+        for at in range(start, start + len(phrase))
+    }
+
+
 def _sites(words: Column, anchors: set[str], reach: int) -> Column:
     """Each anchor in a text, with its ``place`` and ``reach`` words of ``context`` either way."""
     places = F.transform(words, lambda word, place: F.when(word.isin(*sorted(anchors)), place))
@@ -114,14 +138,20 @@ def _findings(votes: DataFrame, reach: int, least_agreement: float) -> DataFrame
     passage = _spaced(F.array_join(F.slice("context", first.cast("int"), length.cast("int")), " "))
     confirmed = F.forall("phrases", lambda phrase: passage.contains(_spaced(phrase)))
     start = (F.col("place") - F.col("offset")).alias("start")
+    own_first = (reach + 1 - F.col("own_offset")).cast("int")
+    in_phrase = F.slice("context", own_first, F.size("own_phrase")) == F.col("own_phrase")
+    key_share = F.when(in_phrase, F.col("key_share")).otherwise(0).alias("key_share")
     finding = F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "is_name", "score")
     return (
         votes.where(confirmed)
-        .select(*DOCUMENT, "template", "label", "is_name", start, "offset", "share")
+        .select(*DOCUMENT, "template", "label", "is_name", start, "offset", "share", key_share)
         .distinct()
         .groupBy(*DOCUMENT, "template", "label", "is_name", "start")
-        .agg(F.round(F.sum("share"), 6).alias("score"))
-        .where(F.col("score") >= least_agreement)
+        .agg(
+            F.round(F.sum("share"), 6).alias("score"),
+            F.round(F.sum("key_share"), 6).alias("key_score"),
+        )
+        .where(F.greatest("score", "key_score") >= least_agreement)
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     )

@@ -54,5 +54,19 @@ def test_a_notice_may_be_edited_but_not_in_its_key_phrases(spark):
     assert found[2] == []
 
 
+def test_a_notice_cut_down_to_its_key_phrases_is_found(spark):
+    short_forms = [
+        ("lgpl", "Licensed under the GNU Lesser General Public License."),
+        ("agpl", "Licensed under the GNU Affero General Public License."),
+        ("mpl-2.0", "Licensed under the Mozilla Public License 2.0"),
+        ("cc-by", "Shared as Creative Commons Attribution."),
+    ]
+    texts = [*(text for _, text in short_forms), "A lesser public, Mozilla and a general license"]
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "findings.label")
+    assert {(doc_id, label) for doc_id, labels in found.collect() for label in labels} == set(
+        enumerate(label for label, _ in short_forms)
+    )
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
