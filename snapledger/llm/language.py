@@ -39,7 +39,6 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 MAX_EXAMPLES = 8_000
-EXAMPLES_PER_LANGUAGE = 1_000
 LONGEST_GRAM = 4
 FEATURE_BITS = 11
 SVM_COST = 10.0
@@ -109,7 +108,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most ``max_examples`` distinct texts, shared evenly by their ``lang``.
 
-    They are chosen by the hash of their text. Rows without a language or a letter are ignored.
+    What a small language leaves of its share goes to the others. Texts are chosen by their hash.
+    Rows without a language or a letter are ignored.
     """
     usable = _lettered(texts(examples, "lang")).dropna(subset=["lang", "text"])
     listed = checkpointed(usable.select("lang", "text_key").distinct())
@@ -117,7 +117,11 @@ def fit_languages(
     sized = salted_join(listed, sizes, ["lang"], spread=KeySpread.from_counts(sizes, ["lang"]))
     # About the place of a text among those of its language, without bringing them together.
     rank = hash_share(F.col("text_key")) * F.col("count")
-    wanted = sized.where(rank < EXAMPLES_PER_LANGUAGE).orderBy(rank, "lang")
+    # The bound only keeps the sort small, so it is widened until it leaves enough texts.
+    bound, needed = 2 * max_examples / max(sizes.count(), 1), min(max_examples, listed.count())
+    while sized.where(rank < bound).count() < needed:
+        bound *= 2
+    wanted = sized.where(rank < bound).orderBy(rank, "lang")
     chosen = checkpointed(wanted.limit(max_examples))
     if chosen.isEmpty():
         return LanguageModel(None, {})

@@ -1,9 +1,10 @@
 """Families are told apart first, then their members. The languages are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapledger.llm import plans
-from snapledger.llm.language import fit_languages, identify_languages
+from snapledger.llm.language import Contest, fit_languages, identify_languages
 from tests.llm.samples import (
     ODD_ROWS,
     VOCABULARY,
@@ -43,6 +44,24 @@ def test_close_relatives_are_separated_within_their_family(spark):
     assert bag(found) == bag(enumerate(WORDS))
 
 
+@pytest.mark.parametrize(("max_examples", "learned"), [(3_000, 3_000), (8_000, 4_030)])
+def test_max_examples_alone_bounds_the_sample(spark, monkeypatch, max_examples, learned):
+    sizes, samples, fit = {"da": 4_000, "sv": 10, "nb": 10, "zz": 10}, [], Contest.fit
+    rows = [
+        (n, prose(f"{lang}{n}", 12, WORDS[lang]), lang)
+        for lang, size in sizes.items()
+        for n in range(size)
+    ]
+
+    def recording_fit(profiles, truth):
+        samples.append(list(truth))
+        return fit(profiles, truth)
+
+    monkeypatch.setattr(Contest, "fit", recording_fit)
+    fit_languages(frame(spark, rows, LABELLED_DDL), max_examples)
+    assert (len(samples[0]), samples[0].count("zz")) == (learned, 10)
+
+
 def test_odd_rows_teach_nothing_and_get_their_defined_language(spark):
     odd_examples = [*EXAMPLES * 2, (1, "tekst", None), (None, None, "xx"), (2, "123", "yy")]
     model = fit_languages(with_clashing_columns(frame(spark, odd_examples, LABELLED_DDL)))
