@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +16,9 @@ REGULARISATION = 0.001
 MAX_ITERATIONS = 30
 # Sums over partitions differ in their last bits from run to run; these digits do not.
 PROBABILITY_DIGITS = 6
+# Spark scales features by a variance that equals that of the rows written out only while no weight
+# is a large share of the total. Heavy rows are therefore split, into at most so many more.
+WEIGHT_PARTS = 100_000
 
 
 def with_peer_totals(
@@ -40,17 +44,30 @@ def feature_array(values: Iterable[Column]) -> Column:
     return F.array(*numbers).alias("features")
 
 
-def fit_probability(examples: DataFrame, outcome: str) -> Column:
+def fit_probability(
+    examples: DataFrame, outcome: str, copies: str | None = None, rounded: bool = True
+) -> Column:
     """Fit a logistic regression on ``features``, and return it as an expression over that column.
 
-    Unless both outcomes occur, the result is their smoothed share.
+    ``copies`` names a column with the number of equal examples that a row stands for. Unless both
+    outcomes occur, the result is their smoothed share.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
+    weight = F.col(copies) if copies else F.lit(1)
+    sums = examples.agg(F.sum(weight), F.sum(F.when(F.col(outcome), weight))).first()
+    total, positive = (value or 0 for value in sums)
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
+    if copies:
+        parts = F.ceil(weight / ceil(total / WEIGHT_PARTS))
+        examples = examples.withColumn("_part", F.explode(F.sequence(F.lit(1), parts)))
+        weight = weight / parts
     training = examples.select(
-        array_to_vector("features").alias("features"), F.col(outcome).cast("double").alias("label")
+        array_to_vector("features").alias("features"),
+        F.col(outcome).cast("double").alias("label"),
+        weight.cast("double").alias("weight"),
     )
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(training)
-    terms = (F.get("features", at) * float(weight) for at, weight in enumerate(model.coefficients))
-    return F.round(1 / (1 + F.exp(-sum(terms, model.intercept))), PROBABILITY_DIGITS)
+    regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS)
+    model = regression.setWeightCol("weight").fit(training)
+    terms = (F.get("features", at) * float(slope) for at, slope in enumerate(model.coefficients))
+    probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return F.round(probability, PROBABILITY_DIGITS) if rounded else probability

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.address import address_identifier, key_part, metres_between, parcels
 from snapledger.functions.parsing import strict_double
-from snapledger.functions.rows import image
-from snapledger.models.learning import feature_array, fit_probability
+from snapledger.models.learning import PROBABILITY_DIGITS, feature_array, fit_probability
 from snapledger.operators.dedup import first_per_group
 from snapledger.operators.proximity import join_nearby
 from snapledger.operators.skew import doubly_salted_join, salted_join
@@ -30,6 +31,18 @@ _COMPARED_FIELDS = (
     "source",
     "parcels",
 )
+_KEY_PARTS = ("key_commune", "key_street", "key_number")
+
+# Addresses that agree in all the values of one trait are candidates, wherever they lie.
+_TRAITS = (
+    ("parcels",),
+    ("key_street", "number"),
+    ("street_name", "number"),
+    ("commune_insee", "number"),
+    ("commune_insee", "key_street"),
+    ("point", "number"),
+    ("point", "parcels", "position"),
+)
 
 
 def match_replacements(
@@ -41,27 +54,25 @@ def match_replacements(
     each other, or share a trait such as their street, their parcels or having none. Every such pair
     is scored, however many there are. Identifiers label the pairs of earlier days for training, and
     play no part in finding or scoring candidates.
+
+    Pairs are counted or scored in the task that forms them. Only addresses, counts and likely pairs
+    are shuffled or stored.
     """
     addresses = checkpointed(_deleted_and_inserted(changes))
-    by_id = addresses.select("change_id", image(addresses.columns))
-    blocked = _by_trait(addresses).unionByName(_by_place(addresses, search_metres))
-    candidates = checkpointed(
-        _pairs_within_blocks(blocked)
-        .transform(salted_join, by_id.toDF("old_id", "a"), ["old_id"])
-        .transform(salted_join, by_id.toDF("new_id", "b"), ["new_id"])
-        .select(
-            "a.day",
-            F.col("a")[KEY].alias("old_key"),
-            F.col("b")[KEY].alias("new_key"),
-            (F.col("a.identifier") == F.col("b.identifier")).alias("same_address"),
-            feature_array(_similarities(search_metres)),
-        )
-        .where(F.col("old_key") != F.col("new_key"))
-    )
-    labelled = candidates.where((F.col("day") < first) & F.col("same_address").isNotNull())
-    scored = candidates.where(F.col("day") >= first).select(
-        "day", "old_key", "new_key", fit_probability(labelled, "same_address").alias("probability")
+    nearby = checkpointed(_by_place(addresses, search_metres))
+    members = _by_trait(addresses.select(*_profile())).unionByName(
+        nearby.select(*_profile(), F.lit(len(_TRAITS)).alias("trait"), "block")
     )
+    labelled = members.where((F.col("day") < first) & F.col("identifier").isNotNull())
+    examples = checkpointed(_counted_examples(_pairs_within_blocks(labelled), search_metres))
+    probability = fit_probability(examples, "same_address", copies="count", rounded=False)
+    # Rounding costs more than scoring, so it is left to the pairs that can reach the threshold.
+    scored = checkpointed(
+        _pairs_within_blocks(members.where(F.col("day") >= first))
+        .select("day", "old_key", "new_key", feature_array(_similarities(search_metres)))
+        .select("day", "old_key", "new_key", probability.alias("probability"))
+        .where(F.col("probability") >= LEAST_PROBABILITY - 10**-PROBABILITY_DIGITS)
+    ).withColumn("probability", F.round("probability", PROBABILITY_DIGITS))
 
     # Each old key asks for its likeliest new one, and each new key takes the likeliest who asked.
     likely = scored.where(F.col("probability") >= LEAST_PROBABILITY)
@@ -104,47 +115,80 @@ def _by_place(addresses: DataFrame, search_metres: float) -> DataFrame:
     )
 
 
-def _by_trait(addresses: DataFrame) -> DataFrame:
-    """A ``block`` for each day and trait that addresses can share, wherever they lie."""
-    number = F.concat_ws(" ", "numero", F.lower("suffixe"))
-    point = F.concat_ws(" ", "x", "y")
-    traits = [
-        F.xxhash64(F.lit("parcels"), "parcels"),
-        F.xxhash64(F.lit("street code"), key_part(KEY, 2), number),
-        F.xxhash64(F.lit("street name"), F.lower("voie_nom"), number),
-        F.xxhash64(F.lit("commune"), "commune_insee", number),
-        F.xxhash64(F.lit("street"), "commune_insee", key_part(KEY, 2)),
-        F.xxhash64(F.lit("point and number"), point, number),
-        F.xxhash64(F.lit("point and parcels"), point, "parcels", "position"),
+def _profile() -> list[Column | str]:
+    """What is compared of an address. Texts are only tested for equality, so hashes stand in."""
+    texts = {name: F.col(name) for name in _COMPARED_FIELDS}
+    texts |= {name: key_part(KEY, place) for place, name in enumerate(_KEY_PARTS, 1)}
+    texts |= {
+        "number": F.concat_ws(" ", "numero", F.lower("suffixe")),
+        "point": F.concat_ws(" ", "x", "y"),
+        "street_name": F.lower("voie_nom"),
+    }
+    # Unlike the others, these equal nothing where they are null.
+    optional = ("identifier", "commune_deleguee_insee")
+    return [
+        "day",
+        "operation",
+        F.col(KEY).alias("key"),
+        "x",
+        "y",
+        F.col("parcels").isNotNull().alias("has_parcels"),
+        *(F.xxhash64(text).alias(name) for name, text in texts.items()),
+        *(F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in optional),
     ]
-    traited = addresses.withColumn("trait", F.explode(F.array(*traits)))
-    return traited.withColumn("block", F.xxhash64("day", "trait")).drop("trait")
 
 
-def _pairs_within_blocks(blocked: DataFrame) -> DataFrame:
-    """The distinct ``old_id`` and ``new_id`` of all deletes and inserts that meet in a block.
+def _by_trait(profiles: DataFrame) -> DataFrame:
+    """A ``block`` for each day and ``trait`` that addresses can share, wherever they lie."""
+    blocks = (F.xxhash64("day", F.lit(trait), *names) for trait, names in enumerate(_TRAITS))
+    return profiles.select("*", F.posexplode(F.array(*blocks)).alias("trait", "block"))
+
+
+def _pairs_within_blocks(members: DataFrame) -> DataFrame:
+    """Each delete (``old_``) with each insert (``new_``) of another key that it meets in a block.
 
-    The pairs of a crowded block are spread over tasks.
+    A pair that meets in several counts in that of its first shared trait, so it comes once without
+    being shuffled. The pairs of a crowded block are spread over tasks.
     """
-    members = checkpointed(blocked.select("block", "operation", "change_id"))
+    block = ["day", "trait", "block"]
+    own = [name for name in members.columns if name not in (*block, "operation")]
     old, new = (
-        members.where(F.col("operation") == side).select("block", F.col("change_id").alias(name))
-        for side, name in ((DELETE, "old_id"), (INSERT, "new_id"))
+        members.where(F.col("operation") == operation).select(
+            *block, *(F.col(name).alias(f"{side}_{name}") for name in own)
+        )
+        for operation, side in ((DELETE, "old"), (INSERT, "new"))
+    )
+    shared = (F.when(reduce(and_, map(_same, names)), trait) for trait, names in enumerate(_TRAITS))
+    # Spark's size estimate overlooks that an address is in many blocks, and invites a broadcast.
+    return (
+        doubly_salted_join(old, new.hint("merge"), block)
+        .where(F.col("trait") == F.coalesce(*shared, F.lit(len(_TRAITS))))
+        .where(~_same("key"))
     )
-    return checkpointed(doubly_salted_join(old, new, ["block"]).drop("block").distinct())
+
+
+def _counted_examples(pairs: DataFrame, search_metres: float) -> DataFrame:
+    """Each distinct ``features`` and ``same_address``, with the ``count`` of its pairs."""
+    values = {f"_{at}": value for at, value in enumerate(_similarities(search_metres))}
+    described = pairs.withColumns(values | {"same_address": _same("identifier")})
+    counted = described.groupBy(*values, "same_address").count()
+    return counted.select(feature_array(map(F.col, values)), "same_address", "count")
+
+
+def _same(name: str) -> Column:
+    return F.col(f"old_{name}") == F.col(f"new_{name}")
 
 
 def _similarities(search_metres: float) -> list[Column]:
-    old, new = F.col("a"), F.col("b")
-    metres = metres_between(old["x"], old["y"], new["x"], new["y"])
-    same_parts = [key_part(f"a.{KEY}", place) == key_part(f"b.{KEY}", place) for place in (1, 2, 3)]
+    metres = metres_between(*map(F.col, ("old_x", "old_y", "new_x", "new_y")))
+    same_parts = list(map(_same, _KEY_PARTS))
     return [
-        *(old[name].eqNullSafe(new[name]) for name in _COMPARED_FIELDS),
+        *map(_same, _COMPARED_FIELDS),
         *same_parts,
         sum(same.cast("int") for same in same_parts) >= 2,
-        old["parcels"] == new["parcels"],
-        old["commune_insee"] == new["commune_deleguee_insee"],
-        metres == 0,
+        _same("parcels") & F.col("old_has_parcels"),
+        F.col("old_commune_insee").eqNullSafe(F.col("new_commune_deleguee_insee")),
+        metres.eqNullSafe(0),
         metres.isNull(),
         F.log1p(F.least(metres, F.lit(10 * search_metres))),
     ]

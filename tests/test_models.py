@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from snapledger.models.churn import change_probabilities
 from snapledger.models.forecast import forecast_volumes
+from snapledger.models.learning import fit_probability
 from snapledger.models.matching import match_replacements
 from snapledger.models.restoration import restoration_probabilities
 from snapledger.plans import estimates as plans
 from snapledger.plans.shared_sql import CHANGES, IDENTIFIER, state_at
 from snapledger.sources import tables
-from tests.support import address, address_log, bag, jan, sql
+from snapledger.sources.workspace import Workspace
+from tests.support import address, address_log, bag, frame, jan, sql
 
 LIVE_KEYS = f"""
     SELECT cle_interop, bool_or(c.day BETWEEN '2024-10-01' AND '2024-12-31'),
@@ -128,6 +130,45 @@ def test_a_crowd_of_renumbered_addresses_is_told_apart_by_locality(spark, data_r
     assert bag(found) == bag((day, old["cle_interop"], new["cle_interop"]) for old, new in pairs)
 
 
+def test_addresses_without_parcels_all_meet_but_their_pairs_are_not_stored(
+    spark, monkeypatch, low_hot_key_limit
+):
+    # The addresses are made up for the test. A replacement keeps only locality and identifier.
+    def moved(n, code):
+        fields = {"numero": str(code), "commune_insee": f"9{code:04d}", "voie_nom": f"Rue {code}"}
+        fields |= {"x": f"{1_000 * code}.5", "y": "9.5", "lieudit_complement_nom": f"Hameau {n}"}
+        return address(f"9{code:04d}_r{code}_{code:05d}", uid_adresse=f"@a:id{n}", **fields)
+
+    days = date(2024, 6, 20), date(2024, 8, 20)
+    pairs = [(moved(n, n), moved(n, 1_000 + n)) for n in range(150)]
+    events = [
+        (day, *event) for day in days for pair in pairs for event in zip(("DELETE", "INSERT"), pair)
+    ]
+    stored, keep = [], Workspace.keep
+
+    def recording(workspace, rows):
+        stored.append(keep(workspace, rows))
+        return stored[-1]
+
+    monkeypatch.setattr(Workspace, "keep", recording)
+    found = match_replacements(address_log(spark, *events), days[1]).drop("day")
+    assert bag(found) == bag((old["cle_interop"], new["cle_interop"]) for old, new in pairs)
+    assert max(rows.count() for rows in stored) <= len(events)
+    (examples,) = (rows for rows in stored if "features" in rows.columns)
+    assert bag(examples.groupBy("same_address").sum("count")) == bag(
+        [(True, 150), (False, 150 * 149)]
+    )
+
+
+def test_counted_examples_teach_the_same_as_their_copies(spark):
+    rows = [([0.0], False, 300_000), ([0.0], True, 30), ([1.0], False, 200), ([1.0], True, 900)]
+    counted = frame(spark, rows, "features array<double>, outcome boolean, copies int")
+    written_out = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    fits = fit_probability(counted, "outcome", "copies"), fit_probability(written_out, "outcome")
+    for by_count, by_copy in counted.select(*fits).collect():
+        assert by_count == pytest.approx(by_copy, abs=1e-5)
+
+
 def test_the_forecast_beats_the_mean_of_the_year(spark, data_dir):
     predicted = plans.forecast_daily_changes(spark, data_dir).collect()
     _, rows = sql(data_dir, f"SELECT day, operation, count(*) FROM {CHANGES} GROUP BY ALL")
