@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from snapledger.days import month_ends
 from snapledger.functions.rows import image, is_live, quoted
 from snapledger.operators.diff import align_layouts, detect_changes
-from snapledger.operators.prefilter import narrowed_to
-from snapledger.operators.replay import change_order, month_end_states
+from snapledger.operators.prefilter import broadcast_if_few, narrowed_to
+from snapledger.operators.replay import change_order, month_end_dumps, month_end_states
 from snapledger.operators.series import days_present
 from snapledger.schema import KEYS, content_columns
+from snapledger.session import large_folders
 from snapledger.sources.changelog import ChangeLog
 from snapledger.sources.datasets import check_apart, has_data, write_dataset
 from snapledger.sources.workspace import checkpointed
@@ -27,11 +28,12 @@ class MonthEndDumps:
     """The whole table of every month's end, as plain Parquet under ``day=yyyy-MM-dd`` folders.
 
     They are stored the way a log is, so a write or a replacement that stopped can be finished.
+    Together they are many times as large as the log, so they are written without being shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = KEYS) -> None:
         self.keys = keys
-        self.stored = ChangeLog(spark, path)
+        self.stored = ChangeLog(spark, path, rebalance=False)
 
     def publish(
         self, changes: DataFrame, as_known_then: bool = False, until: date = date.max
@@ -40,14 +42,14 @@ class MonthEndDumps:
 
         ``as_known_then`` leaves out of a dump the changes written after its day.
         """
-        self.stored.resume()
+        self._resume()
         first, last = changes.agg(F.min("day"), F.max("day")).first()
         due = {day for day in month_ends(first, last) if day <= until} if last else set()
         days = sorted(due.difference(self.stored.days()))
         if days:
             known_on = F.col("written_at" if as_known_then else "day").cast("date")
-            states = month_end_states(changes, self.keys, known_on, days[-1])
-            self.stored.write(states.where(F.col("day").isin(days)), days)
+            with large_folders(self.stored.spark):
+                self.stored.write(month_end_dumps(changes, self.keys, known_on, days), days)
 
     def restate(self, changes: DataFrame, output: str) -> DataFrame:
         """Mend the dumps that disagree with the log, and return all corrections issued so far.
@@ -58,17 +60,22 @@ class MonthEndDumps:
         """
         spark = changes.sparkSession
         check_apart(spark, output, self.stored.folder)
-        self.stored.resume()
+        self._resume()
         fields = map(quoted, content_columns(changes))
         corrections = checkpointed(self._corrections(changes).select("day", "operation", *fields))
         issued = corrections.withColumnRenamed("day", "as_of")
         if days := days_present(corrections):
             write_dataset(issued, f"{output}/issue={self.stored.revisions([date.max])[date.max]}")
-            self.stored.rewrite(self._mended(corrections, days), days)
+            with large_folders(spark):
+                self.stored.rewrite(self._mended(corrections, days), days)
             logger.info("Restated the dumps of %s", ", ".join(map(str, days)))
         reader = spark.read.schema(issued.withColumn("issue", F.lit(0)).schema)
         return reader.parquet(output) if has_data(spark, output) else reader.parquet()
 
+    def _resume(self) -> None:
+        with large_folders(self.stored.spark):
+            self.stored.resume()
+
     def _corrections(self, changes: DataFrame) -> DataFrame:
         """Keys and hashes show which keys are wrong anywhere. Only those are compared in full."""
         if not (days := self.stored.days()):
@@ -86,10 +93,17 @@ class MonthEndDumps:
         return detect_changes(old, corrected, ["day", *self.keys])
 
     def _mended(self, corrections: DataFrame, days: Sequence[date]) -> DataFrame:
-        row = image(["day", *self.keys])
+        """Hashes pass most rows on where they are read. Only the others are joined by key."""
+        row, hashed = image(["day", *self.keys]), F.xxhash64("day", *self.keys)
         dumps = self.stored.read(days[0], days[-1]).where(F.col("day").isin(days))
-        right = dumps.join(
+        hashes = broadcast_if_few(corrections.select(hashed.alias("_suspect")))
+        clear, suspect = (
+            dumps.join(hashes, hashed == F.col("_suspect"), how)
+            for how in ("left_anti", "left_semi")
+        )
+        cleared = suspect.join(
             corrections.select(row.alias("_wrong")), row == F.col("_wrong"), "left_anti"
         )
         upserts = corrections.where(is_live()).drop("operation")
-        return right.unionByName(upserts, allowMissingColumns=True)
+        added = cleared.unionByName(upserts, allowMissingColumns=True).hint("rebalance", "day")
+        return clear.unionByName(added, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from snapledger.operators.diff import as_changes
 from snapledger.operators.prefilter import narrowed_to
 from snapledger.operators.skew import by_key
 from snapledger.schema import content_columns
+from snapledger.sources.workspace import checkpointed
 
 
 def change_order(changes: DataFrame) -> list[str]:
@@ -79,6 +81,31 @@ def month_end_states(
 
     A change counts from its own day on, or from the date ``known_on`` if that is later.
     """
+    months = F.explode(F.sequence("_month", "_until", F.expr("interval 1 month")))
+    monthly = _month_stretches(changes, keys, known_on, last).withColumn("_month", months)
+    return monthly.select(F.last_day("_month").alias("day"), *map(quoted, content_columns(changes)))
+
+
+def month_end_dumps(
+    changes: DataFrame, keys: Sequence[str], known_on: Column, days: Sequence[date]
+) -> DataFrame:
+    """The ``month_end_states`` of ``days``, laid out to be written without a shuffle or a sort.
+
+    A row is stored once, however many months it stands, and each month is a scan of those rows. A
+    task thus holds one day, in runs of neighbouring keys, which compress well.
+    """
+    stored = checkpointed(_month_stretches(changes, keys, known_on, max(days), ranged=True))
+    dumps = (
+        stored.where(day.between(F.col("_month"), F.col("_until"))).select(day.alias("day"), "*")
+        for day in map(F.lit, days)
+    )
+    return reduce(DataFrame.union, dumps).drop("_month", "_until")
+
+
+def _month_stretches(
+    changes: DataFrame, keys: Sequence[str], known_on: Column, last: date, ranged: bool = False
+) -> DataFrame:
+    """The rows that stand at the end of each month from ``_month`` to ``_until``."""
     order, fields = image(change_order(changes)), map(quoted, content_columns(changes))
     timeline, month = Window.partitionBy(*keys).orderBy("_month"), F.col("_month")
 
@@ -91,9 +118,8 @@ def month_end_states(
         )
 
     dated = changes.withColumn("_month", F.trunc(F.greatest("day", known_on), "month"))
-    months = F.explode(F.sequence(month, "_until", F.expr("interval 1 month")))
-    standing = by_key(dated.where(month <= last), keys, stretches).where(is_live())
-    return standing.withColumn("_month", months).select(F.last_day(month).alias("day"), *fields)
+    standing = by_key(dated.where(month <= last), keys, stretches, ranged=ranged).where(is_live())
+    return standing.select("_month", "_until", *fields)
 
 
 def operation_breakdown(changes: DataFrame) -> DataFrame:

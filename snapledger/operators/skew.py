@@ -105,7 +105,11 @@ def _spread_of(counts: DataFrame, keys: Sequence[str], keep: Steps = checkpointe
 
 
 def by_key(
-    rows: DataFrame, keys: Sequence[str], steps: Steps, hot_steps: Steps | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Steps,
+    hot_steps: Steps | None = None,
+    ranged: bool = False,
 ) -> DataFrame:
     """Run a chain of per-key ``steps`` with one shuffle where that is safe.
 
@@ -113,14 +117,18 @@ def by_key(
     partitioning. Hot keys skip that shuffle and go through ``hot_steps``, which must give the same
     result without gathering a key: they begin by cutting it into bounded groups, such as one row
     per day. ``steps`` that begin that way themselves serve for both. The result for one key may not
-    depend on another key.
+    depend on another key. ``ranged`` keeps neighbouring keys together, for one more scan.
     """
+
+    def shuffled(part: DataFrame) -> DataFrame:
+        return part.repartitionByRange(*keys) if ranged else part.repartition(*keys)
+
     spread = measure_spread(rows, keys)
     if not spread.hot_keys:
-        return steps(rows.repartition(*keys))
+        return steps(shuffled(rows))
     marked = spread.mark(rows, "_hot")
     ordinary, hot = (marked.where(test).drop("_hot") for test in ("NOT _hot", "_hot"))
-    return steps(ordinary.repartition(*keys)).unionByName((hot_steps or steps)(hot))
+    return steps(shuffled(ordinary)).unionByName((hot_steps or steps)(hot))
 
 
 def salted_join(

@@ -53,3 +53,17 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         },
     )
+
+
+def large_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for large partitions, of which a task holds few, where the cost lies in bytes.
+
+    Left alone, Spark sorts a task's rows by partition before it writes them, and so spills them.
+    """
+    return settings(
+        spark,
+        {
+            "spark.sql.maxConcurrentOutputFileWriters": "32",
+            "spark.sql.parquet.compression.codec": "zstd",
+        },
+    )

@@ -23,10 +23,14 @@ class ChangeLog:
     merge schemas; the days being written, which do not count until they are whole; the day at which
     each write began; the days that undo others; and the first day retained. A log from another tool
     has no note, and gets one with its next write.
+
+    Without ``rebalance``, rows are written by the tasks that hold them. That saves a shuffle where
+    they come grouped by day already.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, rebalance: bool = True) -> None:
         self.spark = spark
+        self.rebalance = rebalance
         self.folder = Location(spark, path)
         self._note = Note(self.folder)
 
@@ -150,7 +154,8 @@ class ChangeLog:
         for day in set(days).intersection(self._stored_days()):
             self._write_partition(changes.where(F.lit(False)), day)
         # Rebalancing gives an ordinary day one file, and spreads a first load over many tasks.
-        writer = changes.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        rows = changes.hint("rebalance", "day") if self.rebalance else changes
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         with many_folders(changes.sparkSession):
             writer.parquet(self.folder.uri, mode="overwrite", partitionBy="day")
         for day in set(days).difference(self._stored_days()):

@@ -3,17 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapledger import integrate_day, report
 from snapledger.analytics.duplicates import near_duplicates
 from snapledger.analytics.estimates import content_summaries, overlaps
+from snapledger.jobs.restatement import MonthEndDumps
 from snapledger.operators.dedup import dedup_by_key
 from snapledger.operators.diff import count_differences, detect_changes
 from snapledger.operators.replay import state_as_of, versions
 from snapledger.operators.sequence import change_pairs
 from snapledger.operators.series import daily_changes, latest_snapshot, rows_of_day
 from snapledger.schema import KEY, KEYS
+from snapledger.session import settings
 from snapledger.sources import tables
 from snapledger.sources.bucketed import merging_sorted_buckets
 from snapledger.sources.store import Store
@@ -105,3 +108,23 @@ def test_sketches_are_compared_in_blocks_over_several_tasks(files):
     assert "Broadcast" not in physical_plan(in_blocks)
     assert in_blocks.select(F.spark_partition_id()).distinct().count() > 1
     assert bag(in_blocks) == bag(overlaps(summaries))
+
+
+def test_month_end_dumps_are_published_and_mended_without_being_shuffled(
+    spark, changes, tmp_path, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if path.startswith(dumps.stored.folder.uri):
+            plans.append(physical_plan(writer._df))
+        write(writer, path, **options)
+
+    dumps = MonthEndDumps(spark, str(tmp_path / "dumps"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        dumps.publish(changes, as_known_then=True)
+        dumps.restate(changes, str(tmp_path / "issued"))
+    published, staged, replaced = (plan for plan in plans if "FileScan" in plan)
+    assert not re.search("Exchange|Sort", published + replaced)
+    assert re.search("BroadcastHashJoin .* LeftAnti", staged)
