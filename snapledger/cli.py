@@ -29,6 +29,7 @@ from snapledger.jobs import (
 )
 from snapledger.jobs.guard import CutFileGuard
 from snapledger.jobs.restatement import MonthEndDumps
+from snapledger.operators.skew import measure_spread
 from snapledger.schema import KEY, SNAPSHOTS_DDL, stored_keys
 from snapledger.session import session_builder
 from snapledger.sources.csv_files import parse_lines, read_lines
@@ -213,9 +214,10 @@ def _latest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _restate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     store = _store_beside_output(spark, args)
     check_apart(spark, args.dumps, store.log.folder, store.snapshots.folder)
-    dumps = MonthEndDumps(spark, args.dumps, store.keys)
-    dumps.publish(store.log.read(), until=max(store.log.days(), default=date.min))
-    corrections = dumps.restate(store.log.read(), args.output)
+    dumps, changes = MonthEndDumps(spark, args.dumps, store.keys), store.log.read()
+    spread = measure_spread(changes, store.keys)
+    dumps.publish(changes, until=max(store.log.days(), default=date.min), spread=spread)
+    corrections = dumps.restate(changes, args.output, spread)
     return Outcome(f"{corrections.count()} corrections issued so far in {args.output}", corrections)
 
 

restate_published_dumps: scan the log and the dumps less often

Symptom: Publishing and restating 24 month-end dumps read 15.9 million rows for a log of 322,216.
Evidence: Each month scanned all row versions (5.9 million rows), every dump was read twice (4.4 million), the wrong ones twice more (2.0 million), and the log's keys were counted three times.
Fix: Share the passes. One scan writes six months, with smaller Parquet buffers for each; the checksum pass hashes the fields directly and also names the wrong months, so only those are read again; mending reuses the corrected rows; the keys are counted once.
Effect: at 1 GB of input CPU 1436 -> 934 s, shuffle 1.48 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 4.79 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5764 -> 4556 s, shuffle 11.52 -> 11.29 GB, spill 0.00 -> 0.00 GB, read 49.58 -> 31.21 GB, longest task 20 -> 32 s, peak JVM execution memory of a task 319 -> 336 MB; with hot keys, at 1 GB of input CPU 1543 -> 1160 s, shuffle 1.51 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 4.84 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -6,15 +6,16 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.days import month_ends
 from snapledger.functions.rows import image, is_live, quoted
 from snapledger.operators.diff import align_layouts, detect_changes
-from snapledger.operators.prefilter import broadcast_if_few, narrowed_to
+from snapledger.operators.prefilter import KeyHashes, narrowed_to
 from snapledger.operators.replay import change_order, month_end_dumps, month_end_states
 from snapledger.operators.series import days_present
+from snapledger.operators.skew import KeySpread, measure_spread
 from snapledger.schema import KEYS, content_columns
 from snapledger.session import large_folders
 from snapledger.sources.changelog import ChangeLog
@@ -29,6 +30,7 @@ class MonthEndDumps:
 
     They are stored the way a log is, so a write or a replacement that stopped can be finished.
     Together they are many times as large as the log, so they are written without being shuffled.
+    To publish and restate from one log, measure the ``spread`` of its keys and give it to both.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = KEYS) -> None:
@@ -36,7 +38,11 @@ class MonthEndDumps:
         self.stored = ChangeLog(spark, path, rebalance=False)
 
     def publish(
-        self, changes: DataFrame, as_known_then: bool = False, until: date = date.max
+        self,
+        changes: DataFrame,
+        as_known_then: bool = False,
+        until: date = date.max,
+        spread: KeySpread | None = None,
     ) -> None:
         """Store the dump of each month of the log that has none yet, and that ends by ``until``.
 
@@ -49,9 +55,12 @@ class MonthEndDumps:
         if days:
             known_on = F.col("written_at" if as_known_then else "day").cast("date")
             with large_folders(self.stored.spark):
-                self.stored.write(month_end_dumps(changes, self.keys, known_on, days), days)
+                dumps = month_end_dumps(changes, self.keys, known_on, days, spread)
+                self.stored.write(dumps, days)
 
-    def restate(self, changes: DataFrame, output: str) -> DataFrame:
+    def restate(
+        self, changes: DataFrame, output: str, spread: KeySpread | None = None
+    ) -> DataFrame:
         """Mend the dumps that disagree with the log, and return all corrections issued so far.
 
         A correction has the ``as_of`` of its dump, an ``operation`` and the fields. Each run that
@@ -61,14 +70,9 @@ class MonthEndDumps:
         spark = changes.sparkSession
         check_apart(spark, output, self.stored.folder)
         self._resume()
-        fields = map(quoted, content_columns(changes))
-        corrections = checkpointed(self._corrections(changes).select("day", "operation", *fields))
-        issued = corrections.withColumnRenamed("day", "as_of")
-        if days := days_present(corrections):
-            write_dataset(issued, f"{output}/issue={self.stored.revisions([date.max])[date.max]}")
-            with large_folders(spark):
-                self.stored.rewrite(self._mended(corrections, days), days)
-            logger.info("Restated the dumps of %s", ", ".join(map(str, days)))
+        if self.stored.days():
+            self._issue_and_mend(changes, output, spread or measure_spread(changes, self.keys))
+        issued = changes.select(*_issued_columns(changes))
         reader = spark.read.schema(issued.withColumn("issue", F.lit(0)).schema)
         return reader.parquet(output) if has_data(spark, output) else reader.parquet()
 
@@ -76,34 +80,64 @@ class MonthEndDumps:
         with large_folders(self.stored.spark):
             self.stored.resume()
 
-    def _corrections(self, changes: DataFrame) -> DataFrame:
-        """Keys and hashes show which keys are wrong anywhere. Only those are compared in full."""
-        if not (days := self.stored.days()):
-            return changes.limit(0)
+    def _dumps(self, days: Sequence[date]) -> DataFrame:
+        return self.stored.read(days[0], days[-1]).where(F.col("day").isin(days))
+
+    def _issue_and_mend(self, changes: DataFrame, output: str, spread: KeySpread) -> None:
+        """Only the months and keys whose checksums disagree are compared in full."""
+        months, suspects = self._unbalanced(changes, spread)
+        if not months:
+            return
+        old = narrowed_to(self._dumps(months), self.keys, suspects)
+        log = narrowed_to(changes, self.keys, suspects)
+        states = month_end_states(log, self.keys, F.col("day"), months[-1], spread)
+        corrected = states.where(F.col("day").isin(months))
+        if suspects.few:
+            corrected = checkpointed(corrected)
+        corrections = checkpointed(detect_changes(old, corrected, ["day", *self.keys]))
+        if days := days_present(corrections):
+            issued = corrections.select(*_issued_columns(changes))
+            write_dataset(issued, f"{output}/issue={self.stored.revisions([date.max])[date.max]}")
+            with large_folders(self.stored.spark):
+                self.stored.rewrite(self._mended(corrected, suspects, days), days)
+            logger.info("Restated the dumps of %s", ", ".join(map(str, days)))
+
+    def _unbalanced(self, changes: DataFrame, spread: KeySpread) -> tuple[list[date], KeyHashes]:
+        """The months, and the keys, for which the dumps and the log give different checksums."""
         published, _ = align_layouts(self.stored.read(), changes)
-        content = F.xxhash64(F.to_json(image(content_columns(changes)))).alias("content")
+        content, last = _content_hash(changes).alias("content"), self.stored.days()[-1]
         hashed_log = changes.select(*self.keys, *{*change_order(changes), "operation"}, content)
-        expected = month_end_states(hashed_log, self.keys, F.col("day"), days[-1])
-        found = published.select("day", *self.keys, content)
-        balance = F.bit_xor(F.xxhash64("day", "content")).alias("balance")
-        unequal = expected.unionByName(found).groupBy(*self.keys).agg(balance).where("balance != 0")
-        wrong = checkpointed(unequal)
-        old, log = (narrowed_to(rows, self.keys, wrong) for rows in (self.stored.read(), changes))
-        corrected = month_end_states(log, self.keys, F.col("day"), days[-1])
-        return detect_changes(old, corrected, ["day", *self.keys])
-
-    def _mended(self, corrections: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Hashes pass most rows on where they are read. Only the others are joined by key."""
-        row, hashed = image(["day", *self.keys]), F.xxhash64("day", *self.keys)
-        dumps = self.stored.read(days[0], days[-1]).where(F.col("day").isin(days))
-        hashes = broadcast_if_few(corrections.select(hashed.alias("_suspect")))
-        clear, suspect = (
-            dumps.join(hashes, hashed == F.col("_suspect"), how)
-            for how in ("left_anti", "left_semi")
+        expected = month_end_states(hashed_log, self.keys, F.col("day"), last, spread)
+        entries = expected.unionByName(published.select("day", *self.keys, content)).select(
+            "day", F.xxhash64(*self.keys).alias("key"), F.xxhash64("day", "content").alias("entry")
         )
-        cleared = suspect.join(
-            corrections.select(row.alias("_wrong")), row == F.col("_wrong"), "left_anti"
-        )
-        upserts = corrections.where(is_live()).drop("operation")
-        added = cleared.unionByName(upserts, allowMissingColumns=True).hint("rebalance", "day")
+        totals = entries.groupingSets([["day"], ["key"]], "day", "key")
+        unequal = totals.agg(F.bit_xor("entry").alias("balance")).where("balance != 0")
+        wrong = checkpointed(unequal.drop("balance"))
+        months, keys = (wrong.select(name).dropna() for name in ("day", "key"))
+        return days_present(months), KeyHashes.counted(keys)
+
+    def _mended(self, corrected: DataFrame, suspects: KeyHashes, days: Sequence[date]) -> DataFrame:
+        """The dumps of ``days``, with the ``corrected`` rows in place of those of the suspects.
+
+        Both are picked by the same hashes, so a sound key that shares one keeps its rows. If the
+        suspects were too many to narrow the log, ``corrected`` is the whole of the dumps.
+        """
+        added = corrected.where(F.col("day").isin(days)).hint("rebalance", "day")
+        if not suspects.few:
+            return added
+        clear = suspects.join(self._dumps(days), self.keys, "left_anti")
         return clear.unionByName(added, allowMissingColumns=True)
+
+
+def _issued_columns(changes: DataFrame) -> list[Column | str]:
+    return [F.col("day").alias("as_of"), "operation", *map(quoted, content_columns(changes))]
+
+
+def _content_hash(changes: DataFrame) -> Column:
+    """A hash of all fields. ``xxhash64`` skips nulls, so each field first says if it is one."""
+    types, parts = dict(changes.dtypes), []
+    for name in content_columns(changes):
+        text = F.col(quoted(name)) if types[name] == "string" else F.to_json(image([name]))
+        parts += [text.isNull(), text]
+    return F.xxhash64(*parts)

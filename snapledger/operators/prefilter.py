@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,33 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= broadcast_keys(rows.sparkSession) else rows
 
 
-def narrowed_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class KeyHashes:
+    """The hashes of some keys, and whether they are ``few`` enough to be broadcast."""
+
+    table: DataFrame
+    few: bool
+
+    @classmethod
+    def counted(cls, stored: DataFrame) -> KeyHashes:
+        """Count a stored table whose one column is the ``xxhash64`` of distinct keys."""
+        hashes = stored.toDF("_wanted")
+        table = broadcast_if_few(hashes)
+        return cls(table, few=table is not hashes)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """The ``rows`` whose key has one of the hashes (``left_semi``) or none (``left_anti``)."""
+        return rows.join(self.table, F.xxhash64(*keys) == F.col("_wanted"), how)
+
+
+def narrowed_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame | KeyHashes) -> DataFrame:
     """At least those ``rows`` whose key is in ``wanted``. Callers must tolerate the others.
 
     The wanted keys are counted. If they are few enough to broadcast, other keys are dropped where
     they are read. Otherwise all rows are returned, as a join would cost the shuffle it should save.
+    Pass ``KeyHashes`` to narrow several tables with one count.
     """
-    hashes = checkpointed(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
-    if hashes.count() > broadcast_keys(rows.sparkSession):
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    if not isinstance(wanted, KeyHashes):
+        hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+        wanted = KeyHashes.counted(checkpointed(hashes))
+    return wanted.join(rows, keys, "left_semi") if wanted.few else rows

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from snapledger.functions.rows import image, is_live, quoted
 from snapledger.operators.dedup import first_per_group
 from snapledger.operators.diff import as_changes
 from snapledger.operators.prefilter import narrowed_to
-from snapledger.operators.skew import by_key
+from snapledger.operators.skew import KeySpread, by_key
 from snapledger.schema import content_columns
+from snapledger.session import FOLDERS_PER_TASK
 from snapledger.sources.workspace import checkpointed
 
 
@@ -75,35 +77,53 @@ def state_as_known_at(
 
 
 def month_end_states(
-    changes: DataFrame, keys: Sequence[str], known_on: Column, last: date
+    changes: DataFrame,
+    keys: Sequence[str],
+    known_on: Column,
+    last: date,
+    spread: KeySpread | None = None,
 ) -> DataFrame:
     """The table at every month's end up to ``last``, which is given as ``day``, in one pass.
 
-    A change counts from its own day on, or from the date ``known_on`` if that is later.
+    A change counts from its own day on, or from the date ``known_on`` if that is later. Pass the
+    ``spread`` of the log's keys if it is known already.
     """
     months = F.explode(F.sequence("_month", "_until", F.expr("interval 1 month")))
-    monthly = _month_stretches(changes, keys, known_on, last).withColumn("_month", months)
+    monthly = _month_stretches(changes, keys, known_on, last, spread).withColumn("_month", months)
     return monthly.select(F.last_day("_month").alias("day"), *map(quoted, content_columns(changes)))
 
 
 def month_end_dumps(
-    changes: DataFrame, keys: Sequence[str], known_on: Column, days: Sequence[date]
+    changes: DataFrame,
+    keys: Sequence[str],
+    known_on: Column,
+    days: Sequence[date],
+    spread: KeySpread | None = None,
 ) -> DataFrame:
     """The ``month_end_states`` of ``days``, laid out to be written without a shuffle or a sort.
 
-    A row is stored once, however many months it stands, and each month is a scan of those rows. A
-    task thus holds one day, in runs of neighbouring keys, which compress well.
+    A row is stored once, however many months it stands, and each scan of those rows gives a few
+    months. However long the history, a task thus holds ``FOLDERS_PER_TASK`` days at most, in runs
+    of neighbouring keys, which compress well.
     """
-    stored = checkpointed(_month_stretches(changes, keys, known_on, max(days), ranged=True))
-    dumps = (
-        stored.where(day.between(F.col("_month"), F.col("_until"))).select(day.alias("day"), "*")
-        for day in map(F.lit, days)
-    )
+    stored = checkpointed(_month_stretches(changes, keys, known_on, max(days), spread, ranged=True))
+
+    def dumps_of(some: Sequence[date]) -> DataFrame:
+        overlapping = stored.where((F.col("_month") <= some[-1]) & (F.col("_until") >= some[0]))
+        dated = overlapping.select(F.explode(F.lit(list(some))).alias("day"), "*")
+        return dated.where(F.col("day").between(F.col("_month"), F.col("_until")))
+
+    dumps = map(dumps_of, batched(sorted(days), FOLDERS_PER_TASK))
     return reduce(DataFrame.union, dumps).drop("_month", "_until")
 
 
 def _month_stretches(
-    changes: DataFrame, keys: Sequence[str], known_on: Column, last: date, ranged: bool = False
+    changes: DataFrame,
+    keys: Sequence[str],
+    known_on: Column,
+    last: date,
+    spread: KeySpread | None,
+    ranged: bool = False,
 ) -> DataFrame:
     """The rows that stand at the end of each month from ``_month`` to ``_until``."""
     order, fields = image(change_order(changes)), map(quoted, content_columns(changes))
@@ -118,8 +138,8 @@ def _month_stretches(
         )
 
     dated = changes.withColumn("_month", F.trunc(F.greatest("day", known_on), "month"))
-    standing = by_key(dated.where(month <= last), keys, stretches, ranged=ranged).where(is_live())
-    return standing.select("_month", "_until", *fields)
+    standing = by_key(dated.where(month <= last), keys, stretches, ranged=ranged, spread=spread)
+    return standing.where(is_live()).select("_month", "_until", *fields)
 
 
 def operation_breakdown(changes: DataFrame) -> DataFrame:

@@ -110,6 +110,7 @@ def by_key(
     steps: Steps,
     hot_steps: Steps | None = None,
     ranged: bool = False,
+    spread: KeySpread | None = None,
 ) -> DataFrame:
     """Run a chain of per-key ``steps`` with one shuffle where that is safe.
 
@@ -117,13 +118,14 @@ def by_key(
     partitioning. Hot keys skip that shuffle and go through ``hot_steps``, which must give the same
     result without gathering a key: they begin by cutting it into bounded groups, such as one row
     per day. ``steps`` that begin that way themselves serve for both. The result for one key may not
-    depend on another key. ``ranged`` keeps neighbouring keys together, for one more scan.
+    depend on another key. ``ranged`` keeps neighbouring keys together, for one more scan. Pass
+    ``spread`` if it is known already, for these rows or a table that they are taken from.
     """
 
     def shuffled(part: DataFrame) -> DataFrame:
         return part.repartitionByRange(*keys) if ranged else part.repartition(*keys)
 
-    spread = measure_spread(rows, keys)
+    spread = spread or measure_spread(rows, keys)
     if not spread.hot_keys:
         return steps(shuffled(rows))
     marked = spread.mark(rows, "_hot")

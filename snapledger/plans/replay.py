@@ -17,6 +17,7 @@ from snapledger.jobs.replica import refresh_replica, store_replica
 from snapledger.jobs.restatement import MonthEndDumps
 from snapledger.operators import replay
 from snapledger.operators.sequence import change_feed
+from snapledger.operators.skew import measure_spread
 from snapledger.schema import ADDRESS_FIELDS, KEY, KEYS
 from snapledger.sources import tables
 from snapledger.sources.datasets import write_dataset
@@ -107,5 +108,6 @@ def restate_published_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that late changes make to the dumps published at each month's end."""
     work, changes = scratch(spark, "restate"), tables.changes(spark, data_dir)
     dumps = MonthEndDumps(spark, work.path("dumps"))
-    dumps.publish(changes, as_known_then=True)
-    return dumps.restate(changes, work.path("corrections")).drop("issue")
+    spread = measure_spread(changes, KEYS)
+    dumps.publish(changes, as_known_then=True, spread=spread)
+    return dumps.restate(changes, work.path("corrections"), spread).drop("issue")

@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# So many files of ``large_folders`` together may buffer less than one with Parquet's defaults.
+FOLDERS_PER_TASK = 6
+
 
 def session_builder(name: str = "snapledger") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizing are left to the caller."""
@@ -59,11 +62,14 @@ def large_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for large partitions, of which a task holds few, where the cost lies in bytes.
 
     Left alone, Spark sorts a task's rows by partition before it writes them, and so spills them.
+    Here it keeps a file open for each, with an eighth of Parquet's usual row group and dictionary.
     """
     return settings(
         spark,
         {
             "spark.sql.maxConcurrentOutputFileWriters": "32",
             "spark.sql.parquet.compression.codec": "zstd",
+            "parquet.block.size": str(16 * 1024 * 1024),
+            "parquet.dictionary.page.size": str(128 * 1024),
         },
     )

@@ -1,15 +1,19 @@
 """Building small tables, and comparing results as bags of rows."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, time
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapledger.schema import ADDRESS_FIELDS, CHANGES_DDL
+from snapledger.session import settings
 from tests.awkward_tables import SCHEMAS, python_fingerprint
 
 
@@ -92,3 +96,19 @@ def files_below(folder) -> dict[Path, bytes]:
 
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans(spark):
+    """The plans of all Parquet writes within a block, with the folders they read named in full."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, path, **options)
+
+    with (
+        settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}),
+        patch.object(DataFrameWriter, "parquet", recording),
+    ):
+        yield plans
