@@ -7,7 +7,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from snapledger.days import parse_day
@@ -116,9 +117,10 @@ def recompute(
         table, changes = checkpoints.rebuild(day)
     else:
         table, changes = _replay(log, day, keys)
-    stored = write_dataset(as_delivered(table), output)
+    written = Observation()
+    stored = write_dataset(as_delivered(table).observe(written, F.count("*").alias("rows")), output)
     replayed = dict(sorted(operation_breakdown(changes).collect()))
-    dump = Dump(day, output, stored, replayed, stored.count())
+    dump = Dump(day, output, stored, replayed, written.get["rows"])
     logger.info("%s", dump)
     return dump
 

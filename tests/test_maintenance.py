@@ -251,3 +251,18 @@ def test_a_dump_can_start_from_an_earlier_one(log, tmp_path):
     assert (sum(dump.replayed.values()), bag(dump.rows)) == (3, STATE_ON_5)
     with pytest.raises(OutOfOrderError):
         recompute(log, jan(1), str(tmp_path / "1"), ["k"], earlier=earlier)
+
+
+def test_a_dump_is_counted_without_being_read_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        recompute_job, "write_dataset", lambda rows, path: rows.write.parquet(path)
+    )
+    loaded = [(2, "INSERT", key, None) for key in (None, None, "", "a")]
+    deleted = [(3, "DELETE", None, None), (4, "DELETE", "", None), (4, "DELETE", "a", None)]
+    changes = small_log(spark, *loaded, *deleted)
+    log, earlier, sizes = import_log(changes.union(changes), str(tmp_path / "log")), None, []
+    for day in map(jan, range(1, 6)):
+        dump = recompute(log, day, str(tmp_path / str(day)), ["k"], earlier=earlier)
+        earlier = (day, dump.path)
+        sizes.append((dump.addresses, spark.read.parquet(dump.path).count()))
+    assert sizes == [(0, 0), (3, 3), (2, 2), (0, 0), (0, 0)]
