@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snapledger.days import parse_day
@@ -53,8 +53,16 @@ class DeliveryOutcome:
     refusal: str | None = None
 
 
-def day_reports(log: ChangeLog, days: Sequence[date]) -> list[DayReport]:
-    """Count the changes of these days as they are stored. Only ``operation`` is read."""
+def day_reports(
+    log: ChangeLog, days: Sequence[date], written: Observation | None = None
+) -> list[DayReport]:
+    """Count the changes of these days as they are stored. Only ``operation`` is read.
+
+    Nothing is read for a single day whose ``operation_counts`` were observed as it was ``written``.
+    """
+    if written:
+        (day,) = days
+        return [DayReport(day, **written.get)]
     counts = log.read(min(days), max(days)).groupBy("day").agg(*operation_counts()).collect()
     found = {row.day: DayReport(**row.asDict()) for row in counts}
     return [found.get(day, DayReport(day)) for day in days]
@@ -158,9 +166,11 @@ def _commit(
 ) -> list[DayReport]:
     """The log is written while no snapshot of its days is published, so the two never disagree."""
     store.snapshots.withdraw(*(day.isoformat() for day in days))
-    store.log.write(changes, days)
+    # An observation cannot be grouped, so several days are counted from the log.
+    written = Observation() if len(days) == 1 else None
+    store.log.write(changes.observe(written, *operation_counts()) if written else changes, days)
     store.publish(snapshot)
-    reports = day_reports(store.log, days)
+    reports = day_reports(store.log, days, written)
     for report in reports:
         logger.info("Integrated %s", report)
     return reports

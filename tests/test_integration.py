@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapledger import ChangeLog, Store, integrate_day, integrate_days
 from snapledger.errors import BadDayError, MissingDataError, OutOfOrderError, UnfinishedWriteError
 from snapledger.functions.rows import with_fingerprint
-from snapledger.jobs.integration import DayReport
+from snapledger.jobs.integration import DayReport, day_reports
 from snapledger.jobs.status import daily_summary, disagreements
 from snapledger.operators.replay import state_as_of
 from snapledger.sources.swap_table import SwapTable
@@ -53,6 +53,15 @@ def stop(*_args):
     raise KeyboardInterrupt
 
 
+def unreliable(rows):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    return rows.coalesce(2).mapInArrow(lost_on_first_attempt, rows.schema)
+
+
 def test_replaying_the_log_gives_back_every_daily_file(store):
     integrate(store, *FILES)
     assert logged(store) == EXPECTED_LOG
@@ -90,6 +99,33 @@ def test_an_empty_file_deletes_everything_and_is_no_fresh_start(spark, store):
     assert integrate(store, 3) == [DayReport(jan(3), insertions=3)]
 
 
+def test_a_daily_run_counts_its_changes_without_reading_the_log(spark, store, monkeypatch):
+    repeated = [(None, "1"), (None, "2"), ("", None), ("a", "1"), ("a", "1")]
+    files = [[], repeated, repeated, [(None, None), ("a", "1"), ("b", ""), ("c", None)], []]
+    with monkeypatch.context() as patch:
+        patch.setattr(ChangeLog, "read", None)
+        reports = [
+            integrate_day(store, jan(day), table(spark, *rows))
+            for day, rows in enumerate(files, start=1)
+        ]
+    assert reports == [
+        DayReport(jan(1)),
+        DayReport(jan(2), insertions=3),
+        DayReport(jan(3)),
+        DayReport(jan(4), insertions=2, deletions=1, updates=1),
+        DayReport(jan(5), deletions=4),
+    ]
+    assert reports == day_reports(store.log, store.log.days())
+
+
+def test_a_writing_task_that_is_tried_again_counts_its_changes_once(store, monkeypatch):
+    write = ChangeLog._write_partition
+    monkeypatch.setattr(
+        ChangeLog, "_write_partition", lambda log, rows, day: write(log, unreliable(rows), day)
+    )
+    assert integrate(store, 1, 2) == [DayReport(jan(1), insertions=3), DayReport(jan(2), 1, 1, 1)]
+
+
 def test_a_refused_file_leaves_the_store_as_it_was(spark, store):
     integrate(store, 2)
     before, rows = files_below(store.root), table(spark, ("z", "1"))
@@ -133,14 +169,6 @@ def test_a_run_stopped_at_any_step_can_be_repeated(store, monkeypatch, part, ste
 
 
 def test_tasks_that_are_lost_half_way_neither_lose_nor_double_changes(spark, store):
-    def lost_on_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("the executor went away")
-
-    def unreliable(rows):
-        return rows.coalesce(2).mapInArrow(lost_on_first_attempt, rows.schema)
-
     integrate_days(store, unreliable(archive(spark, 1, 2, 3)))
     integrate_day(store, jan(5), unreliable(table(spark, *FILES[5])))
     assert logged(store) == EXPECTED_LOG
